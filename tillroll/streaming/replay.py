@@ -1,0 +1,46 @@
+"""Feeding stored rows to a live job delivery by delivery, to see what it did as they arrived."""
+
+from collections.abc import Iterator
+
+from pyspark.sql import Column, DataFrame
+
+from tillroll.sources.files import Location
+from tillroll.streaming.job import LiveJob
+from tillroll.workspace import new_run_folder
+
+_PREFIX = "delivery="
+
+
+class Replay:
+    """Stored rows, split by a whole-number ``delivery`` expression and released in its order.
+
+    A delivery is a folder of any number of files. It enters the stream's inbox by one rename, so it
+    is read in parallel and still forms exactly one micro-batch.
+    """
+
+    def __init__(self, rows: DataFrame, delivery: Column):
+        self._spark = rows.sparkSession
+        self._schema = rows.schema
+        folder = new_run_folder(self._spark)
+        self._waiting, self._inbox = f"{folder}/waiting", f"{folder}/inbox"
+        rows.withColumn("delivery", delivery).write.partitionBy("delivery").parquet(self._waiting)
+        Location(self._spark, self._inbox).make_folder()
+
+    def stream(self) -> DataFrame:
+        """The rows of the released deliveries."""
+        return self._spark.readStream.schema(self._schema).parquet(f"{self._inbox}/*")
+
+    def deliveries(self) -> Iterator[int]:
+        """Release one more delivery on each step, and yield its number."""
+        names = Location(self._spark, self._waiting).child_names(_PREFIX)
+        for number in sorted(int(name.removeprefix(_PREFIX)) for name in names):
+            waiting = Location(self._spark, f"{self._waiting}/{_PREFIX}{number}")
+            waiting.move_to(f"{self._inbox}/{number}")
+            yield number
+
+    def run(self, job: LiveJob) -> None:
+        """Keep a job with a trigger running while it takes in all deliveries."""
+        with job.started() as queries:
+            for _ in self.deliveries():
+                for query in queries:
+                    query.processAllAvailable()
