@@ -5,6 +5,7 @@ formula built from ``Column`` operators costs a dozen JVM calls per operator. Va
 or from the data enter that text only through :func:`double`, :func:`text` and :func:`identifier`.
 """
 
+import re
 from collections.abc import Mapping
 
 from pyspark.sql import Column, DataFrame
@@ -30,8 +31,8 @@ def double(value: float) -> str:
 
 
 def text(value: str) -> str:
-    """A string literal, spelled in bytes so that no content needs escaping."""
-    return f"CAST(X'{value.encode().hex()}' AS STRING)"
+    """A string literal. ``$`` is escaped too, or Spark would expand ``${...}`` inside it."""
+    return "'" + re.sub(r"[\\'$]", lambda found: f"\\u{ord(found[0]):04x}", value) + "'"
 
 
 def identifier(name: str) -> str:

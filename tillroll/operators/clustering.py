@@ -92,8 +92,8 @@ def training_points(values: DataFrame) -> Points:
     """
     points = standardise(values)
     partitions = math.ceil(math.sqrt(max(points.count, 1) / 2000))
-    laid_out = points.rows.repartition(partitions, "customer_id").sortWithinPartitions("customer_id")
-    return replace(points, rows=checkpoint(laid_out))
+    spread = points.rows.repartition(partitions, "customer_id")
+    return replace(points, rows=checkpoint(spread.sortWithinPartitions("customer_id")))
 
 
 def feature_vector(point: str = POINT) -> Column:
@@ -135,7 +135,9 @@ def fit_kmeans(points: Points, settings: ClusterSettings = ClusterSettings()) ->
         centres = used
 
 
-def fit_bisecting_kmeans(points: Points, settings: ClusterSettings = ClusterSettings()) -> DataFrame:
+def fit_bisecting_kmeans(
+    points: Points, settings: ClusterSettings = ClusterSettings()
+) -> DataFrame:
     """The points with the ``cluster`` that repeated splitting in two puts them in."""
     if not points.count:
         return points.rows.withColumn("cluster", F.expr("0"))

@@ -35,7 +35,7 @@ def in_units(fits: DataFrame) -> DataFrame:
 
 
 def forecast_by_trend_and_weekday(histories: DataFrame, horizon_days: int = 30) -> DataFrame:
-    """Forecast prepared demand. The weekday scales an intermittent trend and shifts a regular one."""
+    """Forecast prepared demand. Weekdays scale an intermittent trend and shift a regular one."""
     observations = prepared_series(histories).selectExpr(
         "stock_code", "strategy", "unix_date(series_date) AS day", "y"
     )

@@ -20,7 +20,7 @@ _ABC_SHARES = {"A": 0.8, "B": 0.95}
 
 
 def plan_safety_stock(forecasts: DataFrame, service_level: float = 0.95) -> DataFrame:
-    """Per product: safety stock, reorder point and the whole days of demand that the former covers."""
+    """Per product: safety stock, the whole days of demand that it covers, and reorder point."""
     if not 0.5 <= service_level < 1:
         raise ValueError(f"The service level must lie in [0.5, 1), not {service_level}")
     z = double(NormalDist().inv_cdf(service_level))
@@ -94,7 +94,7 @@ def classify_by_revenue(cleaned: DataFrame) -> DataFrame:
 def high_return_rates(
     lines: DataFrame, thresholds: AlertThresholds = AlertThresholds()
 ) -> DataFrame:
-    """The products of which too many sold units come back. Cleaning drops returns, so pass raw lines."""
+    """The products of which too many sold units come back. Pass raw lines: they have returns."""
     return (
         lines.where("stock_code IS NOT NULL")
         .groupBy(*named(stock_code="trim(stock_code)"))

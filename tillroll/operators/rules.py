@@ -110,7 +110,9 @@ def recommend(cleaned: DataFrame, rules: DataFrame) -> DataFrame:
         .join(triggers, "stock_code")
         .where(fires)
         .groupBy("invoice_no", "recommended_code")
-        .agg(*named(rule_count="count(*)", best_confidence="max(confidence)", best_lift="max(lift)"))
+        .agg(
+            *named(rule_count="count(*)", best_confidence="max(confidence)", best_lift="max(lift)")
+        )
     )
 
 

@@ -16,7 +16,8 @@ def revenue_by_hour_and_weekday(cleaned: DataFrame) -> DataFrame:
         *named(hour_of_day=utc_hour("invoice_date"), weekday=f"weekday({utc_date('invoice_date')})")
     )
     columns = {name: f"sum(if(weekday = {at}, revenue, NULL))" for at, name in enumerate(WEEKDAYS)}
-    return cells.agg(*named(revenue="sum(total_amount)")).groupBy("hour_of_day").agg(*named(**columns))
+    revenue = cells.agg(*named(revenue="sum(total_amount)"))
+    return revenue.groupBy("hour_of_day").agg(*named(**columns))
 
 
 def revenue_growth(cleaned: DataFrame) -> DataFrame:

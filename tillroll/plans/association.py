@@ -26,5 +26,5 @@ def mine_associations(run: BatchRun) -> JobResult:
         baskets=itemsets.baskets,
         itemsets=itemset_count,
         rules=rule_count,
-        strongest_rules=[(rule.antecedent_str, rule.consequent_str, rule.lift) for rule in strongest],
+        strongest_rules=[(row.antecedent_str, row.consequent_str, row.lift) for row in strongest],
     )

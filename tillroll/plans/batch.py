@@ -95,7 +95,8 @@ def summary(outcomes: Sequence[Outcome]) -> str:
         lines.append(f"{outcome.job:<14} {outcome.status:<8} {outcome.seconds:8.1f} s  {detail}")
     failed = sum(outcome.error is not None for outcome in outcomes)
     seconds = sum(outcome.seconds for outcome in outcomes)
-    return "\n".join([*lines, f"{len(outcomes) - failed} succeeded, {failed} failed, {seconds:.1f} s"])
+    lines.append(f"{len(outcomes) - failed} succeeded, {failed} failed, {seconds:.1f} s")
+    return "\n".join(lines)
 
 
 def outcome_table(spark: SparkSession, outcomes: Sequence[Outcome]) -> DataFrame:

@@ -36,8 +36,8 @@ def reported(job: str, tables: dict[str, DataFrame], **report: Any) -> JobResult
 class BatchRun:
     """Input, output folder and settings of the batch jobs.
 
-    ``source`` may hold raw lines or a cleaned table. ``holidays`` is the path of a holiday calendar;
-    without one, forecasts use the bank holidays of England and Wales.
+    ``source`` may hold raw lines or a cleaned table. ``holidays`` is the path of a holiday
+    calendar; without one, forecasts use the bank holidays of England and Wales.
     """
 
     spark: SparkSession

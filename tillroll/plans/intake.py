@@ -1,20 +1,22 @@
 """Jobs that bring data in or pass it on: exports, format copies, messages and stock changes."""
 
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 from functools import partial
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
 from tillroll.functions.expressions import named
+from tillroll.functions.times import utc_date
 from tillroll.operators.changes import apply_changes, refused_changes
 from tillroll.operators.cleaning import publishable_lines
 from tillroll.plans.context import JobResult, reported
 from tillroll.sources.exports import parse_export_lines
 from tillroll.sources.files import Location
 from tillroll.sources.formats import FORMATS, check_format, overwrite
-from tillroll.sources.keyed_table import KeyedTable
 from tillroll.sources.messages import encode_messages
-from tillroll.workspace import checkpoint_measuring, concurrently
+from tillroll.sources.serving import serving_table
+from tillroll.workspace import checkpoint_measuring, concurrently, new_run_folder
 
 LOADED_TABLE = "loaded_lines"
 REJECTED_TABLE = "rejected_lines"
@@ -65,12 +67,36 @@ def publish_lines(lines: DataFrame, output: str) -> JobResult:
     return reported("publish", {MESSAGES_TABLE: messages}, sent=messages.count())
 
 
-def merge_stock_changes(stock: KeyedTable, changes: DataFrame, output: str) -> JobResult:
-    """Apply write requests to the stored stock levels, setting aside those that make no sense."""
-    (key,) = stock.keys
+def send_lines(lines: DataFrame, send: Callable[[DataFrame], None]) -> JobResult:
+    """Hand the order messages to ``send``, a writer to a broker, one calendar day after another.
+
+    Tasks send side by side, so only separate writes keep the days in order.
+    """
+    spark, folder = lines.sparkSession, new_run_folder(lines.sparkSession)
+    messages = order_messages(lines)
+    by_day = messages.withColumn("day", F.expr(utc_date("received_at")))
+    by_day.sortWithinPartitions("day", "topic_offset").write.parquet(folder, partitionBy="day")
+    reader = spark.read.schema(messages.schema)
+    for day in Location(spark, folder).child_names("day="):
+        send(reader.parquet(f"{folder}/{day}"))
+    return reported("publish", {}, sent=reader.parquet(folder).count())
+
+
+def merge_stock_changes(
+    changes: DataFrame, output: str, opening_levels: DataFrame | None = None
+) -> JobResult:
+    """Apply write requests to the stock levels, setting aside those that make no sense.
+
+    The merged table takes the place of the stored one, which is also the starting point unless
+    ``opening_levels`` are given.
+    """
+    spark, key = changes.sparkSession, "stock_code"
+    stock = serving_table(spark, output, STOCK_TABLE, [key])
+    if opening_levels is not None:
+        stock.replace(opening_levels)
     merged = apply_changes(stock.read(), changes, key, fields=["current_stock", "shelf"])
     _, refused = concurrently(
-        stock.spark,
+        spark,
         [
             lambda: stock.replace(merged),
             lambda: overwrite(refused_changes(changes, key), f"{output}/{REFUSED_TABLE}"),

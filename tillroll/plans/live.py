@@ -10,7 +10,7 @@ from tillroll.functions.expressions import named, text
 from tillroll.functions.keys import window_id
 from tillroll.settings import AlertThresholds
 from tillroll.sources.keyed_table import KeyedTable
-from tillroll.streaming import alerts, metrics
+from tillroll.streaming import alerts, history_alerts, metrics
 from tillroll.streaming.job import LiveJob
 from tillroll.streaming.windows import EVENT_COUNT, WindowedAggregate
 
@@ -53,10 +53,14 @@ def keep_metric_tables(
     job: LiveJob, events: DataFrame, aggregates: Iterable[WindowedAggregate] = METRIC_TABLES
 ) -> dict[str, KeyedTable]:
     """Keep one table per aggregate, keyed by window and group."""
-    return {table.name: job.upsert(table.name, table.over(events), table.keys) for table in aggregates}
+    return {
+        table.name: job.upsert(table.name, table.over(events), table.keys) for table in aggregates
+    }
 
 
-def keep_alert_table(job: LiveJob, events: DataFrame, rules: Iterable[alerts.AlertRule]) -> KeyedTable:
+def keep_alert_table(
+    job: LiveJob, events: DataFrame, rules: Iterable[alerts.AlertRule]
+) -> KeyedTable:
     """Keep the alerts of all rules in one table. Each rule is a stream with its own lateness."""
     table = job.table("alerts", alerts.ALERT_KEYS)
     for rule in rules:
@@ -64,6 +68,19 @@ def keep_alert_table(job: LiveJob, events: DataFrame, rules: Iterable[alerts.Ale
     return table
 
 
+def keep_history_alerts(
+    job: LiveJob,
+    events: DataFrame,
+    limits: AlertThresholds = AlertThresholds(),
+    stock: DataFrame | None = None,
+) -> dict[str, KeyedTable]:
+    """Keep a table of demand jumps and, given stock levels, one of products that run low."""
+    rules = [history_alerts.demand_jump(limits)]
+    if stock is not None:
+        rules.append(history_alerts.low_stock(stock, limits))
+    return {rule.name: rule.keep_current(job, events) for rule in rules}
+
+
 def keep_deduplicated_revenue(job: LiveJob, events: DataFrame) -> KeyedTable:
     """Keep revenue per country and ten minutes, free of resent events."""
     rows = metrics.deduplicated_revenue(events)

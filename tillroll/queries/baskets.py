@@ -61,7 +61,9 @@ def frequent_pairs(spark: SparkSession, data_dir: str, min_support: float = 0.02
     return pairs.select(*codes, "basket_count", "support")
 
 
-def lift_rules_all_splits(spark: SparkSession, data_dir: str, min_support: float = 0.01) -> DataFrame:
+def lift_rules_all_splits(
+    spark: SparkSession, data_dir: str, min_support: float = 0.01
+) -> DataFrame:
     """Every split of a frequent set into two sides that do not repel each other."""
     itemsets = mine_itemsets(sales(spark, data_dir), min_support, min_basket_size=1)
     return derive_rules(itemsets, min_lift=1.0, all_splits=True).select(*RULE_COLUMNS)

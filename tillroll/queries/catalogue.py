@@ -5,7 +5,16 @@ from collections.abc import Callable
 
 from pyspark.sql import DataFrame, SparkSession
 
-from tillroll.queries import baskets, customers, dashboard, demand, lines, operations, stock, streams
+from tillroll.queries import (
+    baskets,
+    customers,
+    dashboard,
+    demand,
+    lines,
+    operations,
+    stock,
+    streams,
+)
 
 Query = Callable[[SparkSession, str], DataFrame]
 

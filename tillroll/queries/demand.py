@@ -110,7 +110,7 @@ def forecast_horizon_kpis(spark: SparkSession, data_dir: str) -> DataFrame:
 def forecast_top_with_pinned(
     spark: SparkSession, data_dir: str, selected: str | None = None
 ) -> DataFrame:
-    """The ten products of highest demand, always with ``selected``: by default the greatest code."""
+    """The ten products of highest demand, with ``selected`` (by default the greatest code)."""
     totals, codes = checkpoint_measuring(
         forecast_views.demand_totals(trend_weekday_forecast(spark, data_dir)),
         greatest="coalesce(max(stock_code), '')",

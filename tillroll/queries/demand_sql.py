@@ -94,7 +94,8 @@ WITH_FORECAST = f"{_WITH_DAILY}, forecast AS MATERIALIZED ({_forecast(0)})"
 DAILY_PRODUCT_SALES = f"{_WITH_DAILY} SELECT * FROM daily"
 
 FORECAST_CANDIDATES = f"""{_WITH_DAILY}, best AS (
-    SELECT stock_code, row_number() OVER (ORDER BY sum(quantity) DESC, stock_code)::INT AS sales_rank,
+    SELECT stock_code,
+           row_number() OVER (ORDER BY sum(quantity) DESC, stock_code)::INT AS sales_rank,
            sum(quantity)::BIGINT AS total_quantity, max(sale_date) AS last_sale_date,
            count(*)::INT AS sale_days
     FROM daily
@@ -115,7 +116,8 @@ SELECT stock_code,
        avg(quantity) FILTER (is_holiday) AS holiday_mean,
        avg(quantity) FILTER (NOT is_holiday) AS other_mean,
        holiday_mean / nullif(other_mean, 0) AS holiday_ratio
-FROM (SELECT *, series_date IN (SELECT holiday_date FROM holiday_calendar) AS is_holiday FROM filled)
+FROM (SELECT *, series_date IN (SELECT holiday_date FROM holiday_calendar) AS is_holiday
+      FROM filled)
 GROUP BY stock_code
 """
 

@@ -7,7 +7,6 @@ from tillroll.operators import cleaning, profiling, quality, sales_reports, stat
 from tillroll.plans import intake, preprocessing, validation
 from tillroll.queries.inputs import batch_run, raw_lines, sales, stack_frames
 from tillroll.sources.messages import decode_messages
-from tillroll.sources.serving import serving_table
 from tillroll.sources.tables import read_table, table_path
 from tillroll.workspace import new_run_folder
 
@@ -57,11 +56,10 @@ def file_format_conversion(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def stock_changes_merge(spark: SparkSession, data_dir: str) -> DataFrame:
     """Store the stock levels, apply the keyed changes to them and return the merged table."""
-    output = new_run_folder(spark)
-    stock = serving_table(spark, output, intake.STOCK_TABLE, ["stock_code"])
-    stock.replace(read_table(spark, data_dir, "stock_levels"))
+    levels = read_table(spark, data_dir, "stock_levels")
     changes = read_table(spark, data_dir, "stock_changes")
-    return intake.merge_stock_changes(stock, changes, output).tables[intake.STOCK_TABLE]
+    merged = intake.merge_stock_changes(changes, new_run_folder(spark), levels)
+    return merged.tables[intake.STOCK_TABLE]
 
 
 def cleaning_accounting(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -11,7 +11,9 @@ from tillroll.sources.tables import read_table
 from tillroll.workspace import new_run_folder
 
 
-def safety_stock_levels(spark: SparkSession, data_dir: str, service_level: float = 0.95) -> DataFrame:
+def safety_stock_levels(
+    spark: SparkSession, data_dir: str, service_level: float = 0.95
+) -> DataFrame:
     """Safety stock, reorder point and days of cover for every active product."""
     return inventory.plan_safety_stock(trend_weekday_forecast(spark, data_dir), service_level)
 

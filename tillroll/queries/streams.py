@@ -14,10 +14,10 @@ from tillroll.sources.messages import decode_messages
 from tillroll.sources.schemas import MESSAGE_TYPES
 from tillroll.sources.tables import read_table, stream_table
 from tillroll.streaming import alerts, history_alerts, metrics
+from tillroll.streaming.backfill import Backfill
 from tillroll.streaming.job import LiveJob
-from tillroll.streaming.replay import Replay
 from tillroll.streaming.windows import WindowedAggregate
-from tillroll.workspace import checkpoint, new_run_folder
+from tillroll.workspace import checkpoint
 
 _DELIVERY_SECONDS = 6 * 3600
 
@@ -83,13 +83,12 @@ def stream_restart_job(spark: SparkSession, data_dir: str) -> DataFrame:
     """The revenue table of a backfill that is stopped after half the topic and restarted."""
     messages = read_table(spark, data_dir, "topic_messages").select("payload", "received_at")
     midway = messages.agg(F.expr("avg(unix_seconds(received_at))")).scalar()
-    replay = Replay(messages, (F.unix_seconds("received_at") > midway).cast("int"))
-    # A backfill owes its totals every event, so no window closes between the two halves.
+    halves = Backfill(messages, (F.unix_seconds("received_at") > midway).cast("int"))
+    # This backfill owes its totals every event, so no window closes between the two halves.
     revenue = replace(metrics.REVENUE_TOTALS, lateness=None)
     job = catch_up_job(spark)
-    table = live.keep_by_id(job, revenue, decode_messages(replay.stream()))
-    for _ in replay.deliveries():
-        job.run()
+    table = live.keep_by_id(job, revenue, decode_messages(halves.stream))
+    halves.run(job)
     return table.read()
 
 
@@ -143,10 +142,10 @@ def stream_revenue_late_drop(spark: SparkSession, data_dir: str) -> DataFrame:
     events = read_table(spark, data_dir, "purchase_events").select(
         "country", "unit_price", "total_amount", "event_time", "received_at"
     )
-    replay = Replay(events, F.expr(time_block("received_at", _DELIVERY_SECONDS)))
-    job = LiveJob(spark, new_run_folder(spark), trigger="0 seconds")
-    tables = live.keep_metric_tables(job, replay.stream(), [metrics.REVENUE_TOTALS])
-    replay.run(job)
+    deliveries = Backfill(events, F.expr(time_block("received_at", _DELIVERY_SECONDS)))
+    job = catch_up_job(spark)
+    tables = live.keep_metric_tables(job, deliveries.stream, [metrics.REVENUE_TOTALS])
+    deliveries.run(job)
     return tables[metrics.REVENUE_TOTALS.name].read()
 
 

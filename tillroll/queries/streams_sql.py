@@ -27,7 +27,8 @@ WITH events AS (
 
 def _number(field: str, json_types: str, sql_type: str) -> str:
     value = f"try_cast(body->>'{field}' AS {sql_type})"
-    return f"if(json_type(body, '$.{field}') IN ({json_types}) AND isfinite({value}), {value}, NULL)"
+    fits = f"json_type(body, '$.{field}') IN ({json_types}) AND isfinite({value})"
+    return f"if({fits}, {value}, NULL)"
 
 
 _WHOLE = "'BIGINT', 'UBIGINT'"

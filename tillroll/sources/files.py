@@ -10,19 +10,25 @@ class Location:
 
     def __init__(self, spark: SparkSession, path: str):
         self._spark = spark
-        self._path = spark._jvm.org.apache.hadoop.fs.Path(path)
+        self._text = path
+        self._path = getattr(spark._jvm, "org.apache.hadoop.fs.Path")(path)
         self._store = self._path.getFileSystem(spark._jsc.hadoopConfiguration())
 
+    def child(self, name: str) -> "Location":
+        """The entry of this folder with the given name."""
+        return Location(self._spark, f"{self._text}/{name}")
+
     def is_file(self) -> bool:
         """Whether this is a plain file."""
         return self._store.isFile(self._path)
 
     def child_names(self, prefix: str) -> list[str]:
         """Sorted names of the entries that start with ``prefix``; none if the folder is absent."""
-        if not self._store.exists(self._path):
-            return []
-        names = (entry.getPath().getName() for entry in self._store.listStatus(self._path))
-        return sorted(name for name in names if name.startswith(prefix))
+        return sorted(path.getName() for path in self._matching(f"{prefix}*"))
+
+    def complete_child_names(self, prefix: str) -> list[str]:
+        """Those of :meth:`child_names` that are folders which Spark has finished writing."""
+        return sorted(path.getParent().getName() for path in self._matching(f"{prefix}*/_SUCCESS"))
 
     def size_bytes(self) -> int:
         """The size of everything stored here."""
@@ -32,11 +38,14 @@ class Location:
         """Create the folder and its parents, unless they exist."""
         self._store.mkdirs(self._path)
 
-    def move_to(self, target: str) -> None:
+    def move_to(self, target: "Location") -> None:
         """Rename to a path that is not yet taken."""
-        destination = Location(self._spark, target)._path
-        if self._store.exists(destination) or not self._store.rename(self._path, destination):
-            raise OSError(f"Could not move {self._path} to {target}")
+        if self._store.exists(target._path) or not self._store.rename(self._path, target._path):
+            raise OSError(f"Could not move {self._text} to {target._text}")
+
+    def remove(self) -> None:
+        """Delete a folder that the caller has made itself."""
+        self._store.delete(self._path, True)
 
     def write_text(self, content: str) -> None:
         """Write a small UTF-8 file."""
@@ -48,6 +57,9 @@ class Location:
 
     def date_files_in_name_order(self) -> None:
         """Make modification times rise with file names, since streams read oldest first."""
-        paths = sorted((entry.getPath() for entry in self._store.listStatus(self._path)), key=str)
+        paths = sorted(self._matching("part-*"), key=str)
         for second, path in enumerate(paths, start=int(time.time()) - len(paths)):
             self._store.setTimes(path, second * 1000, -1)
+
+    def _matching(self, pattern: str) -> list:
+        return [entry.getPath() for entry in self._store.globStatus(self.child(pattern)._path)]

@@ -3,6 +3,7 @@
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from tillroll.functions.expressions import named
 from tillroll.sources.schemas import LINE_TYPES, TILL_NAMES, ddl, with_till_names
@@ -40,9 +41,13 @@ def overwrite(rows: DataFrame, path: str, file_format: str = "parquet") -> DataF
 
 
 def export_csv(rows: DataFrame, path: str) -> DataFrame:
-    """Compute rows once, export them in their order as CSV with a header, and return them."""
+    """Compute rows once, export them in their order as CSV with a header, and return them.
+
+    ``path`` must not exist yet. Arrays, which CSV lacks, are written as JSON.
+    """
     stored = checkpoint(rows)
-    stored.write.save(path, format="csv", mode="overwrite", **LOSSLESS_OPTIONS["csv"])
+    arrays = {name: F.to_json(name) for name, kind in stored.dtypes if kind.startswith("array")}
+    stored.withColumns(arrays).write.save(path, format="csv", **LOSSLESS_OPTIONS["csv"])
     return stored
 
 
@@ -65,7 +70,22 @@ class LineSource:
         check_format(self.file_format)
 
     def read(self, spark: SparkSession) -> DataFrame:
-        """The lines, with the eight declared columns."""
+        """The eight declared columns in their declared types; a parsed date stays parsed."""
+        lines = self.read_as_stored(spark)
+        found = dict(lines.dtypes)
+        missing = [name for name in LINE_TYPES if name not in found]
+        if missing:
+            raise ValueError(f"The invoice lines lack the columns {', '.join(missing)}")
+        columns = {
+            name: name if found[name] == kind else f"try_cast({name} AS {kind})"
+            for name, kind in LINE_TYPES.items()
+        }
+        if found["invoice_date"] == "timestamp":
+            columns["invoice_date"] = "invoice_date"
+        return lines.select(*named(**columns))
+
+    def read_as_stored(self, spark: SparkSession) -> DataFrame:
+        """The lines for validation: Parquet keeps whatever columns and types it has."""
         if self.file_format == "csv":
             return spark.read.csv(
                 self.path,
@@ -78,17 +98,5 @@ class LineSource:
         if self.file_format == "json":
             types = with_till_names(LINE_TYPES) if self.till_names else LINE_TYPES
             return spark.read.json(self.path, schema=ddl(types)).toDF(*LINE_TYPES)
-        return _as_declared(spark.read.parquet(self.path))
-
-
-def _as_declared(stored: DataFrame) -> DataFrame:
-    """Cast stored columns to the declared types, leaving an already parsed date as it is."""
-    lines = stored.withColumnsRenamed({TILL_NAMES[name]: name for name in LINE_TYPES})
-    found = dict(lines.dtypes)
-    missing = [name for name in LINE_TYPES if name not in found]
-    if missing:
-        raise ValueError(f"The invoice lines lack the columns {', '.join(missing)}")
-    columns = {name: f"try_cast({name} AS {kind})" for name, kind in LINE_TYPES.items()}
-    if found["invoice_date"] == "timestamp":
-        columns["invoice_date"] = "invoice_date"
-    return lines.select(*named(**columns))
+        own_names = {TILL_NAMES[name]: name for name in LINE_TYPES}
+        return spark.read.parquet(self.path).withColumnsRenamed(own_names)

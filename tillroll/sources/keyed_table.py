@@ -1,4 +1,4 @@
-"""Upserts by key on plain Parquet."""
+"""Upserts by key on plain Parquet: append each change, and read the newest row of each key."""
 
 import threading
 import uuid
@@ -14,7 +14,8 @@ from tillroll.sources.files import Location
 from tillroll.workspace import local_frame
 
 _LOAD_PREFIX = "load=v"
-_FULL_SUFFIX = "-full"
+_FULL = "-full"
+_MARK_SUCCESS = "mapreduce.fileoutputcommitter.marksuccessfuljobs"
 
 
 class LoadReport(NamedTuple):
@@ -27,12 +28,13 @@ class LoadReport(NamedTuple):
 class KeyedTable:
     """A folder of numbered Parquet loads, in which the newest row of each key is the current one.
 
-    A write adds one load, so it costs as much as the change and not as much as the table. The load
-    appears through a folder rename: readers never see half of it, and a failed write changes
-    nothing. Writing the same rows again leaves the content as it was, which makes retried
-    micro-batches harmless. Null is a key like any other.
+    A write adds one load, so it costs as much as the change and not as much as the table. A load
+    counts once Spark has marked it complete: readers never see half of it and a failed write
+    changes nothing, on object stores too. Writing the same rows again leaves the content as it
+    was, which makes retried micro-batches harmless. Null is a key like any other.
 
-    One application writes to a table at a time; its threads share one instance.
+    One application writes to a table at a time. Its threads share one instance, and each of them
+    writes other keys.
     """
 
     def __init__(self, spark: SparkSession, path: str, keys: Sequence[str], max_loads: int = 100):
@@ -40,9 +42,12 @@ class KeyedTable:
         self.spark = spark
         self.path = path
         self.keys = tuple(keys)
+        self._folder = Location(spark, path)
         self._max_loads = max_loads
         self._schema: str | None = None
-        self._numbering = threading.Lock()
+        self._lock = threading.Lock()
+        self._unfinished: set[str] = set()
+        self._own_loads: set[str] = set()
 
     def declare(self, schema: StructType) -> None:
         """State the table's columns, so that it reads as empty before its first load."""
@@ -50,10 +55,10 @@ class KeyedTable:
 
     def exists(self) -> bool:
         """Whether anything has been written, even no rows."""
-        return bool(self._loads())
+        return bool(self._current_loads())
 
     def read(self) -> DataFrame:
-        """The current rows. The frame keeps showing them after later writes."""
+        """The current rows. The frame keeps showing them until two compactions have passed."""
         loads = self._current_loads()
         if loads:
             return self._merge(loads)
@@ -68,7 +73,7 @@ class KeyedTable:
         removed from the table instead.
         """
         if keep is None:
-            flagged = rows.withColumn("_deleted", F.expr("false"))
+            flagged = _present(rows)
         else:
             flagged = rows.withColumn("_deleted", F.expr(f"{keep} IS NOT TRUE")).drop(keep)
         loads = self._current_loads()
@@ -96,53 +101,59 @@ class KeyedTable:
     def delete(self, keys: DataFrame) -> None:
         """Remove the rows with these keys, where present."""
         found = self._match(self.read(), keys, "left_semi")
-        self.upsert(found.withColumn("_keep", F.expr("false")), keep="_keep")
+        self.upsert(found.withColumn("_keep", F.lit(False)), keep="_keep")
 
     def replace(self, rows: DataFrame) -> None:
         """Make ``rows`` the table's whole content. They may be derived from :meth:`read`."""
-        self._add_load(rows.withColumn("_deleted", F.expr("false")), _FULL_SUFFIX)
+        self._add_load(_present(rows), _FULL)
 
     def compact(self) -> None:
-        """Store the merged loads as one, so that readers need not merge them."""
-        with self._numbering:
-            loads = self._current_loads()
-            if len(loads) > 1:
-                staged = self._stage(self._merge(loads).withColumn("_deleted", F.expr("false")))
-                staged.move_to(f"{self.path}/{loads[-1]}{_FULL_SUFFIX}")
+        """Store the merged loads as one, so that readers need not merge them.
+
+        Loads that this instance wrote itself are removed one compaction after they were merged,
+        which gives running readers time to finish. Those of earlier runs are left alone.
+        """
+        with self._lock:
+            settled = [
+                load
+                for load in self._current_loads()
+                if all(load < unfinished for unfinished in self._unfinished)
+            ]
+            if len(settled) < 2:
+                return
+            name = f"{settled[-1]}{_FULL}-{uuid.uuid4().hex}"
+            self._write(_present(self._merge(settled)), name)
+            expired = {own for own in self._own_loads if own < settled[0]}
+            for own in expired:
+                self._folder.child(own).remove()
+            self._own_loads = (self._own_loads - expired) | {name}
 
     def size_bytes(self) -> int:
         """The stored size of the loads that make up the current rows."""
-        return sum(self._location(load).size_bytes() for load in self._current_loads())
-
-    def superseded_loads(self) -> list[str]:
-        """Folders that no new reader needs. The library leaves their removal to housekeeping."""
-        current = self._current_loads()
-        return [f"{self.path}/{load}" for load in self._loads() if current and load < current[0]]
-
-    def _location(self, name: str) -> Location:
-        return Location(self.spark, f"{self.path}/{name}")
-
-    def _loads(self) -> list[str]:
-        return Location(self.spark, self.path).child_names(_LOAD_PREFIX)
+        return sum(self._folder.child(load).size_bytes() for load in self._current_loads())
 
     def _current_loads(self) -> list[str]:
-        loads = self._loads()
-        full = [index for index, load in enumerate(loads) if load.endswith(_FULL_SUFFIX)]
+        loads = self._folder.complete_child_names(_LOAD_PREFIX)
+        full = [index for index, load in enumerate(loads) if _FULL in load]
         return loads[max(full, default=0) :]
 
-    def _stage(self, flagged: DataFrame) -> Location:
-        name = f"_staged-{uuid.uuid4().hex}"
-        flagged.write.parquet(f"{self.path}/{name}")
-        return self._location(name)
-
     def _add_load(self, flagged: DataFrame, suffix: str = "") -> None:
-        staged = self._stage(flagged)
-        with self._numbering:
-            names = (load.removesuffix(_FULL_SUFFIX) for load in self._loads())
-            last = max((int(name.removeprefix(_LOAD_PREFIX)) for name in names), default=0)
-            staged.move_to(f"{self.path}/{_LOAD_PREFIX}{last + 1:012d}{suffix}")
+        with self._lock:
+            taken = [*self._folder.child_names(_LOAD_PREFIX), *self._unfinished]
+            numbers = (int(load.removeprefix(_LOAD_PREFIX).partition("-")[0]) for load in taken)
+            name = f"{_LOAD_PREFIX}{max(numbers, default=0) + 1:012d}{suffix}"
+            self._unfinished.add(name)
+            self._own_loads.add(name)
+        try:
+            self._write(flagged, name)
+        finally:
+            with self._lock:
+                self._unfinished.remove(name)
         self.declare(flagged.drop("_deleted").schema)
 
+    def _write(self, flagged: DataFrame, name: str) -> None:
+        flagged.write.option(_MARK_SUCCESS, True).parquet(f"{self.path}/{name}")
+
     def _scan(self, loads: Sequence[str]) -> DataFrame:
         reader = self.spark.read.option("basePath", self.path)
         if self._schema is not None:
@@ -162,3 +173,7 @@ class KeyedTable:
             newest = changes.withColumn("_age", F.expr(age)).where("_age = 1").drop("_age")
             rows = self._match(rows, changes, "left_anti").unionByName(newest)
         return rows.where("NOT _deleted").drop("_deleted", "load")
+
+
+def _present(rows: DataFrame) -> DataFrame:
+    return rows.withColumn("_deleted", F.lit(False))

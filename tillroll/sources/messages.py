@@ -7,6 +7,8 @@ from tillroll.functions.expressions import finite, named
 from tillroll.functions.times import parse_iso_instant, utc_text
 from tillroll.sources.schemas import MESSAGE_TYPES, TILL_NAMES, ddl, with_till_names
 
+ORDER_TOPIC = "orders"
+
 
 def decode_messages(messages: DataFrame) -> DataFrame:
     """Add the ten typed fields of each ``payload`` as columns. No message can fail the query.

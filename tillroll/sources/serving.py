@@ -12,13 +12,13 @@ from tillroll.workspace import concurrently, local_frame
 log = logging.getLogger(__name__)
 
 SERVING_KEYS = {
-    "association_rules": ("rule_id",),
-    "demand_forecasts": ("doc_id",),
-    "safety_stock": ("stock_code",),
-    "customer_segments": ("customer_id",),
-    "realtime_revenue": ("doc_id",),
-    "realtime_products": ("doc_id",),
-    "inventory_alerts": ("doc_id",),
+    "association_rules": "rule_id",
+    "demand_forecasts": "doc_id",
+    "safety_stock": "stock_code",
+    "customer_segments": "customer_id",
+    "realtime_revenue": "doc_id",
+    "realtime_products": "doc_id",
+    "inventory_alerts": "doc_id",
 }
 
 
@@ -26,7 +26,7 @@ def serving_table(
     spark: SparkSession, output: str, name: str, keys: Sequence[str] | None = None
 ) -> KeyedTable:
     """A table of an output folder. The seven standard tables need no ``keys``."""
-    return KeyedTable(spark, f"{output}/serving/{name}", keys or SERVING_KEYS[name])
+    return KeyedTable(spark, f"{output}/serving/{name}", keys or [SERVING_KEYS[name]])
 
 
 def serving_overview(spark: SparkSession, output: str) -> DataFrame:

@@ -185,7 +185,8 @@ def alert_rules(
     limits: AlertThresholds = AlertThresholds(), stock: DataFrame | None = None
 ) -> list[AlertRule]:
     """The four rules that need only events, and the stock-out rule if there are stock levels."""
-    rules = [make(limits) for make in (high_demand, high_sell_rate, price_anomaly, suspicious_activity)]
+    event_rules = (high_demand, high_sell_rate, price_anomaly, suspicious_activity)
+    rules = [rule(limits) for rule in event_rules]
     return rules if stock is None else [*rules, stock_out_risk(stock, limits)]
 
 

@@ -86,6 +86,7 @@ class HistoryRule:
 
 def demand_jump(limits: AlertThresholds = AlertThresholds()) -> HistoryRule:
     """A product's units in 15 minutes are several times the mean of its earlier windows."""
+    multiple = double(limits.high_demand_multiple)
 
     def judge(totals: DataFrame) -> DataFrame:
         return totals.selectExpr(
@@ -96,7 +97,7 @@ def demand_jump(limits: AlertThresholds = AlertThresholds()) -> HistoryRule:
             "try_divide(earlier_quantity, earlier_windows) AS baseline_quantity",
             "earlier_windows",
             "try_divide(double(quantity) * earlier_windows, earlier_quantity) AS demand_ratio",
-            f"earlier_quantity > 0 AND demand_ratio > {double(limits.high_demand_multiple)} AS raised",
+            f"earlier_quantity > 0 AND demand_ratio > {multiple} AS raised",
         )
 
     return HistoryRule("demand_jumps", minutes=15, lateness=20, judge=judge)
@@ -160,7 +161,8 @@ def _with_upkeep_flags(totals: DataFrame, lateness: int) -> DataFrame:
     less the lateness. Of the windows that ended by then only the last is needed, for its totals.
     """
     untouched_start = "if(changed_quantity IS NULL, window_start, NULL)"
-    closed_by = f"max({untouched_start}) OVER (PARTITION BY stock_code) - INTERVAL {lateness} MINUTES"
+    seen_earlier = f"max({untouched_start}) OVER (PARTITION BY stock_code)"
+    closed_by = f"{seen_earlier} - INTERVAL {lateness} MINUTES"
     return totals.select(
         "*",
         *named(

@@ -5,7 +5,7 @@ from collections.abc import Callable, Iterator, Sequence
 from contextlib import ExitStack, contextmanager
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
+from pyspark.sql.streaming import DataStreamWriter
 
 from tillroll.session import is_local
 from tillroll.sources.keyed_table import KeyedTable
@@ -22,10 +22,14 @@ STREAM_DEFAULTS = {
     # Judge lateness by all earlier batches. To support chained aggregations, which no stream here
     # has, Spark would otherwise lag one batch and reopen windows that are already closed.
     "spark.sql.streaming.statefulOperator.allowMultiple": "false",
+    # Distinct counts put a second, coarser watermark on the same events. The finer one leads.
+    "spark.sql.streaming.multipleWatermarkPolicy": "max",
     # In update mode a batch without events has nothing to write.
     "spark.sql.streaming.noDataMicroBatches.enabled": "false",
 }
 
+DEFAULT_TRIGGER = "30 seconds"
+
 _POLL_SECONDS = 0.5
 _settings_lock = threading.Lock()
 
@@ -42,13 +46,14 @@ class LiveJob:
         spark: SparkSession,
         output: str,
         checkpoints: str | None = None,
-        trigger: str | None = "30 seconds",
+        trigger: str | None = DEFAULT_TRIGGER,
     ):
         self.spark = spark
         self.output = output
         self.checkpoints = checkpoints or f"{output}/checkpoints"
         self.trigger = trigger
         self._writers: dict[str, DataStreamWriter] = {}
+        self._stopping = False
 
     def table(self, name: str, keys: Sequence[str]) -> KeyedTable:
         """Open a keyed table in the job's output folder."""
@@ -68,7 +73,9 @@ class LiveJob:
         self.for_each_batch(name, rows, lambda changed: table.upsert(changed, keep))
         return table
 
-    def for_each_batch(self, name: str, rows: DataFrame, write: Callable[[DataFrame], None]) -> None:
+    def for_each_batch(
+        self, name: str, rows: DataFrame, write: Callable[[DataFrame], None]
+    ) -> None:
         """Pass each batch's changed rows to ``write``, which must tolerate a repeated batch."""
         writer = rows.writeStream.outputMode("update")
         self._add(name, writer.foreachBatch(lambda changed, _: write(changed)))
@@ -79,24 +86,26 @@ class LiveJob:
         self._add(name, rows.writeStream.format("parquet").option("path", path))
         return path
 
-    @contextmanager
-    def started(self) -> Iterator[list[StreamingQuery]]:
-        """Start all streams, and stop them all on leaving, for whatever reason."""
+    def run(self) -> None:
+        """Run until all streams end or :meth:`stop` is called.
+
+        If one stream fails, the others are stopped and its error is raised.
+        """
+        self._stopping = False
         pace = {"processingTime": self.trigger} if self.trigger else {"availableNow": True}
-        with ExitStack() as running:
-            queries = []
+        with ExitStack() as on_exit:
+            running = []
             with _stream_defaults(self.spark):
                 for name, writer in self._writers.items():
                     checkpoint = f"{self.checkpoints}/{name}"
-                    queries.append(writer.trigger(**pace).start(checkpointLocation=checkpoint))
-                    running.callback(queries[-1].stop)
-            yield queries
-
-    def run(self) -> None:
-        """Run until all streams end. If one fails, the others are stopped and its error is raised."""
-        with self.started() as queries:
-            while queries:
-                queries = [query for query in queries if not query.awaitTermination(_POLL_SECONDS)]
+                    running.append(writer.trigger(**pace).start(checkpointLocation=checkpoint))
+                    on_exit.callback(running[-1].stop)
+            while running and not self._stopping:
+                running = [query for query in running if not query.awaitTermination(_POLL_SECONDS)]
+
+    def stop(self) -> None:
+        """Make :meth:`run` stop all streams and return. Safe in other threads and in handlers."""
+        self._stopping = True
 
     def _add(self, name: str, writer: DataStreamWriter) -> None:
         if name in self._writers:
