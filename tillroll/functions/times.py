@@ -26,11 +26,12 @@ def instant(moment: datetime) -> str:
 
 def parse_invoice_time(column: str) -> str:
     """The instant of an invoice's date text; null unless it is a real time in a till's format."""
-    return f"""try_cast(CASE
-        WHEN {column} RLIKE {_YEAR_FIRST} THEN concat({column}, 'Z')
+    clock = f"""try_cast(CASE
+        WHEN {column} RLIKE {_YEAR_FIRST} THEN {column}
         WHEN {column} RLIKE {_MONTH_FIRST}
-            THEN regexp_replace({column}, {_MONTH_FIRST}, '$3-$1-$2 $4:00Z')
-    END AS TIMESTAMP_LTZ)"""
+            THEN regexp_replace({column}, {_MONTH_FIRST}, '$3-$1-$2 $4')
+    END AS TIMESTAMP_NTZ)"""
+    return f"timestamp_seconds(bigint({clock} - TIMESTAMP_NTZ '1970-01-01'))"
 
 
 def parse_iso_instant(column: str) -> str:

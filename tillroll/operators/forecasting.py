@@ -10,12 +10,13 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tillroll.functions.expressions import NOISE, double, named
-from tillroll.operators.demand import active_histories, long_enough, prepared_series
+from tillroll.operators.demand import active_histories, classify_demand, long_enough, model_scale
 from tillroll.workspace import checkpoint_measuring
 
 # The standard normal quantile that leaves 10% in each tail.
 INTERVAL_Z = 1.2815515655
 
+_PRODUCT = ("stock_code", "strategy", "first_sale_date", "last_sale_date")
 _BAND = {
     "forecast_quantity": "fit",
     "lower_bound": f"fit - {double(INTERVAL_Z)} * deviation",
@@ -36,40 +37,35 @@ def in_units(fits: DataFrame) -> DataFrame:
 
 def forecast_by_trend_and_weekday(histories: DataFrame, horizon_days: int = 30) -> DataFrame:
     """Forecast prepared demand. Weekdays scale an intermittent trend and shift a regular one."""
-    observations = prepared_series(histories).selectExpr(
-        "stock_code", "strategy", "unix_date(series_date) AS day", "y"
+    sale = f"struct(unix_date(sale.sale_date) AS day, {model_scale('sale.quantity')} AS y)"
+    # A week without values gives a row also to the weekdays on which a product never sold.
+    week = "transform(sequence(0, 6), day -> struct(day, double(NULL) AS y))"
+    sale_days = classify_demand(histories).selectExpr(
+        *_PRODUCT, f"inline(concat(transform(sales, sale -> {sale}), {week}))"
     )
-    return in_units(_extend(_fit_weekday_lines(observations), horizon_days))
+    models = _fit_weekday_lines(_with_zero_days(_weekday_moments(sale_days)))
+    return in_units(_extend(models, horizon_days))
 
 
 def forecast_from_raw_sales(histories: DataFrame, horizon_days: int = 30) -> DataFrame:
     """A yardstick: the additive model on the sale days alone, unprepared and possibly negative."""
-    observations = (
+    sale_days = (
         long_enough(histories)
-        .selectExpr("stock_code", "inline(sales)")
-        .select(
-            "stock_code", *named(strategy="'raw'", day="unix_date(sale_date)", y="double(quantity)")
-        )
+        .selectExpr("*", "inline(sales)")
+        .select("*", *named(strategy="'raw'", day="unix_date(sale_date)", y="double(quantity)"))
     )
     band = {name: f"if(abs({value}) <= {NOISE}, 0D, {value})" for name, value in _BAND.items()}
-    return _extend(_fit_weekday_lines(observations), horizon_days).select(
+    return _extend(_fit_weekday_lines(_weekday_moments(sale_days)), horizon_days).select(
         "stock_code", "forecast_date", *named(**band)
     )
 
 
-def _fit_weekday_lines(observations: DataFrame) -> DataFrame:
-    """Per product: its least-squares ``trend``, a line per weekday and the residual ``deviation``.
-
-    A trend times or plus a weekday's constant is again a line, so the whole fit and its residuals
-    follow from each weekday's means and co-moments. The observations are aggregated once, and the
-    rest is arithmetic on seven rows per product. Lines are given by their ``level`` on the
-    product's mean day and their ``slope``.
-    """
-    weekdays = observations.groupBy("stock_code", "strategy", *named(weekday="pmod(day, 7)")).agg(
+def _weekday_moments(observations: DataFrame) -> DataFrame:
+    """Per product and weekday: the number, means and centred co-moments of ``day`` and ``y``."""
+    return observations.groupBy(*_PRODUCT, *named(weekday="pmod(day, 7)")).agg(
         *named(
-            n="count(*)",
-            last_day="max(day)",
-            weekday_day="avg(day)",
+            n="count(y)",
+            weekday_day="regr_avgx(y, day)",
             weekday_y="avg(y)",
             sxx="regr_sxx(y, day)",
             sxy="regr_sxy(y, day)",
@@ -77,6 +73,43 @@ def _fit_weekday_lines(observations: DataFrame) -> DataFrame:
         )
     )
 
+
+def _with_zero_days(moments: DataFrame) -> DataFrame:
+    """Turn moments over sale days into moments over all days from the first sale to the last.
+
+    Most days of most products have no sales. Their ``y`` is 0 on either scale and a weekday's days
+    lie seven apart, so their share of the moments is known without making a row for each.
+    """
+    first, last = "unix_date(first_sale_date)", "unix_date(last_sale_date)"
+    return moments.select(
+        *_PRODUCT,
+        "weekday",
+        *named(
+            sold="struct(n, weekday_day AS day, weekday_y AS y, sxy, syy)",
+            start=f"{first} + pmod(weekday - {first}, 7)",
+        ),
+    ).select(
+        *_PRODUCT,
+        "weekday",
+        *named(
+            n=f"({last} - start) DIV 7 + 1",
+            weekday_day="start + 7 * (n - 1) / 2",
+            weekday_y="coalesce(sold.y * sold.n / n, 0)",
+            sxx="7 * 7 * n * (n * n - 1) / 12",
+            sxy="coalesce(sold.sxy + sold.n * sold.y * (sold.day - weekday_day), 0)",
+            syy="coalesce(sold.syy + sold.y * sold.y * sold.n * (n - sold.n) / n, 0)",
+        ),
+    )
+
+
+def _fit_weekday_lines(weekdays: DataFrame) -> DataFrame:
+    """Per product: its least-squares ``trend``, a line per weekday and the residual ``deviation``.
+
+    A trend times or plus a weekday's constant is again a line, so the whole fit and its residuals
+    follow from each weekday's moments, by arithmetic on seven rows per product. Lines are given by
+    their ``level`` on the product's mean day and their ``slope``.
+    """
+
     def pooled(value: str) -> str:
         return f"sum({value}) OVER (PARTITION BY stock_code)"
 
@@ -105,7 +138,7 @@ def _fit_weekday_lines(observations: DataFrame) -> DataFrame:
     centred_squares = "greatest(sum(squares) - pow(sum(n * bias), 2) / sum(n), 0)"
     return lines.groupBy("stock_code", "strategy").agg(
         *named(
-            last_day="max(last_day)",
+            last_day="unix_date(max(last_sale_date))",
             mean_day="max(mean_day)",
             trend="struct(max(mean_y) AS level, max(trend_slope) AS slope)",
             lines="map_from_entries(collect_list(struct(weekday, struct(level, slope))))",

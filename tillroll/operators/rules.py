@@ -85,22 +85,24 @@ def with_product_names(rules: DataFrame, product_names: DataFrame) -> DataFrame:
 def recommend(cleaned: DataFrame, rules: DataFrame) -> DataFrame:
     """For each invoice, the products it lacks that rules derive from the products it holds.
 
-    Baskets are cut down to the products that occur in rules, which bounds their size, and a rule is
-    tried only on the baskets that hold the first product of its antecedent.
+    Baskets are cut down to the products that occur in rules, which bounds their size. Rules with
+    the same antecedent are tried together, and only on the baskets that hold its first product.
     """
     triggers = join_side(
-        rules.selectExpr(
-            "antecedent[0] AS stock_code",
-            "antecedent",
-            "explode(consequent) AS recommended_code",
-            "confidence",
-            "lift",
-        )
+        rules.selectExpr("*", "explode(consequent) AS recommended_code")
+        .groupBy("antecedent")
+        .agg(
+            *named(
+                stock_code="antecedent[0]",
+                outcomes="collect_list(struct(recommended_code, confidence, lift))",
+            )
+        ),
+        weight="size(outcomes)",
     )
-    in_rules = "explode(array_append(antecedent, recommended_code)) AS stock_code"
+    in_rules = "explode(concat(antecedent, outcomes.recommended_code)) AS stock_code"
     rule_products = join_side(triggers.selectExpr(in_rules).distinct())
-    fires = """NOT array_contains(basket, recommended_code)
-        AND size(array_except(antecedent, basket)) = 0"""
+    holds_antecedent = """size(antecedent) = 1
+        OR size(antecedent) <= size(basket) AND size(array_except(antecedent, basket)) = 0"""
     return (
         basket_items(cleaned)
         .join(rule_products, "stock_code", "left_semi")
@@ -108,7 +110,9 @@ def recommend(cleaned: DataFrame, rules: DataFrame) -> DataFrame:
         .agg(*named(basket="collect_set(stock_code)"))
         .withColumn("stock_code", F.expr("explode(basket)"))
         .join(triggers, "stock_code")
-        .where(fires)
+        .where(holds_antecedent)
+        .selectExpr("invoice_no", "basket", "inline(outcomes)")
+        .where("NOT array_contains(basket, recommended_code)")
         .groupBy("invoice_no", "recommended_code")
         .agg(
             *named(rule_count="count(*)", best_confidence="max(confidence)", best_lift="max(lift)")

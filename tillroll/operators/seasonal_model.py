@@ -17,6 +17,7 @@ YEARLY_ORDER = 10
 YEAR_DAYS = 365.25
 
 _EVIDENCE_UPDATES = 6
+_LEAST_NOISE_SHARE = 1e-4
 _TINY = 1e-12
 
 
@@ -97,12 +98,13 @@ def _ridge(
     sizes = [terms.shape[1] for terms in groups]
     group_of = np.repeat(np.arange(len(groups)), sizes)
     design = np.hstack(groups)[: len(y)]
-    means = design.mean(axis=0)
-    design, target = design - means, y - y.mean()
-    gram, moments = design.T @ design, design.T @ target
+    means, target = design.mean(axis=0), y - y.mean()
+    gram = design.T @ design - len(y) * np.outer(means, means)
+    moments, total_squares = target @ design, target @ target
 
     max_variances = np.square(max_scales)
-    noise = target.var()
+    noise = total_squares / len(y)
+    least_noise = _LEAST_NOISE_SHARE * noise
     variances = np.minimum(noise, max_variances)
     for _ in range(_EVIDENCE_UPDATES):
         penalties = noise / variances[group_of]
@@ -112,8 +114,8 @@ def _ridge(
         spread = np.bincount(group_of, weights**2, len(groups))
         freedom = np.bincount(group_of, determined, len(groups))
         variances = np.clip(spread / np.maximum(freedom, _TINY), _TINY, max_variances)
-        squares = np.square(target - design @ weights).sum()
-        noise = max(squares / max(len(y) - 1 - determined.sum(), 1), 1e-4 * target.var())
+        squares = total_squares - weights @ (moments + penalties * weights)
+        noise = max(squares / max(len(y) - 1 - freedom.sum(), 1), least_noise)
 
     by_group = np.split(weights, np.cumsum(sizes)[:-1])
     return y.mean() - means @ weights, [terms @ own for terms, own in zip(groups, by_group)]

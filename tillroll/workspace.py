@@ -68,13 +68,14 @@ def checkpoint_measuring(rows: DataFrame, **measures: str) -> tuple[DataFrame, d
     return stored, observation.get
 
 
-def join_side(rows: DataFrame) -> DataFrame:
+def join_side(rows: DataFrame, weight: str = "1") -> DataFrame:
     """Store narrow rows that a much larger table is joined with, and broadcast them if few.
 
-    Beyond the limit the join shuffles, and adaptive execution splits its hot keys.
+    ``weight`` says how many narrow rows a row amounts to. Beyond the limit the join shuffles, and
+    adaptive execution splits its hot keys.
     """
-    stored, seen = checkpoint_measuring(rows, row_count="count(*)")
-    return stored.hint("broadcast") if seen["row_count"] <= MAX_BROADCAST_ROWS else stored
+    stored, seen = checkpoint_measuring(rows, size=f"coalesce(sum({weight}), 0)")
+    return stored.hint("broadcast") if seen["size"] <= MAX_BROADCAST_ROWS else stored
 
 
 def local_frame(spark: SparkSession, rows: Sequence[Sequence[Any]], schema: str) -> DataFrame:
