@@ -84,16 +84,20 @@ def standardise(values: DataFrame) -> Points:
 
 
 def training_points(values: DataFrame) -> Points:
-    """Standardise and store customers in a layout that depends on them alone.
+    """Standardise customers and store them for training."""
+    points = standardise(values)
+    return replace(points, rows=training_layout(points.rows, "customer_id", points.count))
+
+
+def training_layout(rows: DataFrame, key: str, count: int) -> DataFrame:
+    """Store ``count`` rows with a unique ``key`` in a layout that depends on them alone.
 
     Spark's models sample their start by partition, so a seed repeats a run only on the same layout.
     The square root gives few tasks to small inputs, where each iteration's overhead is what counts,
-    and a thousand to two billion customers.
+    and a thousand to two billion rows.
     """
-    points = standardise(values)
-    partitions = math.ceil(math.sqrt(max(points.count, 1) / 2000))
-    spread = points.rows.repartition(partitions, "customer_id")
-    return replace(points, rows=checkpoint(spread.sortWithinPartitions("customer_id")))
+    partitions = math.ceil(math.sqrt(max(count, 1) / 2000))
+    return checkpoint(rows.repartition(partitions, key).sortWithinPartitions(key))
 
 
 def feature_vector(point: str = POINT) -> Column:
@@ -141,7 +145,10 @@ def fit_bisecting_kmeans(
     """The points with the ``cluster`` that repeated splitting in two puts them in."""
     if not points.count:
         return points.rows.withColumn("cluster", F.expr("0"))
-    rows = points.rows.select("*", feature_vector())
+    # Spark starts a split by nudging the centre in proportion to its distance from the origin.
+    # Standardised points are centred right there, and would never be split unless moved away.
+    moved = ", ".join(f"{feature} + 10" for feature in FEATURES)
+    rows = points.rows.select("*", feature_vector(f"array({moved})"))
     model = BisectingKMeans(
         k=settings.clusters, maxIter=_SPLIT_ITERATIONS, seed=settings.seed, predictionCol="cluster"
     )

@@ -10,6 +10,7 @@ import numpy as np
 import pandas as pd
 from pyspark import cloudpickle
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
 from tillroll.functions.expressions import named
 from tillroll.operators import seasonal_model
@@ -132,7 +133,7 @@ def _fit_products(
                 yield pd.DataFrame(fits, columns=list(_FIT_TYPES))
 
     # Histories are small but costly, so they are spread by count: sized by bytes, a few tasks
-    # would get them all.
+    # would get them all. Without the hash, Spark would skip this as a repeated shuffle.
     spark = histories.sparkSession
     shuffle_partitions = int(spark.conf.get("spark.sql.shuffle.partitions"))
     tasks = max(spark.sparkContext.defaultParallelism, shuffle_partitions)
@@ -140,7 +141,7 @@ def _fit_products(
     return (
         classify_demand(histories)
         .where(only)
-        .repartition(tasks, "stock_code")
+        .repartition(tasks, F.xxhash64("stock_code"))
         .select("stock_code", "strategy", *named(first_day="unix_date(first_sale_date)", y=series))
         .mapInPandas(fit_partition, ", ".join(map(" ".join, _FIT_TYPES.items())))
     )

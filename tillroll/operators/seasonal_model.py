@@ -2,8 +2,8 @@
 
 It has the form of Taylor and Letham's "Forecasting at Scale" (2018): a piecewise linear trend with
 weekly and yearly Fourier terms and an effect per holiday. Normal priors make the fit a ridge
-regression. How far each group of terms is shrunk is learned from the series itself (MacKay's
-evidence updates), so a product with a dozen sales gets an almost flat model instead of its noise.
+regression. They are relative to the series' mean and not to its peak, so that a single bulk order
+counts as noise instead of passing for a trend or a season.
 """
 
 from typing import NamedTuple
@@ -16,23 +16,23 @@ WEEKLY_ORDER = 3
 YEARLY_ORDER = 10
 YEAR_DAYS = 365.25
 
-_EVIDENCE_UPDATES = 6
-_LEAST_NOISE_SHARE = 1e-4
-_TINY = 1e-12
+_NOISE_ESTIMATES = 3
+_LEAST_NOISE = 1e-6
 
 
 class PriorScales(NamedTuple):
-    """The largest prior deviation of each group of terms, in units of the series' peak."""
+    """The prior deviation of each group of terms, as a share of the series' mean."""
 
+    slope: float
     bends: float
-    seasons: float
+    weekly: float
+    yearly: float
     holidays: float
 
 
 # Intermittent demand may change course abruptly; regular demand gets a smooth trend.
-MULTIPLICATIVE_PRIORS = PriorScales(bends=0.5, seasons=10.0, holidays=10.0)
-ADDITIVE_PRIORS = PriorScales(bends=0.05, seasons=10.0, holidays=20.0)
-_SLOPE_SCALE = 5.0
+MULTIPLICATIVE_PRIORS = PriorScales(slope=0.5, bends=0.25, weekly=0.25, yearly=0.25, holidays=0.5)
+ADDITIVE_PRIORS = PriorScales(slope=1.0, bends=0.1, weekly=0.5, yearly=0.5, holidays=1.0)
 
 
 class Components(NamedTuple):
@@ -47,21 +47,19 @@ class Components(NamedTuple):
 def fit_series(
     y: np.ndarray, days: np.ndarray, holidays: np.ndarray, multiplicative: bool
 ) -> Components:
-    """Fit daily values ``y`` and evaluate the model on ``days``, which begin with those of ``y``.
+    """Fit daily demand ``y`` and evaluate the model on ``days``, which begin with those of ``y``.
 
     ``days`` count from the epoch. ``holidays`` holds each day's holiday number, or 0 for none.
     """
-    history, peak = len(y), np.abs(y).max()
-    if not np.isfinite(peak):
+    history, mean = len(y), y.mean()
+    if not np.isfinite(mean):
         raise FloatingPointError("The series has values that are not finite")
     if np.ptp(y) == 0:
         return Components(np.full(len(days), y[0]), *np.zeros((3, len(days))))
 
-    priors = MULTIPLICATIVE_PRIORS if multiplicative else ADDITIVE_PRIORS
     time = np.arange(len(days))[:, None] / (history - 1)
     bends = np.unique(np.linspace(0, BENDS_WITHIN_SHARE * (history - 1), MAX_BENDS + 1).round())[1:]
     trend_terms = [time, np.maximum(time - bends / (history - 1), 0)]
-    trend_scales = [_SLOPE_SCALE, priors.bends]
     # Under a year of history cannot tell a yearly wave from the trend.
     yearly_order = YEARLY_ORDER if history >= int(YEAR_DAYS) else 0
     calendar_terms = [
@@ -70,52 +68,42 @@ def fit_series(
         _waves(days, YEAR_DAYS, yearly_order, damping=1.0),
         (holidays[:, None] == np.setdiff1d(holidays[:history], [0])).astype(float),
     ]
-    calendar_scales = [priors.seasons, priors.seasons, priors.holidays]
 
-    scaled = y / peak
-    scales = trend_scales + calendar_scales
-    level, (line, bent, *effects) = _ridge(scaled, trend_terms + calendar_terms, scales)
+    priors = MULTIPLICATIVE_PRIORS if multiplicative else ADDITIVE_PRIORS
+    level, (line, bent, *effects) = _ridge(y / mean, trend_terms + calendar_terms, priors)
     if multiplicative:
         # Refit with effects that grow and shrink with the trend just found.
-        size = np.maximum(level + line + bent, 0)[:, None] / scaled.mean()
+        size = np.maximum(level + line + bent, 0)[:, None]
         sized_terms = [terms * size for terms in calendar_terms]
-        level, (line, bent, *effects) = _ridge(scaled, trend_terms + sized_terms, scales)
-    return Components(*(peak * part for part in (level + line + bent, *effects)))
+        level, (line, bent, *effects) = _ridge(y / mean, trend_terms + sized_terms, priors)
+    return Components(*(mean * part for part in (level + line + bent, *effects)))
 
 
 def _waves(days: np.ndarray, period: float, order: int, damping: float = 0.0) -> np.ndarray:
     """Sines and cosines of the period's first ``order`` harmonics."""
     turn = np.exp(2j * np.pi * (days % period) / period)
     harmonics = np.cumprod(np.repeat(turn[:, None], order, axis=1), axis=1)
-    harmonics /= np.arange(1, order + 1) ** damping
+    harmonics *= np.arange(1, order + 1) ** -damping
     return np.hstack([harmonics.real, harmonics.imag])
 
 
 def _ridge(
-    y: np.ndarray, groups: list[np.ndarray], max_scales: list[float]
+    y: np.ndarray, groups: list[np.ndarray], priors: PriorScales
 ) -> tuple[float, list[np.ndarray]]:
     """Regress ``y`` on groups of terms; return the free intercept and each group's contribution."""
     sizes = [terms.shape[1] for terms in groups]
-    group_of = np.repeat(np.arange(len(groups)), sizes)
     design = np.hstack(groups)[: len(y)]
     means, target = design.mean(axis=0), y - y.mean()
     gram = design.T @ design - len(y) * np.outer(means, means)
-    moments, total_squares = target @ design, target @ target
-
-    max_variances = np.square(max_scales)
-    noise = total_squares / len(y)
-    least_noise = _LEAST_NOISE_SHARE * noise
-    variances = np.minimum(noise, max_variances)
-    for _ in range(_EVIDENCE_UPDATES):
-        penalties = noise / variances[group_of]
-        inverse = np.linalg.inv(gram + np.diag(penalties))
-        weights = inverse @ moments
-        determined = 1 - penalties * inverse.diagonal()
-        spread = np.bincount(group_of, weights**2, len(groups))
-        freedom = np.bincount(group_of, determined, len(groups))
-        variances = np.clip(spread / np.maximum(freedom, _TINY), _TINY, max_variances)
-        squares = total_squares - weights @ (moments + penalties * weights)
-        noise = max(squares / max(len(y) - 1 - freedom.sum(), 1), least_noise)
+    moments = target @ design
+    precisions = np.diag(np.repeat(priors, sizes) ** -2.0)
+
+    # The priors weigh the more the noisier the series is, which only the residuals can tell.
+    residuals = target
+    for _ in range(_NOISE_ESTIMATES):
+        noise = max(residuals.var(), _LEAST_NOISE)
+        weights = np.linalg.solve(gram + noise * precisions, moments)
+        residuals = target - design @ weights
 
     by_group = np.split(weights, np.cumsum(sizes)[:-1])
     return y.mean() - means @ weights, [terms @ own for terms, own in zip(groups, by_group)]

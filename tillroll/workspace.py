@@ -61,7 +61,7 @@ def checkpoint(rows: DataFrame) -> DataFrame:
     return rows.checkpoint()
 
 
-def checkpoint_measuring(rows: DataFrame, **measures: str) -> tuple[DataFrame, dict[str, Any]]:
+def checkpoint_measuring(rows: DataFrame, /, **measures: str) -> tuple[DataFrame, dict[str, Any]]:
     """Checkpoint ``rows`` and evaluate whole-table aggregates in the same pass."""
     observation = Observation()
     stored = checkpoint(rows.observe(observation, *named(**measures)))
