@@ -45,6 +45,17 @@ def finite(expression: str) -> str:
     return f"if(abs({expression}) < double('inf'), {expression}, NULL)"
 
 
+def struct(**fields: str) -> str:
+    """A struct of the expressions under their names."""
+    return f"struct({', '.join(f'{value} AS {name}' for name, value in fields.items())})"
+
+
+def growth_percent(current: str, previous: str) -> str:
+    """The change in percent of the previous value's size; 0 if that was 0 or nothing changed."""
+    growth = f"try_divide(100 * ({current} - {previous}), abs({previous}))"
+    return f"if(abs({growth}) > {NOISE}, {growth}, 0D)"
+
+
 def first_match(conditions: Mapping[str, str], otherwise: str) -> str:
     """The first label whose condition holds."""
     cases = " ".join(f"WHEN {when} THEN {text(label)}" for label, when in conditions.items())

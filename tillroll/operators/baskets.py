@@ -2,7 +2,7 @@
 
 from pyspark.sql import DataFrame
 
-from tillroll.functions.expressions import named
+from tillroll.functions.expressions import descending, named
 
 
 def basket_items(cleaned: DataFrame) -> DataFrame:
@@ -11,6 +11,12 @@ def basket_items(cleaned: DataFrame) -> DataFrame:
     return items.where("invoice_no IS NOT NULL AND stock_code IS NOT NULL")
 
 
+def busiest_products(cleaned: DataFrame, limit: int) -> dict[str, int]:
+    """The ``limit`` products on the most lines, busiest first, each with its number of lines."""
+    line_counts = basket_items(cleaned).groupBy("stock_code").agg(*named(lines="count(*)"))
+    return dict(line_counts.orderBy(descending("lines"), "stock_code").take(limit))
+
+
 def build_baskets(cleaned: DataFrame, min_size: int = 2) -> DataFrame:
     """One row per invoice with at least ``min_size`` products, which are listed in order."""
     return (

@@ -14,6 +14,8 @@ _IS_POSITIVE = "(quantity > 0 AND unit_price > 0)"
 _IS_WITHIN_LIMIT = f"(quantity <= {OUTLIER_LIMIT} AND unit_price <= {OUTLIER_LIMIT})"
 IS_SALE = f"customer_id IS NOT NULL AND {_IS_POSITIVE} AND {_IS_WITHIN_LIMIT}"
 
+TIDY_CODE = "trim(stock_code)"
+
 
 def with_invoice_time(lines: DataFrame) -> DataFrame:
     """Make ``invoice_date`` a timestamp, null where it is unreadable, unless it is one already."""
@@ -29,7 +31,7 @@ def clean_lines(lines: DataFrame) -> DataFrame:
     """
     return with_invoice_time(lines.where(IS_SALE)).withColumns(
         {
-            "stock_code": F.expr("trim(stock_code)"),
+            "stock_code": F.expr(TIDY_CODE),
             "description": F.expr("upper(trim(description))"),
             "total_amount": F.expr("quantity * unit_price"),
         }

@@ -4,14 +4,11 @@ A forecast frame has ``stock_code``, ``forecast_date``, ``forecast_quantity`` an
 from ``lower_bound`` to ``upper_bound``. A product is forecast from the day after its own last sale.
 """
 
-from collections.abc import Callable
-
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tillroll.functions.expressions import NOISE, double, named
 from tillroll.operators.demand import active_histories, classify_demand, long_enough, model_scale
-from tillroll.workspace import checkpoint_measuring
 
 # The standard normal quantile that leaves 10% in each tail.
 INTERVAL_Z = 1.2815515655
@@ -158,40 +155,3 @@ def _extend(models: DataFrame, horizon_days: int) -> DataFrame:
             fit="line.level + line.slope * (day - mean_day)",
         ),
     )
-
-
-def with_cutoff(daily: DataFrame, days_back: int) -> tuple[DataFrame, str]:
-    """Store daily sales for several runs, and give the date ``days_back`` before their latest."""
-    stored, seen = checkpoint_measuring(
-        daily.select("stock_code", "sale_date", "quantity"), latest="max(unix_date(sale_date))"
-    )
-    return stored, f"date_from_unix_date({(seen['latest'] or 0) - days_back})"
-
-
-def backtest(
-    daily: DataFrame,
-    forecaster: Callable[..., DataFrame] = forecast_by_trend_and_weekday,
-    held_out_days: int = 30,
-) -> DataFrame:
-    """Hide the last days from a forecaster and measure, per product, how it does on them."""
-    daily, cutoff = with_cutoff(daily, held_out_days)
-    known = active_histories(daily.where(f"sale_date <= {cutoff}"))
-    hidden = daily.where(f"sale_date > {cutoff}").withColumnRenamed("sale_date", "forecast_date")
-    covered = f"actual BETWEEN lower_bound - {NOISE} AND upper_bound + {NOISE}"
-    return (
-        forecaster(known, horizon_days=held_out_days)
-        .where(f"forecast_date > {cutoff}")
-        .join(hidden, ["stock_code", "forecast_date"], "left")
-        .withColumn("actual", F.expr("coalesce(quantity, 0)"))
-        .groupBy("stock_code", "strategy")
-        .agg(
-            *named(
-                compared_days="int(count(*))",
-                actual_total="sum(actual)",
-                forecast_total="sum(forecast_quantity)",
-                mae="avg(abs(actual - forecast_quantity))",
-                rmse="sqrt(avg(pow(actual - forecast_quantity, 2)))",
-                coverage=f"count_if({covered}) / count(*)",
-            )
-        )
-    )

@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame
 
 from tillroll.functions.expressions import double, first_match, named
 from tillroll.functions.labels import contains_ignoring_case
+from tillroll.operators.cleaning import TIDY_CODE
 from tillroll.operators.ranking import top_by_each, with_running_totals
 from tillroll.settings import AlertThresholds
 
@@ -97,7 +98,7 @@ def high_return_rates(
     """The products of which too many sold units come back. Pass raw lines: they have returns."""
     return (
         lines.where("stock_code IS NOT NULL")
-        .groupBy(*named(stock_code="trim(stock_code)"))
+        .groupBy(*named(stock_code=TIDY_CODE))
         .agg(
             *named(
                 sold_quantity="sum(quantity) FILTER (WHERE quantity > 0)",

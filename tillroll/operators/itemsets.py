@@ -19,8 +19,8 @@ from pyspark.ml.fpm import FPGrowth
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tillroll.functions.expressions import descending, named
-from tillroll.operators.baskets import basket_items, build_baskets
+from tillroll.functions.expressions import named
+from tillroll.operators.baskets import basket_items, build_baskets, busiest_products
 from tillroll.workspace import checkpoint, checkpoint_measuring, local_frame
 
 log = logging.getLogger(__name__)
@@ -92,14 +92,12 @@ def _mine_level_wise(
     cleaned: DataFrame, min_support: float, min_basket_size: int, max_size: int | None
 ) -> Itemsets:
     # A product is in no more baskets than lines, so only those with the most lines can be frequent.
-    items = basket_items(cleaned)
-    line_counts = items.groupBy("stock_code").agg(*named(lines="count(*)"))
-    busiest = line_counts.orderBy(descending("lines"), "stock_code").take(MAX_PRODUCTS + 1)
-    codes = [product.stock_code for product in busiest]
+    busiest = busiest_products(cleaned, MAX_PRODUCTS + 1)
+    codes = list(busiest)
 
-    baskets, total = _numbered_baskets(items, codes, min_basket_size)
+    baskets, total = _numbered_baskets(basket_items(cleaned), codes, min_basket_size)
     needed = _baskets_needed(min_support, total)
-    level = [(number,) for number, product in enumerate(busiest) if product.lines >= needed]
+    level = [(number,) for number, lines in enumerate(busiest.values()) if lines >= needed]
     if len(level) > MAX_PRODUCTS:
         raise _TooManyCandidates
 

@@ -9,7 +9,16 @@ from datetime import datetime, timedelta
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tillroll.functions.expressions import descending, finite, first_match, named
+from tillroll.functions.expressions import (
+    descending,
+    finite,
+    first_match,
+    growth_percent,
+    named,
+    struct,
+    text,
+)
+from tillroll.functions.labels import as_currency, as_number, as_percentage
 from tillroll.functions.times import EPOCH, instant
 from tillroll.operators.ranking import top
 
@@ -22,6 +31,12 @@ CRITICAL_DEMAND_INCREASE = 5
 
 _REVENUE = f"sum({finite('total_amount')})"
 _COMPARED_REVENUE = "round(total_revenue, 4)"
+_HEADLINES = {
+    "total_revenue": f"coalesce({_REVENUE}, 0)",
+    "transaction_count": "count(*)",
+    "unique_customers": "count(DISTINCT customer_id)",
+    "avg_order_value": "coalesce(try_divide(total_revenue, transaction_count), 0)",
+}
 
 
 def latest_arrival(events: DataFrame) -> datetime:
@@ -39,12 +54,38 @@ def headline_figures(
     events: DataFrame, now: datetime, look_back: timedelta = QUARTER_HOUR
 ) -> DataFrame:
     """One row of recent revenue, events, customers and order value; zeros if nothing happened."""
-    return since(events, "event_time", now - look_back).agg(
-        *named(
-            total_revenue=f"coalesce({_REVENUE}, 0)",
-            transaction_count="count(*)",
-            unique_customers="count(DISTINCT customer_id)",
-            avg_order_value="coalesce(try_divide(total_revenue, transaction_count), 0)",
+    return since(events, "event_time", now - look_back).agg(*named(**_HEADLINES))
+
+
+def headline_cards(
+    events: DataFrame, now: datetime, look_back: timedelta = QUARTER_HOUR
+) -> DataFrame:
+    """A row per headline figure, with its growth over the period before and both as text."""
+    periods = (
+        since(events, "event_time", now - 2 * look_back)
+        .groupBy(*named(is_recent=f"event_time >= {instant(now - look_back)}"))
+        .agg(*named(**_HEADLINES))
+    )
+    cards = (
+        struct(
+            kpi=text(name),
+            current_value=f"coalesce(max({name}) FILTER (WHERE is_recent), 0D)",
+            previous_value=f"coalesce(max({name}) FILTER (WHERE NOT is_recent), 0D)",
+        )
+        for name in _HEADLINES
+    )
+    is_money = "kpi IN ('total_revenue', 'avg_order_value')"
+    shown = f"if({is_money}, {as_currency('current_value')}, {as_number('current_value')})"
+    return (
+        periods.agg(*named(cards=f"array({', '.join(cards)})"))
+        .selectExpr("inline(cards)")
+        .select(
+            "*",
+            *named(
+                growth_pct=growth_percent("current_value", "previous_value"),
+                value_text=shown,
+                growth_text=f"concat(if(growth_pct > 0, '+', ''), {as_percentage('growth_pct')})",
+            ),
         )
     )
 

@@ -2,30 +2,46 @@
 
 from pyspark.sql import DataFrame
 
-from tillroll.functions.expressions import finite, named
+from tillroll.functions.expressions import finite, named, struct, text
 from tillroll.functions.times import utc_date
-from tillroll.operators.cleaning import with_invoice_time
+from tillroll.operators.cleaning import IS_SALE, TIDY_CODE, with_invoice_time
 
 # 2^14 buckets count distinct values within about 1%; quantiles are within 0.1% of their rank.
 _SKETCH_BITS = 14
 _QUANTILE_ACCURACY = 1000
 
+_LINE_VALUE = finite("quantity * unit_price")
+_FIGURES = {
+    "total_records": "count(*)",
+    "total_customers": "count(DISTINCT customer_id)",
+    "total_products": "count(DISTINCT stock_code)",
+    "total_countries": "count(DISTINCT country)",
+    "total_invoices": "count(DISTINCT invoice_no)",
+    "first_time": "min(invoice_date)",
+    "last_time": "max(invoice_date)",
+    "total_revenue": f"sum({_LINE_VALUE})",
+    "avg_line_value": f"avg({_LINE_VALUE})",
+}
+
 
 def profile_lines(lines: DataFrame) -> DataFrame:
     """One row of exact figures about raw or cleaned lines."""
-    value = finite("quantity * unit_price")
-    return with_invoice_time(lines).agg(
-        *named(
-            total_records="count(*)",
-            total_customers="count(DISTINCT customer_id)",
-            total_products="count(DISTINCT stock_code)",
-            total_countries="count(DISTINCT country)",
-            total_invoices="count(DISTINCT invoice_no)",
-            first_time="min(invoice_date)",
-            last_time="max(invoice_date)",
-            total_revenue=f"sum({value})",
-            avg_line_value=f"avg({value})",
-        )
+    return with_invoice_time(lines).agg(*named(**_FIGURES))
+
+
+def profile_before_and_after_cleaning(lines: DataFrame) -> DataFrame:
+    """The figures of raw lines by ``stage``, ``raw`` and ``clean``, from a single scan."""
+    tidied = _FIGURES | {"total_products": f"count(DISTINCT {TIDY_CODE})"}
+    stages = {
+        "raw": _FIGURES,
+        "clean": {name: f"{figure} FILTER (WHERE _is_sale)" for name, figure in tidied.items()},
+    }
+    profiles = [struct(stage=text(stage), **figures) for stage, figures in stages.items()]
+    return (
+        with_invoice_time(lines)
+        .select("*", *named(_is_sale=IS_SALE))
+        .agg(*named(profiles=f"array({', '.join(profiles)})"))
+        .selectExpr("inline(profiles)")
     )
 
 

@@ -11,6 +11,7 @@ from tillroll.functions.expressions import double, named
 from tillroll.functions.keys import RULE_ID
 from tillroll.functions.labels import listed
 from tillroll.operators.baskets import basket_items
+from tillroll.operators.cleaning import TIDY_CODE
 from tillroll.operators.graph import connected_components
 from tillroll.operators.itemsets import Itemsets, mine_itemsets
 from tillroll.settings import RuleSettings
@@ -65,9 +66,7 @@ def with_product_names(rules: DataFrame, product_names: DataFrame) -> DataFrame:
 
     Of several names the smallest is taken. A product without any is shown by its code.
     """
-    names = product_names.groupBy(*named(code="trim(stock_code)")).agg(
-        *named(name="min(description)")
-    )
+    names = product_names.groupBy(*named(code=TIDY_CODE)).agg(*named(name="min(description)"))
     in_order = "sort_array(collect_list(struct(place, coalesce(name, code) AS name))).name"
     return (
         rules.selectExpr("*", "posexplode(concat(antecedent, consequent)) AS (place, code)")

@@ -2,7 +2,7 @@
 
 from pyspark.sql import DataFrame
 
-from tillroll.functions.expressions import NOISE, named
+from tillroll.functions.expressions import growth_percent, named
 from tillroll.functions.times import utc_date, utc_hour
 from tillroll.operators.cleaning import IS_SALE, dated
 from tillroll.workspace import checkpoint_measuring
@@ -24,13 +24,12 @@ def revenue_growth(cleaned: DataFrame) -> DataFrame:
     """Revenue per country and month, and its growth; that is 0 after a month without sales."""
     months = "OVER (PARTITION BY country ORDER BY month_start)"
     follows = f"lag(month_start) {months} = add_months(month_start, -1)"
-    growth = "try_divide(100 * (revenue - previous_revenue), previous_revenue)"
     return (
         dated(cleaned)
         .groupBy("country", *named(month_start=f"trunc({utc_date('invoice_date')}, 'month')"))
         .agg(*named(revenue="sum(total_amount)"))
         .select("*", *named(previous_revenue=f"if({follows}, lag(revenue) {months}, 0D)"))
-        .select("*", *named(growth_pct=f"if(abs({growth}) > {NOISE}, {growth}, 0D)"))
+        .select("*", *named(growth_pct=growth_percent("revenue", "previous_revenue")))
     )
 
 

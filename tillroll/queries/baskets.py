@@ -5,6 +5,7 @@ from pyspark.sql import DataFrame, SparkSession
 from tillroll.functions.expressions import double, named
 from tillroll.functions.labels import listed
 from tillroll.operators import rule_views
+from tillroll.operators.basket_clusters import cluster_baskets, describe_basket_clusters
 from tillroll.operators.baskets import build_baskets
 from tillroll.operators.itemsets import Itemsets, mine_itemsets, mine_with_fp_growth
 from tillroll.operators.rule_views import RULE_COLUMNS
@@ -128,3 +129,8 @@ def basket_recommendations(spark: SparkSession, data_dir: str) -> DataFrame:
     """For every invoice, the products that the rules suggest adding."""
     cleaned = sales(spark, data_dir)
     return recommend(cleaned, mine_rules(cleaned))
+
+
+def basket_cluster_profiles(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Five kinds of basket found by k-means, with their size, value and typical products."""
+    return describe_basket_clusters(cluster_baskets(sales(spark, data_dir)))

@@ -71,6 +71,12 @@ _WITH_RULES = f"""{_with_itemsets(2, 0.01)}, rules AS MATERIALIZED (
     SELECT * FROM rules WHERE round(lift, 9) >= 2
 )"""
 
+ASSOCIATION_RULES_JOB = f"""{_WITH_RULES}
+SELECT sha1(to_json([antecedent, consequent])::VARCHAR) AS rule_id, antecedent, consequent,
+       {_RULE_COLUMNS}
+FROM rules
+"""
+
 INVOICE_BASKETS = f"{_with_baskets(2)} SELECT *, len(stock_codes)::INT AS basket_size FROM mined"
 
 _ITEMSET_REPORT = """

@@ -30,6 +30,17 @@ def live_kpis(
     return live_views.headline_figures(events, now or latest_arrival(events), look_back)
 
 
+def live_kpi_cards(
+    spark: SparkSession,
+    data_dir: str,
+    now: datetime | None = None,
+    look_back: timedelta = QUARTER_HOUR,
+) -> DataFrame:
+    """The recent headline figures, formatted, each with its growth over the period before."""
+    events = _events(spark, data_dir)
+    return live_views.headline_cards(events, now or latest_arrival(events), look_back)
+
+
 def live_top_products(
     spark: SparkSession,
     data_dir: str,

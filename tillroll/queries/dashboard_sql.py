@@ -14,6 +14,27 @@ FROM events
 WHERE event_time >= {_NOW} - INTERVAL 15 MINUTE
 """
 
+LIVE_KPI_CARDS = f"""{WITH_EVENTS}, periods AS (
+    SELECT is_recent, coalesce(sum(total_amount), 0) AS total_revenue,
+           count(event_time)::DOUBLE AS transaction_count,
+           count(DISTINCT customer_id)::DOUBLE AS unique_customers,
+           total_revenue / greatest(transaction_count, 1) AS avg_order_value
+    FROM (VALUES (true), (false)) periods(is_recent)
+    LEFT JOIN (SELECT *, event_time >= {_NOW} - INTERVAL 15 MINUTE AS is_recent
+               FROM events WHERE event_time >= {_NOW} - INTERVAL 30 MINUTE) USING (is_recent)
+    GROUP BY is_recent
+)
+SELECT name AS kpi, max(value) FILTER (is_recent) AS current_value,
+       max(value) FILTER (NOT is_recent) AS previous_value,
+       if(previous_value = 0, 0, 100 * (current_value - previous_value) / abs(previous_value))
+           AS growth_pct,
+       format(if(kpi IN ('total_revenue', 'avg_order_value'), '£{{:,.2f}}', '{{:,.0f}}'),
+              current_value) AS value_text,
+       format(if(growth_pct > 0, '+{{:,.1f}}%', '{{:,.1f}}%'), growth_pct) AS growth_text
+FROM (UNPIVOT periods ON COLUMNS(* EXCLUDE (is_recent)))
+GROUP BY name
+"""
+
 LIVE_TOP_PRODUCTS = f"""{WITH_EVENTS}, recent AS (
     SELECT stock_code, description, sum(quantity)::BIGINT AS total_quantity,
            sum(total_amount) AS total_revenue, count(*) AS transaction_count

@@ -4,7 +4,7 @@ from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 
-from tillroll.operators import demand, forecast_views, forecasting, seasonal
+from tillroll.operators import backtesting, demand, forecast_views, forecasting, seasonal
 from tillroll.plans.forecasting import (
     CATALOGUE_TABLE,
     FORECASTS_TABLE,
@@ -83,23 +83,47 @@ def forecast_components(spark: SparkSession, data_dir: str) -> DataFrame:
     return seasonal.decompose(_histories(spark, data_dir), _calendar(spark, data_dir))
 
 
+def _last_month_hidden(spark: SparkSession, data_dir: str) -> backtesting.Holdout:
+    return backtesting.hold_out(daily_product_sales(spark, data_dir), days=30)
+
+
+def _seasonal_model(spark: SparkSession, data_dir: str) -> backtesting.Forecaster:
+    return partial(seasonal.seasonal_forecast, calendar=_calendar(spark, data_dir))
+
+
+def forecast_vs_actual(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The trend and weekday forecast of a held-out last month, day by day beside the real sales."""
+    holdout = _last_month_hidden(spark, data_dir)
+    return backtesting.forecast_against_actuals(holdout, forecasting.forecast_by_trend_and_weekday)
+
+
 def forecast_backtest(spark: SparkSession, data_dir: str) -> DataFrame:
     """How well the trend and weekday forecast predicts a held-out last month."""
-    return forecasting.backtest(daily_product_sales(spark, data_dir))
+    return backtesting.accuracy(forecast_vs_actual(spark, data_dir))
 
 
 def seasonal_forecast_backtest(spark: SparkSession, data_dir: str) -> DataFrame:
     """How well the seasonal model predicts a held-out last month."""
-    forecaster = partial(seasonal.seasonal_forecast, calendar=_calendar(spark, data_dir))
-    return forecasting.backtest(daily_product_sales(spark, data_dir), forecaster)
+    holdout, model = _last_month_hidden(spark, data_dir), _seasonal_model(spark, data_dir)
+    return backtesting.accuracy(backtesting.forecast_against_actuals(holdout, model))
+
+
+def forecast_model_comparison(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The three forecast models ranked, per product, by their error on a held-out last month."""
+    models = {
+        "baseline": forecasting.forecast_from_raw_sales,
+        "trend_weekday": forecasting.forecast_by_trend_and_weekday,
+        "seasonal": _seasonal_model(spark, data_dir),
+    }
+    return backtesting.rank_forecasters(_last_month_hidden(spark, data_dir), models)
 
 
 def forecast_refresh_upsert(spark: SparkSession, data_dir: str) -> DataFrame:
     """The served forecasts after last week's run and then today's have been loaded."""
-    daily, week_ago = forecasting.with_cutoff(daily_product_sales(spark, data_dir), days_back=7)
+    last_week = backtesting.hold_out(daily_product_sales(spark, data_dir), days=7)
     table = serving_table(spark, new_run_folder(spark), FORECASTS_TABLE)
-    refresh_forecasts(table, daily.where(f"sale_date <= {week_ago}"), "earlier")
-    return refresh_forecasts(table, daily, "later").tables[FORECASTS_TABLE]
+    refresh_forecasts(table, last_week.known, "earlier")
+    return refresh_forecasts(table, last_week.daily, "later").tables[FORECASTS_TABLE]
 
 
 def forecast_horizon_kpis(spark: SparkSession, data_dir: str) -> DataFrame:

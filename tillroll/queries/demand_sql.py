@@ -131,17 +131,22 @@ SELECT stock_code, forecast_date, {_BAND_COLUMNS}
 FROM (SELECT *, [if(abs(v) <= 1e-9, 0, v) FOR v IN band] AS units FROM ahead)
 """
 
-FORECAST_BACKTEST = f"""{_WITH_DAILY}, forecast AS ({_forecast(30)}), compared AS (
-    SELECT forecast.*, coalesce(quantity, 0) AS actual
+_WITH_COMPARED = f"""{_WITH_DAILY}, forecast AS ({_forecast(30)}), compared AS (
+    SELECT forecast.*, coalesce(quantity, 0) AS actual_quantity,
+           actual_quantity BETWEEN lower_bound - 1e-9 AND upper_bound + 1e-9 AS within_interval
     FROM forecast
     LEFT JOIN daily ON forecast.stock_code = daily.stock_code AND forecast_date = sale_date
     WHERE forecast_date > (SELECT max(sale_date) - 30 FROM daily)
-)
-SELECT stock_code, strategy, count(*)::INT AS compared_days, sum(actual)::BIGINT AS actual_total,
-       sum(forecast_quantity) AS forecast_total,
-       avg(abs(actual - forecast_quantity)) AS mae,
-       sqrt(avg((actual - forecast_quantity) ^ 2)) AS rmse,
-       avg((actual BETWEEN lower_bound - 1e-9 AND upper_bound + 1e-9)::INT) AS coverage
+)"""
+
+FORECAST_VS_ACTUAL = f"{_WITH_COMPARED} SELECT * FROM compared"
+
+FORECAST_BACKTEST = f"""{_WITH_COMPARED}
+SELECT stock_code, strategy, count(*)::INT AS compared_days,
+       sum(actual_quantity)::BIGINT AS actual_total, sum(forecast_quantity) AS forecast_total,
+       avg(abs(actual_quantity - forecast_quantity)) AS mae,
+       sqrt(avg((actual_quantity - forecast_quantity) ^ 2)) AS rmse,
+       avg(within_interval::INT) AS coverage
 FROM compared
 GROUP BY ALL
 """

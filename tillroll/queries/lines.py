@@ -74,10 +74,7 @@ def returns_extract(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def data_profile(spark: SparkSession, data_dir: str) -> DataFrame:
     """Size, variety, time span and revenue of the lines before and after cleaning."""
-    raw = raw_lines(spark, data_dir)
-    stages = {"raw": raw, "clean": cleaning.clean_lines(raw)}
-    profiles = {stage: profiling.profile_lines(lines) for stage, lines in stages.items()}
-    return stack_frames("stage", profiles)
+    return profiling.profile_before_and_after_cleaning(raw_lines(spark, data_dir))
 
 
 def monthly_profile_approx(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from tillroll.functions.expressions import NOISE, named
 from tillroll.functions.times import utc_date, utc_hour
-from tillroll.operators.cleaning import IS_SALE
+from tillroll.operators.cleaning import IS_SALE, TIDY_CODE
 from tillroll.sources.schemas import MESSAGE_TYPES
 from tillroll.streaming.windows import (
     EVENT_COUNT,
@@ -151,7 +151,7 @@ def deduplicated_revenue(events: DataFrame, lateness: int = 15) -> DataFrame:
 
 def demand_against_forecast(events: DataFrame, forecasts: DataFrame) -> DataFrame:
     """Each product's units so far on a day, beside that day's forecast where there is one."""
-    sales = events.where(IS_SALE).withColumn("stock_code", F.expr("trim(stock_code)"))
+    sales = events.where(IS_SALE).withColumn("stock_code", F.expr(TIDY_CODE))
     return (
         _DAILY_DEMAND.over(sales)
         .select("stock_code", *named(forecast_date=utc_date("window_start")), "live_quantity")
