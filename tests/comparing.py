@@ -40,6 +40,11 @@ def plain_rows(result: DataFrame | pa.Table) -> list[tuple]:
     return list(zip(*(column.to_pylist() for column in columns)))
 
 
+def records(result: DataFrame) -> list[dict]:
+    """Rows as dictionaries, with the values of :func:`plain_rows`."""
+    return [dict(zip(result.columns, row)) for row in plain_rows(result)]
+
+
 def assert_rows(actual: DataFrame | pa.Table, expected: Iterable[tuple]) -> None:
     """The rows are equal in any order, up to floating-point error."""
     found, wanted = sorted(plain_rows(actual), key=_order), sorted(expected, key=_order)

@@ -19,18 +19,31 @@ from tillroll.workspace import CHECKPOINT_SETTING
 
 @pytest.fixture(scope="session")
 def spark(tmp_path_factory: pytest.TempPathFactory) -> Iterator[SparkSession]:
-    """A local session in a time zone far from UTC, on which no result may depend."""
+    """A local session that retries a failed task once.
+
+    Its time zone is far from UTC, since no result may depend on it.
+    """
     settings = {
         CHECKPOINT_SETTING: str(tmp_path_factory.mktemp("shared")),
+        "spark.driver.memory": "3g",
         "spark.sql.session.timeZone": "America/St_Johns",
         "spark.sql.shuffle.partitions": "4",
     }
-    session = build_session("tests", "local[*]", settings)
+    session = build_session("tests", "local[*,2]", settings)
     session.sparkContext.setLogLevel("OFF")
     yield session
     session.stop()
 
 
+@pytest.fixture
+def many_partitions(spark: SparkSession) -> Iterator[None]:
+    """Keep the partitions of tiny shuffles apart, as those of large ones would be."""
+    setting = "spark.sql.adaptive.coalescePartitions.enabled"
+    spark.conf.set(setting, "false")
+    yield
+    spark.conf.unset(setting)
+
+
 @pytest.fixture(scope="session")
 def sample_dir() -> str:
     """The medium-sized sample tables."""
