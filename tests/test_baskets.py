@@ -70,10 +70,11 @@ def test_size_limits_change_the_method_but_not_the_result(lines, monkeypatch, li
     assert_itemsets(itemsets.mine_itemsets(lines, 0.07, min_basket_size=1), frequent(7))
 
 
-def test_a_giant_basket_counts_in_full(spark):
+@pytest.mark.parametrize("mine", [itemsets.mine_itemsets, itemsets.mine_with_fp_growth])
+def test_a_giant_basket_counts_in_full(spark, mine):
     giant = ["A", "B", *map(str, range(3000))]
     lines = cleaned(spark, basket_lines([giant, "AB", "AC"]))
-    assert_itemsets(itemsets.mine_itemsets(lines, 0.5), {("A",): 3, ("B",): 2, ("A", "B"): 2})
+    assert_itemsets(mine(lines, 0.5), {("A",): 3, ("B",): 2, ("A", "B"): 2})
 
 
 def test_every_split_of_a_set_is_a_rule(mined):

@@ -49,7 +49,8 @@ def output(tillroll, lines, tmp_path_factory):
     """An output folder that the batch jobs and the dashboard's streams have filled."""
     folder = tmp_path_factory.mktemp("output")
     (folder / "settings.toml").write_text("[forecast]\nhorizon_days = 3\n")
-    assert tillroll(f"--settings {folder}/settings.toml batch {lines} --output {folder}") == 0
+    batch = f"batch {lines} --as-of {day(60)} --output {folder}"
+    assert tillroll(f"--settings {folder}/settings.toml {batch}") == 0
     assert tillroll(f"publish {lines} --output {folder}") == 0
     assert tillroll(f"stream --messages {folder}/order_messages --output {folder} --once") == 0
     return folder
@@ -59,7 +60,7 @@ def output(tillroll, lines, tmp_path_factory):
     ("view", "rows", "shown"),
     [
         ("overview", 7, "inventory_alerts"),
-        ("lookup customer_segments C3", 1, "C3"),
+        ("lookup customer_segments C3", 1, "C3|     41|"),
         ("search safety_stock --after CUP", 1, "POT"),
         ("forecast CUP", 3, str(day(22))),
         ("forecast unknown", 0, "forecast_date"),

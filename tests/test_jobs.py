@@ -1,10 +1,11 @@
 """The batch jobs: what they deliver and report, and how a run deals with failures."""
 
 import logging
+from dataclasses import replace
 
 import pytest
 
-from tests.building import frame, line, write_table
+from tests.building import basket_lines, frame, line, write_table
 from tests.comparing import assert_rows, plain_rows, run_sql
 from tillroll.plans import batch
 from tillroll.plans.association import RULES_TABLE, mine_associations
@@ -15,6 +16,7 @@ from tillroll.plans.validation import validate_lines
 from tillroll.queries import baskets_sql, customers_sql, demand_sql, streams_sql
 from tillroll.queries.inputs import batch_run
 from tillroll.queries.operations import batch_run_all_job, result_tables_overview
+from tillroll.settings import AlertThresholds, Settings
 from tillroll.sources.formats import LineSource
 from tillroll.sources.schemas import TABLE_TYPES
 from tillroll.sources.serving import SERVING_KEYS
@@ -72,7 +74,7 @@ def test_a_failed_job_is_recorded_and_the_next_reads_the_cleaned_table(
         raise OSError("the store is full")
 
     def note_source(later_run):
-        sources.append(later_run.source.path)
+        sources.append(later_run.cleaned.path)
         return JobResult({}, {})
 
     monkeypatch.setitem(batch.JOBS, "association", batch.Job(fail, (RULES_TABLE,)))
@@ -87,6 +89,22 @@ def test_a_failed_job_is_recorded_and_the_next_reads_the_cleaned_table(
     )
 
 
+def test_new_invoices_get_suggestions_from_the_rules_of_an_earlier_run(run, tmp_path):
+    write_table(tmp_path, "invoice_lines", basket_lines(["AB", "AB", "CD"]))
+    batch.run_jobs(run, ["association"])
+    write_table(tmp_path, "invoice_lines", basket_lines(["AX"]))
+    batch.run_jobs(run, ["recommendations"])
+    assert_rows(run.spark.read.parquet(run.path("recommendations")), [("0", "B", 1, 1.0, 1.5)])
+
+
+def test_the_assortment_job_sees_the_returns_that_cleaning_removed(run, tmp_path):
+    sold = [line(stock_code="A", quantity=90), line(stock_code="B", quantity=10)]
+    write_table(tmp_path, "invoice_lines", [*sold, line(stock_code="B", quantity=-1)])
+    strict = replace(run, settings=Settings(alerts=AlertThresholds(return_rate=0.05)))
+    _, outcome = batch.run_jobs(strict, ["preprocessing", "assortment"])
+    assert outcome.row_counts == {"abc_classes": 2, "high_return_rates": 1}
+
+
 def test_an_unknown_job_is_refused(run):
     with pytest.raises(ValueError, match="Unknown jobs"):
         batch.run_jobs(run, ["forecast"])

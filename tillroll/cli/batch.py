@@ -2,6 +2,7 @@
 
 from argparse import ArgumentParser, Namespace
 from collections.abc import Callable
+from datetime import date
 
 from pyspark.sql import SparkSession
 
@@ -29,6 +30,7 @@ def add_commands(command: Callable[..., ArgumentParser]) -> None:
     batch = command("batch", parents=[lines, output], help="clean, mine, forecast and segment")
     batch.add_argument("--jobs", nargs="+", choices=JOBS, default=STANDARD_JOBS)
     batch.add_argument("--holidays", help="holiday calendar; by default that of England and Wales")
+    batch.add_argument("--as-of", type=date.fromisoformat, help="day up to which recency counts")
     batch.add_argument("--stop-on-error", action="store_true")
     batch.set_defaults(action=_batch)
 
@@ -64,7 +66,9 @@ def _source(options: Namespace) -> LineSource:
 
 
 def _batch(spark: SparkSession, options: Namespace) -> int:
-    run = BatchRun(spark, _source(options), options.output, options.settings, options.holidays)
+    run = BatchRun(
+        spark, _source(options), options.output, options.settings, options.holidays, options.as_of
+    )
     outcomes = run_jobs(run, options.jobs, options.stop_on_error)
     print(summary(outcomes))
     return int(any(outcome.error is not None for outcome in outcomes))

@@ -13,6 +13,7 @@ from tillroll.sources.messages import ORDER_TOPIC, decode_messages, stream_topic
 from tillroll.sources.tables import read_as, stream_as
 from tillroll.streaming import alerts, metrics
 from tillroll.streaming.job import DEFAULT_TRIGGER, LiveJob
+from tillroll.streaming.progress import logged_progress
 
 log = logging.getLogger(__name__)
 
@@ -57,7 +58,8 @@ def _stream(spark: SparkSession, options: Namespace) -> None:
     }
     for name in dict.fromkeys(options.keep):
         add_streams[name]()
-    _run_until_signalled(job)
+    with logged_progress(spark):
+        _run_until_signalled(job)
 
 
 def _events(spark: SparkSession, options: Namespace) -> DataFrame:

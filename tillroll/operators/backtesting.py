@@ -71,7 +71,10 @@ def accuracy(compared: DataFrame, by: Sequence[str] = ("stock_code", "strategy")
 
 
 def rank_forecasters(holdout: Holdout, forecasters: Mapping[str, Forecaster]) -> DataFrame:
-    """Every model's accuracy on every product; ``model_rank`` 1 has the least absolute error."""
+    """Every model's accuracy on every product; ``model_rank`` 1 has the least squared error.
+
+    The absolute error would favour forecasting nothing for a product that sells on few days.
+    """
     histories = checkpoint(active_histories(holdout.known))
     forecasts = (
         forecaster(histories, horizon_days=holdout.days).select(
@@ -80,5 +83,5 @@ def rank_forecasters(holdout: Holdout, forecasters: Mapping[str, Forecaster]) ->
         for model, forecaster in forecasters.items()
     )
     compared = holdout.with_actuals(reduce(DataFrame.unionByName, forecasts))
-    rank = "row_number() OVER (PARTITION BY stock_code ORDER BY round(mae, 9), model)"
+    rank = "row_number() OVER (PARTITION BY stock_code ORDER BY round(rmse, 9), model)"
     return accuracy(compared, by=["stock_code", "model"]).select("*", *named(model_rank=rank))

@@ -11,10 +11,14 @@ def basket_items(cleaned: DataFrame) -> DataFrame:
     return items.where("invoice_no IS NOT NULL AND stock_code IS NOT NULL")
 
 
+def line_counts(cleaned: DataFrame) -> DataFrame:
+    """Each product's number of ``lines``, which its number of baskets cannot exceed."""
+    return basket_items(cleaned).groupBy("stock_code").agg(*named(lines="count(*)"))
+
+
 def busiest_products(cleaned: DataFrame, limit: int) -> dict[str, int]:
     """The ``limit`` products on the most lines, busiest first, each with its number of lines."""
-    line_counts = basket_items(cleaned).groupBy("stock_code").agg(*named(lines="count(*)"))
-    return dict(line_counts.orderBy(descending("lines"), "stock_code").take(limit))
+    return dict(line_counts(cleaned).orderBy(descending("lines"), "stock_code").take(limit))
 
 
 def build_baskets(cleaned: DataFrame, min_size: int = 2) -> DataFrame:
@@ -26,3 +30,25 @@ def build_baskets(cleaned: DataFrame, min_size: int = 2) -> DataFrame:
         .select("*", *named(basket_size="size(stock_codes)"))
         .where(f"basket_size >= {min_size:d}")
     )
+
+
+def count_baskets(cleaned: DataFrame, min_size: int = 2) -> int:
+    """The number of rows of :func:`build_baskets`, without listing any basket."""
+    return _per_basket(basket_items(cleaned), min_size).count()
+
+
+def reduced_baskets(cleaned: DataFrame, kept: DataFrame, min_size: int = 2) -> DataFrame:
+    """Each basket as the set, ``items``, of the ``item`` values that ``kept`` gives its products.
+
+    Other products count towards a basket's size but are not listed, so no row outgrows ``kept``.
+    """
+    items = basket_items(cleaned).join(kept, "stock_code", "left")
+    return _per_basket(items, min_size, items="collect_set(item)").select("items")
+
+
+def _per_basket(lines: DataFrame, min_size: int, **aggregates: str) -> DataFrame:
+    # The two usual sizes can be told without the second shuffle that a distinct count takes.
+    shortcuts = {1: "true", 2: "min(stock_code) <> max(stock_code)"}
+    large_enough = shortcuts.get(min_size, f"count(DISTINCT stock_code) >= {min_size:d}")
+    invoices = lines.groupBy("invoice_no").agg(*named(large_enough=large_enough, **aggregates))
+    return invoices.where("large_enough")

@@ -43,7 +43,9 @@ def daily_sales(cleaned: DataFrame) -> DataFrame:
 
 def sales_histories(daily: DataFrame) -> DataFrame:
     """One row per product, with its sale days in date order in the array ``sales``."""
-    return daily.groupBy("stock_code").agg(
+    # A task holds few days of any one product, so building arrays before the shuffle saves nothing.
+    products = daily.repartition("stock_code").groupBy("stock_code")
+    return products.agg(
         *named(
             total_quantity="sum(quantity)",
             first_sale_date="min(sale_date)",

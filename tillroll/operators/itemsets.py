@@ -20,8 +20,8 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tillroll.functions.expressions import named
-from tillroll.operators.baskets import basket_items, build_baskets, busiest_products
-from tillroll.workspace import checkpoint, checkpoint_measuring, local_frame
+from tillroll.operators.baskets import busiest_products, count_baskets, line_counts, reduced_baskets
+from tillroll.workspace import checkpoint, checkpoint_measuring, join_side, local_frame
 
 log = logging.getLogger(__name__)
 
@@ -66,16 +66,16 @@ def mine_with_fp_growth(
     cleaned: DataFrame, min_support: float, min_basket_size: int = 2, max_size: int | None = None
 ) -> Itemsets:
     """The result of :func:`mine_itemsets`, found by Spark's FP-Growth."""
-    baskets, seen = checkpoint_measuring(
-        build_baskets(cleaned, min_basket_size).select("stock_codes"), baskets="count(*)"
-    )
-    total = seen["baskets"]
+    total = count_baskets(cleaned, min_basket_size)
+    needed = _baskets_needed(min_support, total)
     if not total:
         return Itemsets(local_frame(cleaned.sparkSession, [], _ITEMSET_SCHEMA), 0)
+    possible = line_counts(cleaned).where(f"lines >= {needed}")
+    kept = join_side(possible.selectExpr("stock_code", "stock_code AS item"))
+    baskets = checkpoint(reduced_baskets(cleaned, kept, min_basket_size))
     # FP-Growth multiplies its support back into a count. Aiming half a basket low keeps
     # floating-point error from losing the sets that are exactly at the threshold.
-    support = (_baskets_needed(min_support, total) - 0.5) / total
-    model = FPGrowth(itemsCol="stock_codes", minSupport=support).fit(baskets)
+    model = FPGrowth(minSupport=(needed - 0.5) / total).fit(baskets)
     sets = model.freqItemsets.select(*named(itemset="sort_array(items)", basket_count="freq"))
     if max_size is not None:
         sets = sets.where(f"size(itemset) <= {max_size:d}")
@@ -94,8 +94,12 @@ def _mine_level_wise(
     # A product is in no more baskets than lines, so only those with the most lines can be frequent.
     busiest = busiest_products(cleaned, MAX_PRODUCTS + 1)
     codes = list(busiest)
+    numbers = local_frame(cleaned.sparkSession, [*enumerate(codes)], "item int, stock_code string")
+    baskets, seen = checkpoint_measuring(
+        reduced_baskets(cleaned, F.broadcast(numbers), min_basket_size), baskets="count(*)"
+    )
 
-    baskets, total = _numbered_baskets(basket_items(cleaned), codes, min_basket_size)
+    total = seen["baskets"]
     needed = _baskets_needed(min_support, total)
     level = [(number,) for number, lines in enumerate(busiest.values()) if lines >= needed]
     if len(level) > MAX_PRODUCTS:
@@ -117,28 +121,6 @@ def _mine_level_wise(
     return Itemsets(local_frame(cleaned.sparkSession, sets, _ITEMSET_SCHEMA), total)
 
 
-def _numbered_baskets(
-    items: DataFrame, codes: Sequence[str], min_size: int
-) -> tuple[DataFrame, int]:
-    """Each basket as the positions of its products in ``codes``, and the number of baskets.
-
-    Other products count towards a basket's size but are not kept, so no basket outgrows ``codes``.
-    """
-    numbers = local_frame(items.sparkSession, [*enumerate(codes)], "number int, stock_code string")
-    # The two usual sizes can be told without the second shuffle that a distinct count takes.
-    shortcuts = {1: "true", 2: "min(stock_code) <> max(stock_code)"}
-    large_enough = shortcuts.get(min_size, f"count(DISTINCT stock_code) >= {min_size:d}")
-    baskets, seen = checkpoint_measuring(
-        items.join(F.broadcast(numbers), "stock_code", "left")
-        .groupBy("invoice_no")
-        .agg(*named(numbers="collect_set(number)", large_enough=large_enough))
-        .where("large_enough")
-        .select("numbers"),
-        baskets="count(*)",
-    )
-    return baskets, seen["baskets"]
-
-
 def _next_level(
     level: Sequence[_Candidate], max_size: int | None, room: int
 ) -> list[_Candidate] | None:
@@ -169,7 +151,7 @@ def _count_frequent(
         """Keep a bit per product and basket; a set's baskets are the AND of its members' bits."""
         counts = np.zeros(len(members), dtype=np.int64)
         for batch in batches:
-            numbers = batch.column("numbers")
+            numbers = batch.column("items")
             holds = np.zeros((products, 64 * math.ceil(len(numbers) / 64)), dtype=bool)
             holds[numbers.flatten().to_numpy(), numbers.value_parent_indices().to_numpy()] = True
             bits = np.packbits(holds, axis=1).view(np.uint64)

@@ -1,12 +1,14 @@
-"""The market-basket job: which products are bought together."""
+"""The market-basket jobs: which products are bought together, and what to suggest."""
 
 from tillroll.operators.itemsets import mine_itemsets
 from tillroll.operators.rule_views import search_rules
-from tillroll.operators.rules import derive_rules
+from tillroll.operators.rules import derive_rules, recommend
 from tillroll.plans.context import BatchRun, JobResult, reported
+from tillroll.sources.formats import overwrite
 from tillroll.workspace import concurrently
 
 RULES_TABLE = "association_rules"
+RECOMMENDATIONS_TABLE = "recommendations"
 
 _RULES_REPORTED = 20
 
@@ -28,3 +30,10 @@ def mine_associations(run: BatchRun) -> JobResult:
         rules=rule_count,
         strongest_rules=[(row.antecedent_str, row.consequent_str, row.lift) for row in strongest],
     )
+
+
+def recommend_products(run: BatchRun) -> JobResult:
+    """Apply the rules last mined into the output folder to every invoice of the input."""
+    rules = run.spark.read.parquet(run.path(RULES_TABLE))
+    suggestions = overwrite(recommend(run.sales(), rules), run.path(RECOMMENDATIONS_TABLE))
+    return reported("recommendations", {RECOMMENDATIONS_TABLE: suggestions})

@@ -8,7 +8,7 @@ from typing import NamedTuple
 
 from pyspark.sql import DataFrame, SparkSession
 
-from tillroll.plans import association, forecasting, preprocessing, segmentation
+from tillroll.plans import association, assortment, forecasting, preprocessing, segmentation
 from tillroll.plans.context import BatchRun, JobResult
 from tillroll.sources.formats import LineSource
 from tillroll.workspace import concurrently, local_frame
@@ -35,6 +35,10 @@ JOBS = {
     "catalogue": Job(
         forecasting.forecast_catalogue, (forecasting.CATALOGUE_TABLE, forecasting.LEFT_OUT_TABLE)
     ),
+    "recommendations": Job(association.recommend_products, (association.RECOMMENDATIONS_TABLE,)),
+    "assortment": Job(
+        assortment.review_assortment, (assortment.CLASSES_TABLE, assortment.RETURN_RATES_TABLE)
+    ),
 }
 STANDARD_JOBS = ("preprocessing", "association", "forecasting", "segmentation")
 
@@ -69,7 +73,7 @@ def run_jobs(
         if stop_on_error and outcomes[-1].error is not None:
             break
         if name == "preprocessing":
-            run = replace(run, source=LineSource(run.path(preprocessing.CLEANED_TABLE)))
+            run = replace(run, cleaned=LineSource(run.path(preprocessing.CLEANED_TABLE)))
     log.info("Batch run finished\n%s", summary(outcomes))
     return outcomes
 

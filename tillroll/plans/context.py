@@ -2,6 +2,7 @@
 
 import logging
 from dataclasses import dataclass
+from datetime import date
 from typing import Any
 
 from pyspark.sql import DataFrame, SparkSession
@@ -36,8 +37,9 @@ def reported(job: str, tables: dict[str, DataFrame], **report: Any) -> JobResult
 class BatchRun:
     """Input, output folder and settings of the batch jobs.
 
-    ``source`` may hold raw lines or a cleaned table. ``holidays`` is the path of a holiday
-    calendar; without one, forecasts use the bank holidays of England and Wales.
+    ``holidays`` is the path of a holiday calendar; without one, forecasts use the bank holidays of
+    England and Wales. Customers' recency counts up to ``as_of``, by default the day after the last
+    sale. ``cleaned`` is the table that preprocessing has made of the ``source``, if it has run.
     """
 
     spark: SparkSession
@@ -45,10 +47,16 @@ class BatchRun:
     output: str
     settings: Settings = Settings()
     holidays: str | None = None
+    as_of: date | None = None
+    cleaned: LineSource | None = None
+
+    def lines(self) -> DataFrame:
+        """The input's lines as they are."""
+        return self.source.read(self.spark)
 
     def sales(self) -> DataFrame:
-        """The input's cleaned lines."""
-        return clean_lines(self.source.read(self.spark))
+        """The input's cleaned lines, from the cleaned table where there is one."""
+        return clean_lines((self.cleaned or self.source).read(self.spark))
 
     def calendar(self) -> DataFrame:
         """The holidays that forecasts learn from."""

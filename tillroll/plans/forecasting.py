@@ -9,7 +9,7 @@ from tillroll.operators.forecasting import forecast_by_trend_and_weekday
 from tillroll.operators.inventory import plan_safety_stock
 from tillroll.operators.seasonal import fit_horizons, forecasts_of, left_out_products
 from tillroll.plans.context import BatchRun, JobResult, reported
-from tillroll.sources.formats import overwrite
+from tillroll.sources.formats import overwrite_all
 from tillroll.sources.keyed_table import KeyedTable
 from tillroll.workspace import checkpoint, checkpoint_measuring, concurrently
 
@@ -45,18 +45,12 @@ def forecast_catalogue(run: BatchRun) -> JobResult:
     """Write seasonal forecasts for all active products, and a table of those that got none."""
     products = checkpoint(active_histories(daily_sales(run.sales())))
     fits = checkpoint(fit_horizons(products, run.calendar(), run.settings.forecast.horizon_days))
-    forecasts, left_out = concurrently(
-        run.spark,
-        [
-            lambda: overwrite(forecasts_of(fits), run.path(CATALOGUE_TABLE)),
-            lambda: overwrite(left_out_products(products, fits), run.path(LEFT_OUT_TABLE)),
-        ],
-    )
-    return reported(
-        "catalogue",
-        {CATALOGUE_TABLE: forecasts, LEFT_OUT_TABLE: left_out},
-        left_out=dict(left_out.groupBy("reason").count().collect()),
+    tables = overwrite_all(
+        {CATALOGUE_TABLE: forecasts_of(fits), LEFT_OUT_TABLE: left_out_products(products, fits)},
+        run.output,
     )
+    left_out = dict(tables[LEFT_OUT_TABLE].groupBy("reason").count().collect())
+    return reported("catalogue", tables, left_out=left_out)
 
 
 def refresh_forecasts(table: KeyedTable, daily: DataFrame, run_name: str) -> JobResult:

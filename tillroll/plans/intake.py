@@ -13,7 +13,7 @@ from tillroll.operators.cleaning import publishable_lines
 from tillroll.plans.context import JobResult, reported
 from tillroll.sources.exports import parse_export_lines
 from tillroll.sources.files import Location
-from tillroll.sources.formats import FORMATS, check_format, overwrite
+from tillroll.sources.formats import FORMATS, check_format, overwrite, overwrite_all
 from tillroll.sources.messages import encode_messages
 from tillroll.sources.serving import serving_table
 from tillroll.workspace import checkpoint_measuring, concurrently, new_run_folder
@@ -38,8 +38,7 @@ def ingest_exports(export_lines: DataFrame, output: str) -> JobResult:
             "file_name", "line_no", "rejected_text AS text"
         ),
     }
-    writes = [partial(overwrite, rows, f"{output}/{name}") for name, rows in parts.items()]
-    return reported("ingest", dict(zip(parts, concurrently(parsed.sparkSession, writes))), **counts)
+    return reported("ingest", overwrite_all(parts, output), **counts)
 
 
 def convert_lines(lines: DataFrame, output: str, formats: Sequence[str] = FORMATS) -> JobResult:

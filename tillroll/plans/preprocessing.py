@@ -10,8 +10,7 @@ from tillroll.operators.cleaning import (
 )
 from tillroll.operators.profiling import profile_lines
 from tillroll.plans.context import BatchRun, JobResult, reported
-from tillroll.sources.formats import overwrite
-from tillroll.workspace import concurrently
+from tillroll.sources.formats import overwrite_all
 
 CLEANED_TABLE = "cleaned_transactions"
 RETURNS_TABLE = "returns_transactions"
@@ -19,20 +18,10 @@ RETURNS_TABLE = "returns_transactions"
 
 def preprocess(run: BatchRun) -> JobResult:
     """Write both tables, and report the removed lines by reason and a profile of the rest."""
-    lines = run.source.read(run.spark)
+    lines = run.lines()
     # The removals are counted while the cleaned table is written, which saves a scan.
     removals = Observation()
     sales = with_calendar_columns(clean_lines(lines.observe(removals, *removal_measures())))
-    cleaned, returns = concurrently(
-        run.spark,
-        [
-            lambda: overwrite(sales, run.path(CLEANED_TABLE)),
-            lambda: overwrite(returned_lines(lines), run.path(RETURNS_TABLE)),
-        ],
-    )
-    return reported(
-        "preprocessing",
-        {CLEANED_TABLE: cleaned, RETURNS_TABLE: returns},
-        removals=removals.get,
-        profile=profile_lines(cleaned).first().asDict(),
-    )
+    tables = overwrite_all({CLEANED_TABLE: sales, RETURNS_TABLE: returned_lines(lines)}, run.output)
+    profile = profile_lines(tables[CLEANED_TABLE]).first().asDict()
+    return reported("preprocessing", tables, removals=removals.get, profile=profile)

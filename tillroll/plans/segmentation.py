@@ -22,7 +22,7 @@ _COMPARED_COUNTS = range(3, 8)
 def segment_customers(run: BatchRun) -> JobResult:
     """Publish each customer's scores, segment and cluster, and report on the clustering."""
     settings = run.settings.clustering
-    scored = score_customers(customer_values(run.sales()))
+    scored = score_customers(customer_values(run.sales(), run.as_of))
     counts = sorted({*_COMPARED_COUNTS, settings.clusters})
     sweep = sweep_cluster_counts(training_points(scored), counts, settings)
     chosen, silhouette = sweep[settings.clusters]

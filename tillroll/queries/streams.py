@@ -1,10 +1,9 @@
 """Queries that run a live job over a stored feed and return the tables it ends with."""
 
-from dataclasses import replace
-
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from tillroll.functions.expressions import named
 from tillroll.functions.times import time_block
 from tillroll.plans import live
 from tillroll.queries.demand import trend_weekday_forecast
@@ -83,11 +82,11 @@ def stream_restart_job(spark: SparkSession, data_dir: str) -> DataFrame:
     """The revenue table of a backfill that is stopped after half the topic and restarted."""
     messages = read_table(spark, data_dir, "topic_messages").select("payload", "received_at")
     midway = messages.agg(F.expr("avg(unix_seconds(received_at))")).scalar()
-    halves = Backfill(messages, (F.unix_seconds("received_at") > midway).cast("int"))
-    # This backfill owes its totals every event, so no window closes between the two halves.
-    revenue = replace(metrics.REVENUE_TOTALS, lateness=None)
+    # Cut by event time and not by arrival, the second half holds nothing that is late.
+    half = F.when(F.unix_seconds("event_time") > midway, 1).otherwise(0)
+    halves = Backfill(decode_messages(messages).select("payload", half.alias("delivery")))
     job = catch_up_job(spark)
-    table = live.keep_by_id(job, revenue, decode_messages(halves.stream))
+    table = live.keep_by_id(job, metrics.REVENUE_TOTALS, decode_messages(halves.stream))
     halves.run(job)
     return table.read()
 
@@ -139,10 +138,9 @@ def stream_country_metrics(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def stream_revenue_late_drop(spark: SparkSession, data_dir: str) -> DataFrame:
     """Revenue per country as the lateness rule leaves it when events come every six hours."""
-    events = read_table(spark, data_dir, "purchase_events").select(
-        "country", "unit_price", "total_amount", "event_time", "received_at"
-    )
-    deliveries = Backfill(events, F.expr(time_block("received_at", _DELIVERY_SECONDS)))
+    events = read_table(spark, data_dir, "purchase_events")
+    block = named(delivery=time_block("received_at", _DELIVERY_SECONDS))
+    deliveries = Backfill(events.select("country", "total_amount", "event_time", *block))
     job = catch_up_job(spark)
     tables = live.keep_metric_tables(job, deliveries.stream, [metrics.REVENUE_TOTALS])
     deliveries.run(job)

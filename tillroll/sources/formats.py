@@ -1,13 +1,15 @@
 """Invoice lines and results as CSV, JSON or Parquet files."""
 
+from collections.abc import Mapping
 from dataclasses import dataclass
+from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tillroll.functions.expressions import named
 from tillroll.sources.schemas import LINE_TYPES, TILL_NAMES, ddl, with_till_names
-from tillroll.workspace import checkpoint
+from tillroll.workspace import checkpoint, concurrently
 
 # Options under which every value survives writing and reading: RFC 4180 quoting, outer spaces
 # left alone, and line breaks allowed inside quotes.
@@ -40,6 +42,13 @@ def overwrite(rows: DataFrame, path: str, file_format: str = "parquet") -> DataF
     return rows.sparkSession.read.load(path, format=file_format, schema=rows.schema, **options)
 
 
+def overwrite_all(tables: Mapping[str, DataFrame], folder: str) -> dict[str, DataFrame]:
+    """Replace the named Parquet tables of a folder side by side, and return what was written."""
+    spark = next(iter(tables.values())).sparkSession
+    writes = [partial(overwrite, rows, f"{folder}/{name}") for name, rows in tables.items()]
+    return dict(zip(tables, concurrently(spark, writes)))
+
+
 def export_csv(rows: DataFrame, path: str) -> DataFrame:
     """Compute rows once, export them in their order as CSV with a header, and return them.
 

@@ -1,6 +1,6 @@
 """Feeding stored rows to a live job one delivery at a time."""
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 
 from tillroll.sources.files import Location
 from tillroll.streaming.job import LiveJob
@@ -10,20 +10,21 @@ _PREFIX = "delivery="
 
 
 class Backfill:
-    """Stored rows, split by a whole-number ``delivery`` expression and handed over in its order.
+    """Stored rows, split by their whole-number column ``delivery`` and handed over in its order.
 
     A delivery is a folder of any number of files. It enters the stream's inbox while the job is
     stopped, so it is read in parallel and still forms exactly one micro-batch, on any file system.
     """
 
-    def __init__(self, rows: DataFrame, delivery: Column):
+    def __init__(self, rows: DataFrame):
         spark = rows.sparkSession
         folder = new_run_folder(spark)
-        rows.withColumn("delivery", delivery).write.parquet(folder, partitionBy="delivery")
+        rows.write.parquet(folder, partitionBy="delivery")
         self._waiting = Location(spark, folder)
         self._inbox = self._waiting.child("inbox")
         self._inbox.make_folder()
-        self.stream = spark.readStream.schema(rows.schema).parquet(f"{folder}/inbox/*")
+        reader = spark.readStream.schema(rows.drop("delivery").schema)
+        self.stream = reader.parquet(f"{folder}/inbox/*")
 
     def run(self, job: LiveJob) -> None:
         """Run a job on :attr:`stream` once per delivery; each run resumes from its checkpoints."""

@@ -97,8 +97,9 @@ class LiveJob:
             running = []
             with _stream_defaults(self.spark):
                 for name, writer in self._writers.items():
-                    checkpoint = f"{self.checkpoints}/{name}"
-                    running.append(writer.trigger(**pace).start(checkpointLocation=checkpoint))
+                    # Names must be unique in a session, which may run this job for several shops.
+                    writer.queryName(f"{name} of {self.output}").trigger(**pace)
+                    running.append(writer.start(checkpointLocation=f"{self.checkpoints}/{name}"))
                     on_exit.callback(running[-1].stop)
             while running and not self._stopping:
                 running = [query for query in running if not query.awaitTermination(_POLL_SECONDS)]

@@ -48,7 +48,7 @@ class WindowedAggregate:
 
     def over(self, events: DataFrame) -> DataFrame:
         """Aggregate events. A stream's result is meant for update mode."""
-        amounts = {name: F.expr(finite(name)) for name in ("unit_price", "total_amount")}
+        amounts = {name: F.expr(finite(name)) for name, kind in events.dtypes if kind == "double"}
         rows = self._windowed(events.withColumns(amounts))
         distinct = {name: m.column for name, m in self.measures.items() if isinstance(m, Distinct)}
         if distinct and events.isStreaming:
