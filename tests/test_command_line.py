@@ -11,7 +11,6 @@ from tests.building import arrow_table, change, day, event, line, write_table
 from tests.comparing import assert_rows, plain_rows
 from tillroll import cli
 from tillroll.plans.results import Results
-from tillroll.sources.serving import serving_table
 
 LAST_SALE = f"{day(19)}T09:30:00"
 
@@ -52,7 +51,8 @@ def output(tillroll, lines, tmp_path_factory):
     batch = f"batch {lines} --as-of {day(60)} --output {folder}"
     assert tillroll(f"--settings {folder}/settings.toml {batch}") == 0
     assert tillroll(f"publish {lines} --output {folder}") == 0
-    assert tillroll(f"stream --messages {folder}/order_messages --output {folder} --once") == 0
+    stream = f"stream --messages {folder}/order_messages --keep dashboard events"
+    assert tillroll(f"{stream} --output {folder} --once") == 0
     return folder
 
 
@@ -69,7 +69,11 @@ def output(tillroll, lines, tmp_path_factory):
         ("segments --by cluster_label", 1, "New Customers"),
         (f"revenue --now {LAST_SALE} --look-back 2", 3, "UK"),
         (f"top-products --now {LAST_SALE} --limit 4", 4, "MUG"),
+        (f"headlines --now {LAST_SALE}", 4, "£"),
+        (f"countries --now {LAST_SALE}", 1, "UK"),
+        (f"best-sellers --now {LAST_SALE}", 2, "POT"),
         (f"alerts --now {LAST_SALE}", 3, "HIGH_DEMAND"),
+        ("alert-summary", 1, "[CUP]"),
     ],
 )
 def test_views_of_the_published_tables(tillroll, output, capsys, view, rows, shown):
@@ -99,8 +103,11 @@ def test_live_demand_is_compared_with_the_published_forecast(spark, tillroll, ou
     sale = event(0, event_time=next_day, stock_code=" POT", quantity=500)
     events = write_table(tmp_path, "purchase_events", [sale])
     assert tillroll(f"stream --events {events} --output {output} --keep forecast --once") == 0
-    table = serving_table(spark, str(output), "demand_vs_forecast", ["stock_code", "sale_date"])
-    assert_rows(table.read().select("stock_code", "above_forecast"), [("POT", True)])
+    results = Results(spark, str(output))
+    ahead = results.search("demand_vs_forecast", "above_forecast")
+    assert_rows(ahead.select("stock_code", "live_quantity"), [("POT", 500)])
+    with pytest.raises(ValueError, match="keys stock_code, sale_date"):
+        results.lookup("demand_vs_forecast", "POT")
 
 
 def test_a_failed_job_gives_a_failing_exit_status(tillroll, tmp_path, capsys):
@@ -117,8 +124,7 @@ def test_intake_commands_write_their_tables(spark, tillroll, lines, tmp_path):
     levels = write_table(tmp_path, "stock_levels", [{"stock_code": "A"}, {"stock_code": "B"}])
     changes = write_table(tmp_path, "stock_changes", [change(0, "delete", "A")])
     assert tillroll(f"stock --levels {levels} --changes {changes} --output {tmp_path}") == 0
-    stock = serving_table(spark, str(tmp_path), "stock_levels", ["stock_code"])
-    assert_rows(stock.read(), [("B", None, None, None)])
+    assert_rows(Results(spark, str(tmp_path)).table("stock_levels"), [("B", None, None, None)])
 
 
 def test_a_ready_made_query_can_be_exported(spark, tillroll, tmp_path):

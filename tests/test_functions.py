@@ -20,6 +20,7 @@ def assert_parses(spark, parser, expected):
 
 
 def test_literals_keep_any_value(spark):
+    # Made up for the test: text that would break out of a carelessly quoted literal.
     values = ["it's", "back\\slash", "${env:HOME}", "' OR '1' = '1", "two\nlines", "商品😀", ""]
     assert evaluate(spark, *map(text, values)) == values
     numbers = [0.1 + 0.2, -1e-300, 1e22]

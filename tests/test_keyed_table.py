@@ -25,7 +25,7 @@ def test_the_newest_row_of_a_key_wins_and_a_repeated_write_changes_nothing(table
     newer = [("b", 2, None), (None, 2, "y"), ("c", 2, "y")]
     for _ in range(2):
         table.upsert(rows(*newer))
-    reopened = KeyedTable(table.spark, table.path, ["key"])
+    reopened = KeyedTable.open(table.spark, table.path)
     assert_rows(reopened.read(), [("a", 1, "x"), *newer])
 
 

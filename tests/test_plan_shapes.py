@@ -6,7 +6,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from tests.building import daily, frame
-from tillroll.operators.demand import sales_histories
+from tillroll.operators.demand import best_seller_histories, sales_histories
 from tillroll.operators.seasonal import fit_horizons
 from tillroll.queries import customers, dashboard, demand, lines, stock
 from tillroll.streaming.windows import drop_nearby_repeats
@@ -37,7 +37,11 @@ def test_live_views_read_only_recent_events(plan_of):
     assert "GreaterThanOrEqual(event_time," in plan_of(dashboard.recent_revenue_windows)
 
 
-@pytest.mark.parametrize("query", [lines.data_profile, stock.safety_stock_levels])
+def best_sellers(spark, data_dir):
+    return best_seller_histories(demand.daily_product_sales(spark, data_dir))
+
+
+@pytest.mark.parametrize("query", [lines.data_profile, stock.safety_stock_levels, best_sellers])
 def test_lines_are_scanned_and_their_dates_parsed_once(plan_of, query):
     plan = plan_of(query)
     assert plan.count("FileScan") == 1

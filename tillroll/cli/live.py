@@ -17,7 +17,16 @@ from tillroll.streaming.progress import logged_progress
 
 log = logging.getLogger(__name__)
 
-TABLE_SETS = ("dashboard", "metrics", "activity", "alerts", "history", "deduplicated", "forecast")
+TABLE_SETS = {
+    "dashboard": "revenue, products and demand alerts",
+    "events": "an archive of all events, for headline figures and rankings",
+    "metrics": "detailed revenue, product, customer, hourly and country metrics",
+    "activity": "spend per customer",
+    "alerts": "all alert rules in one table",
+    "history": "demand jumps and low stock",
+    "deduplicated": "revenue without resent events",
+    "forecast": "daily demand against the published forecast",
+}
 
 
 def add_commands(command: Callable[..., ArgumentParser]) -> None:
@@ -32,7 +41,14 @@ def add_commands(command: Callable[..., ArgumentParser]) -> None:
     stream.add_argument("--intake", type=int, help="most records (Kafka) or files per micro-batch")
     stream.add_argument("--output", required=True, help="folder in which the tables are kept")
     stream.add_argument("--checkpoints", help="by default OUTPUT/checkpoints")
-    stream.add_argument("--keep", nargs="+", choices=TABLE_SETS, default=["dashboard"])
+    stream.add_argument(
+        "--keep",
+        nargs="+",
+        choices=TABLE_SETS,
+        default=["dashboard"],
+        metavar="SET",
+        help="; ".join(f"{name}: {content}" for name, content in TABLE_SETS.items()),
+    )
     stream.add_argument("--stock", help="table of stock levels, for the alerts that need them")
     pace = stream.add_mutually_exclusive_group()
     pace.add_argument("--trigger", default=DEFAULT_TRIGGER, help="time between micro-batches")
@@ -47,6 +63,7 @@ def _stream(spark: SparkSession, options: Namespace) -> None:
     stock = read_as(spark, options.stock, "stock_levels") if options.stock else None
     add_streams = {
         "dashboard": lambda: live.keep_dashboard_tables(job, events, limits),
+        "events": lambda: live.keep_event_archive(job, events),
         "metrics": lambda: live.keep_metric_tables(job, events),
         "activity": lambda: live.keep_metric_tables(job, events, [metrics.CUSTOMER_ACTIVITY]),
         "alerts": lambda: live.keep_alert_table(job, events, alerts.alert_rules(limits, stock)),

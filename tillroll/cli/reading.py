@@ -9,7 +9,6 @@ from pyspark.sql import DataFrame, SparkSession
 from tillroll.plans.results import Results
 from tillroll.queries.catalogue import all_queries
 from tillroll.sources.formats import export_csv
-from tillroll.sources.serving import SERVING_KEYS
 
 
 def minutes(count: str) -> timedelta:
@@ -19,7 +18,7 @@ def minutes(count: str) -> timedelta:
 
 # How the command line spells each parameter of the views. Defaults stay with the views.
 _PARAMETERS = {
-    "name": ("name", {"choices": SERVING_KEYS, "metavar": "TABLE", "help": "%(choices)s"}),
+    "name": ("name", {"metavar": "TABLE", "help": "any table in OUTPUT/serving"}),
     "key": ("key", {}),
     "stock_code": ("stock_code", {}),
     "condition": ("--where", {"dest": "condition", "help": "a condition in Spark SQL"}),
@@ -45,7 +44,11 @@ _VIEWS = {
     "segments": (Results.segments, ("by",)),
     "revenue": (Results.revenue, ("now", "look_back", "limit")),
     "top-products": (Results.top_products, ("now", "look_back", "limit")),
+    "headlines": (Results.headlines, ("now", "look_back")),
+    "countries": (Results.countries, ("now", "look_back")),
+    "best-sellers": (Results.best_sellers, ("now", "look_back", "limit")),
     "alerts": (Results.alerts, ("now", "look_back", "limit")),
+    "alert-summary": (Results.alert_summary, ()),
 }
 
 

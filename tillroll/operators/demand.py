@@ -22,6 +22,13 @@ GAP_FREE_QUANTITIES = """flatten(transform(sales, (sale, place) -> array_prepend
     array_repeat(0L, coalesce(datediff(get(sales, place + 1).sale_date, sale.sale_date) - 1, 0)),
     sale.quantity)))"""
 
+_TOTALS = {
+    "total_quantity": "sum(quantity)",
+    "first_sale_date": "min(sale_date)",
+    "last_sale_date": "max(sale_date)",
+    "sale_days": "int(count(*))",
+}
+
 
 def model_scale(quantity: str) -> str:
     """A day's quantity as a model sees it.
@@ -47,10 +54,7 @@ def sales_histories(daily: DataFrame) -> DataFrame:
     products = daily.repartition("stock_code").groupBy("stock_code")
     return products.agg(
         *named(
-            total_quantity="sum(quantity)",
-            first_sale_date="min(sale_date)",
-            last_sale_date="max(sale_date)",
-            sale_days="int(count(*))",
+            **_TOTALS,
             total_days="datediff(last_sale_date, first_sale_date) + 1",
             sales="sort_array(collect_list(struct(sale_date, quantity)))",
         )
@@ -65,16 +69,23 @@ def active_histories(daily: DataFrame) -> DataFrame:
 
 
 def active_best_sellers(daily: DataFrame, limit: int = 50) -> DataFrame:
-    """The histories of those of the ``limit`` best sellers that still sell, with ``sales_rank``."""
-    order = [descending("total_quantity"), "stock_code"]
+    """The totals of those of the ``limit`` best sellers that still sell, with ``sales_rank``."""
+    products = daily.groupBy("stock_code").agg(*named(**_TOTALS))
     return (
-        top(sales_histories(daily), order, limit, position="sales_rank")
+        top(products, [descending("total_quantity"), "stock_code"], limit, position="sales_rank")
         .withColumn("_idle_days", F.expr("datediff(max(last_sale_date) OVER (), last_sale_date)"))
         .where(f"_idle_days <= {ACTIVE_WITHIN_DAYS}")
         .drop("_idle_days")
     )
 
 
+def best_seller_histories(daily: DataFrame, limit: int = 50) -> DataFrame:
+    """The histories of the :func:`active_best_sellers`."""
+    # Spark would push a semi join below the daily sums, and so scan the lines a second time.
+    chosen = active_best_sellers(daily, limit).select("stock_code")
+    return sales_histories(daily.join(chosen, "stock_code"))
+
+
 def long_enough(histories: DataFrame) -> DataFrame:
     """The histories with enough sale days to learn from."""
     return histories.where(f"sale_days >= {MIN_SALE_DAYS}")

@@ -9,7 +9,7 @@ from functools import reduce
 
 from pyspark.sql import DataFrame
 
-from tillroll.functions.expressions import double, identifier, named, text
+from tillroll.functions.expressions import double, identifier, named, struct, text
 
 Ranges = Mapping[str, tuple[float | None, float | None]]
 
@@ -91,12 +91,13 @@ def count_orphans(
         .agg(*named(**{f"rows_{at}": f"count_if(source = {at})" for at in range(len(tables))}))
     )
     pairs = [
-        f"""struct(
-            {text(child)} AS child_table,
-            {text(parent)} AS parent_table,
-            coalesce(sum(rows_{c}), 0) AS total_records,
-            coalesce(sum(if(rows_{p} = 0 OR key IS NULL, rows_{c}, 0)), 0) AS orphaned_records,
-            count_if(rows_{c} > 0 AND rows_{p} = 0 AND key IS NOT NULL) AS orphaned_codes)"""
+        struct(
+            child_table=text(child),
+            parent_table=text(parent),
+            total_records=f"coalesce(sum(rows_{c}), 0)",
+            orphaned_records=f"coalesce(sum(if(rows_{p} = 0 OR key IS NULL, rows_{c}, 0)), 0)",
+            orphaned_codes=f"count_if(rows_{c} > 0 AND rows_{p} = 0 AND key IS NOT NULL)",
+        )
         for c, child in enumerate(children)
         for p, parent in enumerate(parents, start=len(children))
     ]
@@ -140,8 +141,7 @@ def _findings(rows: DataFrame, counts: _IssueCounts, total: str = "count(*)") ->
     if not counts:
         raise ValueError("The table has none of the columns to check")
     found = ", ".join(
-        f"struct({text(check)} AS check_name, {text(column)} AS column_name,"
-        f" coalesce({count}, 0L) AS issue_count)"
+        struct(check_name=text(check), column_name=text(column), issue_count=f"nvl({count}, 0L)")
         for (check, column), count in counts.items()
     )
     share = f"if(check_name = 'data_types', NULL, {_percent('issue_count', 'total_rows')})"

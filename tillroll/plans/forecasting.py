@@ -4,7 +4,7 @@ from pyspark.sql import DataFrame
 
 from tillroll.functions.expressions import named, text
 from tillroll.functions.keys import FORECAST_ID
-from tillroll.operators.demand import active_best_sellers, active_histories, daily_sales
+from tillroll.operators.demand import active_histories, best_seller_histories, daily_sales
 from tillroll.operators.forecasting import forecast_by_trend_and_weekday
 from tillroll.operators.inventory import plan_safety_stock
 from tillroll.operators.seasonal import fit_horizons, forecasts_of, left_out_products
@@ -22,7 +22,7 @@ LEFT_OUT_TABLE = "products_left_out"
 def forecast_demand(run: BatchRun) -> JobResult:
     """Publish seasonal forecasts and safety stock for the best sellers that still sell."""
     settings = run.settings.forecast
-    products = active_best_sellers(daily_sales(run.sales()), settings.top_products)
+    products = best_seller_histories(daily_sales(run.sales()), settings.top_products)
     fits, counts = checkpoint_measuring(
         fit_horizons(products, run.calendar(), settings.horizon_days),
         products="count(deviation)",

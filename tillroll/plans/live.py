@@ -8,6 +8,7 @@ from pyspark.sql import DataFrame
 
 from tillroll.functions.expressions import named, text
 from tillroll.functions.keys import window_id
+from tillroll.functions.times import utc_date
 from tillroll.settings import AlertThresholds
 from tillroll.sources.keyed_table import KeyedTable
 from tillroll.streaming import alerts, history_alerts, metrics
@@ -22,6 +23,8 @@ METRIC_TABLES = (
     metrics.COUNTRIES,
 )
 
+EVENT_ARCHIVE = "events"
+
 _DASHBOARD_ALERT_LATENESS = 15
 
 
@@ -49,6 +52,12 @@ def keep_dashboard_tables(
     }
 
 
+def keep_event_archive(job: LiveJob, events: DataFrame) -> str:
+    """Append every event to a folder per ``event_date``, for totals that count each event once."""
+    by_day = events.select("*", *named(event_date=utc_date("event_time")))
+    return job.append(EVENT_ARCHIVE, by_day, partition_by=["event_date"])
+
+
 def keep_metric_tables(
     job: LiveJob, events: DataFrame, aggregates: Iterable[WindowedAggregate] = METRIC_TABLES
 ) -> dict[str, KeyedTable]:

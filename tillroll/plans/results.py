@@ -6,9 +6,12 @@ from datetime import datetime, timedelta
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from tillroll.functions.times import instant, utc_date
 from tillroll.operators import customers, forecast_views, inventory, live_views, rule_views
 from tillroll.operators.live_views import ONE_HOUR, QUARTER_HOUR, TEN_MINUTES
-from tillroll.sources.serving import SERVING_KEYS, serving_overview, serving_table
+from tillroll.plans.live import EVENT_ARCHIVE
+from tillroll.sources.keyed_table import KeyedTable
+from tillroll.sources.serving import serving_overview, serving_path
 
 
 @dataclass(frozen=True)
@@ -20,7 +23,7 @@ class Results:
 
     def table(self, name: str) -> DataFrame:
         """All current rows of a serving table."""
-        return serving_table(self.spark, self.output, name).read()
+        return self._open(name).read()
 
     def overview(self) -> DataFrame:
         """Rows and stored size of every serving table."""
@@ -28,7 +31,8 @@ class Results:
 
     def lookup(self, name: str, key: str) -> DataFrame:
         """The row of a table with this key; none if the key is unknown."""
-        return self.table(name).where(F.col(SERVING_KEYS[name]) == key)
+        table = self._open(name)
+        return table.read().where(_only_key(table) == key)
 
     def search(
         self,
@@ -38,10 +42,11 @@ class Results:
         after: str | None = None,
     ) -> DataFrame:
         """A page of the matching rows in key order. The next page comes ``after`` its last key."""
-        matches = self.table(name).where(condition)
+        table = self._open(name)
+        matches = table.read().where(condition)
         if after is not None:
-            matches = matches.where(F.col(SERVING_KEYS[name]) > after)
-        return matches.orderBy(SERVING_KEYS[name]).limit(limit)
+            matches = matches.where(_only_key(table) > after)
+        return matches.orderBy(*table.keys).limit(limit)
 
     def count(self, name: str, condition: Column | str = "true") -> int:
         """How many rows of a table match."""
@@ -85,6 +90,45 @@ class Results:
         windows = self.table("realtime_products")
         return live_views.best_product_windows(windows, now, look_back, limit)
 
+    def headlines(self, now: datetime, look_back: timedelta = QUARTER_HOUR) -> DataFrame:
+        """Recent revenue, events, customers and order value with their growth, from the archive."""
+        return live_views.headline_cards(self._events_from(now - 2 * look_back), now, look_back)
+
+    def countries(self, now: datetime, look_back: timedelta = QUARTER_HOUR) -> DataFrame:
+        """All countries ranked by recent revenue, from the archive."""
+        return live_views.country_ranking(self._events_from(now - look_back), now, look_back)
+
+    def best_sellers(
+        self, now: datetime, look_back: timedelta = TEN_MINUTES, limit: int = 10
+    ) -> DataFrame:
+        """The products with the highest recent revenue, from the archive."""
+        events = self._events_from(now - look_back)
+        return live_views.best_selling_products(events, now, look_back, limit)
+
     def alerts(self, now: datetime, look_back: timedelta = ONE_HOUR, limit: int = 100) -> DataFrame:
-        """The newest demand alerts with their severity and age."""
-        return live_views.alert_cards(self.table("inventory_alerts"), now, look_back, limit)
+        """The newest alerts with their severity and age."""
+        return live_views.alert_cards(self._alerts(), now, look_back, limit)
+
+    def alert_summary(self) -> DataFrame:
+        """All alerts counted by type, with the products and customers concerned."""
+        return live_views.summarise_alerts(self._alerts())
+
+    def _open(self, name: str) -> KeyedTable:
+        return KeyedTable.open(self.spark, serving_path(self.output, name))
+
+    def _alerts(self) -> DataFrame:
+        """The alerts of all rules where those are kept, and else the dashboard's demand alerts."""
+        try:
+            return self.table("alerts")
+        except FileNotFoundError:
+            return self.table("inventory_alerts")
+
+    def _events_from(self, start: datetime) -> DataFrame:
+        archive = self.spark.read.parquet(f"{self.output}/{EVENT_ARCHIVE}")
+        return archive.where(f"event_date >= {utc_date(instant(start))}")
+
+
+def _only_key(table: KeyedTable) -> Column:
+    if len(table.keys) > 1:
+        raise ValueError(f"The table has the keys {', '.join(table.keys)}; search by a condition")
+    return F.col(table.keys[0])

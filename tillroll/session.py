@@ -12,6 +12,8 @@ SESSION_SETTINGS = {
     "spark.sql.parquet.outputTimestampType": "TIMESTAMP_MICROS",
     # Long-running streams checkpoint in every micro-batch; let Spark reclaim the space.
     "spark.cleaner.referenceTracking.cleanCheckpoints": "true",
+    # The streams of one job generate more classes than Spark keeps compiled by default.
+    "spark.sql.codegen.cache.maxEntries": "1000",
     # Recording the Python call site of every column costs more than planning most queries.
     "spark.python.sql.dataFrameDebugging.enabled": "false",
 }

@@ -38,7 +38,7 @@ class KeyedTable:
     """
 
     def __init__(self, spark: SparkSession, path: str, keys: Sequence[str], max_loads: int = 100):
-        """Open the table at ``path``. It is compacted when readers would merge ``max_loads``."""
+        """The table at ``path``, which is compacted when readers would merge ``max_loads``."""
         self.spark = spark
         self.path = path
         self.keys = tuple(keys)
@@ -49,6 +49,17 @@ class KeyedTable:
         self._unfinished: set[str] = set()
         self._own_loads: set[str] = set()
 
+    @classmethod
+    def open(cls, spark: SparkSession, path: str) -> "KeyedTable":
+        """A table that has been written, with the keys that its loads record."""
+        loads = Location(spark, path).complete_child_names(_LOAD_PREFIX)
+        if not loads:
+            raise FileNotFoundError(f"No table has been written at {path}")
+        newest = spark.read.parquet(f"{path}/{loads[-1]}")
+        table = cls(spark, path, newest.schema["_deleted"].metadata["keys"])
+        table.declare(newest.drop("_deleted").schema)
+        return table
+
     def declare(self, schema: StructType) -> None:
         """State the table's columns, so that it reads as empty before its first load."""
         self._schema = schema.toNullable().toDDL()
@@ -152,7 +163,8 @@ class KeyedTable:
         self.declare(flagged.drop("_deleted").schema)
 
     def _write(self, flagged: DataFrame, name: str) -> None:
-        flagged.write.option(_MARK_SUCCESS, True).parquet(f"{self.path}/{name}")
+        described = flagged.withMetadata("_deleted", {"keys": self.keys})
+        described.write.option(_MARK_SUCCESS, True).parquet(f"{self.path}/{name}")
 
     def _scan(self, loads: Sequence[str]) -> DataFrame:
         reader = self.spark.read.option("basePath", self.path)

@@ -22,11 +22,16 @@ SERVING_KEYS = {
 }
 
 
+def serving_path(output: str, name: str) -> str:
+    """Where an output folder keeps the named keyed table."""
+    return f"{output}/serving/{name}"
+
+
 def serving_table(
     spark: SparkSession, output: str, name: str, keys: Sequence[str] | None = None
 ) -> KeyedTable:
-    """A table of an output folder. The seven standard tables need no ``keys``."""
-    return KeyedTable(spark, f"{output}/serving/{name}", keys or [SERVING_KEYS[name]])
+    """A table of an output folder, to write to. The seven standard tables need no ``keys``."""
+    return KeyedTable(spark, serving_path(output, name), keys or [SERVING_KEYS[name]])
 
 
 def serving_overview(spark: SparkSession, output: str) -> DataFrame:

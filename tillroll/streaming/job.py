@@ -80,10 +80,11 @@ class LiveJob:
         writer = rows.writeStream.outputMode("update")
         self._add(name, writer.foreachBatch(lambda changed, _: write(changed)))
 
-    def append(self, name: str, rows: DataFrame) -> str:
+    def append(self, name: str, rows: DataFrame, partition_by: Sequence[str] = ()) -> str:
         """Append rows that never change to a Parquet folder, exactly once, and return its path."""
         path = f"{self.output}/{name}"
-        self._add(name, rows.writeStream.format("parquet").option("path", path))
+        writer = rows.writeStream.format("parquet").partitionBy(*partition_by)
+        self._add(name, writer.option("path", path))
         return path
 
     def run(self) -> None:

@@ -4,7 +4,7 @@ from collections.abc import Sequence
 
 from pyspark.sql import DataFrame
 
-from tillroll.functions.expressions import finite, named
+from tillroll.functions.expressions import finite, named, struct
 from tillroll.functions.times import time_block
 from tillroll.operators.ranking import with_running_totals
 from tillroll.workspace import join_side
@@ -30,11 +30,12 @@ def audit_lateness(
 
     def tally(bound: int) -> str:
         is_late = f"latest_before - micros > {bound * 60_000_000:d}"
-        return f"""struct(
-            {bound:d} AS bound_minutes,
-            count(*) AS total_events,
-            count_if({is_late}) AS late_events,
-            coalesce(sum(amount) FILTER (WHERE {is_late}), 0) AS late_revenue)"""
+        return struct(
+            bound_minutes=f"{bound:d}",
+            total_events="count(*)",
+            late_events=f"count_if({is_late})",
+            late_revenue=f"coalesce(sum(amount) FILTER (WHERE {is_late}), 0)",
+        )
 
     return (
         arrivals.join(join_side(frontier.select("trigger_no", "latest_before")), "trigger_no")
