@@ -7,7 +7,7 @@ import pytest
 
 from tests.building import INFINITY, NAN
 from tests.comparing import assert_rows
-from tillroll.operators.ranking import top_by_each, with_running_totals
+from tillroll.operators.ranking import SortedRows, top_by_each, with_running_totals
 from tillroll.operators.statistics import box_statistics, describe, histogram
 from tillroll.workspace import local_frame
 
@@ -33,6 +33,15 @@ def test_running_maxima_start_anew_in_each_group(spark):
     assert_rows(maxima.select("id", "x_before"), expected)
 
 
+def test_every_position_finds_its_row(spark):
+    values = np.random.default_rng(8).integers(0, 3, 50).astype(float).tolist()
+    in_order = sorted(enumerate(values), key=lambda row: row[::-1])
+    ranking = SortedRows(numbered(spark, values), ["x", "id"])
+    assert ranking.count == len(values)
+    for first in range(3):
+        assert sorted(ranking.at(range(first, len(values), 3))) == sorted(in_order[first::3])
+
+
 def test_floating_point_noise_does_not_decide_a_tie(spark):
     rows = numbered(spark, [0.3, 0.1 + 0.2, 0.1])
     best = top_by_each(rows, ["x"], ties=["id"], limit=2, decimals=9)

@@ -2,11 +2,11 @@
 
 from datetime import date
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 
 from tillroll.functions.expressions import descending, double, first_match, named, stacked, text
 from tillroll.functions.times import EPOCH, utc_date
-from tillroll.operators.ranking import top, with_running_totals
+from tillroll.operators.ranking import SortedRows, top
 from tillroll.workspace import checkpoint_measuring, concurrently
 
 MEASURES = ("recency", "frequency", "monetary")
@@ -56,20 +56,22 @@ def customer_values(cleaned: DataFrame, as_of: date | None = None) -> DataFrame:
 
 
 def score_customers(values: DataFrame) -> DataFrame:
-    """Add scores from 1 to 5 by quintile, their three digits as ``rfm_score``, and the ``segment``.
+    """Add scores from 1 to 5 by quintile, their digits as ``rfm_score``, and the ``segment``."""
+    return values.select("*", *score_columns(values))
+
+
+def score_columns(values: DataFrame) -> list[Column]:
+    """The columns that :func:`score_customers` adds, for any frame of these customers.
 
     The quintiles are exactly those of ``ntile(5)`` with ties broken by customer id. Only the twelve
     customers at which a quintile begins are looked for; everyone is then compared with them.
     """
-    ranked = with_running_totals(
-        values.select("customer_id", stacked("measure", "value", _SORT_VALUES)),
-        order=["value", "customer_id"],
-        totals={"customers": "1"},
-        groups=["measure"],
-    )
-    size, extra = f"(customers_overall DIV {SCORE_LEVELS})", f"customers_overall % {SCORE_LEVELS}"
-    starts = ", ".join(f"{n} * {size} + least({n}, {extra})" for n in range(1, SCORE_LEVELS))
-    boundaries = ranked.where(f"customers_before IN ({starts})").collect()
+    measured = values.select("customer_id", stacked("measure", "value", _SORT_VALUES))
+    ranking = SortedRows(measured, ["measure", "value", "customer_id"])
+    customers = ranking.count // len(MEASURES)
+    size, extra = divmod(customers, SCORE_LEVELS)
+    starts = [n * size + min(n, extra) for n in range(1, min(SCORE_LEVELS, customers))]
+    boundaries = ranking.at(n * customers + start for n in range(len(MEASURES)) for start in starts)
 
     def quintile(measure: str) -> str:
         passed = (
@@ -80,15 +82,12 @@ def score_customers(values: DataFrame) -> DataFrame:
         )
         return f"({' + '.join(['1', *passed])})"
 
-    return values.select(
-        "*",
-        *named(
-            r_score=f"{SCORE_LEVELS + 1} - {quintile('recency')}",
-            f_score=quintile("frequency"),
-            m_score=quintile("monetary"),
-            rfm_score="concat(r_score, f_score, m_score)",
-            segment=first_match(SEGMENTS, OTHER_SEGMENT),
-        ),
+    return named(
+        r_score=f"{SCORE_LEVELS + 1} - {quintile('recency')}",
+        f_score=quintile("frequency"),
+        m_score=quintile("monetary"),
+        rfm_score="concat(r_score, f_score, m_score)",
+        segment=first_match(SEGMENTS, OTHER_SEGMENT),
     )
 
 

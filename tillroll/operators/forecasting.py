@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tillroll.functions.expressions import NOISE, double, named
-from tillroll.operators.demand import active_histories, classify_demand, long_enough, model_scale
+from tillroll.operators.demand import classify_demand, long_enough, model_scale
 
 # The standard normal quantile that leaves 10% in each tail.
 INTERVAL_Z = 1.2815515655

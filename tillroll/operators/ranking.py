@@ -1,8 +1,10 @@
-"""Top lists, and ranks and running totals over a whole table without a single-task sort."""
+"""Top lists, and positions and running totals in a whole table without a single-task sort."""
 
-from collections.abc import Mapping, Sequence
+from bisect import bisect_right
+from collections.abc import Iterable, Mapping, Sequence
+from itertools import accumulate
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame, Row, Window
 from pyspark.sql import functions as F
 
 from tillroll.functions.expressions import named, stacked
@@ -33,6 +35,28 @@ def top_by_each(
     )
 
 
+class SortedRows:
+    """A table sorted by columns that identify its rows, in which rows are found by position.
+
+    Each task sorts one range and numbers its rows; the sizes of the ranges tell the rest.
+    """
+
+    def __init__(self, rows: DataFrame, order: Sequence[str]):
+        place = named(_range="spark_partition_id()", _id="monotonically_increasing_id()")
+        self._rows = checkpoint(rows.orderBy(*order).select("*", *place))
+        ranges = self._rows.groupBy("_range").agg(*named(first_id="min(_id)", size="count(*)"))
+        self._ranges = sorted(ranges.collect())
+        *self._starts, self.count = accumulate((part.size for part in self._ranges), initial=0)
+
+    def at(self, positions: Iterable[int]) -> list[Row]:
+        """The rows at a few zero-based positions, in no particular order."""
+        ids = []
+        for position in positions:
+            index = bisect_right(self._starts, position) - 1
+            ids.append(self._ranges[index].first_id + position - self._starts[index])
+        return self._rows.where(F.col("_id").isin(ids)).drop("_range", "_id").collect()
+
+
 def with_running_totals(
     rows: DataFrame,
     order: Sequence[str],

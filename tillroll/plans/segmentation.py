@@ -9,9 +9,9 @@ from tillroll.operators.clustering import (
     sweep_cluster_counts,
     training_points,
 )
-from tillroll.operators.customers import customer_values, score_customers
+from tillroll.operators.customers import customer_values, score_columns
 from tillroll.plans.context import BatchRun, JobResult, reported
-from tillroll.workspace import local_frame
+from tillroll.workspace import concurrently, local_frame
 
 SEGMENTS_TABLE = "customer_segments"
 
@@ -22,9 +22,15 @@ _COMPARED_COUNTS = range(3, 8)
 def segment_customers(run: BatchRun) -> JobResult:
     """Publish each customer's scores, segment and cluster, and report on the clustering."""
     settings = run.settings.clustering
-    scored = score_customers(customer_values(run.sales(), run.as_of))
+    values = customer_values(run.sales(), run.as_of)
     counts = sorted({*_COMPARED_COUNTS, settings.clusters})
-    sweep = sweep_cluster_counts(training_points(scored), counts, settings)
+    scores, sweep = concurrently(
+        run.spark,
+        [
+            lambda: score_columns(values),
+            lambda: sweep_cluster_counts(training_points(values), counts, settings),
+        ],
+    )
     chosen, silhouette = sweep[settings.clusters]
 
     clusters = sorted(describe_clusters(chosen).collect())
@@ -34,7 +40,7 @@ def segment_customers(run: BatchRun) -> JobResult:
         "cluster int, cluster_label string",
     )
     segments = chosen.grouping.rows.join(F.broadcast(labels), "cluster").select(
-        *scored.columns, "cluster", "cluster_label"
+        *values.columns, *scores, "cluster", "cluster_label"
     )
     label_sizes = Counter()
     for row in clusters:

@@ -114,7 +114,7 @@ class AlertRule:
 
     def check_uniformly(self, events: DataFrame) -> DataFrame:
         """The checks with only ``ALERT_COLUMNS`` and ``raised``."""
-        return self.with_alert_columns(self.check(events)).select(*ALERT_COLUMNS, "raised")
+        return self.with_alert_columns(self.check(events)).selectExpr(*ALERT_COLUMNS, "raised")
 
 
 def high_demand(limits: AlertThresholds = AlertThresholds()) -> AlertRule:

@@ -57,11 +57,11 @@ class WindowedAggregate:
             counts = {name: f"count_if(_measure = {at})" for at, name in enumerate(distinct)}
         else:
             counts = {name: f"count(DISTINCT {column})" for name, column in distinct.items()}
-        bounds = named(window_start="window.start", window_end="window.end")
+        bounds = ("window.start AS window_start", "window.end AS window_end")
         return (
             rows.groupBy("window", *self.by)
             .agg(*named(**{**self.measures, **counts}))
-            .select(*bounds, *self.by, *self.measures)
+            .selectExpr(*bounds, *self.by, *self.measures)
         )
 
     def _windowed(self, events: DataFrame) -> DataFrame:
