@@ -1,5 +1,6 @@
 """Upserts by key."""
 
+import random
 from functools import partial
 
 import pytest
@@ -68,6 +69,23 @@ def test_compaction_keeps_the_rows_and_spares_the_files_of_earlier_runs(table, r
     assert len(list(tmp_path.iterdir())) == 4
 
 
+def test_small_changes_are_compacted_without_rewriting_the_bulk(spark, rows, tmp_path):
+    draw = random.Random(9)
+    expected = {str(key): (str(key), 0, draw.randbytes(50).hex()) for key in range(3000)}
+    table = KeyedTable(spark, str(tmp_path), ["key"], max_loads=4)
+    table.upsert(rows(*expected.values()))
+    bulk = table.size_bytes()
+    for step in range(1, 8):
+        changed, removed = map(str, draw.sample(range(6), 2))
+        expected[changed] = (changed, step, "x")
+        expected.pop(removed, None)
+        changes = rows(expected[changed], (removed, None, None))
+        table.upsert(changes.selectExpr("*", "stock > 0 AS stays"), keep="stays")
+    assert len(expected) < 3000
+    assert_rows(table.read(), expected.values())
+    assert sum(file.stat().st_size for file in tmp_path.rglob("*.parquet")) < 1.2 * bulk
+
+
 def test_threads_write_their_own_keys_side_by_side(table, rows):
     written = [(key, 1, "x") for key in "abcd"]
     concurrently(table.spark, [partial(table.upsert, rows(row)) for row in written])

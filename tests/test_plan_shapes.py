@@ -5,9 +5,10 @@ import re
 import pytest
 from pyspark.sql import functions as F
 
-from tests.building import daily, frame
+from tests.building import daily, frame, line
 from tillroll.operators.demand import best_seller_histories, sales_histories
 from tillroll.operators.seasonal import fit_horizons
+from tillroll.plans.intake import order_messages
 from tillroll.queries import customers, dashboard, demand, lines, stock
 from tillroll.streaming.windows import drop_nearby_repeats
 
@@ -67,6 +68,13 @@ def test_few_but_costly_fits_are_spread_over_the_tasks(spark):
     assert fits.select(F.spark_partition_id()).distinct().count() >= min(session_tasks, 4)
 
 
+@pytest.mark.usefixtures("many_partitions")
+def test_copies_of_one_line_are_published_by_several_tasks(spark):
+    copies = frame(spark, "invoice_lines", [line()] * 400).repartition(8)
+    sizes = order_messages(copies).groupBy("topic_partition").count()
+    assert max(size for _, size in sizes.collect()) <= 150
+
+
 def test_a_hot_value_is_thinned_out_before_it_is_shuffled(spark):
     rows = spark.range(0, 9000, 1, 3).selectExpr("if(id % 3 = 0, NULL, id) AS value")
     assert drop_nearby_repeats(rows).count() == 6000 + 3

@@ -51,7 +51,9 @@ def convert_lines(lines: DataFrame, output: str, formats: Sequence[str] = FORMAT
 
 def order_messages(lines: DataFrame) -> DataFrame:
     """Historic purchases as rows of the ``topic_messages`` table, in invoice time order."""
-    in_order = publishable_lines(lines).orderBy("invoice_date", "invoice_no", "stock_code")
+    # Sorting by origin last spreads even a huge group of equal lines over many tasks.
+    purchases = publishable_lines(lines).withColumn("origin", F.spark_partition_id())
+    in_order = purchases.orderBy("invoice_date", "invoice_no", "stock_code", "origin")
     positions = named(
         topic_offset="monotonically_increasing_id()", topic_partition="bigint(spark_partition_id())"
     )

@@ -8,7 +8,7 @@ from tillroll.plans import intake, preprocessing, validation
 from tillroll.queries.inputs import batch_run, raw_lines, sales, stack_frames
 from tillroll.sources.messages import decode_messages
 from tillroll.sources.tables import read_table, table_path
-from tillroll.workspace import new_run_folder
+from tillroll.workspace import new_run_folder, spread
 
 
 def preprocess_job(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -24,7 +24,7 @@ def validation_job(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def csv_ingest_job(spark: SparkSession, data_dir: str) -> DataFrame:
     """Ingest the branches' CSV exports, and return every line as loaded or rejected."""
-    export_lines = read_table(spark, data_dir, "invoice_exports")
+    export_lines = spread(read_table(spark, data_dir, "invoice_exports"))
     tables = intake.ingest_exports(export_lines, new_run_folder(spark)).tables
     loaded, rejected = tables[intake.LOADED_TABLE], tables[intake.REJECTED_TABLE]
     lines = stack_frames("status", {"loaded": loaded, "rejected": rejected})

@@ -6,7 +6,7 @@ from pyspark.sql import functions as F
 from tillroll.functions.expressions import named
 from tillroll.functions.times import parse_invoice_time
 from tillroll.sources.schemas import LINE_TYPES, ddl
-from tillroll.workspace import checkpoint
+from tillroll.workspace import checkpoint, spread
 
 EXPORT_ENCODING = "ISO-8859-1"
 
@@ -40,9 +40,8 @@ def read_export_lines(spark: SparkSession, path: str) -> DataFrame:
         .agg(*named(line_count="count(*)", last_id="max(row_id)"))
         .select("file_name", "split", *named(shift=f"{lines_so_far} - last_id"))
     )
-    return lines.join(splits, ["file_name", "split"]).select(
-        "file_name", *named(line_no="row_id + shift"), "raw_line"
-    )
+    placed = spread(lines).join(splits, ["file_name", "split"])
+    return placed.select("file_name", *named(line_no="row_id + shift"), "raw_line")
 
 
 def parse_export_lines(export_lines: DataFrame, encoding: str = EXPORT_ENCODING) -> DataFrame:

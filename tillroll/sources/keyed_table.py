@@ -14,7 +14,6 @@ from tillroll.sources.files import Location
 from tillroll.workspace import local_frame
 
 _LOAD_PREFIX = "load=v"
-_FULL = "-full"
 _MARK_SUCCESS = "mapreduce.fileoutputcommitter.marksuccessfuljobs"
 
 
@@ -25,6 +24,23 @@ class LoadReport(NamedTuple):
     failed: int
 
 
+class _Load(NamedTuple):
+    """A folder that stands for a table's writes numbered ``first`` to ``last``."""
+
+    last: int
+    first: int
+    name: str
+
+    @classmethod
+    def new(cls, first: int, last: int) -> "_Load":
+        return cls(last, first, f"{_LOAD_PREFIX}{last:012d}-{first}-{uuid.uuid4().hex}")
+
+    @classmethod
+    def parse(cls, name: str) -> "_Load":
+        last, first, _ = name.removeprefix(_LOAD_PREFIX).split("-")
+        return cls(int(last), int(first), name)
+
+
 class KeyedTable:
     """A folder of numbered Parquet loads, in which the newest row of each key is the current one.
 
@@ -37,7 +53,7 @@ class KeyedTable:
     writes other keys.
     """
 
-    def __init__(self, spark: SparkSession, path: str, keys: Sequence[str], max_loads: int = 100):
+    def __init__(self, spark: SparkSession, path: str, keys: Sequence[str], max_loads: int = 30):
         """The table at ``path``, which is compacted when readers would merge ``max_loads``."""
         self.spark = spark
         self.path = path
@@ -72,7 +88,7 @@ class KeyedTable:
         """The current rows. The frame keeps showing them until two compactions have passed."""
         loads = self._current_loads()
         if loads:
-            return self._merge(loads)
+            return self._newest(loads).where("NOT _deleted").drop("_deleted")
         if self._schema is None:
             raise FileNotFoundError(f"No table has been written at {self.path}")
         return local_frame(self.spark, [], self._schema)
@@ -116,75 +132,85 @@ class KeyedTable:
 
     def replace(self, rows: DataFrame) -> None:
         """Make ``rows`` the table's whole content. They may be derived from :meth:`read`."""
-        self._add_load(_present(rows), _FULL)
+        self._add_load(_present(rows), replaces_all=True)
 
     def compact(self) -> None:
-        """Store the merged loads as one, so that readers need not merge them.
+        """Merge loads into one, so that readers have fewer to merge.
+
+        An old load that outweighs all newer ones together is left as it is. A row is thus rewritten
+        only a logarithmic number of times, however long a stream keeps adding to the table.
 
         Loads that this instance wrote itself are removed one compaction after they were merged,
         which gives running readers time to finish. Those of earlier runs are left alone.
         """
         with self._lock:
-            settled = [
-                load
-                for load in self._current_loads()
-                if all(load < unfinished for unfinished in self._unfinished)
-            ]
-            if len(settled) < 2:
+            current = self._current_loads()
+            merged = [load for load in current if all(load < other for other in self._unfinished)]
+            if len(merged) < 2:
                 return
-            name = f"{settled[-1]}{_FULL}-{uuid.uuid4().hex}"
-            self._write(_present(self._merge(settled)), name)
-            expired = {own for own in self._own_loads if own < settled[0]}
-            for own in expired:
-                self._folder.child(own).remove()
-            self._own_loads = (self._own_loads - expired) | {name}
+            sizes = [self._folder.child(load.name).size_bytes() for load in merged]
+            while len(merged) > 2 and sizes[0] > sum(sizes[1:]):
+                del merged[0], sizes[0]
+            rows = self._newest(merged)
+            if merged[0] == current[0]:
+                rows = rows.where("NOT _deleted")
+            result = _Load.new(merged[0].first, merged[-1].last)
+            self._write(rows, result)
+            expired = self._own_loads - {*current, *self._unfinished}
+            for load in expired:
+                self._folder.child(load.name).remove()
+            self._own_loads = (self._own_loads - expired) | {result}
 
     def size_bytes(self) -> int:
         """The stored size of the loads that make up the current rows."""
-        return sum(self._folder.child(load).size_bytes() for load in self._current_loads())
-
-    def _current_loads(self) -> list[str]:
-        loads = self._folder.complete_child_names(_LOAD_PREFIX)
-        full = [index for index, load in enumerate(loads) if _FULL in load]
-        return loads[max(full, default=0) :]
-
-    def _add_load(self, flagged: DataFrame, suffix: str = "") -> None:
+        return sum(self._folder.child(load.name).size_bytes() for load in self._current_loads())
+
+    def _current_loads(self) -> list[_Load]:
+        """The complete loads for which no other stands in, oldest first."""
+        loads = map(_Load.parse, self._folder.complete_child_names(_LOAD_PREFIX))
+        current: list[_Load] = []
+        for load in sorted(loads, key=lambda load: (-load.last, load.first)):
+            if not current or load.last < current[0].first:
+                current.insert(0, load)
+        return current
+
+    def _add_load(self, flagged: DataFrame, replaces_all: bool = False) -> None:
         with self._lock:
-            taken = [*self._folder.child_names(_LOAD_PREFIX), *self._unfinished]
-            numbers = (int(load.removeprefix(_LOAD_PREFIX).partition("-")[0]) for load in taken)
-            name = f"{_LOAD_PREFIX}{max(numbers, default=0) + 1:012d}{suffix}"
-            self._unfinished.add(name)
-            self._own_loads.add(name)
+            taken = [*map(_Load.parse, self._folder.child_names(_LOAD_PREFIX)), *self._unfinished]
+            number = max((load.last for load in taken), default=0) + 1
+            load = _Load.new(1 if replaces_all else number, number)
+            self._unfinished.add(load)
+            self._own_loads.add(load)
         try:
-            self._write(flagged, name)
+            self._write(flagged, load)
         finally:
             with self._lock:
-                self._unfinished.remove(name)
+                self._unfinished.remove(load)
         self.declare(flagged.drop("_deleted").schema)
 
-    def _write(self, flagged: DataFrame, name: str) -> None:
+    def _write(self, flagged: DataFrame, load: _Load) -> None:
         described = flagged.withMetadata("_deleted", {"keys": self.keys})
-        described.write.option(_MARK_SUCCESS, True).parquet(f"{self.path}/{name}")
+        described.write.option(_MARK_SUCCESS, True).parquet(f"{self.path}/{load.name}")
 
-    def _scan(self, loads: Sequence[str]) -> DataFrame:
+    def _scan(self, loads: Sequence[_Load]) -> DataFrame:
         reader = self.spark.read.option("basePath", self.path)
         if self._schema is not None:
             reader = reader.schema(f"{self._schema}, _deleted boolean, load string")
-        return reader.parquet(*(f"{self.path}/{load}" for load in loads))
+        return reader.parquet(*(f"{self.path}/{load.name}" for load in loads))
 
     def _match(self, old: DataFrame, new: DataFrame, how: str) -> DataFrame:
         same_key = " AND ".join(f"old.{key} <=> new.{key}" for key in self.keys)
         return old.alias("old").join(new.alias("new"), F.expr(same_key), how)
 
-    def _merge(self, loads: Sequence[str]) -> DataFrame:
-        """The oldest load is the bulk of a table, so only the later ones are ranked by age."""
+    def _newest(self, loads: Sequence[_Load]) -> DataFrame:
+        """Each key's newest row or removal. The oldest load, a table's bulk, need not be ranked."""
         rows = self._scan(loads[:1])
         if len(loads) > 1:
             changes = self._scan(loads[1:])
             age = f"row_number() OVER (PARTITION BY {', '.join(self.keys)} ORDER BY load DESC)"
             newest = changes.withColumn("_age", F.expr(age)).where("_age = 1").drop("_age")
             rows = self._match(rows, changes, "left_anti").unionByName(newest)
-        return rows.where("NOT _deleted").drop("_deleted", "load")
+        return rows.drop("load")
 
 
 def _present(rows: DataFrame) -> DataFrame:

@@ -78,6 +78,12 @@ def join_side(rows: DataFrame, weight: str = "1") -> DataFrame:
     return stored.hint("broadcast") if seen["size"] <= MAX_BROADCAST_ROWS else stored
 
 
+def spread(rows: DataFrame) -> DataFrame:
+    """Deal stored rows out ahead of costly parsing, if they would leave most cores idle."""
+    cores = rows.sparkSession.sparkContext.defaultParallelism
+    return rows.repartition(cores) if 2 * rows.rdd.getNumPartitions() < cores else rows
+
+
 def local_frame(spark: SparkSession, rows: Sequence[Sequence[Any]], schema: str) -> DataFrame:
     """A frame of a few rows held in Python, such as a model's parameters or a job's report."""
     struct = StructType.fromDDL(schema)
