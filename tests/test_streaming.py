@@ -15,7 +15,7 @@ from tillroll.queries.streams import realtime_stream_job
 from tillroll.settings import AlertThresholds
 from tillroll.sources.messages import decode_messages
 from tillroll.sources.tables import read_table
-from tillroll.streaming import alerts, history_alerts, metrics, progress
+from tillroll.streaming import alerts, history_alerts, metrics
 
 
 @pytest.fixture
@@ -74,14 +74,12 @@ def test_a_late_event_counts_only_in_its_windows_that_are_still_open(feed):
     assert sorted(counts)[:5] == closed + still_open
 
 
-def test_dropped_updates_are_logged(spark, feed, monkeypatch):
-    warnings = Queue()
-    monkeypatch.setattr(progress.log, "warning", lambda text, *values: warnings.put(text % values))
+def test_dropped_updates_are_logged(feed, caplog):
     live.keep_metric_tables(feed.job, feed.stream, [metrics.CUSTOMER_ACTIVITY])
-    with progress.logged_progress(spark):
-        feed.process(event(60))
-        feed.process(event(0))
-        assert warnings.get(timeout=60).endswith("dropped 1 updates to closed windows")
+    feed.process(event(60))
+    feed.process(event(0))
+    warnings = [record.message for record in caplog.records if record.levelname == "WARNING"]
+    assert warnings == ["customer_activity: dropped 1 updates to closed windows"]
 
 
 def test_a_resent_event_counts_once_in_whichever_batch_it_comes(feed):

@@ -2,6 +2,7 @@
 
 from collections.abc import Mapping
 
+from pyspark import SparkContext
 from pyspark.sql import SparkSession
 
 SESSION_SETTINGS = {
@@ -29,6 +30,6 @@ def build_session(
     return builder.getOrCreate()
 
 
-def is_local(spark: SparkSession) -> bool:
-    """Whether all of the session's tasks run on this machine."""
-    return spark.sparkContext.master.startswith("local")
+def is_local(context: SparkContext) -> bool:
+    """Whether all of the application's tasks run on this machine."""
+    return context.master.startswith("local")

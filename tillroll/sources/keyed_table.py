@@ -62,8 +62,8 @@ class KeyedTable:
         self._max_loads = max_loads
         self._schema: str | None = None
         self._lock = threading.Lock()
-        self._unfinished: set[str] = set()
-        self._own_loads: set[str] = set()
+        self._unfinished: set[_Load] = set()
+        self._own_loads: set[_Load] = set()
 
     @classmethod
     def open(cls, spark: SparkSession, path: str) -> "KeyedTable":

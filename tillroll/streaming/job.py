@@ -10,6 +10,7 @@ from pyspark.sql.streaming import DataStreamWriter
 from tillroll.session import is_local
 from tillroll.sources.keyed_table import KeyedTable
 from tillroll.sources.serving import serving_table
+from tillroll.streaming.progress import WatchedStream
 
 _STREAMING = "org.apache.spark.sql.execution.streaming"
 
@@ -98,12 +99,12 @@ class LiveJob:
             running = []
             with _stream_defaults(self.spark):
                 for name, writer in self._writers.items():
-                    # Names must be unique in a session, which may run this job for several shops.
-                    writer.queryName(f"{name} of {self.output}").trigger(**pace)
-                    running.append(writer.start(checkpointLocation=f"{self.checkpoints}/{name}"))
-                    on_exit.callback(running[-1].stop)
+                    checkpoint = f"{self.checkpoints}/{name}"
+                    query = writer.trigger(**pace).start(checkpointLocation=checkpoint)
+                    on_exit.callback(query.stop)
+                    running.append(WatchedStream(name, query))
             while running and not self._stopping:
-                running = [query for query in running if not query.awaitTermination(_POLL_SECONDS)]
+                running = [stream for stream in running if not stream.ends_within(_POLL_SECONDS)]
 
     def stop(self) -> None:
         """Make :meth:`run` stop all streams and return. Safe in other threads and in handlers."""
@@ -119,7 +120,7 @@ class LiveJob:
 def _stream_defaults(spark: SparkSession) -> Iterator[None]:
     """Apply the defaults while streams start. They copy them, so the session is left as it was."""
     defaults = dict(STREAM_DEFAULTS)
-    if is_local(spark):
+    if is_local(spark.sparkContext):
         # One state store per core, and renames that start no process on a local disk.
         defaults["spark.sql.shuffle.partitions"] = str(spark.sparkContext.defaultParallelism)
         defaults["spark.sql.streaming.checkpointFileManagerClass"] = (

@@ -1,36 +1,37 @@
-"""A log of what running streams take in, and of what they drop as too late."""
+"""A log of what a running stream takes in, and of what it drops as too late."""
 
 import logging
-from collections.abc import Iterator
-from contextlib import contextmanager
 
-from pyspark.sql import SparkSession
-from pyspark.sql.streaming import listener
+from pyspark.sql.streaming import StreamingQuery
 
 log = logging.getLogger(__name__)
 
 
-@contextmanager
-def logged_progress(spark: SparkSession) -> Iterator[None]:
-    """Log a line for each micro-batch of the session's streams."""
-    reporter = _ProgressLog()
-    spark.streams.addListener(reporter)
-    try:
-        yield
-    finally:
-        spark.streams.removeListener(reporter)
-
-
-class _ProgressLog(listener.StreamingQueryListener):
-    def onQueryStarted(self, event: listener.QueryStartedEvent) -> None:
-        log.info("%s started", event.name)
-
-    def onQueryProgress(self, event: listener.QueryProgressEvent) -> None:
-        batch = event.progress
-        seconds = batch.batchDuration / 1000
-        log.info("%s read %d rows in %.1f s", batch.name, batch.numInputRows, seconds)
-        if late := sum(state.numRowsDroppedByWatermark for state in batch.stateOperators):
-            log.warning("%s dropped %d updates to closed windows", batch.name, late)
-
-    def onQueryTerminated(self, event: listener.QueryTerminatedEvent) -> None:
-        """The job that runs a stream raises its error, so there is nothing to add."""
+class WatchedStream:
+    """A running stream whose micro-batches are logged while it is waited for.
+
+    Polling takes a few calls to the JVM. A Python listener takes hundreds for each batch, and falls
+    behind a stream that is catching up.
+    """
+
+    def __init__(self, name: str, query: StreamingQuery):
+        self._name = name
+        self._query = query
+        self._logged_until = ""
+
+    def ends_within(self, seconds: float) -> bool:
+        """Wait for the stream to end, raising its error if it failed."""
+        ended = self._query.awaitTermination(seconds)
+        latest = self._query.lastProgress
+        if latest and latest.timestamp > self._logged_until:
+            self._log_new_batches()
+        return bool(ended)
+
+    def _log_new_batches(self) -> None:
+        for batch in self._query.recentProgress:
+            if batch.timestamp <= self._logged_until:
+                continue
+            self._logged_until = batch.timestamp
+            log.info("%s: %d rows in %d ms", self._name, batch.numInputRows, batch.batchDuration)
+            if late := sum(state.numRowsDroppedByWatermark for state in batch.stateOperators):
+                log.warning("%s: dropped %d updates to closed windows", self._name, late)

@@ -11,10 +11,11 @@ import threading
 import uuid
 from collections.abc import Callable, Iterable, Sequence
 from concurrent.futures import ThreadPoolExecutor
+from functools import cache
 from typing import Any, TypeVar
 
 import pyarrow as pa
-from pyspark import inheritable_thread_target
+from pyspark import SparkContext, inheritable_thread_target
 from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql.types import StructType
 
@@ -34,16 +35,19 @@ def shared_folder(spark: SparkSession) -> str:
 
     Only a local session may go without the setting; it gets a temporary folder for its lifetime.
     """
-    context = spark.sparkContext
     with _folder_lock:
-        if context.getCheckpointDir() is None:
-            configured = spark.conf.get(CHECKPOINT_SETTING, None)
-            context.setCheckpointDir(configured or _temporary_folder(spark))
-        return context.getCheckpointDir()
+        return _claim_folder(spark.sparkContext, spark.conf.get(CHECKPOINT_SETTING, None))
 
 
-def _temporary_folder(spark: SparkSession) -> str:
-    if not is_local(spark):
+@cache
+def _claim_folder(context: SparkContext, configured: str | None) -> str:
+    if configured or context.getCheckpointDir() is None:
+        context.setCheckpointDir(configured or _temporary_folder(context))
+    return context.getCheckpointDir()
+
+
+def _temporary_folder(context: SparkContext) -> str:
+    if not is_local(context):
         raise RuntimeError(f"Set {CHECKPOINT_SETTING} to a folder that all executors can reach")
     folder = tempfile.mkdtemp(prefix="tillroll-")
     atexit.register(shutil.rmtree, folder, ignore_errors=True)
