@@ -2,7 +2,7 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
-from tillroll.operators import clustering, customers, mixture
+from tillroll.operators import clustering, customers, density, mixture
 from tillroll.plans.segmentation import SEGMENTS_TABLE, segment_customers
 from tillroll.queries.inputs import batch_run, sales
 
@@ -75,6 +75,14 @@ def customer_gaussian_mixture(spark: SparkSession, data_dir: str) -> DataFrame:
     return mixture.fit_mixture(_points(spark, data_dir)).drop(*clustering.FEATURES)
 
 
+def customer_density_clusters(
+    spark: SparkSession, data_dir: str, radius: float = 0.5, min_points: int = 5
+) -> DataFrame:
+    """Every customer's density-based cluster; those unlike any crowd of customers are noise."""
+    clustered = density.cluster_by_density(rfm_standardized(spark, data_dir), radius, min_points)
+    return clustered.drop(*clustering.FEATURES)
+
+
 def clustering_model_comparison(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every customer's cluster under three models, with each model's silhouette."""
     return mixture.compare_models(_points(spark, data_dir))
