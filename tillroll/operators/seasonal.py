@@ -21,6 +21,7 @@ from tillroll.operators.demand import (
     model_scale,
 )
 from tillroll.operators.forecasting import in_units
+from tillroll.session import parallelism
 
 # The model travels with the task, so executors need no installed copy of this package.
 cloudpickle.register_pickle_by_value(seasonal_model)
@@ -134,9 +135,7 @@ def _fit_products(
 
     # Histories are small but costly, so they are spread by count: sized by bytes, a few tasks
     # would get them all. Without the hash, Spark would skip this as a repeated shuffle.
-    spark = histories.sparkSession
-    shuffle_partitions = int(spark.conf.get("spark.sql.shuffle.partitions"))
-    tasks = max(spark.sparkContext.defaultParallelism, shuffle_partitions)
+    tasks = parallelism(histories.sparkSession)
     series = f"transform({GAP_FREE_QUANTITIES}, quantity -> {model_scale('quantity')})"
     return (
         classify_demand(histories)

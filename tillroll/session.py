@@ -33,3 +33,11 @@ def build_session(
 def is_local(context: SparkContext) -> bool:
     """Whether all of the application's tasks run on this machine."""
     return context.master.startswith("local")
+
+
+def parallelism(spark: SparkSession) -> int:
+    """How many tasks keep the session busy. A cluster may not yet have all its executors."""
+    cores = spark.sparkContext.defaultParallelism
+    if is_local(spark.sparkContext):
+        return cores
+    return max(cores, int(spark.conf.get("spark.sql.shuffle.partitions")))

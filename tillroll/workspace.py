@@ -20,7 +20,7 @@ from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql.types import StructType
 
 from tillroll.functions.expressions import named
-from tillroll.session import is_local
+from tillroll.session import is_local, parallelism
 
 CHECKPOINT_SETTING = "spark.checkpoint.dir"
 MAX_BROADCAST_ROWS = 500_000
@@ -84,8 +84,8 @@ def join_side(rows: DataFrame, weight: str = "1") -> DataFrame:
 
 def spread(rows: DataFrame) -> DataFrame:
     """Deal stored rows out ahead of costly parsing, if they would leave most cores idle."""
-    cores = rows.sparkSession.sparkContext.defaultParallelism
-    return rows.repartition(cores) if 2 * rows.rdd.getNumPartitions() < cores else rows
+    tasks = parallelism(rows.sparkSession)
+    return rows.repartition(tasks) if 2 * rows.rdd.getNumPartitions() < tasks else rows
 
 
 def local_frame(spark: SparkSession, rows: Sequence[Sequence[Any]], schema: str) -> DataFrame:
