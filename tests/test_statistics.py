@@ -66,6 +66,7 @@ def test_whiskers_end_at_the_last_values_that_are_no_outliers(spark):
     ("values", "bins"),
     [
         ([0.0, 0.5, 2.0, 3.0, NAN], [(1, 0.0, 1.0, 2), (2, 1.0, 2.0, 0), (3, 2.0, 3.0, 2)]),
+        ([0.1, 0.3, 0.4], [(1, 0.1, 0.2, 1), (2, 0.2, 0.3, 0), (3, 0.3, 0.4, 2)]),
         ([7.0, 7.0], [(1, 7.0, 7.0, 2)]),
         ([], []),
     ],

@@ -99,7 +99,8 @@ def histogram(rows: DataFrame, column: str, count_name: str, bins: int = 30) ->
     width = double((high - low) / max(bins, 1))
     low, high = double(low), double(high)
 
-    own_bin = f"least(floor(try_divide(value - {low}, {width})) + 1, {bins})"
+    # Rounding keeps floating-point noise from moving a value on an edge into the bin below.
+    own_bin = f"least(floor(round(try_divide(value - {low}, {width}), 13)) + 1, {bins})"
     hits = values.where("value IS NOT NULL").select(*named(slot=own_bin, hit="1"))
     every_bin = rows.sparkSession.range(1, bins + 1, 1, 1).select(*named(slot="id", hit="0"))
     return (
