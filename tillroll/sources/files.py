@@ -49,9 +49,13 @@ class Location:
 
     def write_text(self, content: str) -> None:
         """Write a small UTF-8 file."""
+        self.write_bytes(content.encode())
+
+    def write_bytes(self, content: bytes) -> None:
+        """Write a small file."""
         stream = self._store.create(self._path)
         try:
-            stream.write(content.encode())
+            stream.write(content)
         finally:
             stream.close()
 
