@@ -2,6 +2,7 @@
 
 import os
 from functools import lru_cache, partial
+from itertools import pairwise
 
 import numpy as np
 import pyarrow as pa
@@ -28,12 +29,12 @@ class Encoder:
         self._tokenizer.no_truncation()
         self._tokenizer.no_padding()
         self._by_words = _splits_by_character_class(self._tokenizer)
-        self._ids_of = remembering(self._encode_word)
+        self._ids_of = remembering(self._encode_words)
 
     def encode(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
         """The ids of all texts one after the other, and their offsets. A null text has none."""
         words = cut_words(texts, partial(self._cuts, texts))
-        encoded = list(map(self._ids_of, words.vocabulary))
+        encoded = self._ids_of(words.vocabulary)
         known = np.frombuffer(b"".join(encoded), ID_TYPE)
         counts = np.fromiter(map(len, encoded), np.int64, len(encoded)) // ID_TYPE.itemsize
         lengths = counts[words.codes]
@@ -48,9 +49,12 @@ class Encoder:
         sizes = pc.binary_length(texts).fill_null(0).to_numpy()
         return _class_changes(data) & np.repeat(cuttable, sizes)
 
-    def _encode_word(self, word: bytes) -> bytes:
-        encoding = self._tokenizer.encode(word.decode(errors="replace"), add_special_tokens=False)
-        return np.array(encoding.ids, ID_TYPE).tobytes()
+    def _encode_words(self, words: np.ndarray) -> list[bytes]:
+        decoded = [word.decode(errors="replace") for word in words]
+        encoding = self._tokenizer.encode(decoded, is_pretokenized=True, add_special_tokens=False)
+        counts = np.bincount(np.array(encoding.word_ids, np.int64), minlength=len(words))
+        ids, offsets = np.array(encoding.ids, ID_TYPE).tobytes(), offsets_of(counts * ID_TYPE.itemsize)
+        return [ids[begin:end] for begin, end in pairwise(offsets.tolist())]
 
 
 @lru_cache(maxsize=1)

@@ -58,13 +58,14 @@ class UnigramCounter:
             self._pieces.add_word(piece, (len(piece), score))
         self._pieces.make_automaton()
         self._separable = _separable_bytes(scores, byte_fallback).ravel()
-        self._count_of = remembering(self._count_word)
+        self._counts_of = remembering(lambda words: map(self._count_word, words))
 
     def count(self, texts: pa.Array) -> np.ndarray:
         """The number of tokens in each text."""
         normalised = [self._normalise(text or "") for text in texts.to_pylist()]
         words = cut_words(pa.array(normalised, pa.large_string()), self._cuts)
-        return list_sums(words.per_distinct(self._count_of, np.int64)[words.codes], words.offsets)
+        counts = np.array(self._counts_of(words.vocabulary), np.int64)
+        return list_sums(counts[words.codes], words.offsets)
 
     def _cuts(self, data: np.ndarray) -> np.ndarray:
         cuts = np.zeros(len(data), bool)

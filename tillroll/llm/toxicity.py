@@ -14,14 +14,13 @@ import pandas as pd
 import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
-from xxhash import xxh3_64_intdigest
 
 from tillroll.functions.expressions import descending, double, named
 from tillroll.llm.arrays import byte_strings, changes, flat_bytes, owners
 from tillroll.llm.corpus import store
 from tillroll.llm.factorization import FactorizationMachine, FitSettings, fit_machine
 from tillroll.llm.tasks import Columns, map_slices, with_results
-from tillroll.llm.words import plain_words
+from tillroll.llm.words import hash_each, plain_words
 
 _STEM_BYTES = 6
 
@@ -37,7 +36,7 @@ class ToxicitySettings:
     max_examples: int = 50_000
     # The terms that differ the most between the classes, if their G-test reaches ``min_evidence``.
     telling_terms: int = 2048
-    min_evidence: float = 15.0
+    min_evidence: float = 10.8
     # The most frequent terms, which may matter only in pairs.
     common_terms: int = 128
     fit: FitSettings = FitSettings()
@@ -132,6 +131,6 @@ def _presence(texts: pa.Array, terms: pd.Index) -> np.ndarray:
 def _hashed_terms(texts: pa.Array) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
     """Each word's text and code, and by code a row of word hashes and a row of stem hashes."""
     words = plain_words(texts)
-    whole = words.per_distinct(xxh3_64_intdigest, np.uint64)
-    stems = words.per_distinct(lambda word: xxh3_64_intdigest(word[:_STEM_BYTES]), np.uint64)
+    whole = hash_each(words.vocabulary)
+    stems = hash_each(word[:_STEM_BYTES] for word in words.vocabulary)
     return owners(words.counts), words.codes, np.stack([whole, stems]).view(np.int64)

@@ -1,6 +1,6 @@
 """Splitting a batch of texts into words, so that Python sees each distinct word only once."""
 
-from collections.abc import Callable
+from collections.abc import Callable, Iterable
 from dataclasses import dataclass
 from typing import TypeVar
 
@@ -34,13 +34,14 @@ class Words:
         """The number of words in each text."""
         return np.diff(self.offsets)
 
-    def per_distinct(self, value_of: Callable[[bytes], int], kind: type) -> np.ndarray:
-        """A number for each word of the vocabulary."""
-        return np.fromiter(map(value_of, self.vocabulary), kind, len(self.vocabulary))
-
     def hashes(self) -> np.ndarray:
         """A hash of every word. Unlike the codes, it is the same in all batches."""
-        return self.per_distinct(xxh3_64_intdigest, np.uint64)[self.codes]
+        return hash_each(self.vocabulary)[self.codes]
+
+
+def hash_each(words: Iterable[bytes]) -> np.ndarray:
+    """A 64-bit hash of each word."""
+    return np.fromiter(map(xxh3_64_intdigest, words), np.uint64)
 
 
 def spaced_words(texts: pa.Array) -> Words:
@@ -63,19 +64,24 @@ def cut_words(texts: pa.Array, cuts: Callable[[np.ndarray], np.ndarray]) -> Word
     return _encoded(byte_strings(data, bounds), np.searchsorted(bounds, offsets))
 
 
-def remembering(value_of: Callable[[bytes], T]) -> Callable[[bytes], T]:
-    """``value_of`` with a memory of bounded size for the values of short words."""
+def remembering(compute: Callable[[np.ndarray], Iterable[T]]) -> Callable[[np.ndarray], list[T]]:
+    """``compute``, which gives a value per word, with a memory of bounded size for short words."""
+    memory: dict[bytes, T] = {}
 
-    class Memory(dict):
-        def __missing__(self, word: bytes) -> T:
-            value = value_of(word)
+    def values_of(words: np.ndarray) -> list[T]:
+        values = list(map(memory.get, words))
+        unknown = [place for place, value in enumerate(values) if value is None]
+        for place, word, value in zip(unknown, words[unknown], compute(words[unknown])):
+            values[place] = value
             if len(word) <= _REMEMBERED_WORD_BYTES:
-                if len(self) == _REMEMBERED_WORDS:
-                    self.clear()
-                self[word] = value
-            return value
-
-    return Memory().__getitem__
+                memory[word] = value
+        if len(memory) > _REMEMBERED_WORDS:
+            # Frequent words were met first, so it is the latest that make room.
+            while len(memory) > _REMEMBERED_WORDS * 3 // 4:
+                memory.popitem()
+        return values
+
+    return values_of
 
 
 def _runs(texts: pa.Array, in_word: np.ndarray) -> Words:
