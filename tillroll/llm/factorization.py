@@ -14,8 +14,10 @@ class FitSettings:
     batch_size: int = 512
     learning_rate: float = 0.1
     # Penalties on the summed log loss, so they matter less the more examples there are.
-    weight_l1: float = 0.3
-    factor_l2: float = 2.0
+    weight_l1: float = 0.05
+    factor_l2: float = 5.0
+    # Features are hidden at this rate, so that one which mostly comes with others also counts alone.
+    dropout: float = 0.3
     seed: int = 0
 
 
@@ -57,6 +59,7 @@ def fit_machine(
     for step in range(settings.steps):
         chosen = random.choice(len(labels), min(settings.batch_size, len(labels)), replace=False)
         present = np.unpackbits(packed[chosen], axis=1, count=features).astype(float)
+        present[present > 0] = random.random(np.count_nonzero(present)) >= settings.dropout
         errors = (machine.probabilities(present) - labels[chosen]) / len(chosen)
         by_weight = errors @ present
         by_factor = present.T @ (errors[:, None] * (present @ machine.factors))
