@@ -16,10 +16,13 @@ from tillroll.llm.tasks import Columns, with_results
 
 # A path is content if it scores this share of the page's best path.
 THRESHOLD = 0.5
-# What a path outside the declared article or main part keeps of its score.
-_OUTSIDE_ARTICLE = 0.1
+# What a path keeps of its score outside an article, and outside the page's main part too.
+_OUTSIDE_ARTICLE = 0.3
+_OUTSIDE_MAIN = 0.1
 # What a path takes over from the best path of a container that it lies in, per level of nesting.
 _SMOOTHING = 0.9
+# Credited to every path, so that text decides between paths without any punctuation.
+_LEAST_PUNCTUATION = 0.1
 _MAX_LINK_SHARE = 0.7
 _PUNCTUATION = regex.compile(r"[\p{Sentence_Terminal}\p{Terminal_Punctuation}]")
 
@@ -38,43 +41,54 @@ def extract_articles(pages: DataFrame, threshold: float = THRESHOLD) -> DataFram
 
 
 def main_text(html: str, threshold: float = THRESHOLD) -> str:
-    """The blocks on the page's content paths, in page order, with an empty line between them."""
+    """The blocks on the page's content paths and their headings, with empty lines between them."""
     page = read_page(html)
     by_path = defaultdict(list)
     for block in page.blocks:
         by_path[block.path].append(block)
-    fused = {path: _fused_ratio(own) for path, own in by_path.items() if not _is_link_list(own)}
-    scores = _smoothed(_favouring_article(fused, by_path), page)
+    menus = {path for path, own in by_path.items() if _mostly_links(own)}
+    blocks = [block for block in page.blocks if not (block.path in menus and _mostly_links([block]))]
+    paths = {block.path: by_path[block.path] for block in blocks}
+
+    scores = _smoothed({path: _fused_ratio(own) for path, own in paths.items()}, page)
     least = threshold * max(scores.values(), default=0)
-    return "\n\n".join(block.text for block in page.blocks if scores.get(block.path, -1) >= least)
+    texts, next_is_content = [], False
+    for block in reversed(blocks):
+        next_is_content = scores[block.path] >= least or (block.heading and next_is_content)
+        if next_is_content:
+            texts.append(block.text)
+    return "\n\n".join(reversed(texts))
 
 
 def _fused_ratio(blocks: list[Block]) -> float:
     """The geometric mean of a path's text and punctuation, each in total and per block."""
-    text = sum(len(block.text) - block.link_chars for block in blocks) + 1
-    punctuation = len(_PUNCTUATION.findall("".join(block.text for block in blocks))) + 1
-    return math.sqrt(text * punctuation / len(blocks))
+    text = sum(len(block.text) - block.link_chars for block in blocks)
+    punctuation = len(_PUNCTUATION.findall("".join(block.text for block in blocks)))
+    ratio = math.sqrt(text * (punctuation + _LEAST_PUNCTUATION) / len(blocks))
+    if blocks[0].article:
+        return ratio
+    return ratio * (_OUTSIDE_ARTICLE if blocks[0].in_main else _OUTSIDE_MAIN)
 
 
-def _is_link_list(blocks: list[Block]) -> bool:
-    """Whether a path holds little but links. An article's title is often a link to itself."""
-    linked = sum(block.link_chars for block in blocks if not (block.heading and block.in_article))
+def _mostly_links(blocks: list[Block]) -> bool:
+    """An article's title is often a link to itself, and does not count as one."""
+    linked = sum(block.link_chars for block in blocks if not (block.heading and block.article))
     return linked > _MAX_LINK_SHARE * sum(len(block.text) for block in blocks)
 
 
-def _favouring_article(scores: dict[int, float], by_path: dict[int, list[Block]]) -> dict[int, float]:
-    inside = {path for path in scores if by_path[path][0].in_article}
-    return {path: score * (1 if path in inside else _OUTSIDE_ARTICLE) for path, score in scores.items()}
-
-
 def _smoothed(scores: dict[int, float], page: Page) -> dict[int, float]:
-    """Spread scores over the tree of paths, to the headings, lists and tables among paragraphs."""
-    best_child = [0.0] * len(page.parents)
-    for path, score in scores.items():
-        best_child[page.parents[path]] = max(best_child[page.parents[path]], score)
+    """Spread scores over the tree of paths, to the headings, lists and tables among paragraphs.
+
+    A path lends its score to all that lies in the container of its text, and in its article.
+    """
+    lent = [0.0] * len(page.parents)
+    for path, block in {block.path: block for block in page.blocks}.items():
+        nearest = page.parents[path] if block.paragraph else path
+        for container in (nearest, block.article or nearest):
+            lent[container] = max(lent[container], scores.get(path, 0.0))
     # Paths are numbered after their parents, so one pass carries scores down to any depth.
-    smoothed = [max(scores.get(0, 0.0), _SMOOTHING * best_child[0])]
+    smoothed = [max(scores.get(0, 0.0), _SMOOTHING * lent[0])]
     for path, parent in enumerate(page.parents[1:], 1):
-        nearby = max(best_child[parent], smoothed[parent])
+        nearby = max(lent[path], lent[parent], smoothed[parent])
         smoothed.append(max(scores.get(path, 0.0), _SMOOTHING * nearby))
     return {path: smoothed[path] for path in scores}

@@ -54,11 +54,20 @@ class Element:
     path: int = 0
     # Whether it is marked as menu, advert or the like, itself or by an element around it.
     furniture: bool = False
+    # Whether it stands beside the title in an article's own header.
+    byline: bool = False
     hidden: bool = False
     link: bool = False
-    in_article: bool = False
+    in_main: bool = False
+    # The path of the nearest article around it, or 0.
+    article: int = 0
     block: "Element | None" = None
 
+    @property
+    def is_content(self) -> bool:
+        """Whether the markup allows that its text belongs to the article."""
+        return not (self.furniture or self.byline)
+
 
 @dataclass(slots=True)
 class Block:
@@ -67,8 +76,19 @@ class Block:
     text: str
     path: int
     link_chars: int
-    in_article: bool
-    heading: bool
+    in_main: bool
+    article: int
+    tag: str
+
+    @property
+    def heading(self) -> bool:
+        """Whether it is a heading of any level."""
+        return self.tag in _HEADINGS
+
+    @property
+    def paragraph(self) -> bool:
+        """Whether its element is part of a container, rather than a container with text of its own."""
+        return self.heading or self.tag in ("p", "pre", "blockquote", "li", "dt", "dd")
 
 
 @dataclass
@@ -130,14 +150,16 @@ class _PageReader(HTMLParser):
     def close(self) -> None:
         super().close()
         for element in self._elements:
-            element.furniture = element.furniture or element.parent.furniture
+            parent = element.parent
+            element.furniture |= parent.furniture
+            element.byline = (element.byline or parent.byline) and element.tag not in _HEADINGS
         for pieces in self._blocks:
-            pieces = [(data, element) for data, element in pieces if not element.furniture]
+            pieces = [(data, element) for data, element in pieces if element.is_content]
             if text := " ".join("".join(data for data, _ in pieces).split()):
                 linked = sum(len(" ".join(data.split())) for data, element in pieces if element.link)
                 block = pieces[0][1].block
-                heading = block.tag in _HEADINGS
-                self.page.blocks.append(Block(text, block.path, linked, block.in_article, heading))
+                place = (block.in_main, block.article, block.tag)
+                self.page.blocks.append(Block(text, block.path, linked, *place))
 
     def _enter(self, tag: str, attributes: dict[str, str]) -> None:
         parent = self._current
@@ -150,13 +172,16 @@ class _PageReader(HTMLParser):
             furniture=not (main or in_code) and _is_furniture(tag, attributes),
             hidden=parent.hidden or tag in _NOT_PROSE or _is_hidden(attributes),
             link=parent.link or (tag == "a" and "href" in attributes),
-            in_article=parent.in_article or main or tag == "article",
+            in_main=parent.in_main or main or tag == "article",
+            article=parent.article,
             block=parent.block,
         )
         if tag in _BLOCKS or tag in _NOT_PROSE:
             element.block = element
             element.path = self._path(parent.path, tag, attributes)
-        if main or (tag == "h1" and self._open.get("article")):
+        if tag == "article":
+            element.article = element.path
+        if main or (tag == "h1" and parent.in_main):
             self._acquit_wrappers(parent)
         self._open[tag] = self._open.get(tag, 0) + 1
         self._elements.append(element)
@@ -176,6 +201,7 @@ class _PageReader(HTMLParser):
         while element and element not in self._wrappers:
             self._wrappers.add(element)
             element.furniture = element.tag in ("aside", "footer", "nav")
+            element.byline = element.tag == "header" and element.in_main
             element = element.parent
 
     def _end_block(self) -> None:
