@@ -1,38 +1,92 @@
 """Clustering invoices by their products."""
 
+import random
 from collections import Counter
 
+import numpy as np
+import pandas as pd
 import pytest
 
 from tests.building import basket_lines, cleaned, line
-from tests.comparing import assert_rows, records
+from tests.comparing import assert_rows, plain_rows, records
 from tillroll.operators.basket_clusters import cluster_baskets, describe_basket_clusters
-from tillroll.queries.baskets import basket_cluster_profiles
+from tillroll.operators.basket_models import compare_basket_models
+from tillroll.operators.baskets import basket_items
+from tillroll.queries.baskets import basket_cluster_profiles, basket_model_comparison
 from tillroll.queries.inputs import sales
 from tillroll.settings import ClusterSettings
 
 
 def test_planted_kinds_are_found_although_a_best_seller_cuts_across_them(spark):
     tea, garden = ["CUP", "POT"], ["HOE", "SEED"]
-    baskets = [tea, garden, [*tea, "BAG"], [*garden, "BAG"]] * 2 + [["CUP"], ["ZINC"]]
+    baskets = [tea, garden, [*tea, "BAG"], [*garden, "BAG"]] * 2 + [["CUP"], ["HOE"], [None]]
     lines = cleaned(spark, [*basket_lines(baskets), line(invoice_no=None, stock_code="CUP")])
-    clustered = cluster_baskets(lines, ClusterSettings(clusters=2), products=5)
+    described = describe_basket_clusters(cluster_baskets(lines, ClusterSettings(clusters=2)))
     assert_rows(
-        describe_basket_clusters(clustered).selectExpr("* EXCEPT (cluster)", "cluster IS NULL"),
-        [
-            (5, 4.4, ["CUP", "POT", "BAG"], 0.5, False),
-            (4, 5.0, ["HOE", "SEED", "BAG"], 0.4, False),
-            (1, 2.0, [], 0.1, True),
-        ],
+        described.selectExpr("* EXCEPT (cluster, silhouette)", "silhouette > 0.6"),
+        [(5, 4.4, ["CUP", "POT", "BAG"], 0.5, True), (5, 4.4, ["HOE", "SEED", "BAG"], 0.5, True)],
     )
 
 
-def test_the_clusters_account_for_every_invoice_and_all_its_value(spark, data_dir):
-    values = Counter()
-    for sale in records(sales(spark, data_dir).where("invoice_no IS NOT NULL")):
+def test_a_kind_made_only_of_rare_products_is_found(spark):
+    draw, popular = random.Random(3), [f"P{number}" for number in range(120)]
+    baskets = [draw.sample(popular, 110) for _ in range(40)] + [["ZINC", "TIN"]] * 8
+    clustered = cluster_baskets(cleaned(spark, basket_lines(baskets)), ClusterSettings(clusters=2))
+    rare = describe_basket_clusters(clustered).where("basket_count = 8")
+    assert_rows(rare.select("typical_products"), [(["TIN", "ZINC"],)])
+
+
+def test_the_clusters_account_for_every_basket_and_all_its_value(spark, data_dir):
+    lines = records(sales(spark, data_dir).where("invoice_no IS NOT NULL"))
+    values = Counter({sale["invoice_no"]: 0 for sale in lines if sale["stock_code"] is not None})
+    for sale in (sale for sale in lines if sale["invoice_no"] in values):
         values[sale["invoice_no"]] += sale["total_amount"]
     clusters = records(basket_cluster_profiles(spark, data_dir))
-    assert {row["cluster"] for row in clusters} == {None, 0, 1, 2, 3, 4}
+    assert {row["cluster"] for row in clusters} == {0, 1, 2, 3, 4}
     assert sum(row["basket_count"] for row in clusters) == len(values)
     total = sum(row["basket_count"] * row["avg_basket_value"] for row in clusters)
     assert total == pytest.approx(values.total())
+
+
+def silhouette_of_all_pairs(points, clusters):
+    squares = np.square(points).sum(axis=1)
+    distances = squares[:, None] + squares - 2 * points @ points.T
+    members = clusters[:, None] == np.unique(clusters)
+    sums, sizes = distances @ members, members.sum(axis=0)
+    own = (sums / np.maximum(sizes - 1, 1))[members]
+    other = np.where(members, np.inf, sums / sizes).min(axis=1)
+    return np.where(members @ sizes > 1, (other - own) / np.maximum(own, other), 0).mean()
+
+
+def test_both_models_hold_up_against_the_dense_standardised_matrix(spark, data_dir, caplog):
+    items = basket_items(sales(spark, data_dir)).toArrow().to_pandas()
+    rows, invoices = pd.factorize(items.invoice_no)
+    columns, codes = pd.factorize(items.stock_code)
+    held = np.zeros((len(invoices), len(codes)))
+    held[rows, columns] = 1
+    points = (held - held.mean(axis=0)) / held.std(axis=0)
+
+    with caplog.at_level("INFO", "tillroll"):
+        results = basket_model_comparison(spark, data_dir).toArrow().to_pandas()
+    assert len([message for message in caplog.messages if "by silhouette" in message]) == 2
+    assert len(results) == 2 * len(invoices)
+    for model, own in results.groupby("model"):
+        clusters = own.set_index("invoice_no").cluster[invoices].to_numpy()
+        assert np.allclose(own.silhouette, silhouette_of_all_pairs(points, clusters))
+        means = pd.DataFrame(points).groupby(clusters).mean()
+        explained = np.square(means).sum(axis=1)[clusters].sum() / np.square(points).sum()
+        assert explained > 8 / len(invoices)
+        if model == "kmeans":
+            distances = np.square(means.to_numpy()).sum(axis=1) - 2 * points @ means.to_numpy().T
+            assert np.mean(means.index[distances.argmin(axis=1)] == clusters) > 0.99
+            assert own.probability.isna().all()
+        else:
+            assert own.probability.between(0.2, 1).all()
+
+
+@pytest.mark.parametrize(("kinds", "silhouette"), [(["AB"], None), (["AB", "AC", "ACD"], 1.0)])
+def test_equal_baskets_share_a_cluster_and_few_kinds_fill_few(spark, kinds, silhouette):
+    results = compare_basket_models(cleaned(spark, basket_lines(kinds * 3)))
+    sizes = Counter(plain_rows(results.selectExpr("model", "cluster", "round(silhouette, 9)")))
+    assert [*sizes.values()] == [3] * 2 * len(kinds)
+    assert {score for _, _, score in sizes} == {silhouette}

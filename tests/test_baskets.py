@@ -6,11 +6,13 @@ from itertools import combinations
 
 import pytest
 
-from tests.building import basket_lines, cleaned, line
+from tests.building import basket_lines, cleaned, line, write_table
 from tests.comparing import assert_rows, plain_rows
+from tillroll import workspace
 from tillroll.operators import itemsets, rule_views
 from tillroll.operators.graph import connected_components
 from tillroll.operators.rules import derive_rules, recommend, with_product_names
+from tillroll.queries.baskets import frequent_pairs, product_bundles
 from tillroll.workspace import local_frame
 
 _draw = random.Random(4)
@@ -44,11 +46,10 @@ def mined(lines):
     return itemsets.mine_itemsets(lines, 0.07, min_basket_size=1)
 
 
-def test_a_set_exactly_at_the_support_is_frequent(lines, mined):
+def test_a_set_exactly_at_the_support_is_frequent(mined):
     # In floating point, 0.07 * 100 is a little more than 7.
     assert 7 in frequent(7).values()
     assert_itemsets(mined, frequent(7))
-    assert_itemsets(itemsets.mine_with_fp_growth(lines, 0.07, min_basket_size=1), frequent(7))
 
 
 @pytest.mark.parametrize("min_size", [2, 3])
@@ -56,25 +57,37 @@ def test_small_baskets_are_not_mined(lines, min_size):
     assert_itemsets(itemsets.mine_itemsets(lines, 0.1, min_size), frequent(10, min_size))
 
 
-@pytest.mark.parametrize(
-    "limits",
-    [
-        {"_CANDIDATES_PER_PASS": 1},
-        {"_CANDIDATES_PER_PASS": 1, "MAX_CANDIDATES": 30},
-        {"MAX_PRODUCTS": 3},
-    ],
-)
-def test_size_limits_change_the_method_but_not_the_result(lines, monkeypatch, limits):
-    for name, value in limits.items():
-        monkeypatch.setattr(itemsets, name, value)
-    assert_itemsets(itemsets.mine_itemsets(lines, 0.07, min_basket_size=1), frequent(7))
+@pytest.mark.parametrize("max_size", [1, 2, 3])
+def test_mining_stops_at_the_largest_size_asked_for(lines, max_size):
+    small = {part: n for part, n in frequent(3).items() if len(part) <= max_size}
+    assert len(small) < len(frequent(3))
+    assert_itemsets(itemsets.mine_itemsets(lines, 0.03, 1, max_size), small)
 
 
-@pytest.mark.parametrize("mine", [itemsets.mine_itemsets, itemsets.mine_with_fp_growth])
-def test_a_giant_basket_counts_in_full(spark, mine):
+def test_sets_and_recommendations_are_the_same_without_broadcasts(lines, mined, monkeypatch):
+    rules = derive_rules(mined, min_confidence=0.4)
+    broadcast = plain_rows(recommend(lines, rules))
+    monkeypatch.setattr(workspace, "MAX_BROADCAST_ROWS", -1)
+    lines.sparkSession.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
+    try:
+        assert_itemsets(itemsets.mine_itemsets(lines, 0.07, min_basket_size=1), frequent(7))
+        assert_rows(recommend(lines, rules), broadcast)
+    finally:
+        lines.sparkSession.conf.unset("spark.sql.autoBroadcastJoinThreshold")
+
+
+def test_a_giant_basket_counts_in_full(spark):
     giant = ["A", "B", *map(str, range(3000))]
     lines = cleaned(spark, basket_lines([giant, "AB", "AC"]))
-    assert_itemsets(mine(lines, 0.5), {("A",): 3, ("B",): 2, ("A", "B"): 2})
+    assert_itemsets(itemsets.mine_itemsets(lines, 0.5), {("A",): 3, ("B",): 2, ("A", "B"): 2})
+
+
+def test_a_giant_basket_may_make_all_its_pairs_frequent(spark, tmp_path):
+    codes = [f"P{number}" for number in range(1001)]
+    write_table(tmp_path, "invoice_lines", basket_lines([codes, *[codes[:2]] * 49]))
+    assert frequent_pairs(spark, str(tmp_path)).count() == 500_500
+    bundles = product_bundles(spark, str(tmp_path))
+    assert_rows(bundles, [(code, "P10", 999, 998) for code in codes[2:]])
 
 
 def test_every_split_of_a_set_is_a_rule(mined):

@@ -1,49 +1,45 @@
-"""Kinds of shopping trip: invoices clustered by which of the busiest products they hold."""
+"""Kinds of shopping trip: invoices clustered by the products that they hold."""
 
 from pyspark.ml import Pipeline
 from pyspark.ml.clustering import KMeans
-from pyspark.ml.feature import IDF, CountVectorizerModel, Normalizer
+from pyspark.ml.evaluation import ClusteringEvaluator
+from pyspark.ml.feature import IDF, HashingTF, Normalizer
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tillroll.functions.expressions import named, text
-from tillroll.operators.baskets import busiest_products
+from tillroll.functions.expressions import named
 from tillroll.operators.clustering import training_layout
 from tillroll.settings import ClusterSettings
 from tillroll.workspace import checkpoint_measuring
 
+# Products are hashed into this many coordinates, which bounds the model for any catalogue.
+COORDINATES = 1 << 17
+
 
 def cluster_baskets(
-    cleaned: DataFrame, settings: ClusterSettings = ClusterSettings(), products: int = 100
+    cleaned: DataFrame, settings: ClusterSettings = ClusterSettings(), coordinates: int = COORDINATES
 ) -> DataFrame:
-    """Every invoice with its ``basket_value``, its ``cluster`` and the ``stock_codes`` behind that.
+    """Every invoice that has a product, with ``basket_value``, ``stock_codes`` and ``cluster``.
 
-    The shop's ``products`` busiest products are the features. Rarer ones among them weigh more, so
-    that a best seller found in every other basket does not decide the clusters, and all baskets
-    are scaled to one length, so that size does not either. An invoice with none of those products
-    has a null cluster.
+    All products count. Rarer ones weigh more, so that a best seller found in every other basket
+    does not decide the clusters, and all baskets are scaled to one length, so that size does not
+    either. ``silhouette``, the same on all rows, is null if there is only one cluster.
     """
-    codes = list(busiest_products(cleaned, products))
-    is_feature = f"stock_code IN ({', '.join(map(text, codes)) or 'NULL'})"
     baskets, seen = checkpoint_measuring(
         cleaned.where("invoice_no IS NOT NULL")
         .groupBy("invoice_no")
         .agg(
             *named(
-                basket_value="sum(total_amount)",
-                stock_codes=f"sort_array(collect_set(stock_code) FILTER (WHERE {is_feature}))",
+                basket_value="sum(total_amount)", stock_codes="sort_array(collect_set(stock_code))"
             )
-        ),
-        described="count_if(size(stock_codes) > 0)",
-    )
-    others = baskets.where("size(stock_codes) = 0").withColumn("cluster", F.expr("int(NULL)"))
-    if not seen["described"]:
-        return others
-    described = training_layout(
-        baskets.where("size(stock_codes) > 0"), "invoice_no", seen["described"]
+        )
+        .where("size(stock_codes) > 0"),
+        baskets="count(*)",
     )
+    if not seen["baskets"]:
+        return baskets.select("*", *named(cluster="0", silhouette="double(NULL)"))
     steps = [
-        CountVectorizerModel.from_vocabulary(codes, inputCol="stock_codes", outputCol="held"),
+        HashingTF(numFeatures=coordinates, binary=True, inputCol="stock_codes", outputCol="held"),
         IDF(inputCol="held", outputCol="weighted"),
         Normalizer(inputCol="weighted", outputCol="features"),
         KMeans(
@@ -53,24 +49,35 @@ def cluster_baskets(
             predictionCol="cluster",
         ),
     ]
-    clustered = Pipeline(stages=steps).fit(described).transform(described)
-    return clustered.select(*others.columns).unionByName(others)
+    laid_out = training_layout(baskets, "invoice_no", seen["baskets"])
+    model = Pipeline(stages=steps).fit(laid_out)
+    clustered, silhouette = model.transform(laid_out), None
+    if sum(map(bool, model.stages[-1].summary.clusterSizes)) > 1:
+        silhouette = ClusteringEvaluator(predictionCol="cluster").evaluate(clustered)
+    score = F.lit(silhouette).cast("double").alias("silhouette")
+    return clustered.select(*baskets.columns, "cluster", score)
 
 
 def describe_basket_clusters(baskets: DataFrame, products: int = 5) -> DataFrame:
     """Per cluster: its baskets, their mean value and the ``products`` that most of them hold."""
-    # A null code stands for the basket itself, so one pass counts baskets and their products.
-    counts = (
-        baskets.selectExpr("*", "explode(array_append(stock_codes, string(NULL))) AS code")
+    place = "row_number() OVER (PARTITION BY cluster ORDER BY count DESC, code)"
+    typical = (
+        baskets.select("cluster", *named(code="explode(stock_codes)"))
         .groupBy("cluster", "code")
-        .agg(*named(baskets="count(*)", mean_value="avg(basket_value)"))
+        .count()
+        .withColumn("place", F.expr(place))
+        .where(f"place <= {products:d}")
+        .groupBy("cluster")
+        .agg(*named(typical_products="sort_array(collect_list(struct(place, code))).code"))
     )
-    by_count = "collect_list(struct(-baskets, code)) FILTER (WHERE code IS NOT NULL)"
-    clusters = counts.groupBy("cluster").agg(
-        *named(
-            basket_count="max(baskets) FILTER (WHERE code IS NULL)",
-            avg_basket_value="max(mean_value) FILTER (WHERE code IS NULL)",
-            typical_products=f"slice(sort_array({by_count}).code, 1, {products:d})",
-        )
+    sizes = baskets.groupBy("cluster", "silhouette").agg(
+        *named(basket_count="count(*)", avg_basket_value="avg(basket_value)")
+    )
+    return sizes.join(typical, "cluster").select(
+        "cluster",
+        "basket_count",
+        "avg_basket_value",
+        "typical_products",
+        *named(basket_share="basket_count / sum(basket_count) OVER ()"),
+        "silhouette",
     )
-    return clusters.withColumn("basket_share", F.expr("basket_count / sum(basket_count) OVER ()"))

@@ -2,7 +2,7 @@
 
 from pyspark.sql import DataFrame
 
-from tillroll.functions.expressions import descending, named
+from tillroll.functions.expressions import named
 
 
 def basket_items(cleaned: DataFrame) -> DataFrame:
@@ -16,11 +16,6 @@ def line_counts(cleaned: DataFrame) -> DataFrame:
     return basket_items(cleaned).groupBy("stock_code").agg(*named(lines="count(*)"))
 
 
-def busiest_products(cleaned: DataFrame, limit: int) -> dict[str, int]:
-    """The ``limit`` products on the most lines, busiest first, each with its number of lines."""
-    return dict(line_counts(cleaned).orderBy(descending("lines"), "stock_code").take(limit))
-
-
 def build_baskets(cleaned: DataFrame, min_size: int = 2) -> DataFrame:
     """One row per invoice with at least ``min_size`` products, which are listed in order."""
     return (
@@ -38,12 +33,13 @@ def count_baskets(cleaned: DataFrame, min_size: int = 2) -> int:
 
 
 def reduced_baskets(cleaned: DataFrame, kept: DataFrame, min_size: int = 2) -> DataFrame:
-    """Each basket as the set, ``items``, of the ``item`` values that ``kept`` gives its products.
+    """Each basket as the sorted ``stock_codes`` of its products that are among ``kept``.
 
     Other products count towards a basket's size but are not listed, so no row outgrows ``kept``.
     """
-    items = basket_items(cleaned).join(kept, "stock_code", "left")
-    return _per_basket(items, min_size, items="collect_set(item)").select("items")
+    items = basket_items(cleaned).join(kept.selectExpr("*", "true AS kept"), "stock_code", "left")
+    codes = "sort_array(collect_set(stock_code) FILTER (WHERE kept))"
+    return _per_basket(items, min_size, stock_codes=codes).select("stock_codes")
 
 
 def _per_basket(lines: DataFrame, min_size: int, **aggregates: str) -> DataFrame:

@@ -32,8 +32,7 @@ OTHER_LABEL = "Regular Customers"
 _NO_DEVIATION = 1e-12
 _NO_DISTANCE = 1e-24
 
-# Bisecting has no convergence test, and a split in two settles well within this.
-_SPLIT_ITERATIONS = 10
+_MAX_ROWS_PER_TASK = 100_000
 
 Centre = Sequence[float]
 
@@ -93,10 +92,10 @@ def training_layout(rows: DataFrame, key: str, count: int) -> DataFrame:
     """Store ``count`` rows with a unique ``key`` in a layout that depends on them alone.
 
     Spark's models sample their start by partition, so a seed repeats a run only on the same layout.
-    The square root gives few tasks to small inputs, where each iteration's overhead is what counts,
-    and a thousand to two billion rows.
+    The square root gives few tasks to small inputs, where each iteration's overhead is what counts.
+    Large ones get as many as bound the rows of a task.
     """
-    partitions = math.ceil(math.sqrt(max(count, 1) / 2000))
+    partitions = math.ceil(max(math.sqrt(count / 2000), count / _MAX_ROWS_PER_TASK, 1))
     return checkpoint(rows.repartition(partitions, key).sortWithinPartitions(key))
 
 
@@ -150,7 +149,10 @@ def fit_bisecting_kmeans(
     moved = ", ".join(f"{feature} + 10" for feature in FEATURES)
     rows = points.rows.select("*", feature_vector(f"array({moved})"))
     model = BisectingKMeans(
-        k=settings.clusters, maxIter=_SPLIT_ITERATIONS, seed=settings.seed, predictionCol="cluster"
+        k=settings.clusters,
+        maxIter=settings.max_iterations,
+        seed=settings.seed,
+        predictionCol="cluster",
     )
     return model.fit(rows).transform(rows).drop("features")
 
@@ -176,25 +178,38 @@ def with_silhouette(grouping: Grouping) -> DataFrame:
     """
     if len(grouping.groups) < 2:
         return grouping.rows.withColumn("silhouette", F.expr("double(NULL)"))
+    groups = [
+        (
+            f"string({grouping.label}) = {text(str(group.label))}",
+            group.size,
+            f"{_squared_distance(group.mean)} + {double(group.variance)}",
+        )
+        for group in grouping.groups
+    ]
+    scored = grouping.rows.select("*", *silhouette_columns(groups))
+    return scored.select(*grouping.rows.columns, "silhouette")
+
+
+def silhouette_columns(groups: Sequence[tuple[str, float, str]]) -> list[Column]:
+    """The steps to a point's ``silhouette``, which is the last of them.
+
+    Each group is the condition for being in it, its size, and the mean squared distance to it.
+    """
     distances, to_own, to_others = {}, [], []
-    for number, group in enumerate(grouping.groups):
+    for number, (is_own, size, distance) in enumerate(groups):
         name = f"_to_{number}"
-        distances[name] = f"{_squared_distance(group.mean)} + {double(group.variance)}"
-        is_own = f"string({grouping.label}) = {text(str(group.label))}"
+        distances[name] = distance
         to_others.append(f"if({is_own}, NULL, {name})")
-        if group.size > 1:
-            to_own.append(f"if({is_own}, {name} * {double(group.size / (group.size - 1))}, NULL)")
+        if size > 1:
+            to_own.append(f"if({is_own}, {name} * {double(size / (size - 1))}, NULL)")
     widest = "greatest(_own, _other)"
     defined = f"_own IS NOT NULL AND {widest} > {double(_NO_DISTANCE)}"
-    return grouping.rows.select(
-        "*",
-        *named(
-            **distances,
-            _own=f"coalesce({', '.join([*to_own, 'double(NULL)'])})",
-            _other=f"least({', '.join(to_others)})",
-            silhouette=f"if({defined}, (_other - _own) / {widest}, 0D)",
-        ),
-    ).drop(*distances, "_own", "_other")
+    return named(
+        **distances,
+        _own=f"coalesce({', '.join([*to_own, 'double(NULL)'])})",
+        _other=f"least({', '.join(to_others)})",
+        silhouette=f"if({defined}, (_other - _own) / {widest}, 0D)",
+    )
 
 
 def mean_silhouette(grouping: Grouping) -> float | None:

@@ -1,42 +1,22 @@
 """Frequent itemsets: the sets of products that many baskets contain.
 
-There are two exact methods. Level-wise counting (Agrawal and Shafer's count distribution) leaves
-the baskets where they are and shuffles only a count per candidate set, so a task's memory does not
-grow with the data. FP-Growth needs no candidates, but gathers all baskets of a product into one
-tree. The first is the default; the second takes over when a low support makes candidates too many.
+Sets grow by one product per level, in the manner of AprioriTid (Agrawal and Srikant, 1994). The
+baskets are held as *branches*: a ``prefix`` that some ``baskets`` contain, and the ``tail`` of their
+later products. Only products that extend a prefix to a frequent set stay in its tails, so a set is
+counted only if two of its subsets are frequent and a basket holds it. Every level is a DataFrame,
+and counts are combined before they are shuffled, so a best seller burdens no single task.
 """
 
-import logging
 import math
-from collections.abc import Iterator, Sequence
 from dataclasses import dataclass
 from fractions import Fraction
-from itertools import combinations, groupby, islice
+from functools import reduce
 
-import numpy as np
-import pyarrow as pa
-from pyspark.ml.fpm import FPGrowth
 from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
 
 from tillroll.functions.expressions import named
-from tillroll.operators.baskets import busiest_products, count_baskets, line_counts, reduced_baskets
-from tillroll.workspace import checkpoint, checkpoint_measuring, join_side, local_frame
-
-log = logging.getLogger(__name__)
-
-# Level-wise counting sends its products and candidate sets to every task, up to these sizes.
-MAX_PRODUCTS = 1000
-MAX_CANDIDATES = 600_000
-
-# While a pass has fewer candidates than this, it counts the next larger sets too.
-_CANDIDATES_PER_PASS = 20_000
-_CANDIDATES_PER_CHUNK = 2048
-
-_ITEMSET_SCHEMA = "itemset array<string>, basket_count bigint"
-
-# Product numbers in ascending order.
-_Candidate = tuple[int, ...]
+from tillroll.operators.baskets import count_baskets, line_counts, reduced_baskets
+from tillroll.workspace import broadcast_if_few, checkpoint, checkpoint_measuring, concurrently, join_side
 
 
 @dataclass(frozen=True)
@@ -47,124 +27,57 @@ class Itemsets:
     baskets: int
 
 
-class _TooManyCandidates(Exception):
-    """Level-wise counting would have to send more to each task than it may."""
-
-
 def mine_itemsets(
     cleaned: DataFrame, min_support: float, min_basket_size: int = 2, max_size: int | None = None
 ) -> Itemsets:
     """Every set of up to ``max_size`` products that at least ``min_support`` of baskets hold."""
-    try:
-        return _mine_level_wise(cleaned, min_support, min_basket_size, max_size)
-    except _TooManyCandidates:
-        log.info("Too many candidate sets at support %s; mining with FP-Growth", min_support)
-        return mine_with_fp_growth(cleaned, min_support, min_basket_size, max_size)
-
-
-def mine_with_fp_growth(
-    cleaned: DataFrame, min_support: float, min_basket_size: int = 2, max_size: int | None = None
-) -> Itemsets:
-    """The result of :func:`mine_itemsets`, found by Spark's FP-Growth."""
-    total = count_baskets(cleaned, min_basket_size)
-    needed = _baskets_needed(min_support, total)
-    if not total:
-        return Itemsets(local_frame(cleaned.sparkSession, [], _ITEMSET_SCHEMA), 0)
-    possible = line_counts(cleaned).where(f"lines >= {needed}")
-    kept = join_side(possible.selectExpr("stock_code", "stock_code AS item"))
-    baskets = checkpoint(reduced_baskets(cleaned, kept, min_basket_size))
-    # FP-Growth multiplies its support back into a count. Aiming half a basket low keeps
-    # floating-point error from losing the sets that are exactly at the threshold.
-    model = FPGrowth(minSupport=(needed - 0.5) / total).fit(baskets)
-    sets = model.freqItemsets.select(*named(itemset="sort_array(items)", basket_count="freq"))
-    if max_size is not None:
-        sets = sets.where(f"size(itemset) <= {max_size:d}")
-    return Itemsets(checkpoint(sets), total)
-
-
-def _baskets_needed(min_support: float, baskets: int) -> int:
     if not 0 < min_support <= 1:
         raise ValueError(f"The minimum support must lie in (0, 1], not {min_support}")
-    return max(math.ceil(Fraction(str(min_support)) * baskets), 1)
-
-
-def _mine_level_wise(
-    cleaned: DataFrame, min_support: float, min_basket_size: int, max_size: int | None
-) -> Itemsets:
-    # A product is in no more baskets than lines, so only those with the most lines can be frequent.
-    busiest = busiest_products(cleaned, MAX_PRODUCTS + 1)
-    codes = list(busiest)
-    numbers = local_frame(cleaned.sparkSession, [*enumerate(codes)], "item int, stock_code string")
-    baskets, seen = checkpoint_measuring(
-        reduced_baskets(cleaned, F.broadcast(numbers), min_basket_size), baskets="count(*)"
+    total, lines = concurrently(
+        cleaned.sparkSession,
+        [lambda: count_baskets(cleaned, min_basket_size), lambda: checkpoint(line_counts(cleaned))],
     )
-
-    total = seen["baskets"]
-    needed = _baskets_needed(min_support, total)
-    level = [(number,) for number, lines in enumerate(busiest.values()) if lines >= needed]
-    if len(level) > MAX_PRODUCTS:
-        raise _TooManyCandidates
-
-    counts: dict[_Candidate, int] = {}
-    while level:
-        candidates = list(level)
-        while larger := _next_level(level, max_size, _CANDIDATES_PER_PASS - len(candidates)):
-            candidates += larger
-            level = larger
-        counts |= _count_frequent(baskets, len(codes), candidates, needed)
-        frequent = [candidate for candidate in level if candidate in counts]
-        level = _next_level(frequent, max_size, MAX_CANDIDATES - len(counts))
-        if level is None:
-            raise _TooManyCandidates
-
-    sets = [(sorted(codes[number] for number in found), n) for found, n in counts.items()]
-    return Itemsets(local_frame(cleaned.sparkSession, sets, _ITEMSET_SCHEMA), total)
-
-
-def _next_level(
-    level: Sequence[_Candidate], max_size: int | None, room: int
-) -> list[_Candidate] | None:
-    """The sets one larger whose subsets are all in the sorted ``level``; None if over ``room``."""
-    if not level or len(level[0]) == max_size:
-        return []
-    known = set(level)
-    joined = (
-        prefix + ends
-        for prefix, siblings in groupby(level, key=lambda members: members[:-1])
-        for ends in combinations([members[-1] for members in siblings], 2)
+    needed = max(math.ceil(Fraction(str(min_support)) * total), 1)
+    # A product is in no more baskets than lines, so the others can go before baskets are listed.
+    possible = join_side(lines.where(f"lines >= {needed}").select("stock_code"))
+    branches = checkpoint(
+        reduced_baskets(cleaned, possible, min_basket_size)
+        .groupBy(*named(prefix="CAST(array() AS ARRAY<STRING>)", tail="stock_codes"))
+        .agg(*named(baskets="count(*)"))
     )
-    possible = (found for found in joined if known.issuperset(combinations(found, len(found) - 1)))
-    larger = list(islice(possible, max(room, 0) + 1))
-    return None if larger and len(larger) > room else larger
 
-
-def _count_frequent(
-    baskets: DataFrame, products: int, candidates: Sequence[_Candidate], needed: int
-) -> dict[_Candidate, int]:
-    """Count all candidates in one pass and return those that enough baskets hold."""
-    # Repeating a member does not change a set, which lets sets of all sizes share one array.
-    size = max(map(len, candidates))
-    members = np.array([c + c[-1:] * (size - len(c)) for c in candidates], dtype=np.int16)
-    chunk = _CANDIDATES_PER_CHUNK
-
-    def count_partition(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        """Keep a bit per product and basket; a set's baskets are the AND of its members' bits."""
-        counts = np.zeros(len(members), dtype=np.int64)
-        for batch in batches:
-            numbers = batch.column("items")
-            holds = np.zeros((products, 64 * math.ceil(len(numbers) / 64)), dtype=bool)
-            holds[numbers.flatten().to_numpy(), numbers.value_parent_indices().to_numpy()] = True
-            bits = np.packbits(holds, axis=1).view(np.uint64)
-            for start in range(0, len(members), chunk):
-                shared = np.bitwise_and.reduce(bits[members[start : start + chunk]], axis=1)
-                counts[start : start + chunk] += np.bitwise_count(shared).sum(1, dtype=np.int64)
-        seen = np.flatnonzero(counts)
-        yield pa.record_batch({"candidate": seen, "baskets": counts[seen]})
-
-    frequent = (
-        baskets.mapInArrow(count_partition, "candidate bigint, baskets bigint")
-        .groupBy("candidate")
+    levels = [_frequent_extensions(branches, needed)]
+    while len(levels) != max_size:
+        branches, seen = checkpoint_measuring(_branch_out(branches), branches="count(*)")
+        if not seen["branches"]:
+            break
+        level, seen = checkpoint_measuring(_frequent_extensions(branches, needed), sets="count(*)")
+        levels.append(level)
+        extensions = level.groupBy("prefix").agg(*named(frequent="collect_list(code)"))
+        branches = branches.join(broadcast_if_few(extensions, seen["sets"]), "prefix").select(
+            "prefix", *named(tail="array_intersect(tail, frequent)"), "baskets"
+        )
+    sets = reduce(DataFrame.union, [checkpoint(levels[0]), *levels[1:]])
+    return Itemsets(sets.select(*named(itemset="concat(prefix, array(code))"), "basket_count"), total)
+
+
+def _frequent_extensions(branches: DataFrame, needed: int) -> DataFrame:
+    """Each ``prefix`` and further ``code`` that enough baskets hold together."""
+    return (
+        branches.select("prefix", "baskets", *named(code="explode(tail)"))
+        .groupBy("prefix", "code")
         .agg(*named(basket_count="sum(baskets)"))
         .where(f"basket_count >= {needed}")
     )
-    return {candidates[row.candidate]: row.basket_count for row in frequent.collect()}
+
+
+def _branch_out(branches: DataFrame) -> DataFrame:
+    """Move each product of a tail but the last into the prefix, keeping those after it."""
+    return (
+        branches.selectExpr("*", "posexplode(tail) AS (place, code)")
+        .where("place + 1 < size(tail)")
+        .select(
+            *named(prefix="concat(prefix, array(code))", tail="slice(tail, place + 2, size(tail))"),
+            "baskets",
+        )
+    )

@@ -6,8 +6,9 @@ from tillroll.functions.expressions import double, named
 from tillroll.functions.labels import listed
 from tillroll.operators import rule_views
 from tillroll.operators.basket_clusters import cluster_baskets, describe_basket_clusters
+from tillroll.operators.basket_models import compare_basket_models
 from tillroll.operators.baskets import build_baskets
-from tillroll.operators.itemsets import Itemsets, mine_itemsets, mine_with_fp_growth
+from tillroll.operators.itemsets import Itemsets, mine_itemsets
 from tillroll.operators.rule_views import RULE_COLUMNS
 from tillroll.operators.rules import (
     derive_rules,
@@ -19,6 +20,7 @@ from tillroll.operators.rules import (
 from tillroll.operators.statistics import histogram
 from tillroll.plans.association import RULES_TABLE, mine_associations
 from tillroll.queries.inputs import batch_run, sales, stack_frames
+from tillroll.settings import RuleSettings
 from tillroll.sources.formats import export_csv
 from tillroll.sources.tables import read_table
 from tillroll.workspace import new_run_folder
@@ -40,8 +42,8 @@ def frequent_itemsets(spark: SparkSession, data_dir: str, min_support: float = 0
 
 
 def long_tail_itemsets(spark: SparkSession, data_dir: str, min_support: float = 0.005) -> DataFrame:
-    """Frequent sets down to a lower support, mined with FP-Growth, which needs no candidates."""
-    return _itemset_report(mine_with_fp_growth(sales(spark, data_dir), min_support))
+    """Frequent sets down to a lower support, where the niche combinations are."""
+    return frequent_itemsets(spark, data_dir, min_support)
 
 
 def _itemset_report(itemsets: Itemsets) -> DataFrame:
@@ -92,7 +94,7 @@ def rules_search_export(
     limit: int = 100,
 ) -> DataFrame:
     """The best rules that pass three thresholds, also exported as CSV."""
-    rules = mine_rules(sales(spark, data_dir))
+    rules = mine_rules(sales(spark, data_dir), RuleSettings(min_support, min_confidence))
     found = rule_views.search_rules(rules, min_confidence, min_lift, min_support, limit=limit)
     return export_csv(found, f"{new_run_folder(spark)}/rules")
 
@@ -134,3 +136,8 @@ def basket_recommendations(spark: SparkSession, data_dir: str) -> DataFrame:
 def basket_cluster_profiles(spark: SparkSession, data_dir: str) -> DataFrame:
     """Five kinds of basket found by k-means, with their size, value and typical products."""
     return describe_basket_clusters(cluster_baskets(sales(spark, data_dir)))
+
+
+def basket_model_comparison(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every invoice's cluster under k-means and a Gaussian mixture, with their silhouettes."""
+    return compare_basket_models(sales(spark, data_dir))

@@ -79,7 +79,12 @@ def join_side(rows: DataFrame, weight: str = "1") -> DataFrame:
     adaptive execution splits its hot keys.
     """
     stored, seen = checkpoint_measuring(rows, size=f"coalesce(sum({weight}), 0)")
-    return stored.hint("broadcast") if seen["size"] <= MAX_BROADCAST_ROWS else stored
+    return broadcast_if_few(stored, seen["size"])
+
+
+def broadcast_if_few(rows: DataFrame, count: int) -> DataFrame:
+    """Mark narrow rows for a broadcast join, unless their known ``count`` is beyond the limit."""
+    return rows.hint("broadcast") if count <= MAX_BROADCAST_ROWS else rows
 
 
 def spread(rows: DataFrame) -> DataFrame:
