@@ -34,15 +34,23 @@ def test_multiplicative_effects_grow_with_the_trend():
     truth = (5 + 0.1 * DAYS) * (1 + WEEK / 5)
     y = truth[:HISTORY] + noise(0.5)
     errors = {
-        mode: np.abs(sum(fit_series(y, DAYS, HOLIDAYS, mode)) - truth)[HISTORY:].mean()
+        mode: np.abs(fit_series(y, DAYS, HOLIDAYS, mode).fitted - truth)[HISTORY:].mean()
         for mode in (True, False)
     }
     assert errors[True] < 1 < 5 < errors[False]
 
 
+@pytest.mark.parametrize("history", [300, 364, 365])
+def test_a_yearly_wave_is_found_in_less_than_a_year_as_in_a_whole_one(history):
+    wave = 4 * np.sin(4 * np.pi * DAYS / YEAR_DAYS)
+    y = 20 + wave[:history] + noise(0.5)[:history]
+    parts = fit_series(y, DAYS, HOLIDAYS, multiplicative=False)
+    assert np.abs(parts.yearly - wave).max() < 1.5
+
+
 def test_pure_noise_gets_an_almost_flat_forecast():
     parts = fit_series(10 + noise(3), DAYS, HOLIDAYS, multiplicative=False)
-    assert np.abs(sum(parts)[HISTORY:] - 10).mean() < 0.5
+    assert np.abs(parts.fitted[HISTORY:] - 10).mean() < 0.5
 
 
 @pytest.fixture(scope="module")
@@ -129,6 +137,32 @@ def test_components_keep_their_shapes_and_explain_the_history(spark, data_dir, p
         assert np.square(product.y - product.fitted).mean() <= product.y.var(ddof=0) + 1e-12
 
 
+def test_history_and_forecast_are_one_series_whose_parts_give_the_fit(
+    spark, data_dir, catalogue, prepared
+):
+    series = queries.history_and_forecast(spark, data_dir).checkpoint()
+    ahead = series.where("is_forecast AND quantity IS NULL")
+    renamed = ahead.withColumnRenamed("series_date", "forecast_date")
+    assert_rows(renamed.select(catalogue.columns), plain_rows(catalogue))
+
+    rows = as_pandas(series).sort_values(["stock_code", "series_date"], ignore_index=True)
+    past, observed = rows[~rows.is_forecast], ["stock_code", "series_date", "quantity", "y"]
+    known = prepared[prepared.stock_code.isin(rows.stock_code)]
+    assert (past[observed].to_numpy() == known[observed].to_numpy()).all()
+    effects, regular = rows.weekly + rows.yearly + rows.holiday, rows.strategy == "regular"
+    assert 0 < regular.mean() < 1
+    assert np.allclose(rows.fitted, rows.trend + effects.where(regular, effects * rows.trend))
+    units = rows.fitted.where(~regular, np.expm1(rows.fitted[regular])).clip(lower=0)
+    assert np.allclose(rows.forecast_quantity, units)
+    assert rows.eval("0 <= lower_bound <= forecast_quantity <= upper_bound").all()
+    for _, product in rows.groupby("stock_code"):
+        assert (np.abs(np.diff(product.trend, 2)) > 1e-9).sum() <= MAX_BENDS
+        assert np.allclose(product.weekly[7:], product.weekly[:-7])
+        if product.y.nunique() > 1:
+            assert min(np.ptp(product.weekly), np.ptp(product.yearly)) > 0
+            assert np.square(product.y - product.fitted).mean() < product.y.var(ddof=0)
+
+
 def test_prepared_models_beat_the_baseline_on_held_out_days(spark, data_dir):
     comparison = queries.forecast_model_comparison(spark, data_dir).checkpoint()
     models = as_pandas(comparison).groupby("model")

@@ -4,7 +4,7 @@ A forecast frame has ``stock_code``, ``forecast_date``, ``forecast_quantity`` an
 from ``lower_bound`` to ``upper_bound``. A product is forecast from the day after its own last sale.
 """
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tillroll.functions.expressions import NOISE, double, named
@@ -21,15 +21,19 @@ _BAND = {
 }
 
 
-def in_units(fits: DataFrame) -> DataFrame:
-    """Turn a ``fit`` and its ``deviation`` on the model's scale into a non-negative forecast."""
+def forecast_band() -> list[Column]:
+    """A ``fit`` and its ``deviation`` on the model's scale as a forecast and bounds in units."""
 
     def units(value: str) -> str:
         restored = f"if(strategy = 'regular', expm1({value}), {value})"
         return f"if({restored} < {NOISE}, 0D, {restored})"
 
-    band = {name: units(value) for name, value in _BAND.items()}
-    return fits.select("stock_code", "forecast_date", "strategy", *named(**band))
+    return named(**{name: units(value) for name, value in _BAND.items()})
+
+
+def in_units(fits: DataFrame) -> DataFrame:
+    """Turn fits on the model's scale into non-negative forecasts."""
+    return fits.select("stock_code", "forecast_date", "strategy", *forecast_band())
 
 
 def forecast_by_trend_and_weekday(histories: DataFrame, horizon_days: int = 30) -> DataFrame:

@@ -20,7 +20,7 @@ from tillroll.operators.demand import (
     classify_demand,
     model_scale,
 )
-from tillroll.operators.forecasting import in_units
+from tillroll.operators.forecasting import forecast_band, in_units
 from tillroll.session import parallelism
 
 # The model travels with the task, so executors need no installed copy of this package.
@@ -32,6 +32,7 @@ _FIT_TYPES = {
     "strategy": "string",
     "first_day": "int",
     "deviation": "double",
+    "quantity": "array<bigint>",
     "y": "array<double>",
     **dict.fromkeys(_PARTS, "array<double>"),
 }
@@ -45,7 +46,7 @@ def fit_horizons(histories: DataFrame, calendar: DataFrame, horizon_days: int =
     """
     if horizon_days < 1:
         raise ValueError(f"The horizon must be at least one day, not {horizon_days}")
-    return _fit_products(histories, calendar, horizon_days)
+    return _fit_products(histories, calendar, horizon_days, with_history=False)
 
 
 def forecasts_of(fits: DataFrame) -> DataFrame:
@@ -73,22 +74,39 @@ def left_out_products(histories: DataFrame, fits: DataFrame) -> DataFrame:
 def decompose(histories: DataFrame, calendar: DataFrame) -> DataFrame:
     """Split each day of each regular product's history into the parts of its additive model."""
     fits = _fit_products(histories, calendar, horizon_days=0, only="strategy = 'regular'")
-    return _days_of(fits).select("stock_code", "series_date", "y", *_PARTS, "fitted")
+    return _days_of(fits).select("stock_code", "series_date", "y", *_PARTS)
+
+
+def history_with_forecast(
+    histories: DataFrame, calendar: DataFrame, horizon_days: int = 30
+) -> DataFrame:
+    """Every day of each product's history and horizon, with the model's parts and its interval.
+
+    For intermittent products the effects are shares of the trend. Days ahead have no ``quantity``.
+    """
+    days = _days_of(_fit_products(histories, calendar, horizon_days))
+    return days.withColumn("fit", F.col("fitted")).select(
+        "stock_code",
+        "series_date",
+        "strategy",
+        *named(is_forecast="y IS NULL"),
+        "quantity",
+        "y",
+        *_PARTS,
+        *forecast_band(),
+    )
 
 
 def _days_of(fits: DataFrame) -> DataFrame:
     return (
         fits.where("deviation IS NOT NULL")
-        .selectExpr("*", f"posexplode(arrays_zip(y, {', '.join(_PARTS)})) AS (place, day)")
+        .selectExpr("*", f"posexplode(arrays_zip(quantity, y, {', '.join(_PARTS)})) AS (place, day)")
         .select(
             "stock_code",
             "strategy",
             "deviation",
             "day.*",
-            *named(
-                series_date="date_from_unix_date(first_day + place)",
-                fitted=" + ".join(f"day.{part}" for part in _PARTS),
-            ),
+            *named(series_date="date_from_unix_date(first_day + place)"),
         )
     )
 
@@ -108,22 +126,28 @@ def _holiday_numbers(calendar: DataFrame) -> pd.Series:
 
 
 def _fit_products(
-    histories: DataFrame, calendar: DataFrame, horizon_days: int, only: str = "true"
+    histories: DataFrame,
+    calendar: DataFrame,
+    horizon_days: int,
+    with_history: bool = True,
+    only: str = "true",
 ) -> DataFrame:
-    """Fit the products; the arrays cover the horizon or, without one, the history."""
+    """Fit the products; the arrays cover the horizon and, if asked for, the history before it."""
     holiday_numbers = _holiday_numbers(calendar)
 
-    def fit_product(stock_code: str, strategy: str, first_day: int, y: np.ndarray) -> tuple:
+    def fit_product(
+        stock_code: str, strategy: str, first_day: int, quantity: np.ndarray, y: np.ndarray
+    ) -> tuple:
         days = first_day + np.arange(len(y) + horizon_days)
         holidays = holiday_numbers.reindex(days, fill_value=0).to_numpy()
         try:
             with np.errstate(over="raise", invalid="raise", divide="raise"):
                 parts = seasonal_model.fit_series(y, days, holidays, strategy == "intermittent")
-                deviation = np.std(y - sum(parts)[: len(y)], ddof=1)
+                deviation = np.std(y - parts.fitted[: len(y)], ddof=1)
         except (FloatingPointError, np.linalg.LinAlgError):
-            return (stock_code, strategy, first_day, None, None, *[None] * len(_PARTS))
-        start = len(y) if horizon_days else 0
-        arrays = (values[start:] for values in (y, *parts))
+            return (stock_code, strategy, first_day, *[None] * (len(_FIT_TYPES) - 3))
+        start = 0 if with_history else len(y)
+        arrays = (values[start:] for values in (quantity, y, *parts))
         return (stock_code, strategy, first_day + start, deviation, *arrays)
 
     def fit_partition(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
@@ -136,11 +160,15 @@ def _fit_products(
     # Histories are small but costly, so they are spread by count: sized by bytes, a few tasks
     # would get them all. Without the hash, Spark would skip this as a repeated shuffle.
     tasks = parallelism(histories.sparkSession)
-    series = f"transform({GAP_FREE_QUANTITIES}, quantity -> {model_scale('quantity')})"
+    series = named(
+        first_day="unix_date(first_sale_date)",
+        quantities=GAP_FREE_QUANTITIES,
+        y=f"transform(quantities, quantity -> {model_scale('quantity')})",
+    )
     return (
         classify_demand(histories)
         .where(only)
         .repartition(tasks, F.xxhash64("stock_code"))
-        .select("stock_code", "strategy", *named(first_day="unix_date(first_sale_date)", y=series))
+        .select("stock_code", "strategy", *series)
         .mapInPandas(fit_partition, ", ".join(map(" ".join, _FIT_TYPES.items())))
     )

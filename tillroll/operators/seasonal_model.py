@@ -36,12 +36,16 @@ ADDITIVE_PRIORS = PriorScales(slope=1.0, bends=0.1, weekly=0.5, yearly=0.5, holi
 
 
 class Components(NamedTuple):
-    """The parts of a fit for each day of history and horizon. They add up to the fitted value."""
+    """The parts of a fit for each day of history and horizon, and the value that they give.
+
+    Additive effects are added to the trend. Multiplicative ones are shares of the trend.
+    """
 
     trend: np.ndarray
     weekly: np.ndarray
     yearly: np.ndarray
     holiday: np.ndarray
+    fitted: np.ndarray
 
 
 def fit_series(
@@ -55,28 +59,34 @@ def fit_series(
     if not np.isfinite(mean):
         raise FloatingPointError("The series has values that are not finite")
     if np.ptp(y) == 0:
-        return Components(np.full(len(days), y[0]), *np.zeros((3, len(days))))
+        level = np.full(len(days), y[0])
+        return Components(level, *np.zeros((3, len(days))), level)
 
     time = np.arange(len(days))[:, None] / (history - 1)
     bends = np.unique(np.linspace(0, BENDS_WITHIN_SHARE * (history - 1), MAX_BENDS + 1).round())[1:]
-    trend_terms = [time, np.maximum(time - bends / (history - 1), 0)]
-    # Under a year of history cannot tell a yearly wave from the trend.
-    yearly_order = YEARLY_ORDER if history >= int(YEAR_DAYS) else 0
+    priors = MULTIPLICATIVE_PRIORS if multiplicative else ADDITIVE_PRIORS
+    trend_terms = [
+        (np.ones_like(time), np.inf),
+        (time, priors.slope),
+        (np.maximum(time - bends / (history - 1), 0), priors.bends),
+    ]
+    # The less of a year the history shows, the less it can tell a yearly wave from the trend.
+    year_seen = np.tanh((history / YEAR_DAYS) ** 2)
     calendar_terms = [
-        _waves(days, 7, WEEKLY_ORDER),
+        (_waves(days, 7, WEEKLY_ORDER), priors.weekly),
         # Damping the faster waves favours a smooth year.
-        _waves(days, YEAR_DAYS, yearly_order, damping=1.0),
-        (holidays[:, None] == np.setdiff1d(holidays[:history], [0])).astype(float),
+        (_waves(days, YEAR_DAYS, YEARLY_ORDER, damping=1.0), priors.yearly * year_seen),
+        (holidays[:, None] == np.setdiff1d(holidays[:history], [0]), priors.holidays),
     ]
 
-    priors = MULTIPLICATIVE_PRIORS if multiplicative else ADDITIVE_PRIORS
-    level, (line, bent, *effects) = _ridge(y / mean, trend_terms + calendar_terms, priors)
-    if multiplicative:
-        # Refit with effects that grow and shrink with the trend just found.
-        size = np.maximum(level + line + bent, 0)[:, None]
-        sized_terms = [terms * size for terms in calendar_terms]
-        level, (line, bent, *effects) = _ridge(y / mean, trend_terms + sized_terms, priors)
-    return Components(*(mean * part for part in (level + line + bent, *effects)))
+    parts = _ridge(y / mean, trend_terms + calendar_terms)
+    trend, effects = sum(parts[: len(trend_terms)]), parts[len(trend_terms) :]
+    if not multiplicative:
+        return Components(*(mean * part for part in (trend, *effects, sum(parts))))
+    # A product of two factors is linear in each: fit the effects to this trend, then the reverse.
+    effects = _ridge(y / mean - trend[:history], calendar_terms, factor=trend)
+    trend = mean * sum(_ridge(y / mean, trend_terms, factor=1 + sum(effects)))
+    return Components(trend, *effects, trend * (1 + sum(effects)))
 
 
 def _waves(days: np.ndarray, period: float, order: int, damping: float = 0.0) -> np.ndarray:
@@ -88,22 +98,24 @@ def _waves(days: np.ndarray, period: float, order: int, damping: float = 0.0) ->
 
 
 def _ridge(
-    y: np.ndarray, groups: list[np.ndarray], priors: PriorScales
-) -> tuple[float, list[np.ndarray]]:
-    """Regress ``y`` on groups of terms; return the free intercept and each group's contribution."""
-    sizes = [terms.shape[1] for terms in groups]
-    design = np.hstack(groups)[: len(y)]
-    means, target = design.mean(axis=0), y - y.mean()
-    gram = design.T @ design - len(y) * np.outer(means, means)
-    moments = target @ design
-    precisions = np.diag(np.repeat(priors, sizes) ** -2.0)
+    y: np.ndarray, groups: list[tuple[np.ndarray, float]], factor: np.ndarray | None = None
+) -> list[np.ndarray]:
+    """Regress ``y`` on groups of terms, each with its prior scale, all multiplied by ``factor``.
+
+    Returns each group's contribution without that factor.
+    """
+    terms, scales = zip(*groups)
+    sizes = [own.shape[1] for own in terms]
+    design = np.hstack(terms)[: len(y)]
+    if factor is not None:
+        design = design * factor[: len(y), None]
+    gram, moments = design.T @ design, y @ design
+    precisions = np.diag(np.repeat(scales, sizes) ** -2.0)
 
     # The priors weigh the more the noisier the series is, which only the residuals can tell.
-    residuals = target
+    residuals = y
     for _ in range(_NOISE_ESTIMATES):
         noise = max(residuals.var(), _LEAST_NOISE)
         weights = np.linalg.solve(gram + noise * precisions, moments)
-        residuals = target - design @ weights
-
-    by_group = np.split(weights, np.cumsum(sizes)[:-1])
-    return y.mean() - means @ weights, [terms @ own for terms, own in zip(groups, by_group)]
+        residuals = y - design @ weights
+    return [own @ part for own, part in zip(terms, np.split(weights, np.cumsum(sizes)[:-1]))]

@@ -83,6 +83,12 @@ def forecast_components(spark: SparkSession, data_dir: str) -> DataFrame:
     return seasonal.decompose(_histories(spark, data_dir), _calendar(spark, data_dir))
 
 
+def history_and_forecast(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each active product's sales, fit and forecast as one daily series, split into its effects."""
+    active = demand.active_histories(daily_product_sales(spark, data_dir))
+    return seasonal.history_with_forecast(active, _calendar(spark, data_dir))
+
+
 def _last_month_hidden(spark: SparkSession, data_dir: str) -> backtesting.Holdout:
     return backtesting.hold_out(daily_product_sales(spark, data_dir), days=30)
 
