@@ -50,7 +50,7 @@ def with_results(
 
     # Behind a generator, a later filter on the results cannot make Spark compute them twice.
     computed = F.inline(F.array(F.arrow_udf(results, struct)(column)))
-    return rows.select(*(rows[name] for name in other_columns(rows, struct.names)), computed)
+    return rows.drop(*struct.names).select("*", computed)
 
 
 def map_slices(
@@ -81,12 +81,6 @@ def map_groups(
     return rows.groupBy(*keys).applyInArrow(results, struct)
 
 
-def other_columns(rows: DataFrame, names: Sequence[str]) -> list[int]:
-    """The positions of the columns whose names do not clash with ``names``."""
-    taken = {name.lower() for name in names}
-    return [place for place, name in enumerate(rows.columns) if name.lower() not in taken]
-
-
 def _batch(columns: Columns, schema: pa.Schema) -> pa.RecordBatch:
     typed = [pa.array(values, kind) for values, kind in zip(columns, schema.types, strict=True)]
     return pa.record_batch(typed, schema)
