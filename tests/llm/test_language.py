@@ -8,6 +8,7 @@ import pytest
 
 from tests.llm.building import ODD_TEXTS, SYLLABLES, by_id, doc, documents, prose, table
 from tests.llm.plain import ppm_coder
+from tillroll.llm import ppm
 from tillroll.llm.language import fit_languages, identify_languages
 
 _draw = random.Random(17)
@@ -21,7 +22,8 @@ def training(spark):
 
 
 @pytest.mark.parametrize("order", [0, 2, 6])
-def test_code_lengths_are_exactly_those_of_escaping_context_by_context(training, order):
+def test_code_lengths_are_those_of_escaping_context_by_context(training, order, monkeypatch):
+    monkeypatch.setattr(ppm, "_STRETCH_BYTES", 97)
     texts = [prose(_draw, 30, lang) for lang in SYLLABLES] + ODD_TEXTS
     model = fit_languages(training, order)
     assert model.languages == sorted(TRAINING)
@@ -42,7 +44,8 @@ def test_unseen_texts_get_their_language_also_from_a_pruned_model(spark, trainin
 
 def test_texts_without_letters_or_in_an_unknown_script_score_nothing(spark, training):
     docs = documents(spark, [None, "", "12 + 3 😀", "Совсем другой язык"])
-    *letterless, foreign = by_id(identify_languages(docs, fit_languages(training)), "lang_pred", "score")
+    found = identify_languages(docs, fit_languages(training))
+    *letterless, foreign = by_id(found, "lang_pred", "score")
     assert letterless == [("und", 0)] * 3
     assert foreign[0] in TRAINING and foreign[1] < 0.01
 

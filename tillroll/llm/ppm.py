@@ -19,6 +19,7 @@ from tillroll.llm.arrays import find_sorted, flat_bytes, list_sums, ranges
 
 MAX_ORDER = 6
 _EMPTY = 1
+_STRETCH_BYTES = 1 << 20
 
 
 class GramCounts:
@@ -33,8 +34,8 @@ class GramCounts:
 
     def add(self, texts: pa.Array) -> None:
         """Count the longest gram at each byte. The shorter ones follow from those."""
-        grams = _longest_grams(*flat_bytes(texts), self._order)
-        self._parts.append(np.unique(grams, return_counts=True))
+        for _, grams in _longest_grams(*flat_bytes(texts), self._order):
+            self._parts.append(np.unique(grams, return_counts=True))
 
     def by_length(self) -> Iterator[tuple[np.ndarray, np.ndarray]]:
         """The distinct grams of each length, with their counts."""
@@ -61,13 +62,17 @@ class PpmModels:
     def code_lengths(self, texts: pa.Array) -> np.ndarray:
         """The bits that each text (row) takes under each language (column)."""
         data, offsets = flat_bytes(texts)
-        states = self._longest_known(_longest_grams(data, offsets, self._order))
-        filled = offsets[1:] > offsets[:-1]
-        last_states = states[offsets[1:][filled] - 1]
         bits = np.zeros((len(texts), len(self._costs)))
-        for language, (steps, escapes) in enumerate(self._costs):
-            bits[:, language] = list_sums(steps[states], offsets)
-            bits[filled, language] += escapes[0] - escapes[last_states]
+        last_states = np.zeros(len(texts), np.int64)
+        for bounds, grams in _longest_grams(data, offsets, self._order):
+            states = self._longest_known(grams)
+            present = bounds[1:] > bounds[:-1]
+            last_states[present] = states[bounds[1:][present] - 1]
+            for language, (steps, _) in enumerate(self._costs):
+                bits[:, language] += list_sums(steps[states], bounds)
+        # No step has paid in advance for a text's first byte, and none follows its last.
+        for language, (_, escapes) in enumerate(self._costs):
+            bits[:, language] += escapes[0] - escapes[last_states]
         return bits
 
     def _longest_known(self, grams: np.ndarray) -> np.ndarray:
@@ -114,15 +119,22 @@ def _step_costs(
     return symbols + escapes, escapes
 
 
-def _longest_grams(data: np.ndarray, offsets: np.ndarray, order: int) -> np.ndarray:
-    """Each byte with up to ``order`` bytes before it in its own text."""
+def _longest_grams(
+    data: np.ndarray, offsets: np.ndarray, order: int
+) -> Iterator[tuple[np.ndarray, np.ndarray]]:
+    """Each byte with up to ``order`` bytes before it in its own text, a stretch at a time.
+
+    Every stretch comes with the texts' offsets in it.
+    """
     padded = np.concatenate([np.zeros(7, np.uint8), data, np.zeros(1, np.uint8)])
-    last_eight = np.ndarray(len(data), ">i8", padded, strides=1).astype(np.int64)
-    grams = _tail(last_eight, order + 1)
+    last_eight = np.ndarray(len(data), ">i8", padded, strides=1)
     heads = np.minimum(np.diff(offsets), order)
-    early = ranges(offsets[:-1], heads)
-    grams[early] = _tail(grams[early], ranges(1, heads))
-    return grams
+    early, early_lengths = ranges(offsets[:-1], heads), ranges(1, heads)
+    for begin in range(0, len(data), _STRETCH_BYTES):
+        grams = _tail(last_eight[begin : begin + _STRETCH_BYTES].astype(np.int64), order + 1)
+        here = (early >= begin) & (early < begin + len(grams))
+        grams[early[here] - begin] = _tail(grams[early[here] - begin], early_lengths[here])
+        yield np.clip(offsets - begin, 0, len(grams)), grams
 
 
 def _bits(part: np.ndarray, whole: np.ndarray) -> np.ndarray:
