@@ -72,7 +72,7 @@ def text_statistics(text: str | None) -> tuple[int, int, int, int, int, bool]:
     lines = [line for line in (text or "").split("\n") if words_of(line)]
     windows = [tuple(words[i : i + 5]) for i in range(len(words) - 4)]
     seen = Counter(windows)
-    repeated = len({i + k for i, window in enumerate(windows) if seen[window] > 1 for k in range(5)})
+    repeated = len({i + k for i, own in enumerate(windows) if seen[own] > 1 for k in range(5)})
     return (
         len(words),
         sum(map(len, words)),

@@ -18,7 +18,8 @@ MENU = "<ul>" + "".join(f'<li><a href="/{n}">Section {n}</a>' for n in range(9))
 def test_ratios_alone_find_the_article_where_the_markup_tells_nothing():
     page = f"""<div class=a1>{MENU}</div><div class=b><div>Buy now, save more!</div></div>
         <div class=c><div class=d><h2>Title</h2>{BODY}<ul><li>one<li>two</ul>{MENU}
-        <table><tr><td>cell<td>9</table></div><div class=e><p>Nice post.<p>Thanks, me too.</div></div>
+        <table><tr><td>cell<td>9</table></div>
+        <div class=e><p>Nice post.<p>Thanks, me too.</div></div>
         <div class=f>All rights reserved.</div>"""
     assert main_text(page).split("\n\n") == ["Title", *PARAGRAPHS, "one", "two", "cell", "9"]
 
@@ -55,7 +56,7 @@ def test_a_wrapper_is_not_furniture_whatever_its_name(opening):
 
 
 def test_references_are_decoded_once_and_inline_markup_joins_up():
-    page = "<article><p> a&amp;lt;b&nbsp;&eacute;&#x1F600;\n\t<b>c<i>d</b>e<br>f<!-- g --><p>h</div>"
+    page = "<article><p> a&amp;lt;b&nbsp;&eacute;&#x1F600;\n\t<b>c<i>d</b>e<br>f<!--g--><p>h</div>"
     assert main_text(page) == "a&lt;b é😀 cde f\n\nh"
 
 
@@ -65,7 +66,10 @@ def test_deep_and_long_pages_are_read_whole():
 
 
 # Deliberately broken markup, made up for the test.
-@given(st.lists(st.sampled_from("< > </ <p> </p> <li> <td> <![ <! <a <svg/> <main> &# 9 x ] ' =".split())))
+FRAGMENTS = "< > </ <p> </p> <li> <td> <![ <! <a <svg/> <main> &# 9 x ] ' =".split()
+
+
+@given(st.lists(st.sampled_from(FRAGMENTS)))
 @settings(deadline=None, database=None)
 def test_no_markup_makes_it_fail(parts):
     text = main_text("".join(parts) + "&#" + "9" * 5000)
@@ -73,6 +77,7 @@ def test_no_markup_makes_it_fail(parts):
 
 
 def test_a_page_without_an_article_gives_the_empty_text(spark):
-    sources = [None, "", f"<nav>{MENU}</nav><article></article><footer>Bye.</footer>", MENU, "Bare."]
+    furniture = f"<nav>{MENU}</nav><article></article><footer>Bye.</footer>"
+    sources = [None, "", furniture, MENU, "Bare."]
     pages = table(spark, [(number, None, html) for number, html in enumerate(sources)], "pages")
     assert [row.text for row in sorted(extract_articles(pages).collect())] == [""] * 4 + ["Bare."]

@@ -12,6 +12,7 @@ from tests.llm.building import ODD_TEXTS, by_id, doc, documents, edited, prose,
 from tests.llm.plain import least_reachable, shingles_of, similar_pairs
 from tillroll.llm import jaccard
 from tillroll.llm.components import label_components
+from tillroll.llm.corpus import store
 from tillroll.llm.count_tree import CountTree
 from tillroll.llm.jaccard import Similarity
 from tillroll.llm.shingles import hashed_shingles, numbered_shingles
@@ -29,7 +30,7 @@ def families(seed: int) -> list[str]:
     return texts
 
 
-@pytest.mark.parametrize("threshold", [Fraction(1, 5), Fraction(4, 5), Fraction(17, 20), Fraction(1)])
+@pytest.mark.parametrize("threshold", [*map(Fraction, ("0.2", "0.8", "0.85", "1"))])
 def test_similar_sets_share_a_signature_under_any_order_of_rarity(threshold):
     texts = families(7)
     rarity = np.random.default_rng(0).integers(4, size=SKETCH_SLOTS)
@@ -67,7 +68,9 @@ def test_pairs_lose_no_link_between_different_sets_and_include_the_threshold(spa
     words = prose(random.Random(10), 24).split()
     texts = [*(" ".join(words[:length]) for length in (24, 20, 19)), *families(10), None]
     sets = [shingles_of(text, 5) for text in texts]
-    distinct = [own if sets.index(own) == number else frozenset() for number, own in enumerate(sets)]
+    distinct = [
+        own if sets.index(own) == number else frozenset() for number, own in enumerate(sets)
+    ]
     pairs = similar_pairs(distinct, Fraction(4, 5))
     assert pairs[0, 1] == 0.8 and (0, 2) not in pairs
     links, members = jaccard.find_similar_pairs(documents(spark, texts), Similarity(5, 0.8, 5000))
@@ -83,7 +86,7 @@ def test_one_row_of_each_group_stays(spark):
 
 def test_a_graph_too_large_for_a_task_is_contracted_first(spark):
     links = [(n, n + 1) for n in range(60)] + [(100, n) for n in range(101, 160)] + [(70, 71)]
-    found = label_components(local_frame(spark, links, "a long, b long"), links_per_task=20)
+    found = label_components(local_frame(spark, links, "a long, b long"), store, links_per_task=20)
     least = least_reachable(160, links)
     labels = dict(found.collect())
     assert set(labels) == {node for link in links for node in link}

@@ -42,5 +42,7 @@ def test_a_document_is_rejected_when_too_little_is_left(spark):
     texts += [f"{short}\n{prose(draw, own)}" for own in (10, 9, 2)] + [None]
     found = apply_quality_rules(documents(spark, texts))
     assert by_id(found, "kept") == [True, False, False, True, False, False, False]
-    assert by_id(found, "base_failed", "depleted")[-3:] == [(False, True), (True, True), (True, False)]
+    assert by_id(
+        found, "base_failed", "depleted")[-3:] == [(False, True), (True, True), (True, False)
+    ]
     assert by_id(found, "clean_text")[-1] is None

@@ -36,7 +36,9 @@ def test_copies_near_copies_and_passages_at_the_limit(spark):
     draw = random.Random(4)
     long, passage = prose(draw, 15_000, "de"), prose(draw, 200)
     texts = [long, edited(draw, long, 150), *[prose(draw, 90)] * 3, *ODD_TEXTS]
-    texts += [f"<{passage[:400]}>", f"[{passage[:400]}]", f"<{passage[500:899]}>[{passage[500:899]}]"]
+    texts += [
+        f"<{passage[:400]}>", f"[{passage[:400]}]", f"<{passage[500:899]}>[{passage[500:899]}]"
+    ]
     # The halves of a passage in neighbouring documents are no repeat of the whole.
     whole = prose(draw, 80)[:450]
     texts += [whole, prose(draw, 60) + whole[:225], whole[225:] + prose(draw, 60)]
@@ -53,7 +55,9 @@ def test_a_passage_in_every_document_is_split_until_no_sort_is_crowded(spark, mo
     monkeypatch.setattr(repeats, "map_groups", watched)
     draw = random.Random(5)
     passage, line = prose(draw, 30), prose(draw, 20)[:70]
-    texts = [f"{prose(draw, 15)} {passage} {prose(draw, 15)}{line}{prose(draw, 9)}" for _ in range(60)]
+    texts = [
+        f"{prose(draw, 15)} {passage} {prose(draw, 15)}{line}{prose(draw, 9)}" for _ in range(60)
+    ]
     assert_as_counted(spark, texts, 80, max_runs_per_anchor=4)
     assert len(largest) == 3
     assert max(largest) <= 4

@@ -53,7 +53,8 @@ class Encoder:
         decoded = [word.decode(errors="replace") for word in words]
         encoding = self._tokenizer.encode(decoded, is_pretokenized=True, add_special_tokens=False)
         counts = np.bincount(np.array(encoding.word_ids, np.int64), minlength=len(words))
-        ids, offsets = np.array(encoding.ids, ID_TYPE).tobytes(), offsets_of(counts * ID_TYPE.itemsize)
+        ids = np.array(encoding.ids, ID_TYPE).tobytes()
+        offsets = offsets_of(counts * ID_TYPE.itemsize)
         return [ids[begin:end] for begin, end in pairwise(offsets.tolist())]
 
 

@@ -8,20 +8,22 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tillroll.functions.expressions import named
-from tillroll.llm.corpus import store
+from tillroll.llm.corpus import Stash
 from tillroll.llm.tasks import Columns, map_groups
 
 LINKS_PER_TASK = 200_000
 
 
-def label_components(links: DataFrame, links_per_task: int = LINKS_PER_TASK) -> DataFrame:
+def label_components(
+    links: DataFrame, stash: Stash, links_per_task: int = LINKS_PER_TASK
+) -> DataFrame:
     """Each ``node`` of the links (``a``, ``b``) with a ``label`` that is a node of its component.
 
     While there are more links than one task may hold, every node merges into the first of itself
     and its neighbours in a freshly hashed order. That removes a constant share of the nodes,
     also of a chain, and is an aggregate, so the centre of a star is no burden on any task.
     """
-    links = store(links.select("a", "b"))
+    links = stash(links.select("a", "b"))
     merges = []
     for step in count():
         if links.count() <= links_per_task:
@@ -29,15 +31,16 @@ def label_components(links: DataFrame, links_per_task: int = LINKS_PER_TASK) ->
         both_ways = links.selectExpr("inline(array(struct(a, b), struct(b AS a, a AS b)))")
         first = f"if(xxhash64(a, {step}) < xxhash64(b, {step}), a, b)"
         choices = both_ways.select(*named(node="a", label=first)).groupBy("node")
-        merges.append(store(choices.agg(*named(label=f"min_by(label, xxhash64(label, {step}))"))))
+        merges.append(stash(choices.agg(*named(label=f"min_by(label, xxhash64(label, {step}))"))))
         for end in "ab":
-            links = store(_relabelled(links, end, merges[-1]).distinct())
+            links = stash(_relabelled(links, end, merges[-1]).distinct())
         links = links.where("a <> b")
 
-    labels = map_groups(links.withColumn("rest", F.lit("")), ["rest"], _settle, "node long, label long")
+    rest = links.withColumn("rest", F.lit(""))
+    labels = map_groups(rest, ["rest"], _settle, "node bigint, label bigint")
     for merged in reversed(merges):
-        labels = _relabelled(merged, "label", store(labels))
-    return store(labels)
+        labels = _relabelled(merged, "label", stash(labels))
+    return stash(labels)
 
 
 def _relabelled(rows: DataFrame, column: str, labels: DataFrame) -> DataFrame:

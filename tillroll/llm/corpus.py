@@ -1,16 +1,18 @@
 """The tables of a corpus, and the tables that operators write between their steps."""
 
 import uuid
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 from contextlib import contextmanager
+from functools import partial
 from typing import Any
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tillroll.functions.expressions import named
+from tillroll.sources.files import Location
 from tillroll.sources.tables import table_path
-from tillroll.workspace import new_run_folder
+from tillroll.workspace import new_run_folder, shared_folder
 
 CORPUS_TABLES = {
     "documents": "doc_id bigint, text string, lang string, source string, n_chars bigint",
@@ -20,6 +22,8 @@ CORPUS_TABLES = {
 }
 _RELEASE_SHUFFLES = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
 
+Stash = Callable[[DataFrame], DataFrame]
+
 
 def read_corpus(spark: SparkSession, data_dir: str, name: str = "documents") -> DataFrame:
     """The named table of a corpus folder."""
@@ -44,19 +48,29 @@ def attach(docs: DataFrame, results: DataFrame, key: Column) -> DataFrame:
     return docs.withColumn(unused, key).drop(*added).join(results, unused, "left").drop(unused)
 
 
-def store(rows: DataFrame) -> DataFrame:
-    """Write ``rows`` as Parquet to the shared folder and read them from there.
+def store(rows: DataFrame, folder: str | None = None) -> DataFrame:
+    """Write ``rows`` as a new Parquet table, by default in the shared folder, and read it.
 
     Unlike a checkpoint, the table is read column by column. Once it is complete nothing needs
     the shuffle files behind it, so Spark is told to release them at once.
     """
     spark = rows.sparkSession
-    path = new_run_folder(spark)
+    path = f"{folder or shared_folder(spark)}/table-{uuid.uuid4().hex}"
     with _setting(spark, _RELEASE_SHUFFLES, "true"):
         rows.write.parquet(path, compression="zstd")
     return spark.read.schema(rows.schema).parquet(path)
 
 
+@contextmanager
+def scratch(spark: SparkSession) -> Iterator[Stash]:
+    """A function like :func:`store` whose tables are removed at the end of the block."""
+    folder = new_run_folder(spark)
+    try:
+        yield partial(store, folder=folder)
+    finally:
+        Location(spark, folder).remove()
+
+
 def total(rows: DataFrame, value: str) -> Any:
     """The sum of an expression over all rows; 0 if there are none."""
     return rows.agg(*named(total=f"coalesce(sum({value}), 0)")).first().total

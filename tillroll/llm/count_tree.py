@@ -41,7 +41,7 @@ class CountTree:
         self._indexed = np.isin(np.arange(len(self._sizes)), indexed)
         self._root = self._load(indexed)
 
-    def join(self, queries: np.ndarray, classes: np.ndarray | None) -> Iterator[tuple[int, int, int]]:
+    def join(self, queries: np.ndarray, classes: np.ndarray | None) -> Iterator[tuple[int, ...]]:
         """(indexed set, query, overlap) of the pairs that reach the Jaccard threshold, each once.
 
         With ``classes``, a label for each set, only links that connect two classes are sought.

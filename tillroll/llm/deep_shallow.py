@@ -65,8 +65,8 @@ class _Sorter:
             begins, sizes = begins[large], sizes[large]
             members = self._members(begins, sizes)
             bits = _first_difference(self._prefixes, members, members[self._pivots(sizes)])
-            above = _bit(self._prefixes, members, bits) == 1
-            begins, sizes = self._partition(begins, sizes, (bits >= 0) & ~above, (bits >= 0) & above)
+            differs, above = bits >= 0, _bit(self._prefixes, members, bits) == 1
+            begins, sizes = self._partition(begins, sizes, differs & ~above, differs & above)
             begins, sizes = begins[:, ::2].ravel(), sizes[:, ::2].ravel()
 
     def _sort_blindly(self, begins: np.ndarray, sizes: np.ndarray) -> None:
@@ -102,7 +102,7 @@ class _BlindTries:
     """One binary blind trie per group: a node holds only the position of the bit it branches on.
 
     Inserting suffix ``i`` makes at most one node, numbered ``i``. Its children are the links
-    ``2 * i`` and ``2 * i + 1``; the roots follow those. A link to the leaf of suffix ``i`` is ``~i``.
+    ``2 * i`` and ``2 * i + 1``; the roots follow those. A link to its leaf is ``~i``.
     """
 
     def __init__(self, prefixes: np.ndarray, starts: np.ndarray, sizes: np.ndarray):

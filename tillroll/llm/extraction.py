@@ -47,7 +47,7 @@ def main_text(html: str, threshold: float = THRESHOLD) -> str:
     for block in page.blocks:
         by_path[block.path].append(block)
     menus = {path for path, own in by_path.items() if _mostly_links(own)}
-    blocks = [block for block in page.blocks if not (block.path in menus and _mostly_links([block]))]
+    blocks = [one for one in page.blocks if not (one.path in menus and _mostly_links([one]))]
     paths = {block.path: by_path[block.path] for block in blocks}
 
     scores = _smoothed({path: _fused_ratio(own) for path, own in paths.items()}, page)

@@ -16,7 +16,7 @@ class FitSettings:
     # Penalties on the summed log loss, so they matter less the more examples there are.
     weight_l1: float = 0.05
     factor_l2: float = 5.0
-    # Features are hidden at this rate, so that one which mostly comes with others also counts alone.
+    # Features are hidden at this rate, so that one that mostly has company also counts alone.
     dropout: float = 0.3
     seed: int = 0
 
@@ -64,10 +64,11 @@ def fit_machine(
         by_weight = errors @ present
         by_factor = present.T @ (errors[:, None] * (present @ machine.factors))
         by_factor += (settings.factor_l2 / len(labels) - by_weight[:, None]) * machine.factors
+        by_weight += settings.weight_l1 / len(labels) * np.sign(machine.weights)
 
         rate = settings.learning_rate * (1 - step / settings.steps)
         bias.descend(errors.sum(), rate)
-        weights.descend(by_weight + settings.weight_l1 / len(labels) * np.sign(machine.weights), rate)
+        weights.descend(by_weight, rate)
         factors.descend(by_factor, rate / settings.rank)
     return machine
 

@@ -1,6 +1,7 @@
 """Reading a web page as blocks of text, each with the path of tags that leads to it."""
 
 import re
+from collections.abc import Iterable
 from dataclasses import dataclass, field
 from html.parser import HTMLParser
 
@@ -87,7 +88,7 @@ class Block:
 
     @property
     def paragraph(self) -> bool:
-        """Whether its element is part of a container, rather than a container with text of its own."""
+        """Whether its element lies in a container, rather than being one with text of its own."""
         return self.heading or self.tag in ("p", "pre", "blockquote", "li", "dt", "dd")
 
 
@@ -155,8 +156,8 @@ class _PageReader(HTMLParser):
             element.byline = (element.byline or parent.byline) and element.tag not in _HEADINGS
         for pieces in self._blocks:
             pieces = [(data, element) for data, element in pieces if element.is_content]
-            if text := " ".join("".join(data for data, _ in pieces).split()):
-                linked = sum(len(" ".join(data.split())) for data, element in pieces if element.link)
+            if text := _collapsed(data for data, _ in pieces):
+                linked = len(_collapsed(data for data, element in pieces if element.link))
                 block = pieces[0][1].block
                 place = (block.in_main, block.article, block.tag)
                 self.page.blocks.append(Block(text, block.path, linked, *place))
@@ -209,6 +210,10 @@ class _PageReader(HTMLParser):
             self._blocks.append([])
 
 
+def _collapsed(pieces: Iterable[str]) -> str:
+    return " ".join("".join(pieces).split())
+
+
 def _is_furniture(tag: str, attributes: dict[str, str]) -> bool:
     if tag in _FURNITURE or attributes.get("role") in _FURNITURE_ROLES:
         return True

@@ -23,7 +23,7 @@ from xxhash import xxh3_128_digest
 from tillroll.functions.expressions import named
 from tillroll.llm.arrays import byte_strings, flat_bytes
 from tillroll.llm.components import label_components
-from tillroll.llm.corpus import attach, row_key, store
+from tillroll.llm.corpus import Stash, attach, row_key, scratch, store
 from tillroll.llm.count_tree import CountTree
 from tillroll.llm.shingles import hashed_shingles, numbered_shingles
 from tillroll.llm.signatures import SKETCH_SLOTS, commonness, group_members, leading_signatures
@@ -85,32 +85,36 @@ def find_similar_pairs(
     neither. A crowd of near copies has quadratically many links, which
     :func:`group_near_duplicates` never lists.
     """
-    join = _SelfJoin(docs, similarity)
-    sets = join.sets.where("n_shingles > 0")
-    ends = [sets.select("set_id", "doc_id", "n_shingles").toDF(e, f"{e}_id", f"{e}_size") for e in "ab"]
-    links = join.all_links().join(ends[0], "a").join(ends[1], "b")
-    jaccard = "overlap / (a_size + b_size - overlap)"
-    members = join.documents.join(sets.select("digest", *named(set_id="doc_id")), "digest")
-    return (
-        links.select(*named(left_id="least(a_id, b_id)", right_id="greatest(a_id, b_id)", jaccard=jaccard)),
-        members.select("doc_id", "set_id"),
-    )
+    with scratch(docs.sparkSession) as stash:
+        join = _SelfJoin(docs, similarity, stash)
+        sets, links = join.sets.where("n_shingles > 0"), join.all_links()
+        for end in "ab":
+            ends = sets.select("set_id", "doc_id", "n_shingles")
+            links = links.join(ends.toDF(end, f"{end}_id", f"{end}_size"), end)
+        pair = named(
+            left_id="least(a_id, b_id)",
+            right_id="greatest(a_id, b_id)",
+            jaccard="overlap / (a_size + b_size - overlap)",
+        )
+        members = join.documents.join(sets.select("digest", *named(set_id="doc_id")), "digest")
+        return store(links.select(*pair)), store(members.select("doc_id", "set_id"))
 
 
 def _groups(docs: DataFrame, similarity: Similarity) -> DataFrame:
     """The group of each row ``key``, and whether the row is the ``least`` of that group."""
-    join = _SelfJoin(docs, similarity)
-    labels = join.connect().toDF("set_id", "label")
-    labelled = store(join.sets.select("digest", "set_id").join(labels, "set_id", "left"))
-    component = "if(n_shingles = 0, key, binary(string(coalesce(label, set_id))))"
-    members = join.documents.join(labelled, "digest")
-    members = store(members.select("key", "doc_id", "n_shingles", *named(component=component)))
-    components = members.groupBy("component").agg(
-        *named(first="min(struct(doc_id IS NULL, doc_id, key))", size="count(*)")
-    )
-    outcome = named(component_id="first.doc_id", component_size="size", least="key = first.key")
-    results = members.join(store(components), "component").select("key", "n_shingles", *outcome)
-    return results.dropDuplicates(["key"])
+    with scratch(docs.sparkSession) as stash:
+        join = _SelfJoin(docs, similarity, stash)
+        labels = join.connect().toDF("set_id", "label")
+        labelled = stash(join.sets.select("digest", "set_id").join(labels, "set_id", "left"))
+        component = "if(n_shingles = 0, key, binary(string(coalesce(label, set_id))))"
+        members = join.documents.join(labelled, "digest")
+        members = stash(members.select("key", "doc_id", "n_shingles", *named(component=component)))
+        components = members.groupBy("component").agg(
+            *named(first="min(struct(doc_id IS NULL, doc_id, key))", size="count(*)")
+        )
+        outcome = named(component_id="first.doc_id", component_size="size", least="key = first.key")
+        results = members.join(stash(components), "component").select("key", "n_shingles", *outcome)
+        return store(results.dropDuplicates(["key"]))
 
 
 class _SelfJoin:
@@ -120,34 +124,34 @@ class _SelfJoin:
     can split the key.
     """
 
-    def __init__(self, docs: DataFrame, similarity: Similarity):
-        self._similarity = similarity
+    def __init__(self, docs: DataFrame, similarity: Similarity, stash: Stash):
+        self._similarity, self._stash = similarity, stash
         texts = docs.select(row_key().alias("key"), "doc_id", "text")
-        self.documents = store(_with_signatures(texts, similarity).drop("text"))
+        self.documents = self._stash(_with_signatures(texts, similarity).drop("text"))
         distinct = self.documents.groupBy("digest", "n_shingles").agg(
             *named(doc_id="min(doc_id)", key="first(key)", signatures="first(signatures)")
         )
-        self.sets = store(distinct.withColumn("set_id", F.monotonically_increasing_id()))
+        self.sets = self._stash(distinct.withColumn("set_id", F.monotonically_increasing_id()))
         self._circles = self._form_circles()
         involved = self.sets.select("key", "set_id").join(self._circles, "set_id", "left_semi")
-        self._texts = store(
+        self._texts = self._stash(
             texts.join(involved, "key").dropDuplicates(["key"]).select("set_id", "text")
         )
 
     def connect(self) -> DataFrame:
         """``node`` and ``label`` of the component, for each set that has a link."""
-        labels = label_components(self._join_within_blocks(spanning=True))
+        labels = label_components(self._join_within_blocks(spanning=True), self._stash)
         large = self._circles.where("blocks > 1")
         if large.isEmpty():
             return labels
         members = large.join(labels.toDF("set_id", "label"), "set_id", "left")
-        members = store(members.withColumn("label", F.coalesce("label", "set_id")))
+        members = self._stash(members.withColumn("label", F.coalesce("label", "set_id")))
         classes = members.groupBy("leader", "label").agg(*named(weight="sum(weight)"))
         outside = self._blocks_for("sum(weight) - max(weight)")
         crowds = classes.groupBy("leader").agg(*named(crowd="max_by(label, weight)", rows=outside))
-        members = members.join(store(crowds.where("rows > 0")), "leader")
+        members = members.join(self._stash(crowds.where("rows > 0")), "leader")
         links = self._join_across_blocks(members, "label <> crowd", spanning=True)
-        return label_components(links.select("a", "b").union(labels))
+        return label_components(links.select("a", "b").union(labels), self._stash)
 
     def all_links(self) -> DataFrame:
         """``a``, the greater ``b`` and the ``overlap`` of all linked sets."""
@@ -159,14 +163,14 @@ class _SelfJoin:
         """``leader``, ``set_id`` and ``weight`` of each member, and the circle's ``blocks``."""
         shown = self.sets.select("set_id", F.explode("signatures").alias("signature"))
         leaders = shown.groupBy("signature").agg(*named(leader="min(set_id)", sets="count(*)"))
-        leaders = store(leaders.where("sets > 1").drop("sets"))
+        leaders = self._stash(leaders.where("sets > 1").drop("sets"))
         # A block must hold two sets, however large they are.
         weight = f"least(n_shingles + {_SET_WEIGHT}, {self._similarity.block_shingles // 2:d})"
         weights = self.sets.select("set_id", *named(weight=weight))
         members = shown.join(leaders, "signature").select("leader", "set_id").distinct()
-        members = store(members.join(weights, "set_id"))
+        members = self._stash(members.join(weights, "set_id"))
         blocks = members.groupBy("leader").agg(*named(blocks=self._blocks_for("sum(weight)")))
-        return store(members.join(store(blocks), "leader"))
+        return self._stash(members.join(self._stash(blocks), "leader"))
 
     def _blocks_for(self, weight: str) -> str:
         return f"ceil(({weight}) / {self._similarity.block_shingles:d})"
@@ -175,8 +179,8 @@ class _SelfJoin:
         """The leader takes part in every block of its circle, and so ties their crowds together."""
         own = "array(pmod(xxhash64(leader, set_id), blocks))"
         block = f"explode(if(set_id = leader, sequence(0, blocks - 1), {own}))"
-        roles = named(row="0L", label="set_id", indexed="true", asks="true")
-        return self._join(self._circles.select("leader", "set_id", *named(block=block), *roles), spanning)
+        place = named(block=block, row="0L", label="set_id", indexed="true", asks="true")
+        return self._join(self._circles.select("leader", "set_id", *place), spanning)
 
     def _join_across_blocks(self, members: DataFrame, asking: str, spanning: bool) -> DataFrame:
         """A grid of cells per circle: its blocks against the asking members, cut into ``rows``."""
@@ -185,8 +189,8 @@ class _SelfJoin:
         indexed = named(block=block, row=rows, indexed="true", asks="false")
         queries = named(block=blocks, row=row, indexed="false", asks="true")
         member = ("leader", "set_id", "label")
-        cells = members.select(*member, *indexed).union(members.where(asking).select(*member, *queries))
-        return self._join(cells, spanning)
+        askers = members.where(asking).select(*member, *queries)
+        return self._join(members.select(*member, *indexed).union(askers), spanning)
 
     def _join(self, cells: DataFrame, spanning: bool) -> DataFrame:
         return map_groups(
@@ -217,7 +221,8 @@ def _sketch(texts: DataFrame, similarity: Similarity) -> np.ndarray:
     def count(batches: Iterable[pa.RecordBatch]) -> Iterator[Columns]:
         counts = np.zeros(SKETCH_SLOTS, np.int64)
         for batch in batches:
-            groups = group_members(hashed_shingles(batch["text"], similarity.width), similarity.ratio)
+            sets = hashed_shingles(batch["text"], similarity.width)
+            groups = group_members(sets, similarity.ratio)
             np.add.at(counts, groups.slots()[groups.fills > 0], 1)
         yield _in_stripes(counts)
 

@@ -8,10 +8,9 @@ import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
 
-from tillroll.functions.expressions import named
-from tillroll.llm.corpus import store
+from tillroll.functions.expressions import descending, named
+from tillroll.llm.corpus import scratch
 from tillroll.llm.ppm import MAX_ORDER, GramCounts, PpmModels
 from tillroll.llm.tasks import Columns, map_slices, with_results
 
@@ -54,12 +53,13 @@ def fit_languages(docs: DataFrame, order: int = 4, max_grams: int = 500_000) ->
     labelled = docs.select("lang", "text").where("lang IS NOT NULL AND text <> ''")
     schema = "lang string, gram bigint, count bigint"
     counts = map_slices(labelled, "text", partial(_count_partition, order), schema)
-    counts = store(counts.groupBy("lang", "gram").agg(*named(count="sum(count)")))
-    totals = store(counts.groupBy("lang").agg(*named(overall="sum(count)")))
     # A gram is never more frequent than its parts, and longer grams are greater numbers. So this
     # order lists the parts of a gram first, and any head of it is a whole tree.
-    ranked = counts.join(totals, "lang").orderBy(F.expr("count / overall").desc(), "gram", "lang")
-    kept = ranked.limit(max_grams).toArrow()
+    by_frequency = (descending("count / overall"), "gram", "lang")
+    with scratch(docs.sparkSession) as stash:
+        counts = stash(counts.groupBy("lang", "gram").agg(*named(count="sum(count)")))
+        totals = stash(counts.groupBy("lang").agg(*named(overall="sum(count)")))
+        kept = counts.join(totals, "lang").orderBy(*by_frequency).limit(max_grams).toArrow()
     languages = sorted(kept["lang"].unique().to_pylist())
     trees = (kept.filter(pc.field("lang") == language) for language in languages)
     columns = [(tree["gram"].to_numpy(), tree["count"].to_numpy()) for tree in trees]

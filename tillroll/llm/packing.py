@@ -21,10 +21,8 @@ from tillroll.llm.tasks import Columns, map_groups
 
 # Added to the size of each text, so that a pool of tiny documents is quick to pack too.
 _DOCUMENT_BYTES = 512
-_SEQUENCES = """
-    sequence_id bigint, n_tokens bigint, ids binary,
-    pieces array<struct<doc_id bigint, start bigint, length bigint, doc_tokens bigint, offset bigint>>
-"""
+_PIECE = "doc_id bigint, start bigint, length bigint, doc_tokens bigint, offset bigint"
+_SEQUENCES = f"sequence_id bigint, n_tokens bigint, ids binary, pieces array<struct<{_PIECE}>>"
 
 
 @dataclass(frozen=True)

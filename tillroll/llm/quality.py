@@ -10,7 +10,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tillroll.functions.expressions import double, named, struct
-from tillroll.llm.corpus import attach, row_key, store
+from tillroll.llm.corpus import Stash, attach, row_key, scratch, store
 
 _WORD = r"r'[^\x20\x09-\x0D]+'"
 _LINES = r"split(coalesce(text, ''), '\n')"
@@ -84,10 +84,12 @@ def apply_quality_rules(
     """
     key = row_key(host)
     pages = docs.select(key.alias("key"), F.xxhash64(host).alias("host"), "text")
-    removed = _boilerplate(pages, limits)
+    with scratch(docs.sparkSession) as stash:
+        removed = store(_boilerplate(pages, limits, stash))
     left = F.col("n_words") - F.col("n_removed_words")
     too_little = (left < limits.min_words) | (left < limits.min_kept_share * F.col("n_words"))
-    kept_lines = "transform(array_except(sequence(0, size(lines) - 1), removed_lines), i -> lines[i])"
+    kept_numbers = "array_except(sequence(0, size(lines) - 1), removed_lines)"
+    kept_lines = f"transform({kept_numbers}, i -> lines[i])"
     clean_text = _let("lines", r"split(text, '\n')", rf"array_join({kept_lines}, '\n')")
     return (
         attach(with_text_statistics(docs, limits), removed, key)
@@ -99,16 +101,16 @@ def apply_quality_rules(
     )
 
 
-def _boilerplate(pages: DataFrame, limits: QualityLimits) -> DataFrame:
+def _boilerplate(pages: DataFrame, limits: QualityLimits, stash: Stash) -> DataFrame:
     """``removed_lines`` and ``n_removed_words`` by ``key``, for the pages that have any."""
     spaced = r"regexp_replace(lower(text), r'[\x20\x09\x0B-\x0D]{2,}|[\x09\x0B-\x0D]', ' ')"
     normalised = rf"transform(split(regexp_replace({spaced}, '[0-9]+', '0'), '\n'), l -> trim(l))"
     words = "if(line = '', 0, octet_length(line) - octet_length(replace(line, ' ')) + 1)"
     hashed = struct(line="xxhash64(line)", number="i", words=words)
     hashes = f"filter(transform({normalised}, (line, i) -> {hashed}), l -> l.words > 0)"
-    pages = store(pages.select("key", "host", *named(lines=hashes)).dropDuplicates(["key"]))
+    pages = stash(pages.select("key", "host", *named(lines=hashes)).dropDuplicates(["key"]))
 
-    hosts = store(pages.groupBy("host").agg(*named(host_documents="count(*)")))
+    hosts = stash(pages.groupBy("host").agg(*named(host_documents="count(*)")))
     repeated = (
         pages.select("host", *named(line="explode(array_distinct(lines.line))"))
         .groupBy("host", "line")
@@ -122,7 +124,7 @@ def _boilerplate(pages: DataFrame, limits: QualityLimits) -> DataFrame:
     # With stored tables on both sides of the join, adaptive execution can split a very common line.
     return (
         pages.select("key", "host", F.inline("lines"))
-        .join(store(frequent.select("host", "line")), ["host", "line"], "left_semi")
+        .join(stash(frequent.select("host", "line")), ["host", "line"], "left_semi")
         .groupBy("key")
         .agg(*named(removed_lines="sort_array(collect_list(number))", n_removed_words="sum(words)"))
     )

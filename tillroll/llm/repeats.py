@@ -22,7 +22,7 @@ from xxhash import xxh3_128_digest
 
 from tillroll.functions.expressions import named
 from tillroll.llm.arrays import changes, flat_bytes, owners, ranges, scramble, window_hashes
-from tillroll.llm.corpus import attach, parts_for, row_key, store
+from tillroll.llm.corpus import Stash, attach, parts_for, row_key, scratch, store
 from tillroll.llm.deep_shallow import sort_suffixes
 from tillroll.llm.tasks import Columns, map_groups, map_slices
 
@@ -69,12 +69,15 @@ def remove_repeats(
     texts = docs.where(F.octet_length("text") >= min_bytes).select(
         row_key().alias("key"), *named(copies="1L", bytes="binary(text)")
     )
-    repeated = _repeated_windows(texts, min_bytes, max(1, min_bytes * 3 // 4), max_runs_per_anchor)
     span = f"struct(start, start + windows + {min_bytes - 1:d} AS end)"
-    found = repeated.groupBy("key").agg(*named(found=f"sort_array(collect_set({span}))"))
+    with scratch(docs.sparkSession) as stash:
+        reach = max(1, min_bytes * 3 // 4)
+        repeated = _repeated_windows(texts, min_bytes, reach, max_runs_per_anchor, stash)
+        found = repeated.groupBy("key").agg(*named(found=f"sort_array(collect_set({span}))"))
+        spans = store(found.select("key", *named(spans=_MERGED)))
     mended = f"regexp_replace(decode(part, 'ISO-8859-1'), r'{_BROKEN_ENDS}', '')"
     return (
-        attach(docs, found.select("key", *named(spans=_MERGED)), row_key())
+        attach(docs, spans, row_key())
         .withColumn("spans", F.expr("coalesce(spans, array())"))
         .withColumn("kept_bytes", F.expr(f"binary({_joined('part')})"))
         .withColumn(
@@ -91,19 +94,21 @@ def _joined(part: str) -> str:
     return f"array_join(transform({_BETWEEN_SPANS}, part -> string({part})), '')"
 
 
-def _repeated_windows(texts: DataFrame, width: int, reach: int, max_runs: int) -> DataFrame:
+def _repeated_windows(
+    texts: DataFrame, width: int, reach: int, max_runs: int, stash: Stash
+) -> DataFrame:
     """``key``, ``start`` and number of consecutive ``windows`` that occur more than once.
 
     ``texts`` have a ``key``, their ``bytes`` and the number of ``copies`` that they stand for.
     An anchor starts within the first ``reach`` bytes of its window.
     """
-    runs = store(map_slices(texts, "bytes", partial(_cut_into_runs, width, reach), _RUNS))
+    runs = stash(map_slices(texts, "bytes", partial(_cut_into_runs, width, reach), _RUNS))
     crowded = f"count(*) > {max_runs:d}" if reach > 1 else "false"
     anchors = runs.groupBy("anchor").agg(*named(copies="sum(copies)", crowded=crowded))
     # With stored tables on both sides of a join, adaptive execution can split its hot keys.
-    runs = store(runs.join(store(anchors.where("copies > 1").drop("copies")), "anchor"))
+    runs = stash(runs.join(stash(anchors.where("copies > 1").drop("copies")), "anchor"))
 
-    distinct = store(_one_copy_of_each(runs, texts, width))
+    distinct = stash(_one_copy_of_each(runs, texts, width))
     suffixes = dict(distinct.groupBy("crowded").sum("windows").collect())
     sorts = parts_for(suffixes.get(False, 0), SUFFIXES_PER_SORT)
     found = map_groups(
@@ -114,8 +119,9 @@ def _repeated_windows(texts: DataFrame, width: int, reach: int, max_runs: int) -
     )
     if True in suffixes:
         left_over = distinct.where("crowded").select("key", "copies", "bytes")
-        found = found.union(_repeated_windows(left_over, width, max(1, reach // 7), max_runs))
-    found = store(found.toDF("digest", "start_in_run", "repeated"))
+        deeper = _repeated_windows(left_over, width, max(1, reach // 7), max_runs, stash)
+        found = found.union(deeper)
+    found = stash(found.toDF("digest", "start_in_run", "repeated"))
     return runs.join(found, "digest").select(
         "key", *named(start="start + start_in_run", windows="repeated")
     )

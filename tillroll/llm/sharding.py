@@ -85,38 +85,46 @@ def fisher_yates_places(size: Column, seed: Column) -> Column:
     step ``i``, and whenever a later step ``k`` draws the place where it lies, it moves on to place
     ``k``. Sorting the draws and doubling the moves gives the same order in O(n log n).
     """
+
+    def places(draws: Column) -> Column:
+        doublings = F.sequence(F.lit(0), F.log2(size).cast("int"))
+        final_moves = F.aggregate(doublings, _next_moves(draws, size), _doubled)
+        return _let(final_moves, lambda moves: _traced(draws, moves))
+
     steps = F.sequence(F.lit(0), size - 1)
+    drawn = F.transform(steps, lambda step: _draw(F.pmod(F.xxhash64(seed, step), step + 1), step))
+    return _let(F.sort_array(drawn), places)
 
-    def draw(place: Column, step: Column) -> Column:
-        return F.struct(place.cast("int").alias("place"), step.alias("step"))
 
-    def next_moves(draws: Column) -> Column:
-        """For each place, the first later step that draws it; the place itself if none does."""
-        never = F.transform(steps, lambda place: draw(place, size))
-        later = F.filter(draws, lambda one: one.step > one.place)
-        firsts = _let(
-            F.sort_array(F.concat(later, never)),
-            lambda both: F.filter(both, lambda one, i: ~F.get(both, i - 1).place.eqNullSafe(one.place)),
-        )
-        return F.transform(firsts, lambda one: F.when(one.step < size, one.step).otherwise(one.place))
+def _draw(place: Column, step: Column) -> Column:
+    return F.struct(place.cast("int").alias("place"), step.alias("step"))
 
-    def doubled(moves: Column, _: Column) -> Column:
-        return F.transform(moves, lambda place: F.get(moves, place))
 
-    def traced(draws: Column, resting_places: Column) -> Column:
-        def end_of(one: Column, i: Column) -> Column:
-            following = F.get(draws, i + 1)
-            moved = F.when(following.place == one.place, F.get(resting_places, following.step))
-            return F.struct(one.step, moved.otherwise(one.place).alias("place"))
+def _next_moves(draws: Column, size: Column) -> Column:
+    """For each place, the first later step that draws it; the place itself if none does."""
 
-        return F.sort_array(F.transform(draws, end_of)).place
+    def first_of_each_place(both: Column) -> Column:
+        return F.filter(both, lambda one, i: ~F.get(both, i - 1).place.eqNullSafe(one.place))
 
-    def places(draws: Column) -> Column:
-        doublings = F.sequence(F.lit(0), F.log2(size).cast("int"))
-        return _let(F.aggregate(doublings, next_moves(draws), doubled), lambda at: traced(draws, at))
+    never = F.transform(F.sequence(F.lit(0), size - 1), lambda place: _draw(place, size))
+    later = F.filter(draws, lambda one: one.step > one.place)
+    firsts = _let(F.sort_array(F.concat(later, never)), first_of_each_place)
+    return F.transform(firsts, lambda one: F.when(one.step < size, one.step).otherwise(one.place))
 
-    drawn = F.transform(steps, lambda step: draw(F.pmod(F.xxhash64(seed, step), step + 1), step))
-    return _let(F.sort_array(drawn), places)
+
+def _doubled(moves: Column, _: Column) -> Column:
+    return F.transform(moves, lambda place: F.get(moves, place))
+
+
+def _traced(draws: Column, final_moves: Column) -> Column:
+    """Each record stays at the place drawn for it, unless the next draw there moves it on."""
+
+    def end_of(one: Column, i: Column) -> Column:
+        following = F.get(draws, i + 1)
+        moved = F.when(following.place == one.place, F.get(final_moves, following.step))
+        return F.struct(one.step, moved.otherwise(one.place).alias("place"))
+
+    return F.sort_array(F.transform(draws, end_of)).place
 
 
 def _let(value: Column, body: Callable[[Column], Column]) -> Column:

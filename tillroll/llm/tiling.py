@@ -48,7 +48,11 @@ def tile(pattern: np.ndarray, text: np.ndarray, min_match: int) -> list[Tile]:
 
 
 def _maximal_matches(
-    pattern: np.ndarray, pattern_free: np.ndarray, text: np.ndarray, text_free: np.ndarray, search: int
+    pattern: np.ndarray,
+    pattern_free: np.ndarray,
+    text: np.ndarray,
+    text_free: np.ndarray,
+    search: int,
 ) -> Iterator[tuple[int, int, int]]:
     """(-length, pattern start, text start) of the unmarked matches of ``search`` words or more."""
     pattern_starts, pattern_hashes = _free_windows(pattern, pattern_free, search)

@@ -49,7 +49,10 @@ class UnigramCounter:
     """
 
     def __init__(
-        self, scores: Mapping[str, float], byte_fallback: bool, normalise: Callable[[str], str] = str
+        self,
+        scores: Mapping[str, float],
+        byte_fallback: bool,
+        normalise: Callable[[str], str] = str,
     ):
         self._byte_fallback, self._normalise = byte_fallback, normalise
         self._unknown_score = min(scores.values()) - UNKNOWN_PENALTY

@@ -8,6 +8,7 @@ which the forms of a word share their evidence.
 
 from collections.abc import Iterable, Iterator
 from dataclasses import dataclass
+from functools import partial
 
 import numpy as np
 import pandas as pd
@@ -17,7 +18,7 @@ from pyspark.sql import functions as F
 
 from tillroll.functions.expressions import descending, double, named
 from tillroll.llm.arrays import byte_strings, changes, flat_bytes, owners
-from tillroll.llm.corpus import store
+from tillroll.llm.corpus import Stash, scratch
 from tillroll.llm.factorization import FactorizationMachine, FitSettings, fit_machine
 from tillroll.llm.tasks import Columns, map_slices, with_results
 from tillroll.llm.words import hash_each, plain_words
@@ -65,18 +66,15 @@ def fit_toxicity(
     known = labels.select("doc_id", *named(toxic="int(toxic) <> 0")).dropna().distinct()
     sample = known.orderBy(F.xxhash64("doc_id"), "doc_id", "toxic").limit(settings.max_examples)
     texts = docs.select("doc_id", *named(text="coalesce(text, '')"))
-    examples = store(texts.join(F.broadcast(sample), "doc_id").drop("doc_id").distinct())
-    terms = _choose_terms(examples, settings)
-
-    def packed(texts: pa.Array) -> Columns:
-        rows = np.packbits(_presence(texts, terms), axis=1)
-        return [byte_strings(rows.ravel(), np.arange(len(rows) + 1) * rows.shape[1])]
-
-    table = with_results(examples, "text", packed, "bits binary").drop("text").toArrow()
+    with scratch(docs.sparkSession) as stash:
+        examples = stash(texts.join(F.broadcast(sample), "doc_id").drop("doc_id").distinct())
+        terms = _choose_terms(examples, settings, stash)
+        packed = with_results(examples, "text", partial(_packed_presence, terms), "bits binary")
+        table = packed.drop("text").toArrow()
     table = table.sort_by([("bits", "ascending"), ("toxic", "ascending")])
     bits, _ = flat_bytes(table["bits"].combine_chunks())
-    rows = bits.reshape(len(table), -(-len(terms) // 8))
-    return ToxicityModel(terms, fit_machine(rows, table["toxic"].to_numpy(), len(terms), settings.fit))
+    rows, toxic = bits.reshape(len(table), -(-len(terms) // 8)), table["toxic"].to_numpy()
+    return ToxicityModel(terms, fit_machine(rows, toxic, len(terms), settings.fit))
 
 
 def score_toxicity(docs: DataFrame, model: ToxicityModel) -> DataFrame:
@@ -88,25 +86,29 @@ def score_toxicity(docs: DataFrame, model: ToxicityModel) -> DataFrame:
     return with_results(docs, "text", lambda texts: [model.scores(texts)], "toxicity double")
 
 
-def _choose_terms(examples: DataFrame, settings: ToxicitySettings) -> pd.Index:
+def _choose_terms(examples: DataFrame, settings: ToxicitySettings, stash: Stash) -> pd.Index:
     classes = dict(examples.groupBy("toxic").count().collect())
-    toxic, everything = classes.get(True, 0), sum(classes.values())
+    toxic, texts = classes.get(True, 0), sum(classes.values())
     counts = map_slices(examples, "text", _count_terms, "term bigint, texts bigint, toxic bigint")
     counts = counts.groupBy("term").agg(*named(texts="sum(texts)", toxic="sum(toxic)"))
-    counts = store(counts.where("texts > 1"))
+    counts = stash(counts.where("texts > 1"))
 
-    def likelihood(hits: str, trials: str) -> str:
-        parts = (f"({hits})", f"({trials} - ({hits}))")
-        return " + ".join(f"if({n} > 0, {n} * ln(try_divide({n}, {trials})), 0)" for n in parts)
-
-    apart = f"{likelihood('toxic', 'texts')} + {likelihood(f'{toxic} - toxic', f'{everything} - texts')}"
-    evidence = f"2 * ({apart} - ({likelihood(str(toxic), str(everything))}))"
+    with_term = _log_likelihood("toxic", "texts")
+    without_term = _log_likelihood(f"{toxic} - toxic", f"{texts} - texts")
+    evidence = f"2 * ({with_term} + {without_term} - {_log_likelihood(str(toxic), str(texts))})"
     telling = counts.where(f"{evidence} >= {double(settings.min_evidence)}")
     telling = telling.orderBy(descending(evidence), "term").limit(settings.telling_terms)
     common = counts.orderBy(descending("texts"), "term").limit(settings.common_terms)
     return pd.Index(np.unique(telling.union(common).toArrow()["term"].to_numpy()))
 
 
+def _log_likelihood(hits: str, trials: str) -> str:
+    """How well their own rate explains so many hits in so many trials."""
+    outcomes = (f"({hits})", f"({trials} - ({hits}))")
+    terms = (f"if({n} > 0, {n} * ln(try_divide({n}, {trials})), 0)" for n in outcomes)
+    return f"({' + '.join(terms)})"
+
+
 def _count_terms(batches: Iterable[pa.RecordBatch]) -> Iterator[Columns]:
     """For each term of a slice, how many of its texts hold it, and how many toxic ones."""
     for batch in batches:
@@ -118,6 +120,11 @@ def _count_terms(batches: Iterable[pa.RecordBatch]) -> Iterator[Columns]:
         yield terms, *(np.bincount(own, minlength=len(terms)) for own in (numbers, numbers[toxic]))
 
 
+def _packed_presence(terms: pd.Index, texts: pa.Array) -> Columns:
+    rows = np.packbits(_presence(texts, terms), axis=1)
+    return [byte_strings(rows.ravel(), np.arange(len(rows) + 1) * rows.shape[1])]
+
+
 def _presence(texts: pa.Array, terms: pd.Index) -> np.ndarray:
     """Whether each text (row) holds each of the terms (column)."""
     holders, codes, hashes = _hashed_terms(texts)
