@@ -20,7 +20,7 @@ def test_the_machine_adds_a_dot_product_for_each_pair_of_features():
     machine = FactorizationMachine(np.array([-1.0]), draw.normal(size=5), draw.normal(size=(5, 3)))
     present = [0, 2, 3]
     pairs = sum(machine.factors[a] @ machine.factors[b] for a, b in combinations(present, 2))
-    log_odds = -1 + machine.weights[present].sum() + pairs
+    log_odds = -1 + machine.weights[present].sum() + pairs / len(present)
     found = machine.probabilities(np.array([[1.0, 0, 1, 1, 0]]))
     assert found == pytest.approx(1 / (1 + np.exp(-log_odds)))
 

@@ -13,18 +13,21 @@ class FitSettings:
     steps: int = 1000
     batch_size: int = 512
     learning_rate: float = 0.1
-    # Penalties on the summed log loss, so they matter less the more examples there are.
-    weight_l1: float = 0.05
-    factor_l2: float = 5.0
+    # Penalties on the summed log loss, so they matter less the more examples there are. That of
+    # a weight grows with the root of its feature's frequency, as for standardised features.
+    weight_l1: float = 4.0
+    factor_l2: float = 0.5
     # Features are hidden at this rate, so that one that mostly has company also counts alone.
-    dropout: float = 0.3
+    dropout: float = 0.25
     seed: int = 0
 
 
 @dataclass(frozen=True)
 class FactorizationMachine:
-    """Log odds are the bias, the weights of the present features, and for each two of those the
-    dot product of their factors.
+    """Log odds are a bias, a weight per feature, and the dot product of each two features' factors.
+
+    The dot products are divided by the number of features present, as is usual for these machines.
+    Otherwise the many pairs of a long text would drown everything else.
     """
 
     bias: np.ndarray
@@ -34,8 +37,8 @@ class FactorizationMachine:
     def probabilities(self, present: np.ndarray) -> np.ndarray:
         """The probability of label 1 for each row of zeros and ones."""
         all_products = np.square(present @ self.factors).sum(axis=1)
-        own_products = np.square(self.factors).sum(axis=1)
-        log_odds = self.bias + present @ (self.weights - own_products / 2) + all_products / 2
+        pairs = (all_products - present @ np.square(self.factors).sum(axis=1)) / 2
+        log_odds = self.bias + present @ self.weights + pairs / _feature_counts(present)
         return (1 + np.tanh(log_odds / 2)) / 2
 
 
@@ -61,10 +64,11 @@ def fit_machine(
         present = np.unpackbits(packed[chosen], axis=1, count=features).astype(float)
         present[present > 0] = random.random(np.count_nonzero(present)) >= settings.dropout
         errors = (machine.probabilities(present) - labels[chosen]) / len(chosen)
-        by_weight = errors @ present
-        by_factor = present.T @ (errors[:, None] * (present @ machine.factors))
-        by_factor += (settings.factor_l2 / len(labels) - by_weight[:, None]) * machine.factors
-        by_weight += settings.weight_l1 / len(labels) * np.sign(machine.weights)
+        lasso = settings.weight_l1 / len(labels) * np.sqrt(present.mean(axis=0))
+        by_weight = errors @ present + lasso * np.sign(machine.weights)
+        pair_errors = (errors / _feature_counts(present))[:, None]
+        by_factor = present.T @ (pair_errors * (present @ machine.factors))
+        by_factor += (settings.factor_l2 / len(labels) - present.T @ pair_errors) * machine.factors
 
         rate = settings.learning_rate * (1 - step / settings.steps)
         bias.descend(errors.sum(), rate)
@@ -73,6 +77,10 @@ def fit_machine(
     return machine
 
 
+def _feature_counts(present: np.ndarray) -> np.ndarray:
+    return np.maximum(present.sum(axis=1), 1)
+
+
 class _Adam:
     """Moves an array of parameters in place (Kingma and Ba, 2015), with the paper's constants."""
 
