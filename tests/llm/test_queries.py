@@ -6,6 +6,7 @@ import re
 import zlib
 from collections import Counter
 from fractions import Fraction
+from pathlib import Path
 
 import pytest
 
@@ -100,3 +101,10 @@ def test_languages_hold_on_held_out_documents(spark, sample_dir):
     assert all(row.held_out == (zlib.crc32(b"%d" % row.doc_id) % 3 == 1) for row in rows)
     right = [row.lang_pred == row.lang for row in rows if row.held_out]
     assert sum(right) > 0.98 * len(right)
+
+
+def test_the_example_in_the_guide_runs(spark, sample_dir, texts, tmp_path):
+    guide = Path(queries.__file__).with_name("README.md").read_text()
+    names = {"spark": spark, "corpus_dir": sample_dir, "output": str(tmp_path)}
+    exec(re.search(r"(?s)```python\n(.*?)```", guide)[1], names)
+    assert 0.7 * len(texts) < names["shards"].count() < 0.9 * len(texts)
