@@ -63,7 +63,8 @@ def run_jobs(
 ) -> list[Outcome]:
     """Run the named jobs in their fixed order. A failure is recorded and the next job starts.
 
-    The jobs after preprocessing read the table that it cleaned. Without it they read the input.
+    The jobs after preprocessing read the table that it cleaned. If it failed or did not run they
+    read the input, and never a table that an earlier run left.
     """
     if unknown := set(names) - set(JOBS):
         raise ValueError(f"Unknown jobs {sorted(unknown)}; choose from {', '.join(JOBS)}")
@@ -72,7 +73,7 @@ def run_jobs(
         outcomes.append(_attempt(name, run))
         if stop_on_error and outcomes[-1].error is not None:
             break
-        if name == "preprocessing":
+        if name == "preprocessing" and outcomes[-1].error is None:
             run = replace(run, cleaned=LineSource(run.path(preprocessing.CLEANED_TABLE)))
     log.info("Batch run finished\n%s", summary(outcomes))
     return outcomes
