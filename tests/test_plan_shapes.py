@@ -38,6 +38,10 @@ def test_live_views_read_only_recent_events(plan_of):
     assert "GreaterThanOrEqual(event_time," in plan_of(dashboard.recent_revenue_windows)
 
 
+def test_all_product_alerts_share_one_stored_summary_of_the_feed(plan_of):
+    assert plan_of(dashboard.alert_summary).count("purchase_events") == 1
+
+
 def best_sellers(spark, data_dir):
     return best_seller_histories(demand.daily_product_sales(spark, data_dir))
 

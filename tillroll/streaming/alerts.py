@@ -4,15 +4,16 @@ A rule's check returns every group with a ``raised`` flag, not only the alerts.
 undo an alert while its window is open, and the table must then hear of it.
 """
 
-from collections.abc import Callable, Iterable
-from dataclasses import dataclass
+from collections.abc import Callable, Sequence
+from dataclasses import dataclass, replace
 from functools import reduce
 
 from pyspark.sql import DataFrame
 
 from tillroll.functions.expressions import double, named, text
 from tillroll.settings import AlertThresholds
-from tillroll.streaming.windows import EVENT_COUNT, WindowedAggregate
+from tillroll.streaming.windows import EVENT_COUNT, WindowedAggregate, summarise_for
+from tillroll.workspace import checkpoint
 
 SUBJECTS = ("stock_code", "description", "customer_id", "country")
 ALERT_KEYS = ("alert_type", "window_start", *SUBJECTS)
@@ -190,7 +191,18 @@ def alert_rules(
     return rules if stock is None else [*rules, stock_out_risk(stock, limits)]
 
 
-def raised_alerts(events: DataFrame, rules: Iterable[AlertRule]) -> DataFrame:
-    """All alerts that the rules raise on stored events, with ``ALERT_COLUMNS``."""
-    checks = reduce(DataFrame.unionByName, (rule.check_uniformly(events) for rule in rules))
-    return checks.where("raised").drop("raised")
+def raised_alerts(events: DataFrame, rules: Sequence[AlertRule]) -> DataFrame:
+    """All alerts that the rules raise on stored events, with ``ALERT_COLUMNS``.
+
+    The events are read once for all rules about products, and once for those about customers.
+    """
+    checks = []
+    for subject in dict.fromkeys(rule.aggregate.by for rule in rules):
+        alike = [rule for rule in rules if rule.aggregate.by == subject]
+        steps, aggregates = summarise_for([rule.aggregate for rule in alike], events)
+        steps = checkpoint(steps) if len(alike) > 1 else steps
+        checks += [
+            replace(rule, aggregate=aggregate).check_uniformly(steps)
+            for rule, aggregate in zip(alike, aggregates)
+        ]
+    return reduce(DataFrame.unionByName, checks).where("raised").drop("raised")

@@ -1,31 +1,30 @@
 """Alerts that judge a product's window against all its earlier windows.
 
-The stream sums units per product and window. Each batch's changed sums are merged with a history
-table of running totals, and the windows from the first change onward are judged anew. So an open
-window alerts at once, and a late event corrects the windows after it. Closed windows are folded
-into the running totals, which keeps the history at a few rows per product.
+Each product's running totals live in Spark's state store, so a batch costs as much as the products
+that it touches. Their windows from the first change onward are judged anew: an open window alerts
+at once, and a late event corrects the windows after it.
 """
 
 from collections.abc import Callable
 from dataclasses import dataclass
+from functools import partial
 
+from pyspark import cloudpickle
 from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
 
 from tillroll.functions.expressions import double, named
+from tillroll.functions.times import time_block
 from tillroll.settings import AlertThresholds
 from tillroll.sources.keyed_table import KeyedTable
+from tillroll.streaming import running_totals
 from tillroll.streaming.job import LiveJob
-from tillroll.streaming.windows import WindowedAggregate
-from tillroll.workspace import checkpoint, concurrently
+from tillroll.streaming.windows import allow_lateness
 
-_KEYS = ("stock_code", "window_start")
-_CARRIED = ("earlier_quantity", "earlier_windows", "earlier_peak")
-_HISTORY_COLUMNS = (*_KEYS, "window_end", "quantity", *_CARRIED)
+# The state logic travels with the task, so executors need no installed copy of this package.
+cloudpickle.register_pickle_by_value(running_totals)
 
-_IN_ORDER = "PARTITION BY stock_code ORDER BY window_start"
-_EARLIER = f"OVER ({_IN_ORDER} ROWS BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING)"
-_SO_FAR = f"OVER ({_IN_ORDER} ROWS BETWEEN UNBOUNDED PRECEDING AND CURRENT ROW)"
+_EARLIER = """OVER (
+    PARTITION BY stock_code ORDER BY start ROWS BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING)"""
 
 
 @dataclass(frozen=True)
@@ -42,46 +41,37 @@ class HistoryRule:
     lateness: int
     judge: Callable[[DataFrame], DataFrame]
 
-    def window_sums(self, events: DataFrame) -> DataFrame:
-        """Units per product and window."""
-        sums = WindowedAggregate(
-            self.name,
-            minutes=self.minutes,
-            every=self.minutes,
-            lateness=self.lateness,
-            by=("stock_code",),
-            measures={"changed_quantity": "sum(quantity)"},
-        )
-        return sums.over(events.where("stock_code IS NOT NULL AND quantity IS NOT NULL"))
-
     def check(self, events: DataFrame) -> DataFrame:
-        """Judge every window of stored events."""
-        return self.judge(_running_totals(self.window_sums(events), history=None))
+        """Judge every window. A stream's result is meant for update mode."""
+        seconds = 60 * self.minutes
+        start = f"{time_block('event_time', seconds)} * {seconds}"
+        sales = events.select(
+            "stock_code", *named(start=start, quantity="bigint(quantity)"), "event_time"
+        ).dropna()
+        totals = self._live_totals(sales) if events.isStreaming else _stored_totals(sales)
+        bounds = named(
+            window_start="timestamp_seconds(start)",
+            window_end=f"timestamp_seconds(start + {seconds})",
+        )
+        return self.judge(totals.select("*", *bounds))
 
     def keep_current(self, job: LiveJob, events: DataFrame) -> KeyedTable:
         """Add the rule to a live job and return its table of alerts."""
-        alerts = job.table(self.name, _KEYS)
-        history = job.table(f"{self.name}_history", _KEYS)
-
-        def write(changed: DataFrame) -> None:
-            if history.exists():
-                totals = _running_totals(checkpoint(changed), history.read())
-            else:
-                totals = _running_totals(changed, history=None)
-            totals = checkpoint(_with_upkeep_flags(totals, self.lateness))
-            verdicts = self.judge(totals.where("affected"))
-            kept = totals.where("affected OR NOT needed").select(*_HISTORY_COLUMNS, "needed")
-            # A repeated batch computes the same rows, whichever of the two writes had succeeded.
-            concurrently(
-                job.spark,
-                [
-                    lambda: alerts.upsert(verdicts, keep="raised"),
-                    lambda: history.upsert(kept, keep="needed"),
-                ],
+        return job.upsert(self.name, self.check(events), ["stock_code", "window_start"], "raised")
+
+    def _live_totals(self, sales: DataFrame) -> DataFrame:
+        sums = sales.mapInArrow(running_totals.sum_neighbours, running_totals.SUMS_SCHEMA)
+        return (
+            allow_lateness(sums, self.lateness)
+            .groupBy("stock_code")
+            .applyInPandasWithState(
+                partial(running_totals.advance, 60 * self.minutes),
+                running_totals.RESULT_SCHEMA,
+                running_totals.STATE_SCHEMA,
+                outputMode="update",
+                timeoutConf="NoTimeout",
             )
-
-        job.for_each_batch(self.name, self.window_sums(events), write)
-        return alerts
+        )
 
 
 def demand_jump(limits: AlertThresholds = AlertThresholds()) -> HistoryRule:
@@ -124,49 +114,14 @@ def low_stock(stock: DataFrame, limits: AlertThresholds = AlertThresholds()) ->
     return HistoryRule("low_stock", minutes=30, lateness=30, judge=judge)
 
 
-def _running_totals(changed: DataFrame, history: DataFrame | None) -> DataFrame:
-    """Totals for all known windows of the changed products, carried on from the oldest stored."""
-    if history is None:
-        nothing = dict.fromkeys(_CARRIED, "bigint(NULL)")
-        windows = changed.select("*", *named(quantity="changed_quantity", **nothing))
-    else:
-        windows = (
-            history.join(changed, "stock_code", "left_semi")
-            .unionByName(changed, allowMissingColumns=True)
-            .groupBy(*_KEYS, "window_end")
-            .agg(
-                *named(
-                    quantity="coalesce(max(changed_quantity), max(quantity))",
-                    **{name: f"max({name})" for name in ("changed_quantity", *_CARRIED)},
-                )
-            )
-        )
-
-    def carried_on(name: str, aggregate: str) -> str:
-        return f"coalesce(first({name}) {_SO_FAR}, 0) + coalesce({aggregate} {_EARLIER}, 0)"
-
-    peak = f"greatest(first(earlier_peak) {_SO_FAR}, max(earlier_quantity + quantity) {_EARLIER})"
-    return windows.withColumns(
-        {
-            "earlier_quantity": F.expr(carried_on("earlier_quantity", "sum(quantity)")),
-            "earlier_windows": F.expr(carried_on("earlier_windows", "count(*)")),
-        }
-    ).withColumn("earlier_peak", F.expr(peak))
-
-
-def _with_upkeep_flags(totals: DataFrame, lateness: int) -> DataFrame:
-    """Flag the windows that this batch has ``affected``, and those still ``needed`` in the history.
-
-    A window that this batch did not touch was seen earlier, so the watermark has passed its start
-    less the lateness. Of the windows that ended by then only the last is needed, for its totals.
-    """
-    untouched_start = "if(changed_quantity IS NULL, window_start, NULL)"
-    seen_earlier = f"max({untouched_start}) OVER (PARTITION BY stock_code)"
-    closed_by = f"{seen_earlier} - INTERVAL {lateness} MINUTES"
-    return totals.select(
-        "*",
-        *named(
-            affected=f"count(changed_quantity) {_SO_FAR} > 0",
-            needed=f"(lead(window_end) OVER ({_IN_ORDER}) <= {closed_by}) IS NOT TRUE",
-        ),
+def _stored_totals(sales: DataFrame) -> DataFrame:
+    earlier = named(
+        earlier_quantity=f"coalesce(sum(quantity) {_EARLIER}, 0)",
+        earlier_windows=f"count(*) {_EARLIER}",
+    )
+    return (
+        sales.groupBy("stock_code", "start")
+        .agg(*named(quantity="sum(quantity)"))
+        .select("*", *earlier)
+        .select("*", *named(earlier_peak=f"max(earlier_quantity + quantity) {_EARLIER}"))
     )

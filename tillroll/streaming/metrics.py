@@ -9,13 +9,7 @@ from tillroll.functions.expressions import NOISE, named
 from tillroll.functions.times import utc_date, utc_hour
 from tillroll.operators.cleaning import IS_SALE, TIDY_CODE
 from tillroll.sources.schemas import MESSAGE_TYPES
-from tillroll.streaming.windows import (
-    EVENT_COUNT,
-    Distinct,
-    WindowedAggregate,
-    allow_lateness,
-    drop_nearby_repeats,
-)
+from tillroll.streaming.windows import EVENT_COUNT, Distinct, WindowedAggregate
 
 _TAKINGS = {"total_revenue": "sum(total_amount)", "transaction_count": EVENT_COUNT}
 
@@ -128,8 +122,8 @@ _DAILY_DEMAND = WindowedAggregate(
 )
 
 
-def drop_resent(events: DataFrame, lateness: int = 15) -> DataFrame:
-    """Keep one of all events with the same content, and only that content.
+def deduplicated_revenue(events: DataFrame, lateness: int = 15) -> DataFrame:
+    """Revenue per country and ten minutes, counting an event once however often it is sent.
 
     A resent event carries its original time. Once a stream has forgotten an event, ``lateness``
     minutes on, its copies are therefore too late to count anyway.
@@ -139,14 +133,8 @@ def drop_resent(events: DataFrame, lateness: int = 15) -> DataFrame:
         name: f"nanvl({name} + 0D, double('NaN'))" if kind == "double" else name
         for name, kind in MESSAGE_TYPES.items()
     }
-    timed = events.where("event_time IS NOT NULL").select(*named(**content))
-    return allow_lateness(drop_nearby_repeats(timed), lateness).dropDuplicates()
-
-
-def deduplicated_revenue(events: DataFrame, lateness: int = 15) -> DataFrame:
-    """Revenue per country and ten minutes, counting an event once however often it is sent."""
-    ten_minutes = replace(REVENUE_TOTALS, minutes=10, every=10, lateness=None)
-    return ten_minutes.over(drop_resent(events, lateness))
+    once = replace(REVENUE_TOTALS, minutes=10, every=10, lateness=lateness, skip_repeats=True)
+    return once.over(events.where("event_time IS NOT NULL").select(*named(**content)))
 
 
 def demand_against_forecast(events: DataFrame, forecasts: DataFrame) -> DataFrame:

@@ -1,7 +1,9 @@
 """Event-time aggregates with exact distinct counts, for streams and stored events."""
 
-from collections.abc import Iterator, Mapping
-from dataclasses import dataclass
+import math
+import re
+from collections.abc import Iterator, Mapping, Sequence
+from dataclasses import dataclass, replace
 
 import pyarrow as pa
 from pyspark.sql import DataFrame
@@ -13,6 +15,11 @@ from tillroll.functions.times import time_block
 # Measures count events this way and not by count(*), since a stream's groups hold other rows too.
 EVENT_COUNT = "count(event_time)"
 
+# A stream's first watermark stands at 1970, and would drop all that is not later. So streams run
+# on a clock that is at least this far ahead, which puts the year 1 after 1970.
+_CLOCK_LEAD_MINUTES = 2000 * 366 * 24 * 60
+_PLAIN_AGGREGATE = re.compile(r"\b(sum|count|min|max|avg)\((\w+)\)")
+
 
 @dataclass(frozen=True)
 class Distinct:
@@ -28,6 +35,7 @@ class WindowedAggregate:
     Windows last ``minutes`` and start ``every`` so many minutes. A stream keeps a window open for
     ``lateness`` more minutes and then forgets it; None keeps it for good. Measures are aggregate
     expressions, which may use the measures before them. They see non-finite amounts as null.
+    With ``skip_repeats``, events that are equal in all their columns count once.
     """
 
     name: str
@@ -36,6 +44,7 @@ class WindowedAggregate:
     lateness: int | None
     by: tuple[str, ...]
     measures: Mapping[str, str | Distinct]
+    skip_repeats: bool = False
 
     def __post_init__(self) -> None:
         if self.minutes % self.every:
@@ -48,8 +57,15 @@ class WindowedAggregate:
 
     def over(self, events: DataFrame) -> DataFrame:
         """Aggregate events. A stream's result is meant for update mode."""
-        amounts = {name: F.expr(finite(name)) for name, kind in events.dtypes if kind == "double"}
-        rows = self._windowed(events.withColumns(amounts))
+        # A lead of whole days and whole steps leaves windows and hours of the day as they are.
+        period = math.lcm(24 * 60, self.every)
+        lead = math.ceil(_CLOCK_LEAD_MINUTES / period) * period if events.isStreaming else 0
+        events = events.withColumn("event_time", F.expr(_later("event_time", lead)))
+        if self.skip_repeats:
+            timely = allow_lateness(drop_nearby_repeats(events), self.lateness).dropDuplicates()
+        else:
+            timely = allow_lateness(events, self.lateness)
+        rows = self._windowed(_with_finite_amounts(timely))
         distinct = {name: m.column for name, m in self.measures.items() if isinstance(m, Distinct)}
         if distinct and events.isStreaming:
             sightings = self._first_sightings(events, list(distinct.values()))
@@ -57,7 +73,7 @@ class WindowedAggregate:
             counts = {name: f"count_if(_measure = {at})" for at, name in enumerate(distinct)}
         else:
             counts = {name: f"count(DISTINCT {column})" for name, column in distinct.items()}
-        bounds = ("window.start AS window_start", "window.end AS window_end")
+        bounds = [f"{_later(f'window.{end}', -lead)} AS window_{end}" for end in ("start", "end")]
         return (
             rows.groupBy("window", *self.by)
             .agg(*named(**{**self.measures, **counts}))
@@ -66,7 +82,7 @@ class WindowedAggregate:
 
     def _windowed(self, events: DataFrame) -> DataFrame:
         window = F.expr(f"window(event_time, '{self.minutes} minutes', '{self.every} minutes')")
-        return allow_lateness(events, self.lateness).select("*", window)
+        return events.select("*", window)
 
     def _first_sightings(self, events: DataFrame, columns: list[str]) -> DataFrame:
         """One row whenever a window and group sees a value for the first time.
@@ -79,7 +95,47 @@ class WindowedAggregate:
         step_start = f"timestamp_seconds({time_block('event_time', step)} * {step}) AS event_time"
         values = f"posexplode(array({', '.join(columns)})) AS (_measure, _value)"
         seen = events.selectExpr(step_start, *self.by, values).where("_value IS NOT NULL")
-        return self._windowed(drop_nearby_repeats(seen)).drop("event_time").dropDuplicates()
+        timely = allow_lateness(drop_nearby_repeats(seen), self.lateness)
+        return self._windowed(timely).drop("event_time").dropDuplicates()
+
+
+def summarise_for(
+    aggregates: Sequence[WindowedAggregate], events: DataFrame
+) -> tuple[DataFrame, list[WindowedAggregate]]:
+    """Stored events summed up once, and the aggregates rewritten to give their results from that.
+
+    The aggregates must share their ``by`` columns, and use only ``sum``, ``count``, ``min``,
+    ``max`` and ``avg`` of plain columns.
+    """
+    parts = {}
+
+    def from_parts(function: str, column: str) -> str:
+        if function == "avg":
+            return f"try_divide({from_parts('sum', column)}, {from_parts('count', column)})"
+        parts[f"_{function}_{column}"] = f"{function}({column})"
+        return f"{'sum' if function == 'count' else function}(_{function}_{column})"
+
+    def rewritten(aggregate: WindowedAggregate) -> WindowedAggregate:
+        measures = {
+            name: _PLAIN_AGGREGATE.sub(lambda call: from_parts(*call.groups()), formula)
+            for name, formula in aggregate.measures.items()
+        }
+        return replace(aggregate, measures=measures)
+
+    rolled_up = list(map(rewritten, aggregates))
+    step = 60 * math.gcd(*(aggregate.every for aggregate in aggregates))
+    step_start = named(event_time=f"timestamp_seconds({time_block('event_time', step)} * {step})")
+    steps = _with_finite_amounts(events).groupBy(*step_start, *aggregates[0].by)
+    return steps.agg(*named(**parts)), rolled_up
+
+
+def _with_finite_amounts(events: DataFrame) -> DataFrame:
+    amounts = [name for name, kind in events.dtypes if kind == "double"]
+    return events.withColumns({name: F.expr(finite(name)) for name in amounts})
+
+
+def _later(time: str, minutes: int) -> str:
+    return f"timestamp_micros(unix_micros({time}) + {minutes * 60_000_000}L)" if minutes else time
 
 
 def allow_lateness(events: DataFrame, minutes: int | None) -> DataFrame:
