@@ -69,6 +69,14 @@ def test_compaction_keeps_the_rows_and_spares_the_files_of_earlier_runs(table, r
     assert len(list(tmp_path.iterdir())) == 4
 
 
+def test_what_readers_need_stays_bounded_over_many_runs(spark, rows, tmp_path):
+    for run in range(7):
+        table = KeyedTable(spark, str(tmp_path), ["key"], max_loads=3)
+        table.upsert(rows(("a", run, "x"), ("b", run, "x")))
+    needed = set(map(str, tmp_path.iterdir())) - set(table.superseded_folders())
+    assert_rows(spark.read.parquet(*needed).drop("_deleted"), [("a", 6, "x"), ("b", 6, "x")])
+
+
 def test_small_changes_are_compacted_without_rewriting_the_bulk(spark, rows, tmp_path):
     draw = random.Random(9)
     expected = {str(key): (str(key), 0, draw.randbytes(50).hex()) for key in range(3000)}

@@ -99,12 +99,12 @@ class KeyedTable:
         ``keep`` names a boolean column that is not stored: where it is not true, the row's key is
         removed from the table instead.
         """
+        loads = self._current_loads()
         if keep is None:
-            flagged = _present(rows)
+            self._add_load(_present(rows))
         else:
             flagged = rows.withColumn("_deleted", F.expr(f"{keep} IS NOT TRUE")).drop(keep)
-        loads = self._current_loads()
-        self._add_load(flagged if loads else flagged.where("NOT _deleted"))
+            self._add_load(self._without_idle_removals(flagged, loads))
         if len(loads) + 1 >= self._max_loads:
             self.compact()
 
@@ -165,6 +165,19 @@ class KeyedTable:
         """The stored size of the loads that make up the current rows."""
         return sum(self._folder.child(load.name).size_bytes() for load in self._current_loads())
 
+    def superseded_folders(self) -> list[str]:
+        """The loads that no new reader needs. A retention job may delete them after a while."""
+        complete = self._folder.complete_child_names(_LOAD_PREFIX)
+        current = {load.name for load in self._current_loads()}
+        return [f"{self.path}/{name}" for name in complete if name not in current]
+
+    def _without_idle_removals(self, flagged: DataFrame, loads: Sequence[_Load]) -> DataFrame:
+        """Drop the removals of keys that are not stored, such as all groups that raise no alert."""
+        if not loads:
+            return flagged.where("NOT _deleted")
+        stored = self._newest(loads).where("NOT _deleted").selectExpr(*self.keys, "true AS _stored")
+        return self._match(flagged, stored, "left").where("_stored OR NOT _deleted").select("old.*")
+
     def _current_loads(self) -> list[_Load]:
         """The complete loads for which no other stands in, oldest first."""
         loads = map(_Load.parse, self._folder.complete_child_names(_LOAD_PREFIX))
@@ -189,7 +202,10 @@ class KeyedTable:
         self.declare(flagged.drop("_deleted").schema)
 
     def _write(self, flagged: DataFrame, load: _Load) -> None:
-        described = flagged.withMetadata("_deleted", {"keys": self.keys})
+        # In order of time and key, files have narrow ranges that lookups and recent views can skip.
+        times = [name for name, kind in flagged.dtypes if kind == "timestamp"]
+        ordered = flagged.sortWithinPartitions(*times[:1], *self.keys)
+        described = ordered.withMetadata("_deleted", {"keys": self.keys})
         described.write.option(_MARK_SUCCESS, True).parquet(f"{self.path}/{load.name}")
 
     def _scan(self, loads: Sequence[_Load]) -> DataFrame:
