@@ -62,6 +62,9 @@ def output(tillroll, lines, tmp_path_factory):
         ("overview", 7, "inventory_alerts"),
         ("lookup customer_segments C3", 1, "C3|     41|"),
         ("search safety_stock --after CUP", 1, "POT"),
+        ("pages demand_forecasts --page-size 4 --page 2", 2, "POT"),
+        ("superseded safety_stock", 0, "folder"),
+        ("cluster-labels", 1, "[0, 1, 2, 3, 4]"),
         ("forecast CUP", 3, str(day(22))),
         ("forecast unknown", 0, "forecast_date"),
         ("stock-needs --search po", 3, "POT"),

@@ -11,6 +11,7 @@ from tillroll.plans import batch
 from tillroll.plans.association import RULES_TABLE, mine_associations
 from tillroll.plans.context import BatchRun, JobResult
 from tillroll.plans.preprocessing import CLEANED_TABLE, RETURNS_TABLE, preprocess
+from tillroll.plans.replay import TOTALS_TABLE, replay_exports
 from tillroll.plans.results import Results
 from tillroll.plans.validation import validate_lines
 from tillroll.queries import baskets_sql, customers_sql, demand_sql, streams_sql
@@ -19,7 +20,8 @@ from tillroll.queries.operations import batch_run_all_job, result_tables_overvie
 from tillroll.settings import AlertThresholds, Settings
 from tillroll.sources.formats import LineSource
 from tillroll.sources.schemas import TABLE_TYPES
-from tillroll.sources.serving import SERVING_KEYS
+from tillroll.sources.serving import SERVING_KEYS, serving_table
+from tillroll.workspace import local_frame
 
 
 @pytest.fixture
@@ -89,6 +91,49 @@ def test_a_failed_job_is_recorded_and_the_next_reads_the_cleaned_table(
     )
 
 
+def test_no_job_succeeds_on_the_cleaned_table_of_an_earlier_run(run, tmp_path):
+    batch.run_jobs(run, ["preprocessing"])
+    without_input = replace(run, source=LineSource(str(tmp_path / "absent")))
+    outcomes = batch.run_jobs(without_input, ["preprocessing", "association"])
+    assert [outcome.status for outcome in outcomes] == ["FAILED", "FAILED"]
+
+
+def test_a_replay_counts_each_purchase_in_five_windows_and_refuses_to_run_twice(spark, tmp_path):
+    # Deliberately corrupted for the test: the last line is cut off.
+    sales = [
+        f"1,A,MUG,{units},{day}/1/2024 9:00,1.5,7,UK" for day, units in ((3, 4), (1, 2), (2, -1))
+    ]
+    exports = [
+        {"file_name": "a.csv", "line_no": number, "raw_line": text.encode()}
+        for number, text in enumerate(["header", *sales, "1,A"], start=1)
+    ]
+    result = replay_exports(frame(spark, "invoice_exports", exports), str(tmp_path))
+    assert result.report == {"lines_read": 4, "lines_left_out": 2, "messages_sent": 2}
+    assert len(list(tmp_path.glob("checkpoints/realtime_revenue/commits/[0-9]"))) == 2
+    assert_rows(
+        result.tables[TOTALS_TABLE].drop("window_date", "row_count"),
+        [("revenue", 5, 15.0, None), ("revenue", 5, 30.0, None)]
+        + [("products", 5, 15.0, 10), ("products", 5, 30.0, 20)],
+    )
+    with pytest.raises(FileExistsError):
+        replay_exports(frame(spark, "invoice_exports", exports), str(tmp_path))
+
+
+def test_clusters_that_share_a_label_are_served_together(spark, tmp_path):
+    customers = [
+        ("a", 1, 2, 3.0, 4, "New"), ("b", 3, 4, 5.0, 0, "New"), ("c", 400, 1, 1.0, 1, "Lost")
+    ]
+    schema = """customer_id string, recency int, frequency long, monetary double,
+        cluster int, cluster_label string"""
+    table = serving_table(spark, str(tmp_path), "customer_segments")
+    for _ in range(2):
+        table.load(local_frame(spark, customers, schema))
+    assert_rows(
+        Results(spark, str(tmp_path)).cluster_labels().drop("total_monetary"),
+        [("New", [0, 4], 2, 3, 2 / 3, 2.0, 3.0, 4.0), ("Lost", [1], 1, 3, 1 / 3, 400.0, 1.0, 1.0)],
+    )
+
+
 def test_new_invoices_get_suggestions_from_the_rules_of_an_earlier_run(run, tmp_path):
     write_table(tmp_path, "invoice_lines", basket_lines(["AB", "AB", "CD"]))
     batch.run_jobs(run, ["association"])

@@ -5,18 +5,22 @@ from datetime import date, datetime
 
 import pyarrow.parquet as pq
 import pytest
-from pyspark.errors import AnalysisException
+from pyspark.errors import AnalysisException, SparkRuntimeException
 
 from tests.awkward_rows import AWKWARD_ROWS
 from tests.building import INFINITY, frame, line, message, write_table
 from tests.comparing import assert_rows, plain_rows, records
 from tillroll.plans import intake
+from tillroll.plans.live import keep_by_id
 from tillroll.queries.lines import event_publish_job
 from tillroll.sources.exports import read_export_lines
 from tillroll.sources.formats import FORMATS, LineSource, export_csv, overwrite
 from tillroll.sources.holidays import uk_bank_holidays
 from tillroll.sources.messages import decode_messages, from_kafka_records
 from tillroll.sources.schemas import TILL_NAMES
+from tillroll.sources.tables import stream_as
+from tillroll.streaming.job import LiveJob
+from tillroll.streaming.metrics import CUSTOMER_ACTIVITY
 from tillroll.workspace import local_frame
 
 
@@ -30,6 +34,21 @@ def test_every_value_survives_every_format(spark, tmp_path, file_format):
     assert_rows(LineSource(path, file_format, multi_line=True).read(spark), expected)
 
 
+def test_a_malformed_csv_record_is_refused_even_if_a_filter_would_drop_it(spark, tmp_path):
+    path = str(tmp_path / "lines")
+    overwrite(frame(spark, "invoice_lines", [line(description="two\nlines"), line()]), path, "csv")
+    with pytest.raises(SparkRuntimeException, match="Malformed CSV record"):
+        LineSource(path, "csv").read(spark).where("customer_id IS NOT NULL").count()
+    assert LineSource(path, "csv", lenient=True).read(spark).count() == 3
+
+
+def test_a_csv_field_that_is_no_number_is_null_by_itself(spark, tmp_path):
+    # Deliberately corrupted for the test: the quantity is a word.
+    (tmp_path / "lines.csv").write_text("a,b,c,d,e,f,g,h\n1001,A,MUG,two,,2,C1,UK\n")
+    found = records(LineSource(str(tmp_path), "csv").read(spark))
+    assert found == [line(quantity=None, invoice_date=None)]
+
+
 def test_an_unknown_format_is_refused_before_anything_is_written(spark, tmp_path):
     with pytest.raises(ValueError, match="xlsx"):
         LineSource("lines.xlsx", "xlsx")
@@ -92,6 +111,10 @@ def test_a_bad_field_is_null_alone_but_a_bad_payload_is_null_throughout(spark):
         '{"quantity": 3, "Country": 44}': (None, "44"),
         '{"Quantity": 3, "Country": "UK"': (None, None),
         '{"Quantity": 3}{"Country": "UK"}': (None, None),
+        '{"Quantity": 3},"x":1': (None, None),
+        '{"Quantity": 3},"whole":true} junk': (None, None),
+        '{"Quantity": 3}] junk': (None, None),
+        '{"Quantity": 3, "UnitPrice": NaN} ': (3, None),
     }
     events = decode_messages(frame(spark, "topic_messages", map(message, decoded)))
     expected = [(payload, *fields) for payload, fields in decoded.items()]
@@ -130,22 +153,36 @@ def unordered_lines(spark):
 
 
 @pytest.mark.usefixtures("many_partitions")
-def test_message_files_are_dated_in_invoice_time_order(spark, tmp_path, unordered_lines):
-    assert intake.publish_lines(unordered_lines, str(tmp_path)).report == {"sent": 9}
+def test_message_files_are_written_in_invoice_time_order(spark, tmp_path, unordered_lines):
+    assert intake.publish_lines(unordered_lines, str(tmp_path), 3).report == {"sent": 9}
     files = sorted(tmp_path.glob("*/part-*"), key=lambda file: file.stat().st_mtime)
     sent = [time for file in files for time in pq.read_table(file)["received_at"].to_pylist()]
-    assert len(files) > 1
+    assert len(files) > 2
     assert sent == sorted(sent)
 
+    job = LiveJob(spark, str(tmp_path / "live"), trigger=None)
+    one_by_one = stream_as(spark, str(tmp_path / intake.MESSAGES_TABLE), "topic_messages", 1)
+    table = keep_by_id(job, CUSTOMER_ACTIVITY, decode_messages(one_by_one))
+    job.run()
+    assert table.read().count() == 9
 
-def test_a_broker_gets_one_day_after_another(unordered_lines):
+
+@pytest.mark.usefixtures("many_partitions")
+def test_a_delivery_is_one_ordered_task_or_within_the_least_lateness(spark):
+    times = ["9:50", "8:00", *(f"10:0{minute}" for minute in (9, 0, 5, 7)), "23:00", "10:10"]
+    lines = frame(spark, "invoice_lines", [line(invoice_date=f"1/2/2024 {time}") for time in times])
     writes = []
 
     def send(messages):
-        writes.append([row["received_at"].day for row in records(messages)])
-
-    assert intake.send_lines(unordered_lines, send).report == {"sent": 9}
-    assert writes == [[2] * 3, [10] * 3, [21] * 3]
+        sent = [f"{row['received_at']:%H:%M}" for row in records(messages)]
+        writes.append(sent if messages.rdd.getNumPartitions() == 1 else set(sent))
+
+    assert intake.send_lines(lines, send, delivery_size=4).report == {"sent": 8}
+    assert [writes[0], set(writes[1]), *writes[2:]] == [
+        ["08:00", "09:50"],
+        {"10:00", "10:05", "10:07", "10:09"},
+        ["10:10", "23:00"],
+    ]
 
 
 def test_a_holiday_on_a_weekend_moves_to_the_next_free_weekday(spark):

@@ -128,8 +128,29 @@ def test_history_alerts_survive_restarts_and_a_repeated_batch(spark, feed, tmp_p
         expected = plain_rows(rule.check(stored).where("raised").drop("raised"))
         assert expected
         assert_rows(tables[rule.name].read(), expected)
-        history = feed.job.table(f"{rule.name}_history", ["stock_code", "window_start"])
-        assert history.read().count() < 0.7 * rule.window_sums(stored).count()
+        state = spark.read.load(f"{feed.job.checkpoints}/{rule.name}", "statestore")
+        open_windows = state.selectExpr("sum(size(value.groupState.starts))").first()[0]
+        assert open_windows < 0.7 * rule.check(stored).count()
+
+
+def test_quiet_batches_store_no_rows(spark, feed):
+    table = live.keep_alert_table(feed.job, feed.stream, [alerts.high_demand()])
+    for minutes in (0, 30):
+        feed.process(*(event(minutes, stock_code=str(code)) for code in range(50)))
+    assert spark.read.parquet(table.path).count() == 0
+
+
+def test_messages_are_parsed_once_for_all_tables_also_over_a_restart(spark, tmp_path):
+    topic = Feed(spark, tmp_path, "topic_messages")
+    events = live.decode_once(topic.job, topic.stream)
+    tables = live.keep_dashboard_tables(topic.job, events)
+    topic.process(order(0), order(0, EventTime="never"))
+    forget_last_commits(tmp_path / "output")
+    topic.process(order(0))
+    assert "payload" not in events.columns
+    assert spark.read.parquet(f"{topic.job.output}/decoded").count() == 2
+    for sink in ("revenue", "products"):
+        assert_rows(tables[sink].read().select("transaction_count"), [(2,)] * 5)
 
 
 def test_a_batch_that_was_written_but_not_committed_is_not_counted_twice(spark, tmp_path):

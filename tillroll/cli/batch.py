@@ -9,6 +9,7 @@ from pyspark.sql import SparkSession
 from tillroll.plans import intake
 from tillroll.plans.batch import JOBS, STANDARD_JOBS, run_jobs, summary
 from tillroll.plans.context import BatchRun
+from tillroll.plans.replay import replay_exports
 from tillroll.plans.validation import validate_lines
 from tillroll.sources.exports import read_export_lines
 from tillroll.sources.formats import FORMATS, LineSource
@@ -17,13 +18,14 @@ from tillroll.sources.tables import read_as
 
 
 def add_commands(command: Callable[..., ArgumentParser]) -> None:
-    """Add ``batch``, ``validate``, ``ingest``, ``convert``, ``publish`` and ``stock``."""
+    """Add the commands of this module."""
     lines = ArgumentParser(add_help=False)
     lines.add_argument("--input", required=True, help="file or folder of invoice lines")
     lines.add_argument("--format", choices=FORMATS, default="parquet")
     lines.add_argument("--encoding", default="UTF-8", help="of CSV input")
     lines.add_argument("--multi-line", action="store_true", help="CSV fields hold line breaks")
     lines.add_argument("--till-names", action="store_true", help="JSON fields are InvoiceNo, ...")
+    lines.add_argument("--lenient", action="store_true", help="accept malformed CSV records")
     output = ArgumentParser(add_help=False)
     output.add_argument("--output", required=True, help="folder in which the tables are written")
 
@@ -53,6 +55,12 @@ def add_commands(command: Callable[..., ArgumentParser]) -> None:
     publish.add_argument("--topic", default=ORDER_TOPIC)
     publish.set_defaults(action=_publish)
 
+    replay = command("replay", parents=[output], help="stream CSV exports into the live tables")
+    replay.add_argument("--exports", required=True, help="folder or pattern of the files")
+    replay.add_argument("--checkpoints", help="a new folder; by default OUTPUT/checkpoints")
+    replay.add_argument("--deliveries", type=int, default=3, help="about how many micro-batches")
+    replay.set_defaults(action=_replay)
+
     stock = command("stock", parents=[output], help="apply keyed changes to the stock levels")
     stock.add_argument("--changes", required=True, help="table of write requests")
     stock.add_argument("--levels", help="opening stock; by default the table already stored")
@@ -60,9 +68,8 @@ def add_commands(command: Callable[..., ArgumentParser]) -> None:
 
 
 def _source(options: Namespace) -> LineSource:
-    return LineSource(
-        options.input, options.format, options.encoding, options.multi_line, options.till_names
-    )
+    dialect = (options.encoding, options.multi_line, options.till_names, options.lenient)
+    return LineSource(options.input, options.format, *dialect)
 
 
 def _batch(spark: SparkSession, options: Namespace) -> int:
@@ -95,6 +102,11 @@ def _publish(spark: SparkSession, options: Namespace) -> None:
         intake.publish_lines(lines, options.output)
 
 
+def _replay(spark: SparkSession, options: Namespace) -> None:
+    lines, limits = read_export_lines(spark, options.exports), options.settings.alerts
+    replay_exports(lines, options.output, options.checkpoints, options.deliveries, limits)
+
+
 def _stock(spark: SparkSession, options: Namespace) -> None:
     levels = read_as(spark, options.levels, "stock_levels") if options.levels else None
     changes = read_as(spark, options.changes, "stock_changes")

@@ -9,7 +9,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from tillroll.plans import live
 from tillroll.plans.results import Results
-from tillroll.sources.messages import ORDER_TOPIC, decode_messages, stream_topic
+from tillroll.sources.messages import ORDER_TOPIC, stream_topic
 from tillroll.sources.tables import read_as, stream_as
 from tillroll.streaming import alerts, metrics
 from tillroll.streaming.job import DEFAULT_TRIGGER, LiveJob
@@ -37,6 +37,7 @@ def add_commands(command: Callable[..., ArgumentParser]) -> None:
     source.add_argument("--events", help="folder of typed purchase events")
     stream.add_argument("--topic", default=ORDER_TOPIC)
     stream.add_argument("--starting-offsets", default="latest", help="of a new Kafka subscription")
+    stream.add_argument("--fail-on-data-loss", action="store_true", help="if records have expired")
     stream.add_argument("--intake", type=int, help="most records (Kafka) or files per micro-batch")
     stream.add_argument("--output", required=True, help="folder in which the tables are kept")
     stream.add_argument("--checkpoints", help="by default OUTPUT/checkpoints")
@@ -58,7 +59,7 @@ def add_commands(command: Callable[..., ArgumentParser]) -> None:
 def _stream(spark: SparkSession, options: Namespace) -> None:
     trigger = None if options.once else options.trigger
     job = LiveJob(spark, options.output, options.checkpoints, trigger)
-    events, limits = _events(spark, options), options.settings.alerts
+    events, limits = _events(job, options), options.settings.alerts
     stock = read_as(spark, options.stock, "stock_levels") if options.stock else None
     add_streams = {
         "dashboard": lambda: live.keep_dashboard_tables(job, events, limits),
@@ -77,14 +78,15 @@ def _stream(spark: SparkSession, options: Namespace) -> None:
     _run_until_signalled(job)
 
 
-def _events(spark: SparkSession, options: Namespace) -> DataFrame:
+def _events(job: LiveJob, options: Namespace) -> DataFrame:
     if options.events:
-        return stream_as(spark, options.events, "purchase_events", options.intake)
+        return stream_as(job.spark, options.events, "purchase_events", options.intake)
     if options.messages:
-        return decode_messages(stream_as(spark, options.messages, "topic_messages", options.intake))
-    return decode_messages(
-        stream_topic(spark, options.kafka, options.topic, options.intake, options.starting_offsets)
-    )
+        messages = stream_as(job.spark, options.messages, "topic_messages", options.intake)
+    else:
+        offsets = (options.intake, options.starting_offsets, options.fail_on_data_loss)
+        messages = stream_topic(job.spark, options.kafka, options.topic, *offsets)
+    return live.decode_once(job, messages)
 
 
 def _run_until_signalled(job: LiveJob) -> None:

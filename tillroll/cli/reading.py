@@ -32,16 +32,21 @@ _PARAMETERS = {
     "now": ("--now", {"type": datetime.fromisoformat, "help": "ISO 8601, in UTC unless it says"}),
     "look_back": ("--look-back", {"type": minutes, "metavar": "MINUTES"}),
     "limit": ("--limit", {"type": int}),
+    "page": ("--page", {"type": int, "help": "from 1; by default all pages"}),
+    "page_size": ("--page-size", {"type": int}),
 }
 
 _VIEWS = {
     "overview": (Results.overview, ()),
     "lookup": (Results.lookup, ("name", "key")),
     "search": (Results.search, ("name", "condition", "after", "limit")),
+    "pages": (Results.pages, ("name", "page_size", "page")),
+    "superseded": (Results.superseded, ("name",)),
     "forecast": (Results.forecast, ("stock_code",)),
     "stock-needs": (Results.stock_needs, ("search", "limit")),
     "rules": (Results.rules, ("min_confidence", "min_lift", "min_support", "product", "limit")),
     "segments": (Results.segments, ("by",)),
+    "cluster-labels": (Results.cluster_labels, ()),
     "revenue": (Results.revenue, ("now", "look_back", "limit")),
     "top-products": (Results.top_products, ("now", "look_back", "limit")),
     "headlines": (Results.headlines, ("now", "look_back")),

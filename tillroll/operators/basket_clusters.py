@@ -17,7 +17,9 @@ COORDINATES = 1 << 17
 
 
 def cluster_baskets(
-    cleaned: DataFrame, settings: ClusterSettings = ClusterSettings(), coordinates: int = COORDINATES
+    cleaned: DataFrame,
+    settings: ClusterSettings = ClusterSettings(),
+    coordinates: int = COORDINATES,
 ) -> DataFrame:
     """Every invoice that has a product, with ``basket_value``, ``stock_codes`` and ``cluster``.
 

@@ -58,20 +58,21 @@ def compare_basket_models(
     if items.isEmpty():
         return local_frame(cleaned.sparkSession, [], _RESULT)
     space = _BasketSpace(items, settings)
-    kmeans = space.refine(space.start(), lambda cluster: f"-distances[{cluster.number}]", soft=False)
+    kmeans = space.refine(space.start(), lambda one: f"-distances[{one.number}]", soft=False)
     mixture = space.refine(kmeans, space.log_density, soft=True)
 
-    scores, results = {}, []
+    scored, results = [], []
     for model, fit, probability in (
         ("kmeans", kmeans, "double(NULL)"),
         ("gaussian_mixture", mixture, "shares[cluster]"),
     ):
-        scores[model] = score = space.silhouette(fit)
-        silhouette = "double(NULL)" if score is None else double(score)
-        verdict = named(probability=probability, silhouette=silhouette)
-        results.append(fit.baskets.select(*named(model=text(model)), "invoice_no", "cluster", *verdict))
-    ranked = sorted(((score, model) for model, score in scores.items() if score is not None), reverse=True)
-    for place, (score, model) in enumerate(ranked, start=1):
+        silhouette = "double(NULL)"
+        if (score := space.silhouette(fit)) is not None:
+            scored.append((score, model))
+            silhouette = double(score)
+        verdict = ("invoice_no", "cluster", *named(probability=probability, silhouette=silhouette))
+        results.append(fit.baskets.select(*named(model=text(model)), *verdict))
+    for place, (score, model) in enumerate(sorted(scored, reverse=True), start=1):
         log.info("Basket model %d by silhouette: %s (%.4f)", place, model, score)
     return reduce(DataFrame.union, results)
 

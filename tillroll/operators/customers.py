@@ -91,20 +91,16 @@ def score_columns(values: DataFrame) -> list[Column]:
     )
 
 
-def distribution(customers: DataFrame, by: str = "segment") -> DataFrame:
-    """Size, share and mean RFM values of each segment or cluster label."""
-    groups = customers.groupBy(by).agg(
-        *named(
-            customer_count="count(*)",
-            **{f"avg_{measure}": f"avg({measure})" for measure in MEASURES},
-            total_monetary="sum(monetary)",
-        )
-    )
+def distribution(customers: DataFrame, by: str = "segment", **details: str) -> DataFrame:
+    """Size, share and mean RFM values of each segment or label, after any aggregate ``details``."""
+    values = {f"avg_{measure}": f"avg({measure})" for measure in MEASURES}
+    values["total_monetary"] = "sum(monetary)"
+    groups = customers.groupBy(by).agg(*named(**details, customer_count="count(*)", **values))
     shares = named(
         total_customers="sum(customer_count) OVER ()",
         customer_share="customer_count / sum(customer_count) OVER ()",
     )
-    return groups.select(by, "customer_count", *shares, *groups.columns[2:])
+    return groups.select(by, *details, "customer_count", *shares, *values)
 
 
 def migration(cleaned: DataFrame, days_back: int = 90) -> DataFrame:

@@ -1,10 +1,10 @@
 """Frequent itemsets: the sets of products that many baskets contain.
 
 Sets grow by one product per level, in the manner of AprioriTid (Agrawal and Srikant, 1994). The
-baskets are held as *branches*: a ``prefix`` that some ``baskets`` contain, and the ``tail`` of their
-later products. Only products that extend a prefix to a frequent set stay in its tails, so a set is
-counted only if two of its subsets are frequent and a basket holds it. Every level is a DataFrame,
-and counts are combined before they are shuffled, so a best seller burdens no single task.
+baskets are held as *branches*: a ``prefix`` that some ``baskets`` contain, and the ``tail`` of
+their later products. Only products that extend a prefix to a frequent set stay in its tails, so a
+set is counted only if two of its subsets are frequent and a basket holds it. Every level is a
+DataFrame, and counts are combined before they are shuffled, so a best seller burdens no one task.
 """
 
 import math
@@ -16,7 +16,13 @@ from pyspark.sql import DataFrame
 
 from tillroll.functions.expressions import named
 from tillroll.operators.baskets import count_baskets, line_counts, reduced_baskets
-from tillroll.workspace import broadcast_if_few, checkpoint, checkpoint_measuring, concurrently, join_side
+from tillroll.workspace import (
+    broadcast_if_few,
+    checkpoint,
+    checkpoint_measuring,
+    concurrently,
+    join_side,
+)
 
 
 @dataclass(frozen=True)
@@ -46,7 +52,7 @@ def mine_itemsets(
         .agg(*named(baskets="count(*)"))
     )
 
-    levels = [_frequent_extensions(branches, needed)]
+    levels = [checkpoint(_frequent_extensions(branches, needed))]
     while len(levels) != max_size:
         branches, seen = checkpoint_measuring(_branch_out(branches), branches="count(*)")
         if not seen["branches"]:
@@ -57,8 +63,8 @@ def mine_itemsets(
         branches = branches.join(broadcast_if_few(extensions, seen["sets"]), "prefix").select(
             "prefix", *named(tail="array_intersect(tail, frequent)"), "baskets"
         )
-    sets = reduce(DataFrame.union, [checkpoint(levels[0]), *levels[1:]])
-    return Itemsets(sets.select(*named(itemset="concat(prefix, array(code))"), "basket_count"), total)
+    itemset = named(itemset="concat(prefix, array(code))")
+    return Itemsets(reduce(DataFrame.union, levels).select(*itemset, "basket_count"), total)
 
 
 def _frequent_extensions(branches: DataFrame, needed: int) -> DataFrame:

@@ -98,9 +98,10 @@ def history_with_forecast(
 
 
 def _days_of(fits: DataFrame) -> DataFrame:
+    days = f"arrays_zip(quantity, y, {', '.join(_PARTS)})"
     return (
         fits.where("deviation IS NOT NULL")
-        .selectExpr("*", f"posexplode(arrays_zip(quantity, y, {', '.join(_PARTS)})) AS (place, day)")
+        .selectExpr("*", f"posexplode({days}) AS (place, day)")
         .select(
             "stock_code",
             "strategy",

@@ -1,22 +1,25 @@
 """Jobs that bring data in or pass it on: exports, format copies, messages and stock changes."""
 
 from collections.abc import Callable, Sequence
+from dataclasses import replace
 from functools import partial
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tillroll.functions.expressions import named
-from tillroll.functions.times import utc_date
+from tillroll.functions.times import time_block
 from tillroll.operators.changes import apply_changes, refused_changes
 from tillroll.operators.cleaning import publishable_lines
+from tillroll.operators.ranking import with_running_totals
 from tillroll.plans.context import JobResult, reported
 from tillroll.sources.exports import parse_export_lines
-from tillroll.sources.files import Location
 from tillroll.sources.formats import FORMATS, check_format, overwrite, overwrite_all
 from tillroll.sources.messages import encode_messages
 from tillroll.sources.serving import serving_table
-from tillroll.workspace import checkpoint_measuring, concurrently, new_run_folder
+from tillroll.sources.tables import read_as
+from tillroll.streaming.backfill import write_deliveries
+from tillroll.workspace import checkpoint_measuring, concurrently, join_side, new_run_folder
 
 LOADED_TABLE = "loaded_lines"
 REJECTED_TABLE = "rejected_lines"
@@ -24,6 +27,10 @@ MESSAGES_TABLE = "order_messages"
 STOCK_TABLE = "stock_levels"
 REFUSED_TABLE = "refused_changes"
 
+DELIVERY_SIZE = 250_000
+# The least lateness that any live table allows.
+_SLICE_SECONDS = 10 * 60
+
 
 def ingest_exports(export_lines: DataFrame, output: str) -> JobResult:
     """Write the export lines that fit the schema as a typed table, and set the others aside."""
@@ -60,27 +67,41 @@ def order_messages(lines: DataFrame) -> DataFrame:
     return encode_messages(in_order).select(*positions, "*")
 
 
-def publish_lines(lines: DataFrame, output: str) -> JobResult:
+def in_deliveries(messages: DataFrame, size: int) -> DataFrame:
+    """Add ``delivery`` to stored messages: a number that rises with time every ``size`` or so.
+
+    Deliveries consist of whole slices of time. One with an odd number is a single slice of at
+    least ``size`` messages. The others hold fewer than twice that.
+    """
+    sliced = messages.withColumn("slice", F.expr(time_block("received_at", _SLICE_SECONDS)))
+    slices = with_running_totals(sliced.groupBy("slice").count(), ["slice"], {"rows": "count"})
+    delivery = f"2 * (coalesce(rows_before, 0) DIV {size:d}) + int(count >= {size:d})"
+    numbers = join_side(slices.select("slice", *named(delivery=delivery)))
+    return sliced.join(numbers, "slice").drop("slice")
+
+
+def publish_lines(lines: DataFrame, output: str, delivery_size: int = DELIVERY_SIZE) -> JobResult:
     """Write order messages to a folder from which a stream reads them oldest first."""
-    path = f"{output}/{MESSAGES_TABLE}"
-    messages = overwrite(order_messages(lines), path)
-    Location(lines.sparkSession, path).date_files_in_name_order()
-    return reported("publish", {MESSAGES_TABLE: messages}, sent=messages.count())
+    spark, path = lines.sparkSession, f"{output}/{MESSAGES_TABLE}"
+    overwrite(order_messages(lines).limit(0), path)
+    result = send_lines(lines, lambda rows: rows.write.parquet(path, "append"), delivery_size)
+    return replace(result, tables={MESSAGES_TABLE: read_as(spark, path, "topic_messages")})
 
 
-def send_lines(lines: DataFrame, send: Callable[[DataFrame], None]) -> JobResult:
-    """Hand the order messages to ``send``, a writer to a broker, one calendar day after another.
+def send_lines(
+    lines: DataFrame, send: Callable[[DataFrame], None], delivery_size: int = DELIVERY_SIZE
+) -> JobResult:
+    """Hand the order messages to ``send``, a writer, one delivery after another.
 
-    Tasks send side by side, so only separate writes keep the days in order.
+    Tasks write side by side in any order. So a delivery is either small and sent in order by one
+    task, or so short in time that no order of its messages makes one of them late.
     """
     spark, folder = lines.sparkSession, new_run_folder(lines.sparkSession)
-    messages = order_messages(lines)
-    by_day = messages.withColumn("day", F.expr(utc_date("received_at")))
-    by_day.sortWithinPartitions("day", "topic_offset").write.parquet(folder, partitionBy="day")
-    reader = spark.read.schema(messages.schema)
-    for day in Location(spark, folder).child_names("day="):
-        send(reader.parquet(f"{folder}/{day}"))
-    return reported("publish", {}, sent=reader.parquet(folder).count())
+    messages, counts = checkpoint_measuring(order_messages(lines), sent="count(*)")
+    for number, path in write_deliveries(in_deliveries(messages, delivery_size), folder).items():
+        rows = spark.read.schema(messages.schema).parquet(path)
+        send((rows if number % 2 else rows.coalesce(1)).sortWithinPartitions("topic_offset"))
+    return reported("publish", {}, **counts)
 
 
 def merge_stock_changes(

@@ -6,11 +6,13 @@ from functools import reduce
 
 from pyspark.sql import DataFrame
 
-from tillroll.functions.expressions import named, text
+from tillroll.functions.expressions import named, text, where_not_null
 from tillroll.functions.keys import window_id
 from tillroll.functions.times import utc_date
 from tillroll.settings import AlertThresholds
 from tillroll.sources.keyed_table import KeyedTable
+from tillroll.sources.messages import decode_messages
+from tillroll.sources.schemas import MESSAGE_TYPES
 from tillroll.streaming import alerts, history_alerts, metrics
 from tillroll.streaming.job import LiveJob
 from tillroll.streaming.windows import EVENT_COUNT, WindowedAggregate
@@ -28,6 +30,12 @@ EVENT_ARCHIVE = "events"
 _DASHBOARD_ALERT_LATENESS = 15
 
 
+def decode_once(job: LiveJob, messages: DataFrame) -> DataFrame:
+    """The timed events of order messages, parsed a single time for all tables of the job."""
+    events = decode_messages(messages).select("received_at", *MESSAGE_TYPES)
+    return job.relay("decoded", where_not_null(events, "event_time"))
+
+
 def keep_by_id(job: LiveJob, aggregate: WindowedAggregate, events: DataFrame) -> KeyedTable:
     """Keep an aggregate in a table keyed by ``doc_id``, as dashboards address it."""
     rows = aggregate.over(events).select(*named(doc_id=window_id(aggregate.by)), "*")

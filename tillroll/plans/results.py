@@ -6,12 +6,18 @@ from datetime import datetime, timedelta
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from tillroll.functions.expressions import named
 from tillroll.functions.times import instant, utc_date
 from tillroll.operators import customers, forecast_views, inventory, live_views, rule_views
 from tillroll.operators.live_views import ONE_HOUR, QUARTER_HOUR, TEN_MINUTES
+from tillroll.operators.ranking import with_running_totals
 from tillroll.plans.live import EVENT_ARCHIVE
 from tillroll.sources.keyed_table import KeyedTable
 from tillroll.sources.serving import serving_overview, serving_path
+from tillroll.workspace import local_frame
+
+PAGE_SIZE = 10000
+_PAGE_ORDERS = {"demand_forecasts": ("stock_code", "forecast_date")}
 
 
 @dataclass(frozen=True)
@@ -38,7 +44,7 @@ class Results:
         self,
         name: str,
         condition: Column | str = "true",
-        limit: int = 10000,
+        limit: int = PAGE_SIZE,
         after: str | None = None,
     ) -> DataFrame:
         """A page of the matching rows in key order. The next page comes ``after`` its last key."""
@@ -48,6 +54,27 @@ class Results:
             matches = matches.where(_only_key(table) > after)
         return matches.orderBy(*table.keys).limit(limit)
 
+    def pages(self, name: str, page_size: int = PAGE_SIZE, page: int | None = None) -> DataFrame:
+        """A table's rows with their ``page``, from 1, and ``total_rows``; or only those of a page.
+
+        Forecasts are ordered by product and day, other tables by key. A page past the end is empty.
+        """
+        if page_size < 1:
+            raise ValueError(f"A page must hold at least one row, not {page_size}")
+        table = self._open(name)
+        rows, order = table.read(), _PAGE_ORDERS.get(name, table.keys)
+        paged = with_running_totals(rows, order, {"rows": "1"}).select(
+            *named(page=f"int(coalesce(rows_before, 0) DIV {page_size:d} + 1)"),
+            *rows.columns,
+            *named(total_rows="rows_overall"),
+        )
+        return paged if page is None else paged.where(f"page = {page:d}").orderBy(*order)
+
+    def superseded(self, name: str) -> DataFrame:
+        """The folders of a table that hold only replaced rows, for a retention job to delete."""
+        folders = self._open(name).superseded_folders()
+        return local_frame(self.spark, [(folder,) for folder in folders], "folder string")
+
     def count(self, name: str, condition: Column | str = "true") -> int:
         """How many rows of a table match."""
         return self.table(name).where(condition).count()
@@ -77,6 +104,11 @@ class Results:
         """Customers and spend per ``segment`` or per ``cluster_label``."""
         return customers.distribution(self.table("customer_segments"), by)
 
+    def cluster_labels(self) -> DataFrame:
+        """Each learned label with its clusters, its customers and their mean RFM values."""
+        segments, clusters = self.table("customer_segments"), "sort_array(collect_set(cluster))"
+        return customers.distribution(segments, "cluster_label", clusters=clusters)
+
     def revenue(
         self, now: datetime, look_back: timedelta = QUARTER_HOUR, limit: int = 1000
     ) -> DataFrame:

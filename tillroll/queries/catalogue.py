@@ -12,13 +12,14 @@ from tillroll.queries import (
     demand,
     lines,
     operations,
+    serving,
     stock,
     streams,
 )
 
 Query = Callable[[SparkSession, str], DataFrame]
 
-_MODULES = (lines, baskets, demand, stock, customers, streams, dashboard, operations)
+_MODULES = (lines, baskets, demand, stock, customers, streams, dashboard, serving, operations)
 
 
 def all_queries() -> dict[str, Query]:

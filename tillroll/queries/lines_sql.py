@@ -89,8 +89,9 @@ WITH decoded AS (
       AND (f[6] IS NULL OR regexp_full_match(f[6], '[+-]?(\d+\.?\d*|\.\d+)([eE][+-]?\d+)?'))
 )
 SELECT file_name, line_no, if(f IS NULL, 'rejected', 'loaded') AS status,
-       f[1] AS invoice_no, f[2] AS stock_code, f[3] AS description, f[4]::INT AS quantity,
-       {_invoice_time("f[5]")} AS invoice_date, f[6]::DOUBLE AS unit_price,
+       f[1] AS invoice_no, f[2] AS stock_code, f[3] AS description,
+       try_cast(f[4] AS INT) AS quantity,
+       {_invoice_time("f[5]")} AS invoice_date, try_cast(f[6] AS DOUBLE) AS unit_price,
        regexp_replace(f[7], '\.0$', '') AS customer_id, f[8] AS country
 FROM decoded LEFT JOIN loaded USING (file_name, line_no)
 """

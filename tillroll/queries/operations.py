@@ -3,13 +3,13 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from tillroll.plans.batch import outcome_table, run_jobs
-from tillroll.plans.live import keep_dashboard_tables
+from tillroll.plans.live import decode_once, keep_dashboard_tables
+from tillroll.plans.replay import TOTALS_TABLE, replay_exports
 from tillroll.queries.inputs import batch_run
-from tillroll.sources.messages import decode_messages
 from tillroll.sources.serving import serving_overview
-from tillroll.sources.tables import stream_table
+from tillroll.sources.tables import read_table, stream_table
 from tillroll.streaming.job import LiveJob
-from tillroll.workspace import concurrently
+from tillroll.workspace import concurrently, new_run_folder
 
 
 def batch_run_all_job(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -21,6 +21,12 @@ def result_tables_overview(spark: SparkSession, data_dir: str) -> DataFrame:
     """Rows and size of the seven serving tables after a batch run and a streaming run."""
     run = batch_run(spark, data_dir)
     job = LiveJob(spark, run.output, trigger=None)
-    keep_dashboard_tables(job, decode_messages(stream_table(spark, data_dir, "topic_messages")))
+    keep_dashboard_tables(job, decode_once(job, stream_table(spark, data_dir, "topic_messages")))
     concurrently(spark, [lambda: run_jobs(run), job.run])
     return serving_overview(spark, run.output)
+
+
+def history_replay_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Replay the CSV exports into the live tables, and return those tables' totals per day."""
+    exports = read_table(spark, data_dir, "invoice_exports")
+    return replay_exports(exports, new_run_folder(spark)).tables[TOTALS_TABLE]

@@ -25,8 +25,8 @@ def _events(spark: SparkSession, data_dir: str) -> DataFrame:
     return stream_table(spark, data_dir, "purchase_events")
 
 
-def _decoded(spark: SparkSession, data_dir: str) -> DataFrame:
-    return decode_messages(stream_table(spark, data_dir, "topic_messages"))
+def _messages(spark: SparkSession, data_dir: str) -> DataFrame:
+    return stream_table(spark, data_dir, "topic_messages")
 
 
 def _final(job: LiveJob, table: KeyedTable) -> DataFrame:
@@ -49,7 +49,7 @@ def _alerts(spark: SparkSession, data_dir: str, rule: alerts.AlertRule) -> DataF
 def stream_message_decode(spark: SparkSession, data_dir: str) -> DataFrame:
     """The order topic's messages as typed events; a bad message gives nulls."""
     job = catch_up_job(spark)
-    events = _decoded(spark, data_dir).select(
+    events = decode_messages(_messages(spark, data_dir)).select(
         "topic_partition", "topic_offset", "received_at", *MESSAGE_TYPES
     )
     archive = job.append("events", events)
@@ -60,7 +60,7 @@ def stream_message_decode(spark: SparkSession, data_dir: str) -> DataFrame:
 def realtime_stream_job(spark: SparkSession, data_dir: str) -> DataFrame:
     """The rows of the dashboard's revenue, product and alert tables, fed from the order topic."""
     job = catch_up_job(spark)
-    tables = live.keep_dashboard_tables(job, _decoded(spark, data_dir))
+    tables = live.keep_dashboard_tables(job, live.decode_once(job, _messages(spark, data_dir)))
     job.run()
     return stack_frames("sink", {sink: table.read() for sink, table in tables.items()}).select(
         "sink",

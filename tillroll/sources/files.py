@@ -1,7 +1,5 @@
 """The few file operations that Spark's readers and writers lack, on any Hadoop file system."""
 
-import time
-
 from pyspark.sql import SparkSession
 
 
@@ -59,11 +57,5 @@ class Location:
         finally:
             stream.close()
 
-    def date_files_in_name_order(self) -> None:
-        """Make modification times rise with file names, since streams read oldest first."""
-        paths = sorted(self._matching("part-*"), key=str)
-        for second, path in enumerate(paths, start=int(time.time()) - len(paths)):
-            self._store.setTimes(path, second * 1000, -1)
-
     def _matching(self, pattern: str) -> list:
         return [entry.getPath() for entry in self._store.globStatus(self.child(pattern)._path)]

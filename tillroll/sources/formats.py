@@ -7,7 +7,7 @@ from functools import partial
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tillroll.functions.expressions import named
+from tillroll.functions.expressions import named, struct, text
 from tillroll.sources.schemas import LINE_TYPES, TILL_NAMES, ddl, with_till_names
 from tillroll.workspace import checkpoint, concurrently
 
@@ -67,6 +67,9 @@ class LineSource:
     CSV columns are taken by position and Parquet columns by the library's or the tills' names.
     JSON uses the library's names unless ``till_names`` is set. ``multi_line`` admits line breaks
     inside quoted CSV fields, at the price that a file is no longer split between tasks.
+
+    A CSV record with too few or too many fields fails the read, since it would lose a sale
+    unnoticed. With ``lenient``, its missing fields are null and its extra ones are ignored.
     """
 
     path: str
@@ -74,6 +77,7 @@ class LineSource:
     encoding: str = "UTF-8"
     multi_line: bool = False
     till_names: bool = False
+    lenient: bool = False
 
     def __post_init__(self) -> None:
         check_format(self.file_format)
@@ -96,16 +100,27 @@ class LineSource:
     def read_as_stored(self, spark: SparkSession) -> DataFrame:
         """The lines for validation: Parquet keeps whatever columns and types it has."""
         if self.file_format == "csv":
-            return spark.read.csv(
-                self.path,
-                schema=ddl(LINE_TYPES),
-                header=True,
-                escape='"',
-                encoding=self.encoding,
-                multiLine=self.multi_line,
-            )
+            return self._read_csv(spark)
         if self.file_format == "json":
             types = with_till_names(LINE_TYPES) if self.till_names else LINE_TYPES
             return spark.read.json(self.path, schema=ddl(types)).toDF(*LINE_TYPES)
         own_names = {TILL_NAMES[name]: name for name in LINE_TYPES}
         return spark.read.parquet(self.path).withColumnsRenamed(own_names)
+
+    def _read_csv(self, spark: SparkSession) -> DataFrame:
+        # Read as text, a record is malformed only by its shape. A field unfit for its type is null.
+        records = spark.read.option("columnPruning", False).csv(
+            self.path,
+            schema=ddl(dict.fromkeys([*LINE_TYPES, "_malformed"], "string")),
+            columnNameOfCorruptRecord="_malformed",
+            header=True,
+            escape='"',
+            encoding=self.encoding,
+            multiLine=self.multi_line,
+        )
+        line = struct(**{name: f"try_cast({name} AS {kind})" for name, kind in LINE_TYPES.items()})
+        if not self.lenient:
+            advice = text("Malformed CSV record; if fields hold line breaks, set multi_line: ")
+            line = f"if(_malformed IS NULL, {line}, raise_error(concat({advice}, _malformed)))"
+        # No filter can pass a generator, so none can drop a malformed record before it is seen.
+        return records.selectExpr(f"inline(array({line}))")

@@ -16,9 +16,12 @@ def decode_messages(messages: DataFrame) -> DataFrame:
     A payload that is not exactly one JSON object gives ten nulls. A field that is missing or
     unfit for its type is null on its own.
     """
-    # Spark's parser stops after the first JSON value. Inside an envelope, whatever trails that
-    # value breaks the parse too.
+    # Spark's parser stops after the first JSON value. No text that trails this value is valid both
+    # inside an object and inside an array, so the payload is tried in both.
     enveloped = F.expr("""concat('{"event":', payload, ',"whole":true}')""")
+    # Some senders write NaN and Infinity, which only spoil their own field.
+    strict = "replace(replace(payload, 'NaN', '0'), 'Infinity', '0')"
+    is_whole = f"_envelope.whole AND json_array_length(concat('[', {strict}, ']')) = 1"
     schema = f"event struct<{ddl(with_till_names(MESSAGE_TYPES))}>, whole boolean"
     fields = {name: f"_event.{TILL_NAMES[name]}" for name in MESSAGE_TYPES}
     fields["unit_price"] = finite(fields["unit_price"])
@@ -27,7 +30,7 @@ def decode_messages(messages: DataFrame) -> DataFrame:
     parsed = F.from_json(enveloped, schema, {"allowSingleQuotes": "false"})
     return (
         messages.withColumn("_envelope", parsed)
-        .withColumn("_event", F.expr("if(_envelope.whole, _envelope.event, NULL)"))
+        .withColumn("_event", F.expr(f"if({is_whole}, _envelope.event, NULL)"))
         .select(*messages.columns, *named(**fields))
     )
 
@@ -70,13 +73,17 @@ def stream_topic(
     topic: str,
     max_records: int | None = None,
     starting_offsets: str = "latest",
+    fail_on_data_loss: bool = False,
 ) -> DataFrame:
-    """Subscribe to a Kafka topic. Needs Spark's Kafka connector on the class path."""
+    """Subscribe to a Kafka topic. Needs Spark's Kafka connector on the class path.
+
+    Records that the broker has expired before they were read are skipped, or fail the stream.
+    """
     options = {
         "kafka.bootstrap.servers": servers,
         "subscribe": topic,
         "startingOffsets": starting_offsets,
-        "failOnDataLoss": "false",
+        "failOnDataLoss": str(fail_on_data_loss).lower(),
     }
     if max_records is not None:
         options["maxOffsetsPerTrigger"] = str(max_records)

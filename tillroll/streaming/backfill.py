@@ -9,6 +9,14 @@ from tillroll.workspace import new_run_folder
 _PREFIX = "delivery="
 
 
+def write_deliveries(rows: DataFrame, folder: str) -> dict[int, str]:
+    """Write rows to a new folder, split by ``delivery``. Returns each number's path, in order."""
+    rows.write.parquet(folder, partitionBy="delivery")
+    names = Location(rows.sparkSession, folder).child_names(_PREFIX)
+    numbers = sorted(int(name.removeprefix(_PREFIX)) for name in names)
+    return {number: f"{folder}/{_PREFIX}{number}" for number in numbers}
+
+
 class Backfill:
     """Stored rows, split by their whole-number column ``delivery`` and handed over in its order.
 
@@ -19,9 +27,8 @@ class Backfill:
     def __init__(self, rows: DataFrame):
         spark = rows.sparkSession
         folder = new_run_folder(spark)
-        rows.write.parquet(folder, partitionBy="delivery")
-        self._waiting = Location(spark, folder)
-        self._inbox = self._waiting.child("inbox")
+        self._waiting = write_deliveries(rows, folder)
+        self._inbox = Location(spark, folder).child("inbox")
         self._inbox.make_folder()
         reader = spark.readStream.schema(rows.drop("delivery").schema)
         self.stream = reader.parquet(f"{folder}/inbox/*")
@@ -30,7 +37,6 @@ class Backfill:
         """Run a job on :attr:`stream` once per delivery; each run resumes from its checkpoints."""
         if job.trigger is not None:
             raise ValueError("A backfill needs a job that ends when it has caught up: trigger=None")
-        names = self._waiting.child_names(_PREFIX)
-        for number in sorted(int(name.removeprefix(_PREFIX)) for name in names):
-            self._waiting.child(f"{_PREFIX}{number}").move_to(self._inbox.child(str(number)))
+        for number in list(self._waiting):
+            Location(job.spark, self._waiting.pop(number)).move_to(self._inbox.child(str(number)))
             job.run()

@@ -8,6 +8,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import DataStreamWriter
 
 from tillroll.session import is_local
+from tillroll.sources.files import Location
 from tillroll.sources.keyed_table import KeyedTable
 from tillroll.sources.serving import serving_table
 from tillroll.streaming.progress import WatchedStream
@@ -54,6 +55,7 @@ class LiveJob:
         self.checkpoints = checkpoints or f"{output}/checkpoints"
         self.trigger = trigger
         self._writers: dict[str, DataStreamWriter] = {}
+        self._relays: set[str] = set()
         self._stopping = False
 
     def table(self, name: str, keys: Sequence[str]) -> KeyedTable:
@@ -88,28 +90,46 @@ class LiveJob:
         self._add(name, writer.option("path", path))
         return path
 
+    def relay(self, name: str, rows: DataFrame) -> DataFrame:
+        """Compute rows once, into a Parquet folder, and return the stream that reads them there.
+
+        Every stream evaluates its whole plan, so this is how several of them share costly work.
+        """
+        path = self.append(name, rows)
+        self._relays.add(name)
+        Location(self.spark, path).make_folder()
+        return self.spark.readStream.schema(rows.schema).parquet(path)
+
     def run(self) -> None:
         """Run until all streams end or :meth:`stop` is called.
 
         If one stream fails, the others are stopped and its error is raised.
         """
         self._stopping = False
-        pace = {"processingTime": self.trigger} if self.trigger else {"availableNow": True}
+        if self.trigger:
+            self._run_together(list(self._writers), processingTime=self.trigger)
+            return
+        # A stream that only catches up must find all that is relayed to it when it starts.
+        for relaying in (True, False):
+            names = [name for name in self._writers if (name in self._relays) == relaying]
+            self._run_together(names, availableNow=True)
+
+    def stop(self) -> None:
+        """Make :meth:`run` stop all streams and return. Safe in other threads and in handlers."""
+        self._stopping = True
+
+    def _run_together(self, names: Sequence[str], **pace: str | bool) -> None:
         with ExitStack() as on_exit:
             running = []
             with _stream_defaults(self.spark):
-                for name, writer in self._writers.items():
-                    checkpoint = f"{self.checkpoints}/{name}"
-                    query = writer.trigger(**pace).start(checkpointLocation=checkpoint)
+                for name in names:
+                    writer = self._writers[name].trigger(**pace)
+                    query = writer.start(checkpointLocation=f"{self.checkpoints}/{name}")
                     on_exit.callback(query.stop)
                     running.append(WatchedStream(name, query))
             while running and not self._stopping:
                 running = [stream for stream in running if not stream.ends_within(_POLL_SECONDS)]
 
-    def stop(self) -> None:
-        """Make :meth:`run` stop all streams and return. Safe in other threads and in handlers."""
-        self._stopping = True
-
     def _add(self, name: str, writer: DataStreamWriter) -> None:
         if name in self._writers:
             raise ValueError(f"The job already has a stream named {name}")
