@@ -3,6 +3,7 @@
 from collections.abc import Iterable, Iterator
 from dataclasses import dataclass
 from functools import partial
+from itertools import accumulate
 
 import numpy as np
 import pyarrow as pa
@@ -53,13 +54,10 @@ def fit_languages(docs: DataFrame, order: int = 4, max_grams: int = 500_000) ->
     labelled = docs.select("lang", "text").where("lang IS NOT NULL AND text <> ''")
     schema = "lang string, gram bigint, count bigint"
     counts = map_slices(labelled, "text", partial(_count_partition, order), schema)
-    # A gram is never more frequent than its parts, and longer grams are greater numbers. So this
-    # order lists the parts of a gram first, and any head of it is a whole tree.
-    by_frequency = (descending("count / overall"), "gram", "lang")
     with scratch(docs.sparkSession) as stash:
         counts = stash(counts.groupBy("lang", "gram").agg(*named(count="sum(count)")))
         totals = stash(counts.groupBy("lang").agg(*named(overall="sum(count)")))
-        kept = counts.join(totals, "lang").orderBy(*by_frequency).limit(max_grams).toArrow()
+        kept = _most_frequent(counts.join(totals, "lang"), max_grams)
     languages = sorted(kept["lang"].unique().to_pylist())
     trees = (kept.filter(pc.field("lang") == language) for language in languages)
     columns = [(tree["gram"].to_numpy(), tree["count"].to_numpy()) for tree in trees]
@@ -80,6 +78,18 @@ def identify_languages(docs: DataFrame, model: LanguageModel) -> DataFrame:
     return with_results(docs, "text", lambda texts: shared.value.predict(texts), schema)
 
 
+def _most_frequent(counts: DataFrame, limit: int) -> pa.Table:
+    """The grams with the greatest share of their language. A histogram rules most out unsorted."""
+    rarity = "floor(log2(overall / count))"
+    histogram = sorted(counts.groupBy(*named(rarity=rarity)).count().collect())
+    earlier = accumulate((size for _, size in histogram), initial=0)
+    needed = [level for (level, _), before in zip(histogram, earlier) if before < limit]
+    likely = counts.where(f"{rarity} <= {max(needed, default=0)}")
+    # A gram is never more frequent than its parts, and longer grams are greater numbers. So this
+    # order lists the parts of a gram first, and any head of it is a whole tree.
+    return likely.orderBy(descending("count / overall"), "gram", "lang").limit(limit).toArrow()
+
+
 def _count_partition(order: int, batches: Iterable[pa.RecordBatch]) -> Iterator[Columns]:
     counters: dict[str, GramCounts] = {}
 
