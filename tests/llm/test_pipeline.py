@@ -14,8 +14,10 @@ from tillroll.llm.byte_bpe import ID_TYPE, tokenizer_file
 from tillroll.llm.queries import PACKING_VOCABULARY
 
 _draw = random.Random(19)
-ITEM, PASSAGE = prose(_draw, 16), prose(_draw, 55)
+ITEM, QUOTATION = prose(_draw, 16), prose(_draw, 40)
+PASSAGE = " ".join(word[:4] for word in prose(_draw, 51).split())
 CLEAN = [doc(n, prose(_draw, 200, lang), lang) for n, lang in enumerate(list(SYLLABLES) * 8)]
+CLEAN += [doc(n, f"{prose(_draw, 100)} {QUOTATION}") for n in (24, 25)]
 HOSTS = [prose(_draw, 100) + end for end in ".!"]
 PLANTED = [
     doc(30, "1234 5678"),

@@ -11,12 +11,12 @@ by anchor. Consecutive windows mostly share their anchor; such a *run* travels a
    splits them up. In the last pass the anchor is the whole window, so only copies can crowd it.
 """
 
-from collections.abc import Iterable, Iterator
+from collections.abc import Callable, Iterable, Iterator
 from functools import partial
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from xxhash import xxh3_128_digest
 
@@ -38,6 +38,9 @@ _MERGED = """zip_with(
     filter(found, (span, i) -> i = 0 OR span.start > found[i - 1].end),
     filter(found, (span, i) -> i = size(found) - 1 OR span.end < found[i + 1].start),
     (opening, closing) -> struct(bigint(opening.start) AS start, bigint(closing.end) AS end))"""
+_SPANS_WITH_TEXT = """transform(array(binary(text)), bytes -> transform(spans, span -> struct(
+    span AS span,
+    string(substring(bytes, span.start + 1, span.end - span.start)) AS passage)))[0]"""
 _BETWEEN_SPANS = """transform(array(binary(coalesce(text, ''))), bytes -> zip_with(
     array_prepend(spans.end, 0L),
     array_append(spans.start, bigint(length(bytes))),
@@ -49,11 +52,15 @@ _BROKEN_ENDS = (
 
 
 def remove_repeats(
-    docs: DataFrame, min_bytes: int = 400, max_runs_per_anchor: int = MAX_RUNS_PER_ANCHOR
+    docs: DataFrame,
+    min_bytes: int = 400,
+    only: Callable[[Column], Column] | None = None,
+    max_runs_per_anchor: int = MAX_RUNS_PER_ANCHOR,
 ) -> DataFrame:
     """Cut from ``text`` every string of ``min_bytes`` of UTF-8 that also starts somewhere else.
 
-    All occurrences go, overlapping ones and those within one document included. Every row is
+    All occurrences go, overlapping ones and those within one document included. ``only`` is a
+    condition on the text of a maximal repeated range; ranges that fail it stay. Every row is
     returned with these columns, which replace any of the same names:
 
     - ``spans``: the maximal removed byte ranges, as ``start`` and exclusive ``end``;
@@ -76,9 +83,12 @@ def remove_repeats(
         found = repeated.groupBy("key").agg(*named(found=f"sort_array(collect_set({span}))"))
         spans = store(found.select("key", *named(spans=_MERGED)))
     mended = f"regexp_replace(decode(part, 'ISO-8859-1'), r'{_BROKEN_ENDS}', '')"
+    chosen = F.col("spans")
+    if only is not None:
+        chosen = F.filter(F.expr(_SPANS_WITH_TEXT), lambda one: only(one.passage)).span
     return (
         attach(docs, spans, row_key())
-        .withColumn("spans", F.expr("coalesce(spans, array())"))
+        .withColumn("spans", F.coalesce(chosen, F.array()))
         .withColumn("kept_bytes", F.expr(f"binary({_joined('part')})"))
         .withColumn(
             "kept_text",

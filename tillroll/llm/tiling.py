@@ -25,7 +25,7 @@ def tile(pattern: np.ndarray, text: np.ndarray, min_match: int) -> list[Tile]:
     """Mark the longest unmarked match of two word sequences until none has ``min_match`` words.
 
     Of equally long matches, the earliest in the pattern and then in the text goes first. Each
-    round finds the matches of at least a search length by their hashes, then halves that length.
+    pass finds the matches of at least a search length by their hashes, then halves that length.
     """
     pattern_free, text_free = np.ones(len(pattern), bool), np.ones(len(text), bool)
     tiles = []
