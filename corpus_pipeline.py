@@ -5,7 +5,7 @@ return the documents that they keep, with the columns of ``documents``. A stage
 and repeated rows as its operator does, ignores other columns, and makes no rows of no rows.
 """
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tillroll.llm.byte_bpe import tokenizer_file
@@ -20,8 +20,11 @@ from tillroll.llm.repeats import remove_repeats
 DOCUMENT_COLUMNS = ("doc_id", "text", "lang", "source", "n_chars")
 MIN_LANGUAGE_SCORE = 0.5
 NEAR_DUPLICATES = Similarity(width=5, threshold=0.8)
-# Fifty words of prose are longer than this, even if they are short ones.
+# A repeat is a passage if it has over fifty words, which prose cannot fit in under 200 bytes. From
+# 400 bytes on it is one in any case, since not all scripts put spaces between words.
+PASSAGE_WORDS = 50
 MIN_PASSAGE_BYTES = 200
+SURE_PASSAGE_BYTES = 400
 
 
 def keep_known_languages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -37,8 +40,13 @@ def keep_one_per_group(spark: SparkSession, docs: DataFrame, sf_dir: str) -> Dat
 
 def cut_repeated_passages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Cut out the passages that occur twice, and drop the documents that this leaves blank."""
+
+    def is_passage(repeat: Column) -> Column:
+        words = F.regexp_count(repeat, F.lit(r"\S+"))
+        return (words > PASSAGE_WORDS) | (F.octet_length(repeat) >= SURE_PASSAGE_BYTES)
+
     return (
-        remove_repeats(docs, MIN_PASSAGE_BYTES)
+        remove_repeats(docs, MIN_PASSAGE_BYTES, only=is_passage)
         .where(r"size(spans) = 0 OR kept_text RLIKE r'\S'")
         .withColumn("text", F.col("kept_text"))
         .withColumn("n_chars", F.expr("if(size(spans) = 0, n_chars, length(text))"))
