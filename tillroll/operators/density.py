@@ -98,13 +98,14 @@ def _links(pairs: DataFrame, core: DataFrame, side: float, reach: str) -> DataFr
         links.append(tried.where("proven").select("a", "b"))
         if not seen["undecided"]:
             return reduce(DataFrame.union, links).distinct()
+        pairs = tried.join(links[-1], ["a", "b"], "left_anti")
+        open_cells = pairs.select(*named(cell="explode(array(one_parent, other_parent))"))
+        placed = core.select("customer_id", "point", *named(cell=_cell(side)))
+        core = checkpoint(placed.join(open_cells, "cell", "left_semi"))
         side /= 2
         halves = _boxes(core, side).selectExpr("transform(cell, at -> shiftright(at, 1))", "box")
-        pairs = (
-            tried.join(links[-1], ["a", "b"], "left_anti")
-            .join(halves.toDF("one_parent", "one"), "one_parent")
-            .join(halves.toDF("other_parent", "other"), "other_parent")
-        )
+        for end in ("one", "other"):
+            pairs = pairs.join(halves.toDF(f"{end}_parent", end), f"{end}_parent")
 
 
 def _boxes(core: DataFrame, side: float) -> DataFrame:
