@@ -7,7 +7,8 @@ import pytest
 from pyspark.sql import functions as F
 
 from tests.comparing import assert_rows, plain_rows
-from tests.llm.building import ODD_TEXTS, by_id, documents
+from tests.llm.building import ODD_TEXTS, by_id, doc, documents, table
+from tillroll.llm.scatter import scatter
 from tillroll.llm.sharding import fisher_yates_places, shuffle_into_shards, write_shards
 
 
@@ -59,3 +60,11 @@ def test_the_order_follows_from_the_seed_and_not_from_the_partitioning(docs):
 def test_fewer_rows_than_shards_lie_apart(spark):
     places = by_id(shuffle_into_shards(documents(spark, "abc"), 40), "shard", "slot")
     assert sorted(places) == [(0, 0), (13, 0), (26, 0)]
+
+
+def test_one_row_repeated_a_third_of_all_times_overfills_no_bucket(spark, docs):
+    rows = docs.union(table(spark, [doc(None, "again")] * 750))
+    sizes = Counter(part for part, _ in scatter(rows, part_bytes=30_000, row_bytes=256).collect())
+    assert max(sizes.values()) < 1.5 * sizes.total() / len(sizes)
+    slots = shuffle_into_shards(rows, 1, bucket_bytes=30_000).select("slot")
+    assert sorted(slot for (slot,) in slots.collect()) == list(range(sizes.total()))

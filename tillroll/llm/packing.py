@@ -15,8 +15,9 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tillroll.llm.byte_bpe import ID_TYPE, Encoder, encoder_for
-from tillroll.llm.corpus import parts_for, total
+from tillroll.llm.corpus import parts_for
 from tillroll.llm.differencing import fill_windows
+from tillroll.llm.scatter import scatter
 from tillroll.llm.tasks import Columns, map_groups
 
 # Added to the size of each text, so that a pool of tiny documents is quick to pack too.
@@ -53,16 +54,15 @@ def pack_documents(
 
     A null or empty text is a document of the end id alone. Repeated rows are packed as often as
     they occur, a null ``doc_id`` stays null, and other columns are ignored. The result does not
-    depend on how the input is partitioned.
+    depend on how the input is partitioned, unless the repeats of a single row outweigh a pool.
     """
     if settings.capacity < 1:
         raise ValueError("capacity must be positive")
     context = docs.sparkSession.sparkContext
     definition = context.broadcast(Path(tokenizer_path).read_text(encoding="utf-8"))
-    size = total(docs, f"coalesce(octet_length(text), 0) + {_DOCUMENT_BYTES}L")
-    pool = F.pmod(F.xxhash64("doc_id", "text"), parts_for(size, settings.pool_bytes))
+    pools = scatter(docs.select("doc_id", "text"), settings.pool_bytes, _DOCUMENT_BYTES)
     return map_groups(
-        docs.select(pool.alias("pool"), "doc_id", "text"),
+        pools.selectExpr("part AS pool", "record.*"),
         ["pool"],
         lambda members: _pack_pool(members, encoder_for(definition.value), settings),
         _SEQUENCES,

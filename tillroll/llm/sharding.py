@@ -11,7 +11,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tillroll.functions.expressions import identifier, named
-from tillroll.llm.corpus import parts_for, total
+from tillroll.llm.scatter import scatter
 from tillroll.operators.ranking import with_running_totals
 
 BUCKET_BYTES = 8 << 20
@@ -24,21 +24,17 @@ def shuffle_into_shards(
 ) -> DataFrame:
     """Every row with its ``shard`` and its ``slot`` there, both counted from 0 without gaps.
 
-    The shards' row counts are at most one apart. The order follows from the rows, the seed and
-    the bucket size, and never from how the input is partitioned. Texts cross the network once.
+    The shards' row counts are at most one apart, and texts cross the network once. The order
+    follows from the rows, the seed and the bucket size. It depends on how the input is partitioned
+    only if the repeats of a single row outweigh a bucket.
 
-    Rows are scattered by ``doc_id`` and ``text``, so copies of a text and the documents of a large
-    source spread like all others. Nulls are values like any other, each repeated row gets a slot
-    of its own, and input columns named ``shard`` or ``slot`` are replaced.
+    Nulls are values like any other, each repeated row gets a slot of its own, and input columns
+    named ``shard`` or ``slot`` are replaced.
     """
     if shards < 1:
         raise ValueError("shards must be positive")
     docs = docs.drop("shard", "slot")
-    size = total(docs, f"coalesce(octet_length(text), 0) + {_RECORD_BYTES}L")
-    draw = F.xxhash64(F.lit(seed), "doc_id", "text")
-    scattered = docs.select(
-        F.pmod(draw, parts_for(size, bucket_bytes)).alias("bucket"), F.struct("*").alias("record")
-    )
+    scattered = scatter(docs, bucket_bytes, _RECORD_BYTES, seed).toDF("bucket", "record")
     starts = with_running_totals(scattered.groupBy("bucket").count(), ["bucket"], {"rows": "count"})
 
     # Records arrive in any order. A digest of each puts them in a fixed one before the shuffle.
