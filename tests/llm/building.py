@@ -4,6 +4,7 @@ import random
 from collections.abc import Iterable
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from tillroll.llm.corpus import CORPUS_TABLES
 from tillroll.workspace import local_frame
@@ -60,3 +61,22 @@ def by_id(rows: DataFrame, *columns: str) -> list:
     """The values of one column, or tuples of several, in the order of ``doc_id``."""
     ordered = sorted(rows.select("doc_id", *columns).collect(), key=lambda row: row[0])
     return [row[1] if len(columns) == 1 else row[1:] for row in ordered]
+
+
+REPEATED_TEXT = prose(random.Random(18), 100)
+ODD_ROWS = [
+    *(doc(number, text) for number, text in enumerate(ODD_TEXTS)),
+    *[doc(20, REPEATED_TEXT)] * 2,
+    doc(20, REPEATED_TEXT[::-1], None, None),
+    doc(None, REPEATED_TEXT.upper()),
+    doc(None, None, None, None),
+]
+# Names that the operators use for their results or on the way to them.
+CLASHING = """bucket bytes component_id count coverage found i ids Kept key label lang_pred line
+    lines matches n_tokens n_words part pool position record row score shard SLOT spans start
+    toxic toxicity words a.b""".split()
+
+
+def with_clashing_columns(docs: DataFrame) -> DataFrame:
+    """The documents with a text column of each of the ``CLASHING`` names."""
+    return docs.select("*", *(F.lit("extra").alias(name) for name in CLASHING))

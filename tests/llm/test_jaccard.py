@@ -78,6 +78,23 @@ def test_pairs_lose_no_link_between_different_sets_and_include_the_threshold(spa
     assert_rows(members, [(number, sets.index(own)) for number, own in enumerate(sets) if own])
 
 
+def test_pages_of_one_template_are_not_all_compared_with_each_other(spark, monkeypatch):
+    sent, join = [], jaccard.map_groups
+
+    def watched(cells, *arguments):
+        sent.append(cells.count())
+        return join(cells, *arguments)
+
+    monkeypatch.setattr(jaccard, "map_groups", watched)
+    draw = random.Random(11)
+    template = prose(draw, 100)
+    docs = documents(spark, [f"{template} page{n} {prose(draw, 10)}" for n in range(120)])
+    found = jaccard.group_near_duplicates(docs, Similarity(4, 0.85, block_shingles=5000))
+    assert by_id(found, "component_id") == list(range(120))
+    within_blocks, across_blocks = sent
+    assert within_blocks >= 120 and across_blocks == 0
+
+
 def test_one_row_of_each_group_stays(spark):
     kept = [doc(2, "a b"), doc(2, "c d"), doc(None, "e f"), doc(5, None), doc(6, "")]
     dropped = [doc(2, "a b"), doc(3, "A B"), doc(None, "a b")]

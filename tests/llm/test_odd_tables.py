@@ -1,13 +1,11 @@
 """Every operator on empty tables, and on nulls, repeated rows and columns with clashing names."""
 
-import random
 from collections import Counter
 
 import pytest
-from pyspark.sql import functions as F
 
 from tests.comparing import assert_rows, plain_rows
-from tests.llm.building import ODD_TEXTS, doc, prose, table
+from tests.llm.building import ODD_ROWS, REPEATED_TEXT, table, with_clashing_columns
 from tillroll.llm.byte_bpe import tokenizer_file
 from tillroll.llm.decontamination import find_contamination
 from tillroll.llm.extraction import extract_articles
@@ -21,22 +19,9 @@ from tillroll.llm.sharding import shuffle_into_shards
 from tillroll.llm.token_counts import count_tokens
 from tillroll.llm.toxicity import fit_toxicity, score_toxicity
 
-_TEXT = prose(random.Random(18), 100)
-ODD_ROWS = [
-    *(doc(number, text) for number, text in enumerate(ODD_TEXTS)),
-    *[doc(20, _TEXT)] * 2,
-    doc(20, _TEXT[::-1], None, None),
-    doc(None, _TEXT.upper()),
-    doc(None, None, None, None),
-]
-# Names that the operators use for their results or on the way to them.
-CLASHING = """bucket bytes component_id count coverage found i ids Kept key label lang_pred line
-    lines matches n_tokens n_words part pool position record row score shard SLOT spans start
-    toxic toxicity words a.b""".split()
-
 OPERATORS = {
     "decontamination": lambda docs: find_contamination(
-        docs, table(docs.sparkSession, [(1, _TEXT)], "benchmark")
+        docs, table(docs.sparkSession, [(1, REPEATED_TEXT)], "benchmark")
     ),
     "packing": lambda docs: list_pieces(
         pack_documents(docs, tokenizer_file(PACKING_VOCABULARY))
@@ -54,10 +39,6 @@ OPERATORS = {
 }
 
 
-def with_clashing_columns(docs):
-    return docs.select("*", *(F.lit("extra").alias(name) for name in CLASHING))
-
-
 @pytest.mark.parametrize("name", OPERATORS)
 def test_every_odd_row_gets_a_result_that_extra_columns_do_not_change(spark, name):
     docs = table(spark, ODD_ROWS)

@@ -8,8 +8,7 @@ import pytest
 from tokenizers import Tokenizer
 
 import corpus_pipeline
-from tests.llm.building import SYLLABLES, doc, edited, prose, table
-from tests.llm.test_odd_tables import ODD_ROWS, with_clashing_columns
+from tests.llm.building import ODD_ROWS, SYLLABLES, doc, edited, prose, table, with_clashing_columns
 from tillroll.llm.byte_bpe import ID_TYPE, tokenizer_file
 from tillroll.llm.queries import PACKING_VOCABULARY
 

@@ -6,7 +6,8 @@
 3. A task joins a circle over an R-tree of count vectors and verifies the surviving pairs on the
    words themselves (:mod:`count_tree`).
 4. A large circle is cut into blocks, which are first joined each on its own. That connects a crowd
-   of near copies. Only the sets still outside the crowd are then joined with the other blocks.
+   of near copies. Only the sets still outside the crowd are then joined with the other blocks, and
+   only with sets that have few enough shingles of their own.
 """
 
 from collections.abc import Iterable, Iterator
@@ -20,8 +21,8 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from xxhash import xxh3_128_digest
 
-from tillroll.functions.expressions import named
-from tillroll.llm.arrays import byte_strings, flat_bytes
+from tillroll.functions.expressions import named, struct
+from tillroll.llm.arrays import byte_strings, flat_bytes, owners
 from tillroll.llm.components import label_components
 from tillroll.llm.corpus import Stash, attach, row_key, scratch, store
 from tillroll.llm.count_tree import CountTree
@@ -144,21 +145,50 @@ class _SelfJoin:
         large = self._circles.where("blocks > 1")
         if large.isEmpty():
             return labels
-        members = large.join(labels.toDF("set_id", "label"), "set_id", "left")
-        members = self._stash(members.withColumn("label", F.coalesce("label", "set_id")))
+        states = self._compactness(large).join(labels.toDF("set_id", "label"), "set_id", "left")
+        states = states.withColumn("label", F.coalesce("label", "set_id"))
+        members = self._stash(large.join(states, "set_id"))
         classes = members.groupBy("leader", "label").agg(*named(weight="sum(weight)"))
-        outside = self._blocks_for("sum(weight) - max(weight)")
-        crowds = classes.groupBy("leader").agg(*named(crowd="max_by(label, weight)", rows=outside))
-        members = members.join(self._stash(crowds.where("rows > 0")), "leader")
-        links = self._join_across_blocks(members, "label <> crowd", spanning=True)
+        crowds = self._stash(classes.groupBy("leader").agg(*named(crowd="max_by(label, weight)")))
+        # A missing link has an end outside the crowd, and an end that is compact.
+        links = self._join_across_blocks(
+            members.join(crowds, "leader"),
+            [
+                ("compact", "label <> crowd"),
+                ("compact AND label <> crowd", "NOT compact AND label = crowd"),
+            ],
+            spanning=True,
+        )
         return label_components(links.select("a", "b").union(labels), self._stash)
 
     def all_links(self) -> DataFrame:
         """``a``, the greater ``b`` and the ``overlap`` of all linked sets."""
-        large = self._circles.where("blocks > 1").select("*", *named(label="set_id", rows="blocks"))
-        across = self._join_across_blocks(large, "true", spanning=False)
+        large = self._circles.where("blocks > 1").withColumn("label", F.col("set_id"))
+        members = large.join(self._compactness(large), "set_id")
+        across = self._join_across_blocks(members, [("compact", "true")], spanning=False)
         return self._join_within_blocks(spanning=False).union(across).distinct()
 
+    def _compactness(self, members: DataFrame) -> DataFrame:
+        """Whether each member is ``compact``: shares enough to link with a set of its own size.
+
+        The smaller end of a link always is. Pages that add a tenth of their own to a common
+        template are not, so however many they are, none is compared with another.
+        """
+        texts = self._texts.join(members, "set_id", "left_semi")
+        listed = partial(_list_shingles, self._similarity.width)
+        unshared = (
+            map_slices(texts, "text", listed, "set_id bigint, shingle bigint")
+            .groupBy("shingle")
+            .agg(*named(set_id="min(set_id)", sets="count(*)"))
+            .where("sets = 1")
+            .groupBy("set_id")
+            .agg(*named(unshared="count(*)"))
+        )
+        part, whole = self._similarity.ratio.as_integer_ratio()
+        compact = f"{whole} * (n_shingles - unshared) >= {part} * (n_shingles + unshared)"
+        sizes = self.sets.join(members, "set_id", "left_semi").join(unshared, "set_id", "left")
+        return sizes.select("set_id", *named(compact=f"coalesce({compact}, true)"))
+
     def _form_circles(self) -> DataFrame:
         """``leader``, ``set_id`` and ``weight`` of each member, and the circle's ``blocks``."""
         shown = self.sets.select("set_id", F.explode("signatures").alias("signature"))
@@ -179,23 +209,39 @@ class _SelfJoin:
         """The leader takes part in every block of its circle, and so ties their crowds together."""
         own = "array(pmod(xxhash64(leader, set_id), blocks))"
         block = f"explode(if(set_id = leader, sequence(0, blocks - 1), {own}))"
-        place = named(block=block, row="0L", label="set_id", indexed="true", asks="true")
+        place = named(grid="0", block=block, row="0L", label="set_id", indexed="true", asks="true")
         return self._join(self._circles.select("leader", "set_id", *place), spanning)
 
-    def _join_across_blocks(self, members: DataFrame, asking: str, spanning: bool) -> DataFrame:
-        """A grid of cells per circle: its blocks against the asking members, cut into ``rows``."""
+    def _join_across_blocks(
+        self, members: DataFrame, grids: list[tuple[str, str]], spanning: bool
+    ) -> DataFrame:
+        """Join, in each circle, the members that meet one condition with those that meet another.
+
+        Each pair of conditions makes a grid: the indexed members are cut into blocks and the asking
+        ones into rows, and every block meets every row in a cell.
+        """
+        roles = (struct(grid=n, indexes=one, seeks=other) for n, (one, other) in enumerate(grids))
+        member = ("leader", "set_id", "label", "weight")
+        members = self._stash(members.selectExpr(*member, f"inline(array({', '.join(roles)}))"))
+        shapes = members.groupBy("leader", "grid").agg(
+            *named(
+                blocks=self._blocks_for("sum(weight) FILTER (WHERE indexes)"),
+                rows=self._blocks_for("sum(weight) FILTER (WHERE seeks)"),
+            )
+        )
+        members = members.join(self._stash(shapes.dropna()), ["leader", "grid"])
         block, row = (f"pmod(xxhash64(leader, set_id), {parts})" for parts in ("blocks", "rows"))
         blocks, rows = (f"explode(sequence(0, {parts} - 1))" for parts in ("blocks", "rows"))
         indexed = named(block=block, row=rows, indexed="true", asks="false")
-        queries = named(block=blocks, row=row, indexed="false", asks="true")
-        member = ("leader", "set_id", "label")
-        askers = members.where(asking).select(*member, *queries)
-        return self._join(members.select(*member, *indexed).union(askers), spanning)
+        asking = named(block=blocks, row=row, indexed="false", asks="true")
+        cells = members.where("indexes").select(*member, "grid", *indexed)
+        cells = cells.union(members.where("seeks").select(*member, "grid", *asking))
+        return self._join(cells, spanning)
 
     def _join(self, cells: DataFrame, spanning: bool) -> DataFrame:
         return map_groups(
             cells.join(self._texts, "set_id"),
-            ["leader", "block", "row"],
+            ["leader", "grid", "block", "row"],
             partial(_join_cell, self._similarity, spanning),
             "a bigint, b bigint, overlap bigint",
         )
@@ -246,6 +292,12 @@ def _summed(batches: Iterable[pa.RecordBatch]) -> np.ndarray:
     return counts.ravel()
 
 
+def _list_shingles(width: int, batches: Iterable[pa.RecordBatch]) -> Iterator[Columns]:
+    for batch in batches:
+        sets = hashed_shingles(batch["text"], width)
+        yield batch["set_id"].take(owners(sets.sizes)), sets.members.view(np.int64)
+
+
 def _join_cell(similarity: Similarity, spanning: bool, cell: pa.Table) -> Columns:
     """The links between a cell's indexed and asking sets; if ``spanning``, only enough of them."""
     indexed, queries = (np.flatnonzero(cell[role].to_numpy()) for role in ("indexed", "asks"))
