@@ -44,6 +44,19 @@ def many_partitions(spark: SparkSession) -> Iterator[None]:
     spark.conf.unset(setting)
 
 
+@pytest.fixture(params=["broadcast", "shuffled"])
+def either_join(
+    spark: SparkSession, request: pytest.FixtureRequest, monkeypatch: pytest.MonkeyPatch
+) -> Iterator[None]:
+    """Run a test twice, the second time with the joins that sides too large to broadcast get."""
+    setting = "spark.sql.autoBroadcastJoinThreshold"
+    if request.param == "shuffled":
+        monkeypatch.setattr("tillroll.workspace.MAX_BROADCAST_ROWS", -1)
+        spark.conf.set(setting, "-1")
+    yield
+    spark.conf.unset(setting)
+
+
 @pytest.fixture(scope="session")
 def sample_dir() -> str:
     """The medium-sized sample tables."""

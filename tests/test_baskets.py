@@ -8,7 +8,6 @@ import pytest
 
 from tests.building import basket_lines, cleaned, line, write_table
 from tests.comparing import assert_rows, plain_rows
-from tillroll import workspace
 from tillroll.operators import itemsets, rule_views
 from tillroll.operators.graph import connected_components
 from tillroll.operators.rules import derive_rules, recommend, with_product_names
@@ -52,6 +51,7 @@ def test_a_set_exactly_at_the_support_is_frequent(mined):
     assert_itemsets(mined, frequent(7))
 
 
+@pytest.mark.usefixtures("either_join")
 @pytest.mark.parametrize("min_size", [2, 3])
 def test_small_baskets_are_not_mined(lines, min_size):
     assert_itemsets(itemsets.mine_itemsets(lines, 0.1, min_size), frequent(10, min_size))
@@ -64,18 +64,6 @@ def test_mining_stops_at_the_largest_size_asked_for(lines, max_size):
     assert_itemsets(itemsets.mine_itemsets(lines, 0.03, 1, max_size), small)
 
 
-def test_sets_and_recommendations_are_the_same_without_broadcasts(lines, mined, monkeypatch):
-    rules = derive_rules(mined, min_confidence=0.4)
-    broadcast = plain_rows(recommend(lines, rules))
-    monkeypatch.setattr(workspace, "MAX_BROADCAST_ROWS", -1)
-    lines.sparkSession.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
-    try:
-        assert_itemsets(itemsets.mine_itemsets(lines, 0.07, min_basket_size=1), frequent(7))
-        assert_rows(recommend(lines, rules), broadcast)
-    finally:
-        lines.sparkSession.conf.unset("spark.sql.autoBroadcastJoinThreshold")
-
-
 def test_a_giant_basket_counts_in_full(spark):
     giant = ["A", "B", *map(str, range(3000))]
     lines = cleaned(spark, basket_lines([giant, "AB", "AC"]))
@@ -102,6 +90,7 @@ def test_every_split_of_a_set_is_a_rule(mined):
     assert rules.select("rule_id").distinct().count() == len(expected)
 
 
+@pytest.mark.usefixtures("either_join")
 def test_rules_recommend_what_a_basket_lacks(lines, mined):
     rules = derive_rules(mined, min_confidence=0.4)
     fired = Counter(

@@ -6,6 +6,7 @@ import pytest
 from tests.comparing import assert_rows, plain_rows, records
 from tillroll.operators import clustering, mixture
 from tillroll.queries import customers as queries
+from tillroll.queries.serving import cluster_label_distribution
 from tillroll.workspace import local_frame
 
 VALUES = "customer_id string, recency int, frequency bigint, monetary double"
@@ -78,6 +79,16 @@ def test_the_job_repeats_the_clusters_and_keeps_the_scores(spark, data_dir, prof
     assert list(found.cluster_label) == [profiles[label]["cluster_label"] for label in labels]
 
 
+def test_the_served_labels_count_the_customers_of_their_clusters(spark, data_dir):
+    profiles = records(queries.cluster_profiles(spark, data_dir))
+    served = records(cluster_label_distribution(spark, data_dir))
+    assert sorted(cluster for row in served for cluster in row["clusters"]) == [0, 1, 2, 3, 4]
+    for row in served:
+        own = [profile for profile in profiles if profile["cluster"] in row["clusters"]]
+        assert {profile["cluster_label"] for profile in own} == {row["cluster_label"]}
+        assert sum(profile["customer_count"] for profile in own) == row["customer_count"]
+
+
 def test_the_sweep_reports_the_cost_and_silhouette_of_settled_centres(spark, data_dir, points):
     sweep = records(queries.cluster_count_sweep(spark, data_dir))
     assert sorted(row["k"] for row in sweep) == list(range(2, 11))

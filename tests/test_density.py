@@ -1,6 +1,7 @@
 """Density-based clusters, against their definition over all pairs of points."""
 
 import numpy as np
+import pytest
 
 from tests.comparing import assert_rows, plain_rows
 from tillroll.operators.clustering import FEATURES
@@ -26,6 +27,7 @@ def by_definition(rows, radius=0.5, min_points=5):
             yield customer, "noise", None
 
 
+@pytest.mark.usefixtures("either_join")
 def test_clumps_that_barely_touch_or_barely_miss_each_other(spark):
     draw = np.random.default_rng(10)
     clumps = [draw.uniform(0, 0.2, (40, 3)) + 0.42 * step for step in range(-6, 6)]
