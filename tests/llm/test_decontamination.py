@@ -9,7 +9,7 @@ from hypothesis import strategies as st
 
 from tests.llm.building import ODD_TEXTS, by_id, documents, prose, table
 from tests.llm.plain import greedy_tiles
-from tillroll.llm.arrays import scramble
+from tillroll.llm.arrays import scramble, window_hashes
 from tillroll.llm.decontamination import find_contamination
 from tillroll.llm.tiling import tile
 
@@ -24,6 +24,20 @@ def test_tiles_are_those_of_trying_every_match(pattern, other, turn, min_match):
     assert tile(*hashed, min_match) == greedy_tiles(pattern, text, min_match)
 
 
+def test_long_runs_of_one_word_are_tiled_without_pairing_their_windows():
+    pattern = scramble(np.array([0] * 3000 + [1] + [0] * 2000 + [1] + [0] * 3))
+    text = scramble(np.zeros(300_000, int))
+    assert tile(pattern, text, 4) == [(0, 0, 3000), (3001, 3000, 2000)]
+
+
+def test_windows_with_equal_hashes_are_no_tile_unless_their_words_are_equal():
+    # A Thue-Morse sequence and its complement collide under every polynomial hash modulo 2^64.
+    bits = np.array([number.bit_count() % 2 for number in range(2048)])
+    pattern, text = scramble(bits), scramble(1 - bits)
+    assert window_hashes(pattern, 2048) == window_hashes(text, 2048)
+    assert tile(pattern, text, 4) == [(0, 1024, 1024), (1024, 0, 1024)]
+
+
 def test_reordered_and_restyled_items_are_caught_from_half_their_words(spark):
     draw = random.Random(1)
     item = prose(draw, 24, "fr").split()

@@ -1,17 +1,14 @@
 """Greedy string tiling by running Karp-Rabin matching (Wise, 1993)."""
 
-from collections import defaultdict
+from bisect import bisect_left
+from collections import deque
 from collections.abc import Iterator
-from heapq import heapify, heappop, heappush
-from itertools import groupby
 from typing import NamedTuple
 
 import numpy as np
 
 from tillroll.llm.arrays import offsets_of, window_hashes
 
-_FIRST_SEARCH_LENGTH = 16
-
 
 class Tile(NamedTuple):
     """Words that a pattern and a text share, each of which lies in no other tile."""
@@ -21,66 +18,74 @@ class Tile(NamedTuple):
     length: int
 
 
+class _Side(NamedTuple):
+    """The words of the pattern or of the text, and which of them a tile may still cover."""
+
+    words: np.ndarray
+    free: np.ndarray
+
+    def windows(self, width: int) -> tuple[np.ndarray, np.ndarray]:
+        """The start and the Karp-Rabin hash of every ``width`` free words in a row."""
+        free_before = offsets_of(self.free)
+        starts = np.flatnonzero(free_before[width:] - free_before[:-width] == width)
+        return starts, window_hashes(self.words, width)[starts]
+
+    def still_free(self, start: int, width: int) -> bool:
+        """No tile is shorter than the window, so one that overlaps it covers one of its ends."""
+        return self.free[start] and self.free[start + width - 1]
+
+
 def tile(pattern: np.ndarray, text: np.ndarray, min_match: int) -> list[Tile]:
     """Mark the longest unmarked match of two word sequences until none has ``min_match`` words.
 
-    Of equally long matches, the earliest in the pattern and then in the text goes first. Each
-    pass finds the matches of at least a search length by their hashes, then halves that length.
+    Of equally long matches, the earliest in the pattern and then in the text goes first. The search
+    length is bisected to that of the longest match, and one pass marks all matches of that length.
+    Pairs of equal windows are never listed, so a table of zeros costs no more than other text.
     """
-    pattern_free, text_free = np.ones(len(pattern), bool), np.ones(len(text), bool)
-    tiles = []
-    search = max(min_match, _FIRST_SEARCH_LENGTH)
-    while True:
-        queue = list(_maximal_matches(pattern, pattern_free, text, text_free, search))
-        heapify(queue)
-        while queue:
-            negated, p, t = heappop(queue)
-            free = pattern_free[p : p - negated] & text_free[t : t - negated]
-            if free.all():
-                tiles.append(Tile(p, t, len(free)))
-                pattern_free[p : p + len(free)] = text_free[t : t + len(free)] = False
-                continue
-            for shift, length in _true_runs(free, search):
-                heappush(queue, (-length, p + shift, t + shift))
-        if search == min_match or pattern_free.sum() < min_match:
-            return tiles
-        search = max(min_match, search // 2)
-
-
-def _maximal_matches(
-    pattern: np.ndarray,
-    pattern_free: np.ndarray,
-    text: np.ndarray,
-    text_free: np.ndarray,
-    search: int,
-) -> Iterator[tuple[int, int, int]]:
-    """(-length, pattern start, text start) of the unmarked matches of ``search`` words or more."""
-    pattern_starts, pattern_hashes = _free_windows(pattern, pattern_free, search)
-    text_starts, text_hashes = _free_windows(text, text_free, search)
-    starts_of = defaultdict(list)
-    for p, window in zip(pattern_starts.tolist(), pattern_hashes.tolist()):
-        starts_of[window].append(p)
-    hits = np.isin(text_hashes, pattern_hashes)
-    hit_windows = zip(text_starts[hits].tolist(), text_hashes[hits].tolist())
-    for diagonal in {t - p for t, window in hit_windows for p in starts_of[window]}:
-        p, t = max(0, -diagonal), max(0, diagonal)
-        size = min(len(pattern) - p, len(text) - t)
-        ours, theirs = slice(p, p + size), slice(t, t + size)
-        matching = (pattern[ours] == text[theirs]) & pattern_free[ours] & text_free[theirs]
-        for shift, length in _true_runs(matching, search):
-            yield -length, p + shift, t + shift
-
-
-def _free_windows(words: np.ndarray, free: np.ndarray, width: int) -> tuple[np.ndarray, np.ndarray]:
-    free_before = offsets_of(free)
-    starts = np.flatnonzero(free_before[width:] - free_before[:-width] == width)
-    return starts, window_hashes(words, width)[starts]
-
-
-def _true_runs(flags: np.ndarray, shortest: int) -> Iterator[tuple[int, int]]:
-    start = 0
-    for flag, run in groupby(flags.tolist()):
-        length = len(list(run))
-        if flag and length >= shortest:
-            yield start, length
-        start += length
+    ours = _Side(pattern, np.ones(len(pattern), bool))
+    places, theirs = _around_seeds(ours, text, min_match)
+    tiles, length = [], min(len(pattern), len(places)) + 1
+    while (length := _longest_match(ours, theirs, range(min_match, length))) >= min_match:
+        tiles += (Tile(p, int(places[t]), length) for p, t in _mark(ours, theirs, length))
+    return tiles
+
+
+def _around_seeds(ours: _Side, text: np.ndarray, min_match: int) -> tuple[np.ndarray, _Side]:
+    """The places and words of the text's shared seeds. A marked word stands in for each gap."""
+    seeds = np.flatnonzero(np.isin(window_hashes(text, min_match), ours.windows(min_match)[1]))
+    covered = np.zeros(len(text), bool)
+    for shift in range(min_match):
+        covered[seeds + shift] = True
+    places = np.flatnonzero(covered | np.roll(covered, 1))
+    return places, _Side(text[places], covered[places])
+
+
+def _longest_match(ours: _Side, theirs: _Side, lengths: range) -> int:
+    """The last length at which free windows share a hash; one less than the first if none."""
+
+    def unmatched(length: int) -> bool:
+        hashes = set(ours.windows(length)[1].tolist())
+        return not hashes or hashes.isdisjoint(theirs.windows(length)[1].tolist())
+
+    return lengths.start + bisect_left(lengths, True, key=unmatched) - 1
+
+
+def _mark(ours: _Side, theirs: _Side, length: int) -> Iterator[tuple[int, int]]:
+    """Give each free window of the pattern the first free one of the text with the same words."""
+    (our_starts, our_hashes), (starts, hashes) = ours.windows(length), theirs.windows(length)
+    starts_of = {window: deque() for window in our_hashes.tolist()}
+    for t, window in zip(starts.tolist(), hashes.tolist()):
+        if window in starts_of:
+            starts_of[window].append(t)
+
+    for p, window in zip(our_starts.tolist(), our_hashes.tolist()):
+        if not ours.still_free(p, length):
+            continue
+        waiting, words = starts_of[window], ours.words[p : p + length]
+        while waiting and not theirs.still_free(waiting[0], length):
+            waiting.popleft()
+        for t in waiting:
+            if theirs.still_free(t, length) and (words == theirs.words[t : t + length]).all():
+                ours.free[p : p + length] = theirs.free[t : t + length] = False
+                yield p, t
+                break
