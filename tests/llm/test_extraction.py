@@ -55,6 +55,25 @@ def test_a_wrapper_is_not_furniture_whatever_its_name(opening):
     assert main_text(opening + BODY).split("\n\n") == PARAGRAPHS
 
 
+@pytest.mark.parametrize("opening", ["<form id=page>", "<div class=layout-sidebar-left>"])
+def test_the_wrapper_of_a_page_that_marks_no_main_part_is_layout_too(opening):
+    page = f"""{opening}<nav>{MENU}</nav><div><h1>Title</h1>{BODY}</div>
+        <div class=sidebar>{BODY}</div><div id=comments>{BODY * 3}</div>"""
+    assert main_text(page).split("\n\n") == ["Title", *PARAGRAPHS]
+
+
+def test_only_a_form_is_layout_without_a_top_heading():
+    assert main_text(f"<form><div>{BODY}</div></form>").split("\n\n") == PARAGRAPHS
+    assert main_text(f"<div class=cookie-notice>{BODY}</div>") == ""
+
+
+def test_furniture_with_a_top_heading_of_its_own_is_no_layout():
+    comments = f"<div id=comments><h1>Comments</h1>{BODY}</div>"
+    assert main_text(f"<div><h1>Short</h1><p>Yes.</div>{comments}") == "Short\n\nYes."
+    assert main_text("<div class=masthead><h1>Site</h1><p>News, daily.</div>") == ""
+    assert main_text("<form><label>Your name, please:</label></form>") == ""
+
+
 def test_references_are_decoded_once_and_inline_markup_joins_up():
     page = "<article><p> a&amp;lt;b&nbsp;&eacute;&#x1F600;\n\t<b>c<i>d</b>e<br>f<!--g--><p>h</div>"
     assert main_text(page) == "a&lt;b é😀 cde f\n\nh"

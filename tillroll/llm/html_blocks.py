@@ -1,6 +1,7 @@
 """Reading a web page as blocks of text, each with the path of tags that leads to it."""
 
 import re
+from collections import Counter
 from collections.abc import Iterable
 from dataclasses import dataclass, field
 from html.parser import HTMLParser
@@ -40,6 +41,8 @@ _FURNITURE_WORDS = frozenset(
 )
 # ... unless the name begins with one of these, and so tells a state or a topic.
 _QUALIFIERS = frozenset("category has is no tag with without".split())
+# A masthead with its motto, or a form with its labels, has fewer characters than this.
+_LEAST_LAYOUT_PROSE = 300
 _NAME_WORDS = re.compile(r"[A-Z]?[a-z]+|[A-Z]+(?![a-z])")
 # A character reference far beyond Unicode, which Python may refuse to read as a number.
 _ENDLESS_NUMBER = re.compile(r"&#[0-9]{100,};?")
@@ -63,6 +66,8 @@ class Element:
     # The path of the nearest article around it, or 0.
     article: int = 0
     block: "Element | None" = None
+    # Its visible characters outside links and headings; once it is closed, also those of its parts.
+    prose: int = 0
 
     @property
     def is_content(self) -> bool:
@@ -139,17 +144,25 @@ class _PageReader(HTMLParser):
         while self._open.get(tag):
             closed, self._current = self._current, self._current.parent
             self._open[closed.tag] -= 1
+            self._current.prose += closed.prose
             if closed.tag in _BLOCKS:
                 self._end_block()
             if closed.tag == tag:
                 break
 
     def handle_data(self, data: str) -> None:
-        if not self._current.hidden:
-            self._blocks[-1].append((data, self._current))
+        if self._current.hidden:
+            return
+        self._blocks[-1].append((data, self._current))
+        if not (self._current.link or self._current.block.tag in _HEADINGS):
+            self._current.prose += len(data.strip())
 
     def close(self) -> None:
         super().close()
+        while self._current.parent:
+            self.handle_endtag(self._current.tag)
+        if not any(element.in_main for element in self._elements):
+            self._acquit_unmarked_layout(self._current.prose)
         for element in self._elements:
             parent = element.parent
             element.furniture |= parent.furniture
@@ -205,6 +218,19 @@ class _PageReader(HTMLParser):
             element.byline = element.tag == "header" and element.in_main
             element = element.parent
 
+    def _acquit_unmarked_layout(self, page_prose: int) -> None:
+        """Without a main part, layout is what holds most of the prose and all the top headings.
+
+        On a page without top headings only a form can be that, as some sites put one around all.
+        """
+        titles = Counter(element for element in self._elements if element.tag == "h1")
+        page_titles = len(titles)
+        for element in reversed(self._elements):
+            titles[element.parent] += titles[element]
+            encloses = titles[element] == page_titles and (page_titles or element.tag == "form")
+            if encloses and element.prose > max(page_prose / 2, _LEAST_LAYOUT_PROSE):
+                element.furniture = element.tag in _FURNITURE - {"form"}
+
     def _end_block(self) -> None:
         if self._blocks[-1] and not self._current.hidden:
             self._blocks.append([])
