@@ -43,9 +43,19 @@ def test_differencing_gives_the_textbook_partitions():
 
 
 def test_the_window_count_rises_when_a_window_overflows():
-    assert len(fill_windows([8, 7, 6, 5, 4], capacity=16, max_count=5)) == 2
-    assert fill_windows([8, 7, 6, 5, 4], capacity=15, max_count=5) == [[0], [1, 4], [2, 3]]
-    assert fill_windows([8, 7, 6, 5, 4], capacity=15, max_count=2) is None
+    assert fill_windows([8, 7, 6, 5, 4], capacity=16, slack=0) == ([[0, 2], [1, 3, 4]], [])
+    assert fill_windows([8, 7, 6, 5, 4], capacity=15, slack=1) == ([[0, 2], [1], [3, 4]], [])
+    assert fill_windows([8, 7, 6, 5, 4], capacity=15, slack=0) == ([], [0, 1, 2, 3, 4])
+
+
+@given(st.lists(st.integers(1, 50), max_size=80), st.integers(0, 49))
+@settings(deadline=None, database=None)
+def test_each_piece_is_dealt_once_and_only_one_window_adds_to_the_slack(lengths, slack):
+    windows, left = fill_windows(lengths, 50, slack)
+    loads = [sum(lengths[piece] for piece in window) for window in windows]
+    assert sorted(sum(windows, left)) == list(range(len(lengths)))
+    assert max(loads, default=0) <= 50
+    assert sum(loads) > (len(loads) - 1) * (50 - slack)
 
 
 def test_the_sequences_give_back_every_document_on_any_partitioning(spark):
@@ -56,7 +66,7 @@ def test_the_sequences_give_back_every_document_on_any_partitioning(spark):
     sequences = sorted(packed.collect())
     assert sequences == sorted(pack_documents(docs.repartition(5), VOCABULARY, options).collect())
     assert len({row.sequence_id for row in sequences}) == len(sequences)
-    assert sum(row.n_tokens for row in sequences) > 0.97 * 128 * len(sequences)
+    assert sum(row.n_tokens for row in sequences) > 0.98 * 128 * len(sequences)
     for row in sequences:
         ends = list(accumulate(piece.length for piece in row.pieces))
         assert [piece.offset for piece in row.pieces] == [0, *ends[:-1]]

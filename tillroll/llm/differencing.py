@@ -40,17 +40,28 @@ def _merge(first: _Partial, second: _Partial, count: int) -> _Partial:
     return _Partial(-spread, first.number, heaviest, more)
 
 
-def fill_windows(lengths: list[int], capacity: int, max_count: int) -> list[list[int]] | None:
-    """Deal pieces into windows of at most ``capacity``; None if ``max_count`` do not suffice.
+def fill_windows(
+    lengths: list[int], capacity: int, slack: int
+) -> tuple[list[list[int]], list[int]]:
+    """Deal pieces into windows of at most ``capacity``: the windows, and the pieces left over.
 
     Differencing starts with as many windows as the total length needs. Whenever a window exceeds
-    the capacity, the count rises by what the excess needs, and the pieces are dealt again.
+    the capacity, the count rises by what the excess needs. Windows within ``slack`` of being full
+    are then kept, and the pieces of the others are dealt again. They are left over once the count
+    has risen so far that their windows would lack more than ``slack`` on average.
     """
+    filled, left = [], list(range(len(lengths)))
     count = -(-sum(lengths) // capacity)
-    while count <= max_count:
-        windows = balance(lengths, count)
+    while left and count <= -(-sum(lengths[piece] for piece in left) // (capacity - slack)):
+        windows = balance([lengths[piece] for piece in left], count)
         excess = sum(load - capacity for load, _ in windows if load > capacity)
-        if not excess:
-            return sorted(sorted(pieces) for _, pieces in windows)
         count += -(-excess // capacity)
-    return None
+        dealt, left = left, []
+        for load, places in windows:
+            pieces = sorted(dealt[place] for place in places)
+            if not excess or capacity - slack <= load <= capacity:
+                filled.append(pieces)
+                count -= 1
+            else:
+                left += pieces
+    return sorted(filled), sorted(left)

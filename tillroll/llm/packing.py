@@ -32,7 +32,7 @@ class PackingSettings:
 
     capacity: int = 2048
     end_id: int = 1
-    # Documents that fit in a sequence stay whole, unless a pool's padding would exceed this share.
+    # Documents that fit in a sequence stay whole, unless theirs would pad more than this share.
     max_padding: float = 0.02
     pool_bytes: int = 4 << 20
 
@@ -56,8 +56,8 @@ def pack_documents(
     they occur, a null ``doc_id`` stays null, and other columns are ignored. The result does not
     depend on how the input is partitioned, unless the repeats of a single row outweigh a pool.
     """
-    if settings.capacity < 1:
-        raise ValueError("capacity must be positive")
+    if settings.capacity < 1 or not 0 <= settings.max_padding < 1:
+        raise ValueError("capacity must be positive, and max_padding at least 0 and below 1")
     context = docs.sparkSession.sparkContext
     definition = context.broadcast(Path(tokenizer_path).read_text(encoding="utf-8"))
     pools = scatter(docs.select("doc_id", "text"), settings.pool_bytes, _DOCUMENT_BYTES)
@@ -106,19 +106,23 @@ def _pack_pool(members: pa.Table, encoder: Encoder, settings: PackingSettings) -
 
 
 def _plan_sequences(sizes: list[int], settings: PackingSettings) -> list[list[_Piece]]:
-    """Long documents fill sequences of their own. Their tails and the short ones are packed."""
-    capacity = settings.capacity
-    full = [
+    """Long documents fill sequences of their own. Their tails and the short ones are packed.
+
+    Only pieces that differencing leaves over are cut further.
+    """
+    capacity, slack = settings.capacity, int(settings.max_padding * settings.capacity)
+    sequences = [
         [_Piece(capacity, doc, start)]
         for doc, size in enumerate(sizes)
         for start in range(0, size - capacity + 1, capacity)
     ]
     tails = ((doc, *divmod(size, capacity)) for doc, size in enumerate(sizes))
     pieces = [_Piece(rest, doc, filled * capacity) for doc, filled, rest in tails if rest]
-    allowed = parts_for(int(sum(sizes) / (1 - settings.max_padding)), capacity) - len(full)
-    while (windows := fill_windows([p.length for p in pieces], capacity, allowed)) is None:
-        pieces = _cut_longest(pieces)
-    return full + [[pieces[number] for number in window] for window in windows]
+    while pieces:
+        windows, left = fill_windows([piece.length for piece in pieces], capacity, slack)
+        sequences += ([pieces[number] for number in window] for window in windows)
+        pieces = _cut_longest([pieces[number] for number in left])
+    return sequences
 
 
 def _cut_longest(pieces: list[_Piece]) -> list[_Piece]:
