@@ -5,6 +5,7 @@ baskets are held as *branches*: a ``prefix`` that some ``baskets`` contain, and
 their later products. Only products that extend a prefix to a frequent set stay in its tails, so a
 set is counted only if two of its subsets are frequent and a basket holds it. Every level is a
 DataFrame, and counts are combined before they are shuffled, so a best seller burdens no one task.
+Branches are stored only after pruning; before it, their size is quadratic in that of a basket.
 """
 
 import math
@@ -16,13 +17,7 @@ from pyspark.sql import DataFrame
 
 from tillroll.functions.expressions import named
 from tillroll.operators.baskets import count_baskets, line_counts, reduced_baskets
-from tillroll.workspace import (
-    broadcast_if_few,
-    checkpoint,
-    checkpoint_measuring,
-    concurrently,
-    join_side,
-)
+from tillroll.workspace import broadcast_if_few, checkpoint, checkpoint_measuring, concurrently
 
 
 @dataclass(frozen=True)
@@ -39,13 +34,17 @@ def mine_itemsets(
     """Every set of up to ``max_size`` products that at least ``min_support`` of baskets hold."""
     if not 0 < min_support <= 1:
         raise ValueError(f"The minimum support must lie in (0, 1], not {min_support}")
-    total, lines = concurrently(
+    total, (lines, seen) = concurrently(
         cleaned.sparkSession,
-        [lambda: count_baskets(cleaned, min_basket_size), lambda: checkpoint(line_counts(cleaned))],
+        [
+            lambda: count_baskets(cleaned, min_basket_size),
+            lambda: checkpoint_measuring(line_counts(cleaned), lines="coalesce(sum(lines), 0)"),
+        ],
     )
     needed = max(math.ceil(Fraction(str(min_support)) * total), 1)
     # A product is in no more baskets than lines, so the others can go before baskets are listed.
-    possible = join_side(lines.where(f"lines >= {needed}").select("stock_code"))
+    possible = lines.where(f"lines >= {needed}").select("stock_code")
+    possible = broadcast_if_few(possible, seen["lines"] // needed)
     branches = checkpoint(
         reduced_baskets(cleaned, possible, min_basket_size)
         .groupBy(*named(prefix="CAST(array() AS ARRAY<STRING>)", tail="stock_codes"))
@@ -54,15 +53,13 @@ def mine_itemsets(
 
     levels = [checkpoint(_frequent_extensions(branches, needed))]
     while len(levels) != max_size:
-        branches, seen = checkpoint_measuring(_branch_out(branches), branches="count(*)")
-        if not seen["branches"]:
-            break
+        branches = _branch_out(branches)
         level, seen = checkpoint_measuring(_frequent_extensions(branches, needed), sets="count(*)")
         levels.append(level)
-        extensions = level.groupBy("prefix").agg(*named(frequent="collect_list(code)"))
-        branches = branches.join(broadcast_if_few(extensions, seen["sets"]), "prefix").select(
-            "prefix", *named(tail="array_intersect(tail, frequent)"), "baskets"
-        )
+        # A frequent set of n + 1 products has n + 1 frequent subsets of n products.
+        if seen["sets"] <= len(levels) or len(levels) == max_size:
+            break
+        branches = checkpoint(_pruned(branches, level, seen["sets"]))
     itemset = named(itemset="concat(prefix, array(code))")
     return Itemsets(reduce(DataFrame.union, levels).select(*itemset, "basket_count"), total)
 
@@ -77,6 +74,16 @@ def _frequent_extensions(branches: DataFrame, needed: int) -> DataFrame:
     )
 
 
+def _pruned(branches: DataFrame, level: DataFrame, sets: int) -> DataFrame:
+    """The branches that can still grow, with only the products that the level's ``sets`` end in."""
+    extensions = level.groupBy("prefix").agg(*named(frequent="collect_list(code)"))
+    return (
+        branches.join(broadcast_if_few(extensions.where("size(frequent) > 1"), sets), "prefix")
+        .select("prefix", *named(tail="array_intersect(tail, frequent)"), "baskets")
+        .where("size(tail) > 1")
+    )
+
+
 def _branch_out(branches: DataFrame) -> DataFrame:
     """Move each product of a tail but the last into the prefix, keeping those after it."""
     return (
