@@ -74,6 +74,53 @@ def test_furniture_with_a_top_heading_of_its_own_is_no_layout():
     assert main_text("<form><label>Your name, please:</label></form>") == ""
 
 
+TITLE = "<h1>Title</h1>"
+REMARK = f"<p>{prose(_draw, 30)}, {prose(_draw, 30)}. Well said, really!</p>"
+THREAD = f"<div class=x><span><a href=/u>someone</a></span>{REMARK}</div>" * 40
+LINKS = "<a href=/>Home</a> | <a href=/about>About us</a>"
+LAYOUTS = {
+    "comments as nested articles": f"<article>{TITLE}{BODY}<article>{REMARK}</article></article>",
+    "announced comments": f"<article>{TITLE}{BODY}<h2>2 Responses</h2><ol><li>{REMARK * 2}",
+    "a long thread without names": f"<div>{TITLE}{BODY}</div><div>{THREAD}</div>",
+    "teasers": f"<article>{TITLE}{BODY}</article><article><h3>Next</h3>{REMARK}</article>",
+    "a named header": f"<div class=post-header>{TITLE}<p>By me.</div><div>{BODY}</div>",
+    "a header before paragraphs": f"<header>Site</header><div><header>{TITLE}</header>{BODY}",
+    "a lesser title": f"<article><header><h2>Title</h2><p>Monday</p></header>{BODY}</article>",
+    "a detached title": f"<div>{TITLE}<div>By me</div></div><div class=b>{BODY}</div>",
+    "a table": f"<table><tr><td>{LINKS}<td>{TITLE}{BODY}<td>See also<tr><td>Imprint</table>",
+    "one path for all": f"<div><p>{LINKS}</div><div>{TITLE}{BODY}</div><div><p>Imprint.</div>",
+    "hidden parts": f"<article>{TITLE}{BODY}<div aria-hidden=true>Close.</div></article>",
+}
+
+
+@pytest.mark.parametrize("layout", LAYOUTS)
+def test_the_same_article_is_found_in_every_layout(layout):
+    assert main_text(LAYOUTS[layout]).split("\n\n") == ["Title", *PARAGRAPHS]
+
+
+def test_menus_and_notices_on_the_path_of_the_text_go_from_its_ends():
+    page = f"<p>{LINKS}</p>{BODY}<p>&copy; Example Ltd.</p>"
+    assert main_text(page).split("\n\n") == PARAGRAPHS
+
+
+def test_a_lead_between_title_and_text_stays():
+    page = f"<div>{TITLE}<div class=a><p>In short.</div><div class=b>{BODY}</div></div>"
+    assert main_text(page).split("\n\n") == ["Title", "In short.", *PARAGRAPHS]
+
+
+def test_parts_of_an_article_that_resemble_comments_stay():
+    topic = f"<article>{TITLE}<h2>Comments</h2>{BODY}</article>"
+    assert main_text(topic).split("\n\n") == ["Title", "Comments", *PARAGRAPHS]
+    updates = f"<article>{TITLE}<article>{BODY}</article></article>"
+    assert main_text(updates).split("\n\n") == ["Title", *PARAGRAPHS]
+    picks = "".join(f"<div><a href=/shop>Pick</a><p>{text}</div>" for text in PARAGRAPHS)
+    assert set(PARAGRAPHS) < set(main_text(f"<div>{TITLE}{picks}</div>").split("\n\n"))
+
+
+def test_a_stray_end_of_a_paragraph_parts_the_text():
+    assert main_text("<div>One.</p>Two.</div>") == "One.\n\nTwo."
+
+
 def test_references_are_decoded_once_and_inline_markup_joins_up():
     page = "<article><p> a&amp;lt;b&nbsp;&eacute;&#x1F600;\n\t<b>c<i>d</b>e<br>f<!--g--><p>h</div>"
     assert main_text(page) == "a&lt;b é😀 cde f\n\nh"
@@ -85,7 +132,8 @@ def test_deep_and_long_pages_are_read_whole():
 
 
 # Deliberately broken markup, made up for the test.
-FRAGMENTS = "< > </ <p> </p> <li> <td> <![ <! <a <svg/> <main> &# 9 x ] ' =".split()
+FRAGMENTS = """< > </ <p> </p> <li> <td> <![ <! <a <svg/> <main> &# 9 x ] ' = <h1> </h1> <h2> <div>
+    <header> <article> </article> <a/href=x> Comments ©""".split()
 
 
 @given(st.lists(st.sampled_from(FRAGMENTS)))

@@ -25,6 +25,8 @@ _SMOOTHING = 0.9
 _LEAST_PUNCTUATION = 0.1
 _MAX_LINK_SHARE = 0.7
 _PUNCTUATION = regex.compile(r"[\p{Sentence_Terminal}\p{Terminal_Punctuation}]")
+_COPYRIGHT = regex.compile(r"©|(\(c\)|copyright) \d{4}|all rights reserved", regex.IGNORECASE)
+_LONGEST_NOTICE = 120
 
 
 def extract_articles(pages: DataFrame, threshold: float = THRESHOLD) -> DataFrame:
@@ -52,12 +54,35 @@ def main_text(html: str, threshold: float = THRESHOLD) -> str:
 
     scores = _smoothed({path: _fused_ratio(own) for path, own in paths.items()}, page)
     least = threshold * max(scores.values(), default=0)
-    texts, next_is_content = [], False
-    for block in reversed(blocks):
+    chosen, next_is_content = [], False
+    for place, block in reversed(list(enumerate(blocks))):
         next_is_content = scores[block.path] >= least or (block.heading and next_is_content)
-        if next_is_content:
-            texts.append(block.text)
-    return "\n\n".join(reversed(texts))
+        if next_is_content and (chosen or not _is_margin(block)):
+            chosen.append(place)
+    while chosen and _is_margin(blocks[chosen[-1]]):
+        chosen.pop()
+    opening = _detached_opening(blocks, chosen[-1]) if chosen else []
+    return "\n\n".join(block.text for block in opening + [blocks[at] for at in reversed(chosen)])
+
+
+def _is_margin(block: Block) -> bool:
+    """Whether a block at either end of the text is a menu or notice that merely shares its path."""
+    if block.in_main or block.heading:
+        return False
+    return _mostly_links([block]) or (
+        len(block.text) <= _LONGEST_NOTICE and bool(_COPYRIGHT.search(block.text))
+    )
+
+
+def _detached_opening(blocks: list[Block], first: int) -> list[Block]:
+    """The title and the lead paragraphs before a text that begins without a heading."""
+    start = blocks[first]
+    before = [block for block in blocks[:first] if block.in_main == start.in_main]
+    titles = [place for place, block in enumerate(before) if block.tag == "h1"]
+    if start.heading or not titles:
+        return []
+    title, *between = before[titles[-1] :]
+    return [title, *(one for one in between if one.tag == "p" and _PUNCTUATION.match(one.text[-1]))]
 
 
 def _fused_ratio(blocks: list[Block]) -> float:

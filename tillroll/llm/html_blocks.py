@@ -1,15 +1,14 @@
 """Reading a web page as blocks of text, each with the path of tags that leads to it."""
 
 import re
-from collections import Counter
-from collections.abc import Iterable
 from dataclasses import dataclass, field
 from html.parser import HTMLParser
 
+from tillroll.llm.html_layout import HEADINGS, SET_APART, Element, Pieces, eligible_passages
+
 # Elements by their role in the HTML standard.
 _VOID = frozenset("area base br col embed hr img input link meta param source track wbr".split())
-_HEADINGS = frozenset("h1 h2 h3 h4 h5 h6".split())
-_BLOCKS = _HEADINGS | frozenset(
+_BLOCKS = HEADINGS | frozenset(
     """address article aside blockquote body caption center dd details dialog div dl dt fieldset
     figcaption figure footer form header hgroup hr html legend li main menu nav ol p pre search
     section summary table tbody td tfoot th thead tr ul""".split()
@@ -18,7 +17,7 @@ _NOT_PROSE = frozenset(
     """audio button canvas datalist iframe noembed noframes noscript object script select style
     svg template textarea title video""".split()
 )
-_FURNITURE = frozenset("aside dialog footer form header menu nav search".split())
+_FURNITURE = SET_APART | {"form"}
 _FURNITURE_ROLES = frozenset(
     "alert alertdialog banner complementary contentinfo dialog menu navigation search".split()
 )
@@ -34,47 +33,19 @@ _ENDED_BY = {
 }
 # Words by which class names and ids commonly announce what is not the article ...
 _FURNITURE_WORDS = frozenset(
-    """ad ads advert advertisement adverts banner breadcrumb breadcrumbs comment comments consent
-    cookie cookies copyright disqus footer header masthead menu modal nav navbar navigation
-    newsletter notice pagination popup promo related replies reply share sharing sidebar signup
-    social sponsor sponsored subscribe widget""".split()
+    """ad ads adsbygoogle advert advertisement advertising adverts banner breadcrumb breadcrumbs
+    byline comment comments consent cookie cookies copyright disqus footer gdpr header masthead menu
+    modal nav navbar navigation newsletter notice pagination popup promo related replies reply share
+    sharing sidebar signup social sponsor sponsored subscribe widget""".split()
 )
 # ... unless the name begins with one of these, and so tells a state or a topic.
 _QUALIFIERS = frozenset("category has is no tag with without".split())
-# A masthead with its motto, or a form with its labels, has fewer characters than this.
-_LEAST_LAYOUT_PROSE = 300
 _NAME_WORDS = re.compile(r"[A-Z]?[a-z]+|[A-Z]+(?![a-z])")
 # A character reference far beyond Unicode, which Python may refuse to read as a number.
 _ENDLESS_NUMBER = re.compile(r"&#[0-9]{100,};?")
 _HIDING_STYLE = re.compile(r"display\s*:\s*none|visibility\s*:\s*hidden", re.IGNORECASE)
 
 
-@dataclass(eq=False, slots=True)
-class Element:
-    """An element of a page. Inline elements have the ``path`` of the block around them."""
-
-    tag: str
-    parent: "Element | None" = None
-    path: int = 0
-    # Whether it is marked as menu, advert or the like, itself or by an element around it.
-    furniture: bool = False
-    # Whether it stands beside the title in an article's own header.
-    byline: bool = False
-    hidden: bool = False
-    link: bool = False
-    in_main: bool = False
-    # The path of the nearest article around it, or 0.
-    article: int = 0
-    block: "Element | None" = None
-    # Its visible characters outside links and headings; once it is closed, also those of its parts.
-    prose: int = 0
-
-    @property
-    def is_content(self) -> bool:
-        """Whether the markup allows that its text belongs to the article."""
-        return not (self.furniture or self.byline)
-
-
 @dataclass(slots=True)
 class Block:
     """Text between two block-level tags, with its white space collapsed."""
@@ -83,13 +54,14 @@ class Block:
     path: int
     link_chars: int
     in_main: bool
+    # The path of the nearest article around it, or 0.
     article: int
     tag: str
 
     @property
     def heading(self) -> bool:
         """Whether it is a heading of any level."""
-        return self.tag in _HEADINGS
+        return self.tag in HEADINGS
 
     @property
     def paragraph(self) -> bool:
@@ -123,10 +95,10 @@ class _PageReader(HTMLParser):
         self._current = Element("body")
         self._current.block = self._current
         self._open: dict[str, int] = {}
-        self._paths: dict[tuple[int, str, str], int] = {}
+        self._paths: dict[tuple[int, str, str, bool], int] = {}
         self._elements: list[Element] = []
         self._wrappers: set[Element] = set()
-        self._blocks: list[list[tuple[str, Element]]] = [[]]
+        self._blocks: list[Pieces] = [[]]
 
     def handle_starttag(self, tag: str, attrs: list[tuple[str, str | None]]) -> None:
         if tag in ("html", "head", "body"):
@@ -141,6 +113,9 @@ class _PageReader(HTMLParser):
             self._enter(tag, {name: value or "" for name, value in attrs})
 
     def handle_endtag(self, tag: str) -> None:
+        # As in browsers, the end of a paragraph that never began still parts the text.
+        if tag == "p" and not self._open.get(tag):
+            self._end_block()
         while self._open.get(tag):
             closed, self._current = self._current, self._current.parent
             self._open[closed.tag] -= 1
@@ -154,36 +129,31 @@ class _PageReader(HTMLParser):
         if self._current.hidden:
             return
         self._blocks[-1].append((data, self._current))
-        if not (self._current.link or self._current.block.tag in _HEADINGS):
+        if not (self._current.link or self._current.block.tag in HEADINGS):
             self._current.prose += len(data.strip())
 
     def close(self) -> None:
         super().close()
         while self._current.parent:
             self.handle_endtag(self._current.tag)
-        if not any(element.in_main for element in self._elements):
-            self._acquit_unmarked_layout(self._current.prose)
+        passages = eligible_passages(self._current, self._elements, self._blocks)
         for element in self._elements:
-            parent = element.parent
-            element.furniture |= parent.furniture
-            element.byline = (element.byline or parent.byline) and element.tag not in _HEADINGS
-        for pieces in self._blocks:
-            pieces = [(data, element) for data, element in pieces if element.is_content]
-            if text := _collapsed(data for data, _ in pieces):
-                linked = len(_collapsed(data for data, element in pieces if element.link))
-                block = pieces[0][1].block
-                place = (block.in_main, block.article, block.tag)
-                self.page.blocks.append(Block(text, block.path, linked, *place))
+            element.path = self._path(element) if element.block is element else element.parent.path
+        for text, linked, block in passages:
+            place = (block.in_main, block.article.path if block.article else 0, block.tag)
+            self.page.blocks.append(Block(text, block.path, linked, *place))
 
     def _enter(self, tag: str, attributes: dict[str, str]) -> None:
         parent = self._current
         main = tag == "main" or attributes.get("role") == "main"
         in_code = self._open.get("pre") or self._open.get("code")
+        marks = set() if main or in_code else _furniture_marks(tag, attributes)
         element = Element(
             tag,
             parent,
-            parent.path,
-            furniture=not (main or in_code) and _is_furniture(tag, attributes),
+            " ".join(_NAME_WORDS.findall(attributes.get("class") or attributes.get("id", ""))),
+            furniture=bool(marks),
+            header=marks == {"header"},
             hidden=parent.hidden or tag in _NOT_PROSE or _is_hidden(attributes),
             link=parent.link or (tag == "a" and "href" in attributes),
             in_main=parent.in_main or main or tag == "article",
@@ -192,22 +162,22 @@ class _PageReader(HTMLParser):
         )
         if tag in _BLOCKS or tag in _NOT_PROSE:
             element.block = element
-            element.path = self._path(parent.path, tag, attributes)
         if tag == "article":
-            element.article = element.path
+            element.article = element
         if main or (tag == "h1" and parent.in_main):
             self._acquit_wrappers(parent)
+        if parent.last_child:
+            parent.last_child.next_sibling = element
         self._open[tag] = self._open.get(tag, 0) + 1
         self._elements.append(element)
-        self._current = element
+        self._current = parent.last_child = element
 
-    def _path(self, parent: int, tag: str, attributes: dict[str, str]) -> int:
-        """A step of a path is a tag and the words of its class, or else of its id."""
-        name = attributes.get("class") or attributes.get("id", "")
-        step = (parent, tag, " ".join(_NAME_WORDS.findall(name)))
+    def _path(self, element: Element) -> int:
+        """A step of a path is a tag and its name. The main part shares no path with the rest."""
+        step = (element.parent.path, element.tag, element.name, element.in_main)
         if step not in self._paths:
             self._paths[step] = len(self.page.parents)
-            self.page.parents.append(parent)
+            self.page.parents.append(element.parent.path)
         return self._paths[step]
 
     def _acquit_wrappers(self, element: Element | None) -> None:
@@ -218,37 +188,25 @@ class _PageReader(HTMLParser):
             element.byline = element.tag == "header" and element.in_main
             element = element.parent
 
-    def _acquit_unmarked_layout(self, page_prose: int) -> None:
-        """Without a main part, layout is what holds most of the prose and all the top headings.
-
-        On a page without top headings only a form can be that, as some sites put one around all.
-        """
-        titles = Counter(element for element in self._elements if element.tag == "h1")
-        page_titles = len(titles)
-        for element in reversed(self._elements):
-            titles[element.parent] += titles[element]
-            encloses = titles[element] == page_titles and (page_titles or element.tag == "form")
-            if encloses and element.prose > max(page_prose / 2, _LEAST_LAYOUT_PROSE):
-                element.furniture = element.tag in _FURNITURE - {"form"}
-
     def _end_block(self) -> None:
         if self._blocks[-1] and not self._current.hidden:
             self._blocks.append([])
 
 
-def _collapsed(pieces: Iterable[str]) -> str:
-    return " ".join("".join(pieces).split())
-
-
-def _is_furniture(tag: str, attributes: dict[str, str]) -> bool:
-    if tag in _FURNITURE or attributes.get("role") in _FURNITURE_ROLES:
-        return True
-    names = f"{attributes.get('class', '')} {attributes.get('id', '')}".split()
-    if not names or tag in _HEADINGS:
-        return False
-    worded = ([word.lower() for word in _NAME_WORDS.findall(name)] for name in names)
-    return any(_FURNITURE_WORDS.intersection(w) and w[0] not in _QUALIFIERS for w in worded)
+def _furniture_marks(tag: str, attributes: dict[str, str]) -> set[str]:
+    """The tag, role and words of names by which an element declares that it is not the article."""
+    marks = {tag} & _FURNITURE
+    if attributes:
+        marks |= {attributes.get("role")} & _FURNITURE_ROLES
+    if attributes and tag not in HEADINGS:
+        for name in f"{attributes.get('class', '')} {attributes.get('id', '')}".split():
+            words = [word.lower() for word in _NAME_WORDS.findall(name)]
+            if words and words[0] not in _QUALIFIERS:
+                marks |= _FURNITURE_WORDS.intersection(words)
+    return marks
 
 
 def _is_hidden(attributes: dict[str, str]) -> bool:
-    return "hidden" in attributes or bool(_HIDING_STYLE.search(attributes.get("style", "")))
+    if "hidden" in attributes or attributes.get("aria-hidden") == "true":
+        return True
+    return bool(_HIDING_STYLE.search(attributes.get("style", "")))
