@@ -52,6 +52,16 @@ def test_an_insult_is_found_at_the_end_of_a_long_text_by_a_bounded_fit(spark):
     assert 0 <= min(harmless) <= max(harmless) < 0.3 < 0.7 < insulting <= 1
 
 
+@pytest.mark.parametrize("stem", ["zug", "therthex"])
+def test_unseen_forms_of_an_insult_are_known_by_a_short_or_long_stem(spark, stem):
+    draw = random.Random(16)
+    toxic = [n % 6 == 0 for n in range(600)]
+    texts = [f"{prose(draw, 30)} {stem if bad else stem[:-1]}{n}" for n, bad in enumerate(toxic)]
+    docs = documents(spark, texts)
+    model = fit_toxicity(docs, labelled(spark, toxic[:400]))
+    assert [score >= 0.7 for score in by_id(score_toxicity(docs, model), "toxicity")] == toxic
+
+
 def test_a_model_without_examples_is_undecided(spark):
     docs = documents(spark, ["anything"])
     assert by_id(score_toxicity(docs, fit_toxicity(docs, labelled(spark, []))), "toxicity") == [0.5]

@@ -15,7 +15,7 @@ class FitSettings:
     learning_rate: float = 0.1
     # Penalties on the summed log loss, so they matter less the more examples there are. That of
     # a weight grows with the root of its feature's frequency, as for standardised features.
-    weight_l1: float = 4.0
+    weight_l1: float = 1.0
     factor_l2: float = 0.5
     # Features are hidden at this rate, so that one that mostly has company also counts alone.
     dropout: float = 0.25

@@ -2,8 +2,8 @@
 
 The machine weighs pairs of terms as well as single ones. So it can learn that an insult is toxic
 next to the mention of a group of people although neither is toxic alone, which no sum of word
-weights can express. Terms are the words of a text and the beginnings of the longer ones, through
-which the forms of a word share their evidence.
+weights can express. Terms are the words of a text and their beginnings, through which the forms
+of a word share their evidence, however long its stem is.
 """
 
 from collections.abc import Iterable, Iterator
@@ -17,13 +17,14 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tillroll.functions.expressions import descending, double, named
-from tillroll.llm.arrays import byte_strings, changes, flat_bytes, owners
+from tillroll.llm.arrays import byte_strings, changes, flat_bytes, owners, scramble
 from tillroll.llm.corpus import Stash, scratch
 from tillroll.llm.factorization import FactorizationMachine, FitSettings, fit_machine
 from tillroll.llm.tasks import Columns, map_slices, with_results
 from tillroll.llm.words import hash_each, plain_words
 
-_STEM_BYTES = 6
+# These keep the first three to eight bytes of a word that is read as a little-endian number.
+_STEM_MASKS = np.array([[256**length - 1] for length in range(3, 9)], np.uint64)
 
 
 @dataclass(frozen=True)
@@ -136,8 +137,8 @@ def _presence(texts: pa.Array, terms: pd.Index) -> np.ndarray:
 
 
 def _hashed_terms(texts: pa.Array) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-    """Each word's text and code, and by code a row of word hashes and a row of stem hashes."""
+    """Each word's text and code, and by code a row of word hashes and one per stem length."""
     words = plain_words(texts)
     whole = hash_each(words.vocabulary)
-    stems = hash_each(word[:_STEM_BYTES] for word in words.vocabulary)
-    return owners(words.counts), words.codes, np.stack([whole, stems]).view(np.int64)
+    stems = scramble(words.vocabulary.astype("S8").view("<u8") & _STEM_MASKS)
+    return owners(words.counts), words.codes, np.vstack([whole, stems]).view(np.int64)
