@@ -89,6 +89,8 @@ LAYOUTS = {
     "a detached title": f"<div>{TITLE}<div>By me</div></div><div class=b>{BODY}</div>",
     "a table": f"<table><tr><td>{LINKS}<td>{TITLE}{BODY}<td>See also<tr><td>Imprint</table>",
     "one path for all": f"<div><p>{LINKS}</div><div>{TITLE}{BODY}</div><div><p>Imprint.</div>",
+    "behind a dialog": f"<div aria-hidden=true><main>{TITLE}{BODY}</div><dialog>Agree?</dialog>",
+    "one wrapper for all": f"<div><p>{LINKS}</p>{TITLE}{BODY}<p>Copyright 2020</div>",
     "hidden parts": f"<article>{TITLE}{BODY}<div aria-hidden=true>Close.</div></article>",
 }
 
@@ -113,6 +115,8 @@ def test_parts_of_an_article_that_resemble_comments_stay():
     assert main_text(topic).split("\n\n") == ["Title", "Comments", *PARAGRAPHS]
     updates = f"<article>{TITLE}<article>{BODY}</article></article>"
     assert main_text(updates).split("\n\n") == ["Title", *PARAGRAPHS]
+    continued = f"<article>{TITLE}<p>In short.</article><article>{BODY}</article>"
+    assert main_text(continued).split("\n\n") == ["Title", "In short.", *PARAGRAPHS]
     picks = "".join(f"<div><a href=/shop>Pick</a><p>{text}</div>" for text in PARAGRAPHS)
     assert set(PARAGRAPHS) < set(main_text(f"<div>{TITLE}{picks}</div>").split("\n\n"))
 

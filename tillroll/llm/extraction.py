@@ -67,7 +67,7 @@ def main_text(html: str, threshold: float = THRESHOLD) -> str:
 
 def _is_margin(block: Block) -> bool:
     """Whether a block at either end of the text is a menu or notice that merely shares its path."""
-    if block.in_main or block.heading:
+    if block.article or block.heading:
         return False
     return _mostly_links([block]) or (
         len(block.text) <= _LONGEST_NOTICE and bool(_COPYRIGHT.search(block.text))

@@ -198,6 +198,8 @@ def _furniture_marks(tag: str, attributes: dict[str, str]) -> set[str]:
     marks = {tag} & _FURNITURE
     if attributes:
         marks |= {attributes.get("role")} & _FURNITURE_ROLES
+    if attributes.get("aria-hidden") == "true":
+        marks.add("aria-hidden")
     if attributes and tag not in HEADINGS:
         for name in f"{attributes.get('class', '')} {attributes.get('id', '')}".split():
             words = [word.lower() for word in _NAME_WORDS.findall(name)]
@@ -207,6 +209,4 @@ def _furniture_marks(tag: str, attributes: dict[str, str]) -> set[str]:
 
 
 def _is_hidden(attributes: dict[str, str]) -> bool:
-    if "hidden" in attributes or attributes.get("aria-hidden") == "true":
-        return True
-    return bool(_HIDING_STYLE.search(attributes.get("style", "")))
+    return "hidden" in attributes or bool(_HIDING_STYLE.search(attributes.get("style", "")))

@@ -83,7 +83,7 @@ def eligible_passages(body: Element, elements: list[Element], texts: list[Pieces
         _acquit_unmarked_layout(elements, body.prose)
     _acquit_own_headers(elements)
     passages = _outside_furniture(elements, texts)
-    appendices = [*_announced(passages), *_other_articles(passages), *_threads(passages)]
+    appendices = [*_announced(passages), *_other_articles(passages), *_threads(elements, passages)]
     for element in appendices:
         element.furniture = True
     if appendices:
@@ -151,26 +151,33 @@ def _announced(passages: list[Passage]) -> Iterator[Element]:
 
 
 def _other_articles(passages: list[Passage]) -> set[Element]:
-    """If just one article has a top heading, and text too, the others are comments or teasers."""
+    """If just one article has a top heading and text, lesser ones are comments or teasers."""
     titled = {block.article for _, _, block in passages if block.tag == "h1"} - {None}
     written = {block.article for _, _, block in passages if block.tag not in HEADINGS}
     if len(titled) != 1 or not titled <= written:
         return set()
-    return {block.article for _, _, block in passages} - {None, *titled.pop().ancestry()}
+    articles, own = {block.article for _, _, block in passages} - {None}, titled.pop()
+    return {article for article in articles if article.prose < own.prose}
 
 
-def _threads(passages: list[Passage]) -> Iterator[Element]:
+def _threads(elements: list[Element], passages: list[Passage]) -> Iterator[Element]:
     """Rows of like containers that each open with a linked name, apart from the titled text."""
     title = next((block for _, _, block in passages if block.tag == "h1"), None)
     own = title and next((element for element in title.ancestry() if element.prose), None)
-    rows = defaultdict(list)
+    if not own:
+        return
+    inside = {own}
+    for element in elements:
+        if element.parent in inside:
+            inside.add(element)
+    rows = defaultdict(set)
     for (text, linked, block), following in pairwise(passages):
         signs = linked and len(text) <= _LONGEST_SIGNATURE and block.tag not in HEADINGS
         entry = following.block.parent
-        if own and signs and entry in (block, block.parent) and entry and not entry.article:
-            rows[entry.parent, entry.tag, entry.name].append(entry)
+        if signs and entry and entry in (block, block.parent) and not entry.article:
+            rows[entry.parent, entry.tag, entry.name].add(entry)
     for entries in rows.values():
-        if len(set(entries)) >= _LEAST_COMMENTS and own not in (*entries, *entries[0].ancestry()):
+        if len(entries) >= _LEAST_COMMENTS and entries.isdisjoint(inside):
             yield from entries
 
 
