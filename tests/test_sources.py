@@ -14,6 +14,7 @@ from tillroll.plans import intake
 from tillroll.plans.live import keep_by_id
 from tillroll.queries.lines import event_publish_job
 from tillroll.sources.exports import read_export_lines
+from tillroll.sources.files import Location
 from tillroll.sources.formats import FORMATS, LineSource, export_csv, overwrite
 from tillroll.sources.holidays import uk_bank_holidays
 from tillroll.sources.messages import decode_messages, from_kafka_records
@@ -121,6 +122,20 @@ def test_a_bad_field_is_null_alone_but_a_bad_payload_is_null_throughout(spark):
     assert_rows(events.select("payload", "quantity", "country"), expected)
 
 
+def test_a_payload_is_not_whole_merely_because_it_ends_in_its_only_brace(spark):
+    # Made-up payloads, deliberately corrupted.
+    payloads = [
+        'null,"event":{"Country": "UK"}',
+        '{"Country": "UK", "a": {"b": 1}',
+        '{"Country": "UK", "a": "b}',
+        '{"Description": "a\\x,"Country": "UK"}',
+        '{"Country": "UK", "UnitPrice": -INF}',
+        '{"Country": "UK", "UnitPrice": +Infinity}',
+    ]
+    events = decode_messages(frame(spark, "topic_messages", map(message, payloads)))
+    assert_rows(events.select("payload", "country"), [(payload, None) for payload in payloads])
+
+
 def test_kafka_records_become_messages(spark):
     schema = "key binary, value binary, partition int, offset long"
     record = local_frame(spark, [(b"1001", "é".encode(), 3, 70)], schema)
@@ -167,6 +182,37 @@ def test_message_files_are_written_in_invoice_time_order(spark, tmp_path, unorde
     assert table.read().count() == 9
 
 
+def published_times(folder):
+    files = sorted(folder.glob("*/part-*"), key=lambda file: file.stat().st_mtime)
+    return [pq.read_table(file)["received_at"].to_pylist() for file in files]
+
+
+def test_more_message_files_take_no_more_spark_jobs(spark, tmp_path, unordered_lines):
+    def jobs(size):
+        context, folder = spark.sparkContext, str(tmp_path / str(size))
+        context.setLocalProperty("spark.jobGroup.id", folder)
+        try:
+            intake.publish_lines(unordered_lines, folder, size)
+        finally:
+            context.setLocalProperty("spark.jobGroup.id", None)
+        return len(context.statusTracker().getJobIdsForGroup(folder))
+
+    assert 0 < jobs(1) <= jobs(100)
+    files = [times for times in published_times(tmp_path / "1") if times]
+    assert [len(times) for times in files] == [1] * 9
+    assert files == sorted(files)
+    assert not any(entry.is_dir() for entry in tmp_path.glob("*/*/*"))
+
+
+@pytest.mark.usefixtures("many_partitions")
+def test_order_holds_where_files_cannot_be_dated(spark, tmp_path, unordered_lines, monkeypatch):
+    monkeypatch.setattr(Location, "try_dating", lambda *_: False)
+    assert intake.publish_lines(unordered_lines, str(tmp_path), 2).report == {"sent": 9}
+    sent = sum(published_times(tmp_path), [])
+    assert len(sent) == 9
+    assert sent == sorted(sent)
+
+
 @pytest.mark.usefixtures("many_partitions")
 def test_a_delivery_is_one_ordered_task_or_within_the_least_lateness(spark):
     times = ["9:50", "8:00", *(f"10:0{minute}" for minute in (9, 0, 5, 7)), "23:00", "10:10"]

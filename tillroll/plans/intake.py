@@ -1,7 +1,6 @@
 """Jobs that bring data in or pass it on: exports, format copies, messages and stock changes."""
 
 from collections.abc import Callable, Sequence
-from dataclasses import replace
 from functools import partial
 
 from pyspark.sql import DataFrame
@@ -18,7 +17,7 @@ from tillroll.sources.formats import FORMATS, check_format, overwrite, overwrite
 from tillroll.sources.messages import encode_messages
 from tillroll.sources.serving import serving_table
 from tillroll.sources.tables import read_as
-from tillroll.streaming.backfill import write_deliveries
+from tillroll.streaming.backfill import append_in_order, write_deliveries
 from tillroll.workspace import checkpoint_measuring, concurrently, join_side, new_run_folder
 
 LOADED_TABLE = "loaded_lines"
@@ -81,11 +80,17 @@ def in_deliveries(messages: DataFrame, size: int) -> DataFrame:
 
 
 def publish_lines(lines: DataFrame, output: str, delivery_size: int = DELIVERY_SIZE) -> JobResult:
-    """Write order messages to a folder from which a stream reads them oldest first."""
+    """Write order messages to a folder from which a stream reads them oldest first.
+
+    Each file is a delivery of at most ``delivery_size`` messages. They are written side by side,
+    and appear in the folder one after another.
+    """
     spark, path = lines.sparkSession, f"{output}/{MESSAGES_TABLE}"
-    overwrite(order_messages(lines).limit(0), path)
-    result = send_lines(lines, lambda rows: rows.write.parquet(path, "append"), delivery_size)
-    return replace(result, tables={MESSAGES_TABLE: read_as(spark, path, "topic_messages")})
+    messages = order_messages(lines)
+    overwrite(messages.limit(0), path)
+    append_in_order(messages, "topic_offset", path, delivery_size)
+    published = read_as(spark, path, "topic_messages")
+    return reported("publish", {MESSAGES_TABLE: published}, sent=published.count())
 
 
 def send_lines(

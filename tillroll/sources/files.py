@@ -41,6 +41,11 @@ class Location:
         if self._store.exists(target._path) or not self._store.rename(self._path, target._path):
             raise OSError(f"Could not move {self._text} to {target._text}")
 
+    def try_dating(self, epoch_millis: int) -> bool:
+        """Set the time of the last change, and say whether it holds. Object stores ignore it."""
+        self._store.setTimes(self._path, epoch_millis, -1)
+        return self._store.getFileStatus(self._path).getModificationTime() == epoch_millis
+
     def remove(self) -> None:
         """Delete a folder that the caller has made itself."""
         self._store.delete(self._path, True)

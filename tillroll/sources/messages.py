@@ -21,13 +21,20 @@ def decode_messages(messages: DataFrame) -> DataFrame:
     enveloped = F.expr("""concat('{"event":', payload, ',"whole":true}')""")
     # Some senders write NaN and Infinity, which only spoil their own field.
     strict = "replace(replace(payload, 'NaN', '0'), 'Infinity', '0')"
-    is_whole = f"_envelope.whole AND json_array_length(concat('[', {strict}, ']')) = 1"
-    schema = f"event struct<{ddl(with_till_names(MESSAGE_TYPES))}>, whole boolean"
+    fits_an_array = f"json_array_length(concat('[', {strict}, ']')) = 1"
+    # Nothing trails a flawless object whose only closing brace comes last, which saves most
+    # payloads the second try. It is still needed for spellings of infinity that only Spark knows.
+    is_plain = """_envelope.flawed IS NULL AND startswith(payload, '{')
+        AND octet_length(substring_index(payload, '}', 1)) + 1 = octet_length(payload)
+        AND NOT contains(payload, 'INF') AND NOT contains(payload, '+Inf')"""
+    is_whole = f"_envelope.whole AND ({is_plain} OR {fits_an_array})"
+    schema = f"event struct<{ddl(with_till_names(MESSAGE_TYPES))}>, whole boolean, flawed string"
     fields = {name: f"_event.{TILL_NAMES[name]}" for name in MESSAGE_TYPES}
     fields["unit_price"] = finite(fields["unit_price"])
     fields["total_amount"] = finite(fields["total_amount"])
     fields["event_time"] = parse_iso_instant(fields["event_time"])
-    parsed = F.from_json(enveloped, schema, {"allowSingleQuotes": "false"})
+    options = {"allowSingleQuotes": "false", "columnNameOfCorruptRecord": "flawed"}
+    parsed = F.from_json(enveloped, schema, options)
     return (
         messages.withColumn("_envelope", parsed)
         .withColumn("_event", F.expr(f"if({is_whole}, _envelope.event, NULL)"))

@@ -1,5 +1,9 @@
 """Feeding stored rows to a live job one delivery at a time."""
 
+import re
+import time
+import uuid
+
 from pyspark.sql import DataFrame
 
 from tillroll.sources.files import Location
@@ -7,6 +11,8 @@ from tillroll.streaming.job import LiveJob
 from tillroll.workspace import new_run_folder
 
 _PREFIX = "delivery="
+# Spark names a file after its partition, and after its place among that partition's files.
+_PART_NUMBERS = re.compile(r"part-(\d+)-.*c(\d+)\.")
 
 
 def write_deliveries(rows: DataFrame, folder: str) -> dict[int, str]:
@@ -17,6 +23,32 @@ def write_deliveries(rows: DataFrame, folder: str) -> dict[int, str]:
     return {number: f"{folder}/{_PREFIX}{number}" for number in numbers}
 
 
+def append_in_order(rows: DataFrame, order: str, path: str, file_rows: int) -> None:
+    """Add rows that are sorted by ``order`` to a Parquet folder, for a stream to read in turn.
+
+    All tasks write side by side, into a folder that readers skip. The finished files, of at most
+    ``file_rows`` rows, then move in one by one with rising dates, since streams go by those.
+    On a store that cannot date a file, they are written anew one after another.
+    """
+    spark, staging = rows.sparkSession, f"{path}/_staged-{uuid.uuid4().hex}"
+    folder, staged, millis = Location(spark, path), Location(spark, staging), 0
+    try:
+        rows.write.option("maxRecordsPerFile", file_rows).parquet(staging)
+        for name in sorted(staged.child_names("part-"), key=_place_in_table):
+            file, millis = staged.child(name), max(millis + 1, time.time_ns() // 1_000_000)
+            if file.try_dating(millis):
+                file.move_to(folder.child(name))
+            else:
+                part = spark.read.schema(rows.schema).parquet(f"{staging}/{name}")
+                part.coalesce(1).sortWithinPartitions(order).write.parquet(path, "append")
+    finally:
+        staged.remove()
+
+
+def _place_in_table(file_name: str) -> tuple[int, ...]:
+    return tuple(map(int, _PART_NUMBERS.match(file_name).groups()))
+
+
 class Backfill:
     """Stored rows, split by their whole-number column ``delivery`` and handed over in its order.
 
