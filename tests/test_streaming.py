@@ -3,6 +3,7 @@
 import random
 from collections import Counter
 from concurrent.futures import ThreadPoolExecutor
+from dataclasses import replace
 from queue import Queue
 
 import pytest
@@ -133,6 +134,19 @@ def test_history_alerts_survive_restarts_and_a_repeated_batch(spark, feed, tmp_p
         assert open_windows < 0.7 * rule.check(stored).count()
 
 
+def test_products_share_state_rows_but_not_their_baselines(spark, feed):
+    rule = replace(history_alerts.demand_jump(), buckets=1)
+    table = feed.job.upsert(rule.name, rule.check(feed.stream), ["stock_code", "window_start"])
+    batches = busy_batches(4, minutes=150, late_by=19)
+    batches[2] = [row for row in batches[2] if row["stock_code"] == "A"]
+    for batch in batches:
+        feed.process(*batch)
+
+    stored = frame(spark, "purchase_events", sum(batches, []))
+    assert_rows(table.read(), plain_rows(rule.check(stored)))
+    assert spark.read.load(f"{feed.job.checkpoints}/{rule.name}", "statestore").count() == 1
+
+
 def test_quiet_batches_store_no_rows(spark, feed):
     table = live.keep_alert_table(feed.job, feed.stream, [alerts.high_demand()])
     for minutes in (0, 30):

@@ -1,8 +1,8 @@
 """Alerts that judge a product's window against all its earlier windows.
 
-Each product's running totals live in Spark's state store, so a batch costs as much as the products
-that it touches. Their windows from the first change onward are judged anew: an open window alerts
-at once, and a late event corrects the windows after it.
+Each product's running totals live in Spark's state store, in buckets by their code's hash, so a
+batch costs as much as the buckets that it touches. A product's windows from its first change onward
+are judged anew: an open window alerts at once, and a late event corrects the windows after it.
 """
 
 from collections.abc import Callable
@@ -34,12 +34,16 @@ class HistoryRule:
     Those rows have the window's ``quantity`` and, over the product's earlier windows, their number
     ``earlier_windows``, their sum ``earlier_quantity`` and ``earlier_peak``, the highest that this
     sum has ever been.
+
+    A stream deals the products into ``buckets``, best up to about a thousand to each. That number
+    must stay the same for as long as the stream's checkpoint is used.
     """
 
     name: str
     minutes: int
     lateness: int
     judge: Callable[[DataFrame], DataFrame]
+    buckets: int = 4096
 
     def check(self, events: DataFrame) -> DataFrame:
         """Judge every window. A stream's result is meant for update mode."""
@@ -61,9 +65,10 @@ class HistoryRule:
 
     def _live_totals(self, sales: DataFrame) -> DataFrame:
         sums = sales.mapInArrow(running_totals.sum_neighbours, running_totals.SUMS_SCHEMA)
+        bucket = named(bucket=f"pmod(xxhash64(stock_code), {self.buckets:d})")
         return (
-            allow_lateness(sums, self.lateness)
-            .groupBy("stock_code")
+            allow_lateness(sums.select("*", *bucket), self.lateness)
+            .groupBy("bucket")
             .applyInPandasWithState(
                 partial(running_totals.advance, 60 * self.minutes),
                 running_totals.RESULT_SCHEMA,

@@ -1,9 +1,11 @@
 """Each product's running totals as the state of a stream. This module runs inside tasks.
 
-The state is the totals over the product's closed windows, and the sums of its few open ones.
-Windows are known by their start, in seconds since the epoch.
+A product's state is the totals over its closed windows, and the sums of its few open ones.
+Windows are known by their start, in seconds since the epoch. Handing a state row to Python costs as
+much as working on hundreds of windows, so a row holds a whole bucket of products.
 """
 
+from collections import defaultdict
 from collections.abc import Iterable, Iterator
 from typing import NamedTuple
 
@@ -15,7 +17,12 @@ SUMS_SCHEMA = "stock_code string, start bigint, quantity bigint, event_time time
 _TOTALS = "earlier_quantity bigint, earlier_windows bigint, earlier_peak bigint"
 RESULT_SCHEMA = f"stock_code string, start bigint, quantity bigint, {_TOTALS}"
 _RESULT_COLUMNS = RESULT_SCHEMA.split()[::2]
-STATE_SCHEMA = f"starts array<bigint>, quantities array<bigint>, {_TOTALS}"
+# Two small tables, column by column: the open windows, and each product's totals over closed ones.
+STATE_SCHEMA = (
+    "open_codes array<string>, starts array<bigint>, quantities array<bigint>, "
+    "closed_codes array<string>, earlier_quantities array<bigint>, "
+    "earlier_windows array<bigint>, earlier_peaks array<bigint>"
+)
 
 
 class _Totals(NamedTuple):
@@ -37,29 +44,44 @@ def sum_neighbours(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch
 
 
 def advance(
-    window_seconds: int, key: tuple[str], batches: Iterable[pd.DataFrame], state: GroupState
+    window_seconds: int, _bucket: tuple[int], batches: Iterable[pd.DataFrame], state: GroupState
 ) -> Iterator[pd.DataFrame]:
-    """Add sums to a product's open windows, and return its totals from the first change onward."""
-    starts, quantities, *closed = state.get if state.exists else ([], [])
-    windows, closed = dict(zip(starts, quantities)), _Totals(*closed)
+    """Add sums to a bucket's open windows. Returns each product's totals from its first change."""
+    windows, closed = _unpack(state.get) if state.exists else ({}, {})
     # Spark reports a watermark of 0 until it has one.
     watermark = state.getCurrentWatermarkMs() / 1000 or float("-inf")
 
-    changed = float("inf")
+    changed = defaultdict(lambda: float("inf"))
     for batch in batches:
-        for start, quantity in zip(batch["start"].tolist(), batch["quantity"].tolist()):
+        columns = (batch[name].tolist() for name in ("stock_code", "start", "quantity"))
+        for code, start, quantity in zip(*columns):
             if start + window_seconds > watermark:
-                windows[start] = windows.get(start, 0) + quantity
-                changed = min(changed, start)
-
-    rows, earlier = [], closed
-    for start, quantity in sorted(windows.items()):
-        if start >= changed:
-            rows.append((*key, start, quantity, *earlier))
-        earlier = earlier.plus(quantity)
+                windows[code, start] = windows.get((code, start), 0) + quantity
+                changed[code] = min(changed[code], start)
+
+    rows, still_open, running, nothing = [], [], dict(closed), _Totals()
+    for code, start, quantity in sorted((*window, sold) for window, sold in windows.items()):
+        earlier = running.get(code, nothing)
+        if start >= changed[code]:
+            rows.append((code, start, quantity, *earlier))
+        running[code] = earlier.plus(quantity)
         if start + window_seconds <= watermark:
-            closed = earlier
-            del windows[start]
-    state.update((list(windows), list(windows.values()), *closed))
+            closed[code] = running[code]
+        else:
+            still_open.append((code, start, quantity))
+    state.update(_pack(still_open, closed))
     if rows:
         yield pd.DataFrame(rows, columns=_RESULT_COLUMNS, dtype=object)
+
+
+def _pack(windows: list[tuple[str, int, int]], closed: dict[str, _Totals]) -> tuple[list, ...]:
+    def columns(rows: Iterable[tuple]) -> list[list]:
+        return [[row[at] for row in rows] for at in range(3)]
+
+    return (*columns(windows), list(closed), *columns(closed.values()))
+
+
+def _unpack(state: tuple[list, ...]) -> tuple[dict[tuple[str, int], int], dict[str, _Totals]]:
+    open_codes, starts, quantities, closed_codes, *totals = state
+    windows = dict(zip(zip(open_codes, starts), quantities))
+    return windows, dict(zip(closed_codes, map(_Totals, *totals)))
