@@ -9,6 +9,7 @@ import pytest
 
 from tests.building import basket_lines, cleaned, line
 from tests.comparing import assert_rows, plain_rows, records
+from tillroll.operators import basket_models
 from tillroll.operators.basket_clusters import cluster_baskets, describe_basket_clusters
 from tillroll.operators.basket_models import compare_basket_models
 from tillroll.operators.baskets import basket_items
@@ -90,3 +91,29 @@ def test_equal_baskets_share_a_cluster_and_few_kinds_fill_few(spark, kinds, silh
     sizes = Counter(plain_rows(results.selectExpr("model", "cluster", "round(silhouette, 9)")))
     assert [*sizes.values()] == [3] * 2 * len(kinds)
     assert {score for _, _, score in sizes} == {silhouette}
+
+
+def test_baskets_are_not_measured_again_while_none_of_them_moves(spark, monkeypatch):
+    measure, fits = basket_models._BasketSpace._measure, []
+
+    def recording(space, baskets):
+        fits.append(measure(space, baskets))
+        return fits[-1]
+
+    monkeypatch.setattr(basket_models._BasketSpace, "_measure", recording)
+    kinds = ["AB", "CD", "EF", "GH", "IJ"]
+    assert compare_basket_models(cleaned(spark, basket_lines(kinds * 3))).count() == 30
+    assert [len(fit.clusters) for fit in fits] == [1, 5]
+
+
+@pytest.mark.usefixtures("either_join")
+def test_means_that_follow_the_moving_baskets_are_those_of_the_dense_matrix(spark):
+    held = np.random.default_rng(3).random((150, 6)) < [0.2, 0.3, 0.4, 0.5, 0.6, 0.7]
+    held = held[held.any(axis=1)]
+    points = (held - held.mean(axis=0)) / held.std(axis=0)
+    lines = basket_lines(map(str, np.flatnonzero(row)) for row in held)
+    results = compare_basket_models(cleaned(spark, lines), ClusterSettings(max_iterations=3))
+    for _, own in results.toArrow().to_pandas().groupby("model"):
+        clusters = own.cluster.to_numpy()[np.argsort(own.invoice_no.astype(int).to_numpy())]
+        assert np.bincount(clusters).max() < 0.7 * len(points)
+        assert np.allclose(own.silhouette, silhouette_of_all_pairs(points, clusters))

@@ -2,8 +2,9 @@
 
 A basket's coordinate for a product is 1 or 0, divided by its deviation over all baskets. Centring
 would move all points alike and change no distance, so the points stay sparse: a row per invoice
-and product. The clusters' means are a table too, with a row per product. Neither a basket nor a
-mean is ever held as one vector, so the catalogue and the invoices may have any size.
+and product. Of the clusters' means, a basket needs only its dot products with them, and each step
+corrects those by the baskets that have moved. Neither a basket nor a mean is ever held as one
+vector, so the catalogue and the invoices may have any size.
 """
 
 import logging
@@ -14,11 +15,17 @@ from functools import reduce
 
 from pyspark.sql import DataFrame
 
-from tillroll.functions.expressions import descending, double, named, text
+from tillroll.functions.expressions import descending, double, named, struct, text
 from tillroll.operators.baskets import basket_items
 from tillroll.operators.clustering import silhouette_columns
 from tillroll.settings import ClusterSettings
-from tillroll.workspace import broadcast_if_few, checkpoint, checkpoint_measuring, local_frame
+from tillroll.workspace import (
+    broadcast_if_few,
+    checkpoint,
+    checkpoint_measuring,
+    join_side,
+    local_frame,
+)
 
 log = logging.getLogger(__name__)
 
@@ -40,7 +47,10 @@ class _Cluster:
 
 @dataclass(frozen=True)
 class _Fit:
-    """Baskets with their ``shares`` in the clusters and squared ``distances`` to their means."""
+    """Baskets with their ``shares`` in the clusters and squared ``distances`` to their means.
+
+    ``dots`` are a basket's dot products with the sums of the clusters' points, weighted by share.
+    """
 
     baskets: DataFrame
     clusters: Sequence[_Cluster]
@@ -84,48 +94,44 @@ class _BasketSpace:
         self._settings, self._numbers = settings, range(settings.clusters)
         self._count = items.select("invoice_no").distinct().count()
         share = f"count(*) / {self._count}"
-        scale = f"coalesce(try_divide(1D, sqrt({share} * (1 - {share}))), 0D)"
-        scales, seen = checkpoint_measuring(
-            items.groupBy("stock_code").agg(*named(value=scale)),
+        # A product's weight is the square of its coordinate in the baskets that hold it.
+        weight = f"coalesce(try_divide(1D, {share} * (1 - {share})), 0D)"
+        weights, seen = checkpoint_measuring(
+            items.groupBy("stock_code").agg(*named(weight=weight, holders="count(*)")),
             products="count(*)",
-            varying="count_if(value > 0)",
-        )
-        self._products, self._dimensions = seen["products"], max(seen["varying"], 1)
-        self._cells = checkpoint(items.join(broadcast_if_few(scales, self._products), "stock_code"))
-        self._baskets = checkpoint(
-            self._cells.groupBy("invoice_no").agg(
-                *named(square="sum(value * value)", content="bit_xor(xxhash64(stock_code))")
-            )
+            varying="count_if(weight > 0)",
         )
+        self._items, self._dimensions = items, max(seen["varying"], 1)
+        self._weights = broadcast_if_few(weights, seen["products"])
 
     def start(self) -> _Fit:
         """The kinds of basket that add the most to the total variance each found a cluster."""
-        together = self._measure(self._wholly_in(self._baskets, "0"))
+        together = self._all_in_one()
         kinds = together.baskets.groupBy("content").agg(*named(spread="float(sum(distances[0]))"))
         founders = kinds.orderBy(descending("spread"), "content").take(len(self._numbers) - 1)
         contents = ", ".join(f"{founder.content}L" for founder in founders)
         cluster = f"int(array_position(CAST(array({contents}) AS ARRAY<BIGINT>), content))"
-        return self._measure(self._wholly_in(self._baskets, cluster))
+        fit, _ = self._move(together, new_cluster=cluster, new_shares=self._wholly_in(cluster))
+        return fit
 
     def refine(self, fit: _Fit, score: Callable[[_Cluster], str], soft: bool) -> _Fit:
         """Alternately move baskets to their best clusters, and the means to their baskets.
 
         If ``soft``, scores are logarithms of odds, and a basket has a share in every cluster.
         """
+        best = "int(array_position(scores, array_max(scores)) - 1)"
+        shares = self._wholly_in("new_cluster")
+        if soft:
+            odds = "exp(scores[{0}] - scores[new_cluster])"
+            shares = self._each(f"{odds} / ({' + '.join(map(odds.format, self._numbers))})")
         for _ in range(self._settings.max_iterations):
             # Rounding keeps the order of a sum from parting equal baskets at a tie.
             own = {cluster.number: f"round({score(cluster)}, 6)" for cluster in fit.clusters}
             scores = ", ".join(own.get(number, "double('-inf')") for number in self._numbers)
-            scored = fit.baskets.select("*", *named(scores=f"array({scores})"))
-            best = "int(array_position(scores, array_max(scores)) - 1)"
-            baskets = self._wholly_in(scored.withColumnRenamed("cluster", "before"), best)
-            if soft:
-                odds = [f"exp(scores[{number}] - scores[cluster])" for number in self._numbers]
-                shares = ", ".join(f"{part} / ({' + '.join(odds)})" for part in odds)
-                baskets = baskets.drop("shares").select("*", *named(shares=f"array({shares})"))
-            baskets, seen = checkpoint_measuring(baskets, moved="count_if(cluster <> before)")
-            fit = self._measure(baskets)
-            if seen["moved"] <= _SETTLED * self._count:
+            fit, moved = self._move(
+                fit, scores=f"array({scores})", new_cluster=best, new_shares=shares
+            )
+            if moved <= _SETTLED * self._count:
                 break
         return fit
 
@@ -137,7 +143,7 @@ class _BasketSpace:
 
     def silhouette(self, fit: _Fit) -> float | None:
         """The mean silhouette of the baskets in their best clusters; None without a second one."""
-        whole = self._measure(self._wholly_in(fit.baskets, "cluster"))
+        whole, _ = self._move(fit, new_cluster="cluster", new_shares=self._wholly_in("cluster"))
         if len(whole.clusters) < 2:
             return None
         groups = [
@@ -147,45 +153,90 @@ class _BasketSpace:
         each = whole.baskets.select(*silhouette_columns(groups))
         return each.agg(*named(mean="avg(silhouette)")).first().mean
 
-    def _wholly_in(self, baskets: DataFrame, cluster: str) -> DataFrame:
-        shares = ", ".join(f"double({cluster} = {number})" for number in self._numbers)
-        others = [name for name in baskets.columns if name not in ("cluster", "shares")]
-        return baskets.select(*others, *named(cluster=cluster, shares=f"array({shares})"))
+    def _each(self, formula: str) -> str:
+        return f"array({', '.join(map(formula.format, self._numbers))})"
 
-    def _measure(self, baskets: DataFrame) -> _Fit:
-        """Find the means that the baskets' shares give, and the baskets' distances to them."""
-
-        def each(formula: str) -> str:
-            return f"array({', '.join(formula.format(number) for number in self._numbers)})"
-
-        baskets = baskets.select(*self._baskets.columns, "cluster", "shares")
-        sizes, squares = baskets.agg(
-            *named(sizes=each("sum(shares[{}])"), squares=each("sum(shares[{}] * square)"))
-        ).first()
-        members = broadcast_if_few(baskets, self._count)
-        sums, seen = checkpoint_measuring(
-            self._cells.join(members, "invoice_no")
+    def _wholly_in(self, cluster: str) -> str:
+        return self._each(f"double({cluster} = {{0}})")
+
+    def _all_in_one(self) -> _Fit:
+        """All baskets in cluster 0, whose sum of points follows from the products' counts."""
+        sums = named(
+            square="sum(weight)",
+            content="bit_xor(xxhash64(stock_code))",
+            dots=self._each("if({0} = 0, sum(weight * holders), 0D)"),
+        )
+        baskets = self._items.join(self._weights, "stock_code").groupBy("invoice_no").agg(*sums)
+        return self._measure(baskets.select("*", *named(cluster="0", shares=self._wholly_in("0"))))
+
+    def _move(self, fit: _Fit, **steps: str) -> tuple[_Fit, int]:
+        """Give baskets the ``new_cluster`` and ``new_shares`` to which the expressions lead.
+
+        Returns the fit with the means that follow, and how many baskets changed their cluster.
+        Only baskets with other shares than before shift a mean, and only along their own products,
+        so the fewer they are, the less is joined.
+        """
+        step = struct(
+            new_cluster="new_cluster",
+            new_shares="new_shares",
+            gains=self._each("new_shares[{0}] - shares[{0}]"),
+            changed="new_shares <> shares",
+            moved="new_cluster <> cluster",
+        )
+        # Without the generator, the filter would work out the steps anew wherever they are used.
+        moves, seen = checkpoint_measuring(
+            fit.baskets.select("*", *named(**steps))
+            .selectExpr("invoice_no", f"inline(array({step}))")
+            .where("changed"),
+            changed="count(*)",
+            moved="count_if(moved)",
+        )
+        if not seen["changed"]:
+            return fit, 0
+
+        moves = broadcast_if_few(moves, seen["changed"])
+        shifts = join_side(
+            self._items.join(moves, "invoice_no")
             .groupBy("stock_code")
-            .agg(*named(sums=each("sum(shares[{}] * value)"))),
-            **{f"square_{number}": f"sum(pow(sums[{number}], 2))" for number in self._numbers},
+            .agg(*named(gains=self._each("sum(gains[{0}])")))
+            .join(self._weights, "stock_code")
+            .select("stock_code", *named(shifts=self._each("gains[{0}] * weight")))
+        )
+        corrections = (
+            self._items.join(shifts, "stock_code")
+            .groupBy("invoice_no")
+            .agg(*named(corrections=self._each("sum(shifts[{0}])")))
+        )
+        updated = named(
+            dots=self._each("dots[{0}] + coalesce(corrections[{0}], 0D)"),
+            cluster="coalesce(new_cluster, cluster)",
+            shares="coalesce(new_shares, shares)",
         )
+        baskets = (
+            fit.baskets.join(corrections, "invoice_no", "left")
+            .join(moves, "invoice_no", "left")
+            .select("invoice_no", "square", "content", *updated)
+        )
+        return self._measure(baskets), seen["moved"]
+
+    def _measure(self, baskets: DataFrame) -> _Fit:
+        """Store baskets, and find their distances to the means from their shares and dots."""
+        sums = {}
+        for number in self._numbers:
+            for name, value in (("size", "1"), ("square", "square"), ("dot", f"dots[{number}]")):
+                sums[f"{name}_{number}"] = f"sum(shares[{number}] * {value})"
+        baskets, seen = checkpoint_measuring(baskets, **sums)
 
         clusters, distances = [], ["double(NULL)"] * len(self._numbers)
-        for number, size in enumerate(sizes):
-            if size > 1e-9:
-                mean_square = seen[f"square_{number}"] / size**2
-                variance = squares[number] / size - mean_square
+        for number in self._numbers:
+            if (size := seen[f"size_{number}"]) > 1e-9:
+                mean_square = seen[f"dot_{number}"] / size**2
+                variance = seen[f"square_{number}"] / size - mean_square
                 clusters.append(_Cluster(number, size, _above_noise(variance, mean_square)))
                 apart = f"square - dots[{number}] * {double(2 / size)} + {double(mean_square)}"
                 distances[number] = f"if({apart} > 1e-12D * square, {apart}, 0D)"
-        measured = (
-            self._cells.join(broadcast_if_few(sums, self._products), "stock_code")
-            .groupBy("invoice_no")
-            .agg(*named(dots=each("sum(sums[{}] * value)")))
-            .join(members, "invoice_no")
-            .select(*baskets.columns, *named(distances=f"array({', '.join(distances)})"))
-        )
-        return _Fit(checkpoint(measured), clusters)
+        measured = baskets.select("*", *named(distances=f"array({', '.join(distances)})"))
+        return _Fit(measured, clusters)
 
 
 def _above_noise(difference: float, magnitude: float) -> float:
