@@ -1,5 +1,6 @@
 """Files, exports, messages and the holiday calendar."""
 
+import gzip
 import json
 from datetime import date, datetime
 
@@ -35,6 +36,23 @@ def test_every_value_survives_every_format(spark, tmp_path, file_format):
     assert_rows(LineSource(path, file_format, multi_line=True).read(spark), expected)
 
 
+def test_converted_text_is_gzipped_and_loses_nothing(spark, tmp_path):
+    lines = [*AWKWARD_ROWS["invoice_lines"], line(description="a\r\nb")] * 20
+    rows = frame(spark, "invoice_lines", lines).coalesce(1)
+    expected = [tuple(row.values()) for row in lines]
+    for name, copy in intake.convert_lines(rows, f"{tmp_path}/small").tables.items():
+        assert_rows(copy, expected)
+        source = LineSource(f"{tmp_path}/small/{name}", name, multi_line=True)
+        assert_rows(source.read(spark), expected)
+
+    intake.convert_lines(rows, f"{tmp_path}/plain", compress_text=False)
+    for name in ("csv", "json"):
+        (small,) = tmp_path.glob(f"small/{name}/part-*")
+        (plain,) = tmp_path.glob(f"plain/{name}/part-*")
+        assert gzip.decompress(small.read_bytes()) == plain.read_bytes()
+        assert small.stat().st_size < plain.stat().st_size / 3
+
+
 def test_a_malformed_csv_record_is_refused_even_if_a_filter_would_drop_it(spark, tmp_path):
     path = str(tmp_path / "lines")
     overwrite(frame(spark, "invoice_lines", [line(description="two\nlines"), line()]), path, "csv")

@@ -46,6 +46,7 @@ def add_commands(command: Callable[..., ArgumentParser]) -> None:
 
     convert = command("convert", parents=[lines, output], help="store lines in other formats")
     convert.add_argument("--to", nargs="+", choices=FORMATS, default=FORMATS)
+    convert.add_argument("--plain", action="store_true", help="do not gzip CSV and JSON")
     convert.set_defaults(action=_convert)
 
     publish = command("publish", parents=[lines], help="send historic lines as order messages")
@@ -91,7 +92,8 @@ def _ingest(spark: SparkSession, options: Namespace) -> None:
 
 
 def _convert(spark: SparkSession, options: Namespace) -> None:
-    intake.convert_lines(_source(options).read(spark), options.output, options.to)
+    lines = _source(options).read(spark)
+    intake.convert_lines(lines, options.output, options.to, compress_text=not options.plain)
 
 
 def _publish(spark: SparkSession, options: Namespace) -> None:

@@ -47,11 +47,19 @@ def ingest_exports(export_lines: DataFrame, output: str) -> JobResult:
     return reported("ingest", overwrite_all(parts, output), **counts)
 
 
-def convert_lines(lines: DataFrame, output: str, formats: Sequence[str] = FORMATS) -> JobResult:
-    """Store the lines once per format, each in a folder named after it."""
+def convert_lines(
+    lines: DataFrame, output: str, formats: Sequence[str] = FORMATS, compress_text: bool = True
+) -> JobResult:
+    """Store the lines once per format, each in a folder named after it.
+
+    As plain text, CSV and JSON take many times the space of Parquet, so they are gzipped unless
+    ``compress_text`` is off.
+    """
     for file_format in formats:
         check_format(file_format)
-    writes = [partial(overwrite, lines, f"{output}/{name}", name) for name in formats]
+    writes = [
+        partial(overwrite, lines, f"{output}/{name}", name, compress_text) for name in formats
+    ]
     return reported("convert", dict(zip(formats, concurrently(lines.sparkSession, writes))))
 
 

@@ -26,6 +26,13 @@ LOSSLESS_OPTIONS = {
     "parquet": {},
 }
 FORMATS = tuple(LOSSLESS_OPTIONS)
+# Parquet compresses itself. Text takes gzip, which any tool can read. Such a file cannot be split
+# between tasks, so a long one is continued in the next.
+_COMPRESSED_TEXT = {
+    "compression": "gzip",
+    "zlib.compress.level": "BEST_SPEED",
+    "maxRecordsPerFile": "1000000",
+}
 
 
 def check_format(file_format: str) -> None:
@@ -34,11 +41,14 @@ def check_format(file_format: str) -> None:
         raise ValueError(f"Unknown file format {file_format!r}; use one of {', '.join(FORMATS)}")
 
 
-def overwrite(rows: DataFrame, path: str, file_format: str = "parquet") -> DataFrame:
+def overwrite(
+    rows: DataFrame, path: str, file_format: str = "parquet", compress_text: bool = False
+) -> DataFrame:
     """Replace the table at ``path`` and return a frame that reads what was written."""
     check_format(file_format)
     options = LOSSLESS_OPTIONS[file_format]
-    rows.write.save(path, format=file_format, mode="overwrite", **options)
+    packing = _COMPRESSED_TEXT if compress_text and file_format != "parquet" else {}
+    rows.write.save(path, format=file_format, mode="overwrite", **options, **packing)
     return rows.sparkSession.read.load(path, format=file_format, schema=rows.schema, **options)
 
 
