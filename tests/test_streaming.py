@@ -147,6 +147,20 @@ def test_products_share_state_rows_but_not_their_baselines(spark, feed):
     assert spark.read.load(f"{feed.job.checkpoints}/{rule.name}", "statestore").count() == 1
 
 
+def test_a_large_catalogue_runs_low_with_a_bounded_number_of_state_rows(spark, feed):
+    codes = [f"P{number}" for number in range(5000)]
+    stock = frame(spark, "stock_levels", [{"stock_code": c, "current_stock": 10} for c in codes])
+    rule = replace(history_alerts.low_stock(stock), buckets=16)
+    table = rule.keep_current(feed.job, feed.stream)
+    feed.process(*(event(0, stock_code=code, quantity=7) for code in codes), event(90))
+    feed.process(event(91, stock_code="P1"))
+    feed.process(event(121, stock_code="P1"), event(121, stock_code="P2"))
+
+    alerted = table.read().select("stock_code", "window_start", "remaining_stock")
+    assert_rows(alerted, [("P1", at(90), 2), ("P2", at(120), 2)])
+    assert spark.read.load(f"{feed.job.checkpoints}/{rule.name}", "statestore").count() == 16
+
+
 def test_quiet_batches_store_no_rows(spark, feed):
     table = live.keep_alert_table(feed.job, feed.stream, [alerts.high_demand()])
     for minutes in (0, 30):
