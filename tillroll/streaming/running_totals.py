@@ -2,13 +2,15 @@
 
 A product's state is the totals over its closed windows, and the sums of its few open ones.
 Windows are known by their start, in seconds since the epoch. Handing a state row to Python costs as
-much as working on hundreds of windows, so a row holds a whole bucket of products.
+much as working on hundreds of windows, so a row holds a whole bucket of products. All windows of a
+bucket are added up at once, as arrays, since a backlog brings thousands of them.
 """
 
 from collections import defaultdict
 from collections.abc import Iterable, Iterator
-from typing import NamedTuple
+from itertools import count
 
+import numpy as np
 import pandas as pd
 import pyarrow as pa
 from pyspark.sql.streaming.state import GroupState
@@ -23,16 +25,8 @@ STATE_SCHEMA = (
     "closed_codes array<string>, earlier_quantities array<bigint>, "
     "earlier_windows array<bigint>, earlier_peaks array<bigint>"
 )
-
-
-class _Totals(NamedTuple):
-    quantity: int = 0
-    windows: int = 0
-    peak: int | None = None
-
-    def plus(self, quantity: int) -> "_Totals":
-        total = self.quantity + quantity
-        return _Totals(total, self.windows + 1, max(total, self.peak) if self.windows else total)
+_NO_STATE = ((),) * 7
+_NO_PEAK = np.iinfo(np.int64).min
 
 
 def sum_neighbours(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -47,41 +41,79 @@ def advance(
     window_seconds: int, _bucket: tuple[int], batches: Iterable[pd.DataFrame], state: GroupState
 ) -> Iterator[pd.DataFrame]:
     """Add sums to a bucket's open windows. Returns each product's totals from its first change."""
-    windows, closed = _unpack(state.get) if state.exists else ({}, {})
+    stored = state.get if state.exists else _NO_STATE
+    open_codes, open_starts, open_quantities, closed_codes, *closed_totals = stored
     # Spark reports a watermark of 0 until it has one.
-    watermark = state.getCurrentWatermarkMs() / 1000 or float("-inf")
-
-    changed = defaultdict(lambda: float("inf"))
-    for batch in batches:
-        columns = (batch[name].tolist() for name in ("stock_code", "start", "quantity"))
-        for code, start, quantity in zip(*columns):
-            if start + window_seconds > watermark:
-                windows[code, start] = windows.get((code, start), 0) + quantity
-                changed[code] = min(changed[code], start)
-
-    rows, still_open, running, nothing = [], [], dict(closed), _Totals()
-    for code, start, quantity in sorted((*window, sold) for window, sold in windows.items()):
-        earlier = running.get(code, nothing)
-        if start >= changed[code]:
-            rows.append((code, start, quantity, *earlier))
-        running[code] = earlier.plus(quantity)
-        if start + window_seconds <= watermark:
-            closed[code] = running[code]
-        else:
-            still_open.append((code, start, quantity))
-    state.update(_pack(still_open, closed))
-    if rows:
-        yield pd.DataFrame(rows, columns=_RESULT_COLUMNS, dtype=object)
-
-
-def _pack(windows: list[tuple[str, int, int]], closed: dict[str, _Totals]) -> tuple[list, ...]:
-    def columns(rows: Iterable[tuple]) -> list[list]:
-        return [[row[at] for row in rows] for at in range(3)]
-
-    return (*columns(windows), list(closed), *columns(closed.values()))
-
-
-def _unpack(state: tuple[list, ...]) -> tuple[dict[tuple[str, int], int], dict[str, _Totals]]:
-    open_codes, starts, quantities, closed_codes, *totals = state
-    windows = dict(zip(zip(open_codes, starts), quantities))
-    return windows, dict(zip(closed_codes, map(_Totals, *totals)))
+    closed_until = (state.getCurrentWatermarkMs() / 1000 or float("-inf")) - window_seconds
+    numbers = defaultdict(count().__next__)
+
+    def numbered(codes: Iterable[str]) -> np.ndarray:
+        return np.fromiter(map(numbers.__getitem__, codes), np.int64)
+
+    def timely(batch: pd.DataFrame) -> np.ndarray:
+        code, start, quantity = (batch[name].to_numpy() for name in _RESULT_COLUMNS[:3])
+        sums = np.array([numbered(code), start, quantity, np.ones_like(start)])
+        return sums[:, start > closed_until]
+
+    known = [numbered(open_codes), open_starts, open_quantities, [0] * len(open_codes)]
+    product, start, quantity, updates = _add_up(np.array(known, np.int64), map(timely, batches))
+    with_history = numbered(closed_codes)
+    closed = np.tile([[0], [0], [_NO_PEAK]], len(numbers))
+    closed[:, with_history] = closed_totals
+    before, after = _totals_around(product, quantity, closed)
+
+    is_open, codes = start > closed_until, np.array(list(numbers), object)
+    closing = np.flatnonzero(~is_open)
+    latest = closing[np.diff(product[closing], append=-1) != 0]
+    closed[:, product[latest]] = after[:, latest]
+    still_open = codes[product[is_open]], start[is_open], quantity[is_open]
+    histories = codes[closed[1] > 0], *closed[:, closed[1] > 0]
+    state.update(tuple(column.tolist() for column in (*still_open, *histories)))
+
+    changed = _running_sum(product, updates) > 0
+    if changed.any():
+        sold, windows, peak = before[:, changed]
+        own = codes[product[changed]], start[changed], quantity[changed]
+        earlier = sold, windows, np.where(windows > 0, peak, None)
+        yield pd.DataFrame(dict(zip(_RESULT_COLUMNS, (*own, *earlier))), copy=False)
+
+
+def _add_up(known: np.ndarray, arrivals: Iterable[np.ndarray]) -> np.ndarray:
+    """Sum arrays of product, start, quantity and updates by window, in order of product and start.
+
+    Arrivals are merged in whenever they outnumber the known windows, so memory follows the number
+    of windows and not that of events.
+    """
+    waiting, size = [], 0
+    for sums in arrivals:
+        if size > known.shape[1]:
+            known, waiting, size = _sum_by_window(known, *waiting), [], 0
+        waiting.append(sums)
+        size += sums.shape[1]
+    return _sum_by_window(known, *waiting)
+
+
+def _sum_by_window(*parts: np.ndarray) -> np.ndarray:
+    sums = np.hstack(parts)
+    keys, amounts = np.split(sums[:, np.lexsort((sums[1], sums[0]))], 2)
+    firsts = np.flatnonzero(np.diff(keys, prepend=-1).any(axis=0))
+    return np.vstack([keys[:, firsts], np.add.reduceat(amounts, firsts, axis=1)])
+
+
+def _totals_around(
+    product: np.ndarray, quantity: np.ndarray, closed: np.ndarray
+) -> tuple[np.ndarray, np.ndarray]:
+    """Units, number of windows and peak before and after each window, going on from ``closed``."""
+    opening = closed[:, product]
+    sold = opening[0] + _running_sum(product, quantity)
+    windows = opening[1] + _running_sum(product, np.ones_like(product))
+    peak = pd.Series(sold).groupby(product, sort=False).cummax().to_numpy()
+    after = np.array([sold, windows, np.maximum(opening[2], peak)])
+    is_first = np.diff(product, prepend=-1) != 0
+    return np.where(is_first, opening, np.roll(after, 1, axis=1)), after
+
+
+def _running_sum(product: np.ndarray, values: np.ndarray) -> np.ndarray:
+    """The cumulative sum that starts anew with each of the sorted products."""
+    overall = np.cumsum(values)
+    return overall - (overall - values)[np.searchsorted(product, product)]
