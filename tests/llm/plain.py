@@ -28,6 +28,19 @@ def without_repeats(texts: Sequence[str | None], width: int) -> list[tuple[list,
     return results
 
 
+def repeated_words(texts: Sequence[str | None], width: int) -> list[list]:
+    """The ranges of words in each text that repeated windows of ``width`` words cover."""
+    split = [tuple(word.encode().lower() for word in words_of(text)) for text in texts]
+    windows = [[words[i : i + width] for i in range(len(words) - width + 1)] for words in split]
+    seen = Counter(window for own in windows for window in own)
+    results = []
+    for own in windows:
+        covered = {i + k for i, window in enumerate(own) if seen[window] > 1 for k in range(width)}
+        starts = sorted(i for i in covered if i - 1 not in covered)
+        results.append(list(zip(starts, sorted(i + 1 for i in covered if i + 1 not in covered))))
+    return results
+
+
 def shingles_of(text: str | None, width: int) -> frozenset:
     words = [word.encode().lower() for word in words_of(text)]
     starts = range(max(len(words) - width + 1, bool(words)))

@@ -11,7 +11,7 @@ from pathlib import Path
 import pytest
 
 from tests.llm import plain
-from tests.llm.building import by_id
+from tests.llm.building import by_id, documents
 from tillroll.llm import queries
 from tillroll.llm.corpus import read_corpus
 
@@ -48,6 +48,15 @@ def test_repeated_passages_are_those_of_counting_every_window(spark, sample_dir,
     assert by_id(found, "n_bytes", "n_removed", "n_spans", "kept_sha256") == expected
 
 
+def test_a_repeat_of_over_fifty_words_is_counted_even_if_too_short_to_cut(spark, tmp_path):
+    over, just = (" ".join(f"{stem}{i}" for i in range(n)) for stem, n in (("a", 51), ("b", 50)))
+    texts = [f"one {over} two", f"three {over}", f"four {just} five", f"six {just}", None]
+    documents(spark, texts).write.parquet(str(tmp_path / "documents.parquet"))
+    found = queries.repeated_passages(spark, str(tmp_path))
+    expected = [(0, 1, 51)] * 2 + [(0, 0, 0)] * 3
+    assert by_id(found, "n_removed", "n_passages", "n_passage_words") == expected
+
+
 def test_the_text_of_a_page_is_that_of_its_article_element(spark, sample_dir):
     def article(page):
         blocks = re.split("</?(?:p|h1)>", re.search("(?s)<article>(.*)</article>", page)[1])

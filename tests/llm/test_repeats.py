@@ -6,7 +6,7 @@ import numpy as np
 import pytest
 
 from tests.llm.building import ODD_TEXTS, by_id, doc, documents, edited, prose, table
-from tests.llm.plain import without_repeats
+from tests.llm.plain import repeated_words, without_repeats
 from tillroll.llm import repeats
 from tillroll.llm.deep_shallow import sort_suffixes
 from tillroll.llm.repeats import remove_repeats
@@ -63,6 +63,18 @@ def test_a_passage_in_every_document_is_split_until_no_sort_is_crowded(spark, mo
     assert max(largest) <= 4
 
 
+@pytest.mark.parametrize("max_runs", [2, 256])
+def test_repeated_words_are_reported_and_change_no_cut(spark, max_runs):
+    draw = random.Random(6)
+    long, line, whole = prose(draw, 35_000), prose(draw, 55), prose(draw, 60).split()
+    texts = [long, edited(draw, long, 700), line.upper(), line.replace(" ", " \n"), *ODD_TEXTS]
+    texts += [f"{prose(draw, 30)} {line} {prose(draw, 30)}" for _ in range(20)]
+    texts += [" ".join(part) for part in (whole, whole[:30], whole[30:])]
+    found = remove_repeats(documents(spark, texts), max_runs_per_anchor=max_runs, report_words=51)
+    assert by_id(found, "passages") == repeated_words(texts, 51)
+    assert by_id(found, "spans", "kept_bytes") == without_repeats(texts, 400)
+
+
 def test_a_cut_through_a_character_leaves_valid_text(spark):
     # é and è share their first byte, and ü and ż their last.
     found = remove_repeats(documents(spark, ["商ü shared é😀", "aż shared èb", None]), 8)

@@ -1,8 +1,7 @@
 """A bucket's running totals, batch by batch, against adding up each window's whole past."""
 
-import cProfile
-import pstats
 import random
+import sys
 import tracemalloc
 from collections import Counter
 from itertools import accumulate, repeat
@@ -73,9 +72,14 @@ def test_a_bucket_whose_only_sums_are_late_stays_empty():
 def test_a_backlog_takes_no_python_call_per_window():
     def calls(windows):
         backlog = sums([(f"P{n % 50}", WINDOW * (n // 50), 1) for n in range(windows)])
-        with cProfile.Profile() as profile:
+        events = []
+        # Unlike cProfile this sees only one thread, and not the one that releases Java objects.
+        sys.setprofile(lambda frame, event, argument: events.append(event))
+        try:
             assert len(Bucket().take([backlog])) == windows
-        return pstats.Stats(profile).total_calls
+        finally:
+            sys.setprofile(None)
+        return events.count("call") + events.count("c_call")
 
     few = calls(100)
     assert calls(50_000) < 2 * few

@@ -38,14 +38,19 @@ def packed_pieces(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def repeated_passages(spark: SparkSession, data_dir: str) -> DataFrame:
-    """What is left of each document without the 400-byte strings that occur twice."""
-    return remove_repeats(read_corpus(spark, data_dir), min_bytes=400).select(
+    """What is left of each document without the 400-byte strings that occur twice.
+
+    Repeated passages of over 50 words are counted too, whether or not they are long enough to go.
+    """
+    return remove_repeats(read_corpus(spark, data_dir), min_bytes=400, report_words=51).select(
         "doc_id",
         *named(
             n_bytes="bigint(coalesce(octet_length(text), 0))",
             n_removed="aggregate(spans, 0L, (bytes, span) -> bytes + span.end - span.start)",
             n_spans="bigint(size(spans))",
             kept_sha256="sha2(kept_bytes, 256)",
+            n_passages="bigint(size(passages))",
+            n_passage_words="aggregate(passages, 0L, (words, one) -> words + one.end - one.start)",
         ),
     )
 

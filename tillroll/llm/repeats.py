@@ -9,6 +9,9 @@ by anchor. Consecutive windows mostly share their anchor; such a *run* travels a
 3. Tasks sort the suffixes of a bounded number of runs. Equal neighbours are repeats.
 4. Runs of a crowded anchor are instead the texts of another pass with longer anchors, which
    splits them up. In the last pass the anchor is the whole window, so only copies can crowd it.
+
+Repeated words are found in the same way, with each word's hash in place of a byte. Positions and
+widths count such *symbols*, each of ``unit`` bytes.
 """
 
 from collections.abc import Callable, Iterable, Iterator
@@ -21,16 +24,26 @@ from pyspark.sql import functions as F
 from xxhash import xxh3_128_digest
 
 from tillroll.functions.expressions import named
-from tillroll.llm.arrays import changes, flat_bytes, owners, ranges, scramble, window_hashes
+from tillroll.llm.arrays import (
+    byte_strings,
+    changes,
+    flat_bytes,
+    owners,
+    ranges,
+    scramble,
+    window_hashes,
+)
 from tillroll.llm.corpus import Stash, attach, parts_for, row_key, scratch, store
 from tillroll.llm.deep_shallow import sort_suffixes
-from tillroll.llm.tasks import Columns, map_groups, map_slices
+from tillroll.llm.tasks import Columns, map_groups, map_slices, with_results
+from tillroll.llm.words import spaced_words
 
 MAX_RUNS_PER_ANCHOR = 256
 SUFFIXES_PER_SORT = 200_000
 # Texts are hashed in stretches that stay in the processor's cache.
 _STRETCH = 1 << 15
 _BYTE_HASHES = scramble(np.arange(256))
+_WORD_HASH_BYTES = 8
 
 _RUNS = "key binary, copies bigint, start int, windows int, lead int, anchor bigint, digest binary"
 # Joins sorted (start, end) pairs that touch. Ends rise with starts, as windows are equally long.
@@ -56,6 +69,7 @@ def remove_repeats(
     min_bytes: int = 400,
     only: Callable[[Column], Column] | None = None,
     max_runs_per_anchor: int = MAX_RUNS_PER_ANCHOR,
+    report_words: int | None = None,
 ) -> DataFrame:
     """Cut from ``text`` every string of ``min_bytes`` of UTF-8 that also starts somewhere else.
 
@@ -67,28 +81,35 @@ def remove_repeats(
     - ``kept_bytes``: exactly the other bytes;
     - ``kept_text``: the same without the remains of characters that a cut went through.
 
+    A repeat of many short words can have fewer than ``min_bytes``. With ``report_words`` there is
+    also a column ``passages``: the maximal ranges of words, counted from 0, that are covered by so
+    many consecutive words that also start somewhere else. Words stand between ASCII white space,
+    and A to Z equal a to z. Passages are found in the input, and do not change what is cut.
+
     A null text counts as empty, and its ``kept_text`` is null. Repeated rows repeat each other.
     Rows with a null or shared ``doc_id`` are documents like any other. ``max_runs_per_anchor``
     bounds the work of a task and never changes the result.
     """
     if min_bytes < 1:
         raise ValueError("min_bytes must be positive")
+    if report_words is not None and report_words < 1:
+        raise ValueError("report_words must be positive")
     texts = docs.where(F.octet_length("text") >= min_bytes).select(
         row_key().alias("key"), *named(copies="1L", bytes="binary(text)")
     )
-    span = f"struct(start, start + windows + {min_bytes - 1:d} AS end)"
-    with scratch(docs.sparkSession) as stash:
-        reach = max(1, min_bytes * 3 // 4)
-        repeated = _repeated_windows(texts, min_bytes, reach, max_runs_per_anchor, stash)
-        found = repeated.groupBy("key").agg(*named(found=f"sort_array(collect_set({span}))"))
-        spans = store(found.select("key", *named(spans=_MERGED)))
+    spans = _repeated_spans(texts, 1, min_bytes, max_runs_per_anchor)
+    if report_words is None:
+        marked = attach(docs, spans, row_key())
+    else:
+        passages = _repeated_words(docs, report_words, max_runs_per_anchor)
+        marked = attach(docs, spans.join(passages, "key", "full"), row_key())
+        marked = marked.withColumn("passages", F.coalesce("passages", F.array()))
     mended = f"regexp_replace(decode(part, 'ISO-8859-1'), r'{_BROKEN_ENDS}', '')"
     chosen = F.col("spans")
     if only is not None:
         chosen = F.filter(F.expr(_SPANS_WITH_TEXT), lambda one: only(one.passage)).span
     return (
-        attach(docs, spans, row_key())
-        .withColumn("spans", F.coalesce(chosen, F.array()))
+        marked.withColumn("spans", F.coalesce(chosen, F.array()))
         .withColumn("kept_bytes", F.expr(f"binary({_joined('part')})"))
         .withColumn(
             "kept_text",
@@ -104,32 +125,58 @@ def _joined(part: str) -> str:
     return f"array_join(transform({_BETWEEN_SPANS}, part -> string({part})), '')"
 
 
+def _repeated_words(docs: DataFrame, width: int, max_runs: int) -> DataFrame:
+    """The ``passages`` of each ``key`` that repeated windows of ``width`` words cover."""
+    keyed = docs.select(row_key().alias("key"), "text")
+    hashed = with_results(keyed, "text", _hash_words, "bytes binary")
+    texts = hashed.where(F.length("bytes") >= width * _WORD_HASH_BYTES).select(
+        "key", *named(copies="1L"), "bytes"
+    )
+    with scratch(docs.sparkSession) as stash:
+        spans = _repeated_spans(stash(texts), _WORD_HASH_BYTES, width, max_runs)
+    return spans.withColumnRenamed("spans", "passages")
+
+
+def _hash_words(texts: pa.Array) -> Columns:
+    words = spaced_words(texts)
+    return [byte_strings(words.hashes().view(np.uint8), words.offsets * _WORD_HASH_BYTES)]
+
+
+def _repeated_spans(texts: DataFrame, unit: int, width: int, max_runs: int) -> DataFrame:
+    """A stored table of the maximal ``spans`` of each ``key`` that repeated windows cover."""
+    span = f"struct(start, start + windows + {width - 1:d} AS end)"
+    with scratch(texts.sparkSession) as stash:
+        repeated = _repeated_windows(texts, unit, width, max(1, width * 3 // 4), max_runs, stash)
+        found = repeated.groupBy("key").agg(*named(found=f"sort_array(collect_set({span}))"))
+        return store(found.select("key", *named(spans=_MERGED)))
+
+
 def _repeated_windows(
-    texts: DataFrame, width: int, reach: int, max_runs: int, stash: Stash
+    texts: DataFrame, unit: int, width: int, reach: int, max_runs: int, stash: Stash
 ) -> DataFrame:
     """``key``, ``start`` and number of consecutive ``windows`` that occur more than once.
 
     ``texts`` have a ``key``, their ``bytes`` and the number of ``copies`` that they stand for.
-    An anchor starts within the first ``reach`` bytes of its window.
+    An anchor starts within the first ``reach`` symbols of its window.
     """
-    runs = stash(map_slices(texts, "bytes", partial(_cut_into_runs, width, reach), _RUNS))
+    runs = stash(map_slices(texts, "bytes", partial(_cut_into_runs, unit, width, reach), _RUNS))
     crowded = f"count(*) > {max_runs:d}" if reach > 1 else "false"
     anchors = runs.groupBy("anchor").agg(*named(copies="sum(copies)", crowded=crowded))
     # With stored tables on both sides of a join, adaptive execution can split its hot keys.
     runs = stash(runs.join(stash(anchors.where("copies > 1").drop("copies")), "anchor"))
 
-    distinct = stash(_one_copy_of_each(runs, texts, width))
+    distinct = stash(_one_copy_of_each(runs, texts, unit, width))
     suffixes = dict(distinct.groupBy("crowded").sum("windows").collect())
     sorts = parts_for(suffixes.get(False, 0), SUFFIXES_PER_SORT)
     found = map_groups(
         distinct.where("NOT crowded").withColumn("sort", F.pmod(F.xxhash64("anchor"), sorts)),
         ["sort"],
-        partial(_find_equal_suffixes, width),
+        partial(_find_equal_suffixes, unit, width),
         "key binary, start int, windows int",
     )
     if True in suffixes:
         left_over = distinct.where("crowded").select("key", "copies", "bytes")
-        deeper = _repeated_windows(left_over, width, max(1, reach // 7), max_runs, stash)
+        deeper = _repeated_windows(left_over, unit, width, max(1, reach // 7), max_runs, stash)
         found = found.union(deeper)
     found = stash(found.toDF("digest", "start_in_run", "repeated"))
     return runs.join(found, "digest").select(
@@ -137,7 +184,7 @@ def _repeated_windows(
     )
 
 
-def _one_copy_of_each(runs: DataFrame, texts: DataFrame, width: int) -> DataFrame:
+def _one_copy_of_each(runs: DataFrame, texts: DataFrame, unit: int, width: int) -> DataFrame:
     """The distinct runs with their ``bytes`` and ``copies``, and their digest as ``key``."""
     shape = ("digest", "anchor", "lead", "windows", "crowded")
     wanted = (
@@ -147,21 +194,25 @@ def _one_copy_of_each(runs: DataFrame, texts: DataFrame, width: int) -> DataFram
         .agg(F.collect_list(F.struct(*shape, "copies", "place.start")).alias("runs"))
     )
     holders = texts.drop("copies").join(wanted, "key").dropDuplicates(["key"])
-    excerpt = f"substring(bytes, run.start + 1, run.windows + {width - 1:d})"
+    length = f"(run.windows + {width - 1:d}) * {unit:d}"
+    excerpt = f"substring(bytes, run.start * {unit:d} + 1, {length})"
     fields = "run.digest AS key, run.anchor, run.lead, run.windows, run.crowded, run.copies"
     # As the argument of a function the text is read from its row once, and not once per run.
     excerpts = f"bytes -> transform(runs, run -> struct({fields}, {excerpt} AS bytes))"
     return holders.selectExpr(f"inline(transform(array(bytes), {excerpts})[0])")
 
 
-def _cut_into_runs(width: int, reach: int, batches: Iterable[pa.RecordBatch]) -> Iterator[Columns]:
+def _cut_into_runs(
+    unit: int, width: int, reach: int, batches: Iterable[pa.RecordBatch]
+) -> Iterator[Columns]:
     for batch in batches:
         data, offsets = flat_bytes(batch["bytes"])
         content = memoryview(data)
+        data, offsets = data.view(f"u{unit}"), offsets // unit
         for begin in range(0, len(data) - width + 1, _STRETCH):
             starts, windows, leads, anchors = _runs_from(data, offsets, begin, width, reach)
             texts = np.searchsorted(offsets, starts, side="right") - 1
-            bounds = zip(starts.tolist(), (starts + windows + width - 1).tolist())
+            bounds = zip((starts * unit).tolist(), ((starts + windows + width - 1) * unit).tolist())
             digests = [xxh3_128_digest(content[start:end]) for start, end in bounds]
             holders = batch["key"].take(texts), batch["copies"].take(texts)
             yield *holders, starts - offsets[texts], windows, leads, anchors, digests
@@ -170,11 +221,12 @@ def _cut_into_runs(width: int, reach: int, batches: Iterable[pa.RecordBatch]) ->
 def _runs_from(
     data: np.ndarray, offsets: np.ndarray, begin: int, width: int, reach: int
 ) -> tuple[np.ndarray, ...]:
-    """The runs that start in one stretch: starts, windows, bytes before the anchor, anchors."""
+    """The runs that start in one stretch: starts, windows, symbols before the anchor, anchors."""
     # One window before the stretch and a whole run after it show where its runs begin and end.
     base = max(0, begin - 1)
     stretch = data[base : begin + _STRETCH + reach + width]
-    hashes = window_hashes(_BYTE_HASHES[stretch], width - reach + 1)
+    symbols = _BYTE_HASHES[stretch] if data.itemsize == 1 else stretch
+    hashes = window_hashes(symbols, width - reach + 1)
     places = _leftmost_minima(hashes, reach)
 
     opens_run = changes(places)
@@ -200,14 +252,14 @@ def _leftmost_minima(hashes: np.ndarray, reach: int) -> np.ndarray:
     return (least & low_bits).view(np.int64)
 
 
-def _find_equal_suffixes(width: int, runs: pa.Table) -> Columns:
+def _find_equal_suffixes(unit: int, width: int, runs: pa.Table) -> Columns:
     """Build the suffix array of some runs, and list their windows that have an equal neighbour."""
     data, offsets = flat_bytes(runs["bytes"].combine_chunks())
     windows = runs["windows"].to_numpy()
     run, start = owners(windows), ranges(0, windows)
     _, anchors = np.unique(runs["anchor"].to_numpy(), return_inverse=True)
     buckets = (anchors * width + runs["lead"].to_numpy())[run] - start
-    order, differs = sort_suffixes(data, offsets[run] + start, buckets, width)
+    order, differs = sort_suffixes(data, offsets[run] + start * unit, buckets, width * unit)
 
     groups = np.cumsum(differs) - 1
     repeated = np.empty(len(order), bool)
